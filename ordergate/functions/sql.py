@@ -1,0 +1,65 @@
+"""Helpers for composing Spark SQL expressions.
+
+The rules in this package are functions from SQL text to SQL text. Spark parses a composed rule
+in one call, while the same tree built from `Column` objects costs a JVM call per node.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(value: str | float | bool | None) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+        return f"'{escaped}'"
+    if isinstance(value, float):
+        return f"CAST('{float(value)!r}' AS DOUBLE)"
+    return f"({value})"
+
+
+def identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literals(values: Iterable[str | float]) -> str:
+    return ", ".join(literal(value) for value in values)
+
+
+def array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
+def struct(**fields: str) -> str:
+    members = ", ".join(f"{literal(name)}, {value}" for name, value in fields.items())
+    return f"named_struct({members})"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    return f"({' AND '.join(conditions) or 'true'})"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The first label whose condition holds."""
+    cases = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in conditions.items())
+    return f"CASE {cases} ELSE {literal(otherwise)} END"
+
+
+def lookup(label: str, values: Mapping[str, str]) -> str:
+    """The expression listed under the value of `label`; null if there is none."""
+    cases = " ".join(f"WHEN {literal(name)} THEN {value}" for name, value in values.items())
+    return f"CASE {label} {cases} END"
+
+
+def named(**expressions: str) -> list[Column]:
+    """Aliased columns for `select` and `agg`."""
+    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
