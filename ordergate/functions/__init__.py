@@ -1 +1 @@
-"""Row-level rules, written as Spark SQL expressions that compose as text."""
+"""Row-level rules, as functions from columns to columns. None of them leaves the JVM."""

@@ -9,10 +9,12 @@ One test per line finds that out, and the rules that take `plain` then skip thei
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from ordergate.functions.numbers import is_number, is_whole
-from ordergate.functions.sql import literal, literals
 
 # Cell texts that mean "no value": the spellings that pandas and spreadsheets produce.
 MISSING_TOKENS = (
@@ -39,104 +41,120 @@ MISSING_TOKENS = (
 
 # Every repetition is possessive, so that long lines neither backtrack nor grow the stack.
 _CELL = r'(?>"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_WELL_FORMED_LINE = literal(rf"\A{_CELL}(?:,{_CELL})*+\z")
-_NEXT_CELL = literal(rf"\G({_CELL}),")
-_PLAIN_LINE = literal(r"\A,*+(?:(?:[1-9][0-9]{0,14}+|0)(?:\.0)?+(?:,++|\z))*+\z")
-_LINE_MARKS = literal(r"\A\x{FEFF}|\r\z")
-_NEEDS_QUOTES = literal(r'[",\r\n]')
-_BYTE_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
+_WELL_FORMED_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_NEXT_CELL = rf"\G({_CELL}),"
+_PLAIN_LINE = r"\A,*+(?:(?:[1-9][0-9]{0,14}+|0)(?:\.0)?+(?:,++|\z))*+\z"
+_LINE_MARKS = r"\A\x{FEFF}|\r\z"
+_QUOTING = r'\A"|"\z|"(")'
+_NEEDS_QUOTES = r'[",\r\n]'
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def line_content(line: str) -> str:
+def line_content(line: Column) -> Column:
     """The line without one leading byte order mark and one trailing CR."""
-    marked = rf"startswith({line}, {_BYTE_ORDER_MARK}) OR endswith({line}, '\r')"
-    return f"IF({marked}, regexp_replace({line}, {_LINE_MARKS}, ''), {line})"
+    marked = line.startswith(_BYTE_ORDER_MARK) | line.endswith("\r")
+    return F.when(marked, F.regexp_replace(line, _LINE_MARKS, "")).otherwise(line)
 
 
-def is_blank(content: str) -> str:
-    """Nothing but spaces and tabs. The comparison settles most lines by their first byte."""
-    return rf"({content} < '!' AND btrim({content}, ' \t') = '')"
+def is_filled(content: Column) -> Column:
+    """More than spaces and tabs. The comparison settles most lines by their first byte."""
+    return (content >= "!") | content.rlike(r"[^ \t]")
 
 
-def is_plain(content: str) -> str:
-    return f"({content} RLIKE {_PLAIN_LINE})"
+def is_plain(content: Column) -> Column:
+    return content.rlike(_PLAIN_LINE)
 
 
-def split_cells(content: str) -> str:
+def split_cells(content: Column) -> Column:
     """The line's cells without their quoting; null if its quotes are broken."""
-    unquoted = """IF(startswith(c, '"'), replace(substr(c, 2, length(c) - 2), '""', '"'), c)"""
-    quoted_line = f"transform({_cells_as_written(content)}, c -> {unquoted})"
-    return f"""IF(contains({content}, '"'), {quoted_line}, split({content}, ','))"""
+    unquoted = F.transform(_cells_as_written(content), _unquote)
+    return F.when(content.contains('"'), unquoted).otherwise(F.split(content, ","))
 
 
-def count_cells(content: str) -> str:
+def count_cells(content: Column) -> Column:
     """The size of `split_cells`, without building the cells."""
-    commas = f"octet_length({content}) - octet_length(replace({content}, ',', ''))"
-    return f"""IF(contains({content}, '"'), array_size({_cells_as_written(content)}), {commas} + 1)"""
+    commas = F.octet_length(content) - F.octet_length(F.replace(content, F.lit(",")))
+    quoted_line = F.array_size(_cells_as_written(content))
+    return F.when(content.contains('"'), quoted_line).otherwise(commas + 1)
 
 
-def _cells_as_written(content: str) -> str:
-    cells = f"regexp_extract_all({content} || ',', {_NEXT_CELL}, 1)"
-    return f"IF({content} RLIKE {_WELL_FORMED_LINE}, {cells}, NULL)"
+def _cells_as_written(content: Column) -> Column:
+    cells = F.regexp_extract_all(F.concat(content, F.lit(",")), F.lit(_NEXT_CELL))
+    return F.when(content.rlike(_WELL_FORMED_LINE), cells)
 
 
-def is_missing(cell: str, plain: str = "false") -> str:
-    return f"IF({plain}, {cell} = '', {cell} IN ({literals(MISSING_TOKENS)}))"
+def _unquote(cell: Column) -> Column:
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTING, "$1")).otherwise(cell)
 
 
-def value_of(cell: str, plain: str = "false") -> str:
+def value_of(cell: Column) -> Column:
     """The cell's text; null if it is missing."""
-    return f"IF({is_missing(cell, plain)}, NULL, {cell})"
+    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+
+
+def split_values(content: Column, plain: Column) -> Column:
+    """The line's cells, null where missing. A plain line without an empty cell has none."""
+    complete = plain & ~F.concat(F.lit(","), content, F.lit(",")).contains(",,")
+    by_cell = F.transform(split_cells(content), value_of)
+    return F.when(complete, F.split(content, ",")).otherwise(by_cell)
 
 
-def text_positions(content: str) -> str:
-    """Positions, from 0, of the cells that are neither missing nor numbers."""
-    position = f"IF({is_missing('cell')} OR {is_number('cell')}, NULL, i)"
-    positions = f"array_compact(transform({split_cells(content)}, (cell, i) -> {position}))"
-    return f"IF({is_plain(content)}, NULL, {positions})"
+def text_positions(content: Column) -> Column:
+    """Positions, from 0, of the cells that are neither missing nor numbers; null if plain."""
+    positions = F.transform(
+        split_cells(content), lambda cell, index: F.when(~is_number(value_of(cell)), index)
+    )
+    return F.when(~is_plain(content), F.array_compact(positions))
 
 
-def comparison_key(content: str, cells: str, plain: str, text_columns: str) -> str:
+def comparison_key(content: Column, values: Column, plain: Column, text_columns: Column) -> Column:
     """A text that two rows of a file share exactly if they agree at every position.
 
-    Cells at the positions listed in `text_columns` stay as they are. The others are numbers and
-    get one spelling per value. No cell holds a line feed, so that can stand in for its commas.
+    Values at the positions listed in `text_columns` stay as they are. The others are numbers
+    and get one spelling each, so that `7` equals `7.0`.
     """
-    value = "CAST(c AS DOUBLE)"
-    spelling = rf"""CASE
-        WHEN {is_missing("c", plain)} THEN ''
-        WHEN array_contains({text_columns}, i) THEN replace(c, ',', '\n')
-        WHEN {plain} THEN replace(c, '.0', '')
-        WHEN {is_whole(value)} THEN CAST(CAST({value} AS BIGINT) AS STRING)
-        ELSE CAST({value} AS STRING)
-    END"""
-    at_once = f"{plain} AND (size({text_columns}) = 0 OR NOT contains({content}, '.'))"
-    by_cell = f"concat_ws(',', transform({cells}, (c, i) -> {spelling}))"
-    return f"trim(TRAILING ',' FROM IF({at_once}, replace({content}, '.0', ''), {by_cell}))"
-
-
-def absent_columns(header: str, required: Iterable[str]) -> str:
+
+    def spelling(value: Column, index: Column) -> Column:
+        amount = value.try_cast("double")
+        return (
+            F.when(value.isNull() | F.array_contains(text_columns, index), quote_cell(value))
+            .when(is_whole(amount), amount.try_cast("bigint").cast("string"))
+            .otherwise(amount.cast("string"))
+        )
+
+    at_once = plain & ((F.size(text_columns) == 0) | ~content.contains("."))
+    by_cell = F.concat_ws(",", F.transform(values, spelling))
+    return without_padding(F.when(at_once, F.replace(content, F.lit(".0"))).otherwise(by_cell))
+
+
+def without_padding(line: Column) -> Column:
+    """Drop empty cells at the end, which say no more than a short row does."""
+    return F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+
+
+def absent_columns(header: Column, required: Sequence[str]) -> Column:
     """The required names that a header lacks; null without a header."""
-    return f"array_except(array({literals(required)}), {header})"
+    return F.array_except(F.lit(list(required)), header)
 
 
-def aligned_values(header: str, cells: str, plain: str = "false") -> str:
-    """One value per header position, null where missing."""
-    return f"zip_with({header}, {cells}, (h, c) -> {value_of('c', plain)})"
+def aligned_values(header: Column, values: Column) -> Column:
+    """One value per header position: a short row is padded with nulls."""
+    padding = F.array_repeat(F.lit(None).cast("string"), F.size(header) - F.size(values))
+    return F.concat(values, padding)
 
 
-def quote_cell(text: str) -> str:
+def quote_cell(text: Column) -> Column:
     """A text as it is written in a CSV line. Null becomes an empty cell."""
-    quoted = f"""'"' || replace({text}, '"', '""') || '"'"""
-    return f"IF({text} RLIKE {_NEEDS_QUOTES}, {quoted}, coalesce({text}, ''))"
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
-def join_cells(cells: str) -> str:
+def join_cells(cells: Column) -> Column:
     """A CSV line from an array of texts."""
-    return f"concat_ws(',', transform({cells}, c -> {quote_cell('c')}))"
+    return F.concat_ws(",", F.transform(cells, quote_cell))
 
 
-def join_numbers(columns: Iterable[str]) -> str:
+def join_numbers(names: Iterable[str]) -> Column:
     """A CSV line from columns that never need quoting."""
-    cells = ", ".join(f"coalesce(CAST({column} AS STRING), '')" for column in columns)
-    return f"concat_ws(',', {cells})"
+    return F.array_join(F.array(*(F.col(name).cast("string") for name in names)), ",", "")

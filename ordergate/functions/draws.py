@@ -8,28 +8,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from ordergate.functions.sql import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
 
-def draw(seed: int, purpose: str, *identity: str) -> str:
+def draw(seed: int, purpose: str, *identity: Column | str) -> Column:
     """64 random bits, independent between purposes. Distinct bigint keys get distinct draws."""
-    return f"xxhash64({literal(f'{seed}/{purpose}')}, {', '.join(identity)})"
+    return F.xxhash64(F.lit(f"{seed}/{purpose}"), *identity)
 
 
-def happens(bits: str, probability: float) -> str:
+def happens(bits: Column, probability: float) -> Column:
     """True with the given probability."""
     if not 0 <= probability <= 1:
         raise ValueError(f"A probability must lie in 0..1, not {probability}")
-    return f"(shiftrightunsigned({bits}, 11) < {int(probability * 2**53)})"
+    return F.shiftrightunsigned(bits, 11) < int(probability * 2**53)
 
 
-def below(bits: str, limit: str | int) -> str:
+def below(bits: Column, limit: Column | int) -> Column:
     """An even choice from 0 up to, but not including, `limit`."""
-    return f"pmod({bits}, {limit})"
+    return F.pmod(bits, F.lit(limit))
 
 
-def one_of(bits: str, options: Sequence[str]) -> str:
+def one_of(bits: Column, options: Sequence[str]) -> Column:
     """An even choice among constant options."""
-    return f"get(array({literals(options)}), CAST({below(bits, len(options))} AS INT))"
+    return F.get(F.lit(list(options)), below(bits, len(options)).cast("int"))

@@ -1,33 +1,56 @@
-"""How bad a file is, judged by the share of its rows that fail validation."""
+"""How bad a file is, judged by the share of its rows that fail validation.
+
+Every function here reads the columns `rows_invalid` and `rows_total`.
+"""
 
 from __future__ import annotations
 
-from ordergate.functions.sql import first_label, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ordergate.functions.logic import first_label, or_zero
+from ordergate.functions.numbers import quotient
 
-# Percentages of invalid rows at which the grade changes, and the grades that raise an alert.
+# The grades from worst to best, the percentages of invalid rows at which they change, and the
+# grades that raise an alert.
+GRADES = ("High", "Medium", "Low", "None")
 HIGH_ABOVE = 50
 MEDIUM_FROM = 10
-ALERT_GRADES = ("Medium", "High")
+ALERT_GRADES = ("High", "Medium")
+
+
+def invalid_pct() -> Column:
+    return _invalid_per(100.0)
 
-INVALID_PCT = "coalesce(try_divide(100D * rows_invalid, rows_total), 0D)"
-NEEDS_ALERT = f"(criticality IN ({literals(ALERT_GRADES)}))"
 
+def _invalid_per(whole: float) -> Column:
+    return or_zero(F.try_divide(F.col("rows_invalid") * whole, "rows_total"))
 
-def criticality(missing_column: str = "false") -> str:
-    """The grade, from columns `rows_invalid` and `rows_total`."""
+
+def criticality(missing_column: Column | bool = False) -> Column:
+    pct = invalid_pct()
     grades = {
-        "High": f"{missing_column} OR {INVALID_PCT} > {HIGH_ABOVE}",
-        "Medium": f"{INVALID_PCT} >= {MEDIUM_FROM}",
-        "Low": f"{INVALID_PCT} > 0",
+        "High": (pct > HIGH_ABOVE) | missing_column,
+        "Medium": pct >= MEDIUM_FROM,
+        "Low": pct > 0,
     }
     return first_label(grades, otherwise="None")
 
 
-def issues_text() -> str:
+def needs_alert(grade: Column) -> Column:
+    return grade.isin(*ALERT_GRADES)
+
+
+def issues_text() -> Column:
     """Such as `3/10 rows (30.0%) failed validation`.
 
     The share is rounded in tenths of a percent, where a half is exact and goes to the even digit.
     """
-    tenths = "CAST(rint(coalesce(try_divide(1000D * rows_invalid, rows_total), 0D)) AS BIGINT)"
-    return f"""format_string('%d/%d rows (%d.%d%%) failed validation',
-        rows_invalid, rows_total, {tenths} DIV 10, {tenths} % 10)"""
+    tenths = F.rint(_invalid_per(1000.0)).cast("bigint")
+    return F.format_string(
+        "%d/%d rows (%d.%d%%) failed validation",
+        "rows_invalid",
+        "rows_total",
+        quotient(tenths, 10),
+        tenths % 10,
+    )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ordergate.functions.sql import identifier, literal
+from ordergate.functions.numbers import number
 
 
-def with_json(frame: DataFrame, column: str, into: str) -> DataFrame:
-    """Add the parsed text as a VARIANT column; null unless the text is one well-formed value.
+def with_json(frame: DataFrame, column: str, into: str, keys: Iterable[str]) -> DataFrame:
+    """Add `is_json`, and `into`: the members of the text, as `members` gives them.
 
     Spark stops at the end of the first value and ignores what follows. The text is therefore
     parsed as `[text, checksum]`: only a text that ends with its value reaches the checksum.
@@ -19,36 +20,39 @@ def with_json(frame: DataFrame, column: str, into: str) -> DataFrame:
     so this function turns the setting on.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    checksum = f"xxhash64({column})"
-    sealed = f"try_parse_json(concat('[', {column}, ',', {checksum}, ']'))"
-    complete = f"try_variant_get(sealed, '$[1]', 'bigint') = {checksum}"
+    checksum = F.hash(column)
+    sealed = F.concat(F.lit("["), column, F.lit(","), checksum.cast("string"), F.lit("]"))
+    complete = F.try_variant_get("sealed", "$[1]", "int").eqNullSafe(checksum)
+    value = F.try_variant_get("sealed", "$[0]", _object_type(keys))
     return (
-        frame.selectExpr("*", f"{sealed} AS sealed")
-        .selectExpr("*", f"IF({complete}, try_variant_get(sealed, '$[0]'), NULL) AS {into}")
+        frame.withColumn("sealed", F.try_parse_json(sealed))
+        .withColumns({"is_json": complete, into: F.when(complete, value)})
         .drop("sealed")
     )
 
 
-def member(value: str, key: str, sql_type: str = "variant") -> str:
-    """The value under an exact key; null if it is absent or `value` is no object."""
-    return f"try_variant_get({value}, {literal('$.' + key)}, {literal(sql_type)})"
+def members(value: Column, keys: Iterable[str]) -> Column:
+    """A struct of the values under these exact keys; null if `value` is no object.
+
+    A field is null only if its key is absent: JSON's `null` is a VARIANT like any other.
+    """
+    return value.try_cast(_object_type(keys))
 
 
-def member_text(value: str, key: str) -> str:
-    """A member as text. Only JSON numbers, and strings holding one, then read as numbers."""
-    return member(value, key, "string")
+def _object_type(keys: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>"
 
 
-def as_object(value: str, keys: Iterable[str]) -> str:
-    """A struct of the given members; null if `value` is no object."""
-    fields = ", ".join(f"{identifier(key)}: variant" for key in keys)
-    return f"try_cast({value} AS struct<{fields}>)"
+def as_number(value: Column) -> Column:
+    """A JSON number, or a string holding a number, as a double; otherwise null."""
+    return number(value.try_cast("string"))
 
 
-def is_string(value: str) -> str:
-    return f"(schema_of_variant({value}) = 'STRING')"
+def as_string(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def is_true(value: str) -> str:
+def is_true(value: Column) -> Column:
     """The JSON value `true`, as opposed to `"true"` or `1`."""
-    return f"(schema_of_variant({value}) = 'BOOLEAN' AND try_cast({value} AS BOOLEAN))"
+    return (F.schema_of_variant(value) == "BOOLEAN") & value.try_cast("boolean")

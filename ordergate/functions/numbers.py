@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from ordergate.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # An ASCII decimal or an infinity. A bare cast would also let `7d`, `0x1p3` and `NaN` through.
 NUMBER_PATTERN = (
@@ -10,35 +11,37 @@ NUMBER_PATTERN = (
     r"(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|(?i:inf(?:inity)?+))"
     r"[ \t]*+\z"
 )
+INTEGER_PATTERN = r"\A[ \t]*+[+-]?+[0-9]++[ \t]*+\z"
 
 # From here on, a double no longer tells neighbouring integers apart.
-WHOLE_LIMIT = 2**53
+WHOLE_LIMIT = float(2**53)
 
 
-def is_number(text: str) -> str:
-    return f"({text} RLIKE {literal(NUMBER_PATTERN)})"
+def is_number(text: Column) -> Column:
+    return text.rlike(NUMBER_PATTERN)
 
 
-def is_integer_text(text: str) -> str:
-    """Digits with an optional sign: no point and no exponent."""
-    pattern = r"\A[ \t]*+[+-]?+[0-9]++[ \t]*+\z"
-    return f"({text} RLIKE {literal(pattern)})"
-
-
-def number(text: str, known: str = "false") -> str:
+def number(text: Column, known: Column | None = None) -> Column:
     """The text as a double; null if it is no number. Where `known` holds, the test is skipped."""
-    return f"IF({known} OR {is_number(text)}, CAST({text} AS DOUBLE), NULL)"
+    test = is_number(text) if known is None else known | is_number(text)
+    return F.when(test, text.try_cast("double"))
 
 
-def cut(value: str) -> str:
+def cut(value: Column) -> Column:
     """The double without its fraction, as a bigint; null if it is too large to be exact."""
-    return f"IF(abs({value}) < {WHOLE_LIMIT}, CAST({value} AS BIGINT), NULL)"
+    return F.when(F.abs(value) < WHOLE_LIMIT, value.try_cast("bigint"))
 
 
-def is_whole(value: str) -> str:
-    return f"(abs({value}) < {WHOLE_LIMIT} AND {value} = rint({value}))"
+def is_whole(value: Column) -> Column:
+    return (F.abs(value) < WHOLE_LIMIT) & (value == F.rint(value))
 
 
-def without_nan(value: str) -> str:
+def without_nan(name: str) -> Column:
     """Typed tables may spell an unknown value as NaN; turn that into null, keeping the type."""
-    return f"IF(isnan({value}), NULL, {value})"
+    value = F.col(name)
+    return F.when(~F.isnan(value.try_cast("double")), value)
+
+
+def quotient(dividend: Column, divisor: int) -> Column:
+    """Integer division of a bigint that is not negative, exact at any size."""
+    return F.call_function("div", dividend, F.lit(divisor))

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+_SECONDS_PER_DAY = 86_400
 
 
 def as_utc(moment: date | datetime) -> datetime:
@@ -17,18 +21,17 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
-def instant(moment: date | datetime) -> str:
-    return f"TIMESTAMP_LTZ '{as_utc(moment).isoformat()}'"
+def instant(moment: date | datetime) -> Column:
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ltz")
 
 
-def utc_date(timestamp: str) -> str:
-    micros, per_day = f"unix_micros({timestamp})", 24 * MICROS_PER_HOUR
-    return f"date_from_unix_date(CAST(({micros} - pmod({micros}, {per_day})) DIV {per_day} AS INT))"
+def utc_date(timestamp: Column | str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
-def monday_of(day: str) -> str:
-    return f"date_sub({day}, weekday({day}))"
+def monday_of(day: Column) -> Column:
+    return F.date_sub(day, F.weekday(day))
 
 
-def micros_between(earlier: str, later: str) -> str:
-    return f"(unix_micros({later}) - unix_micros({earlier}))"
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier)

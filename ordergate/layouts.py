@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ordergate.functions.sql import all_of
+from ordergate.functions.logic import all_of
 
 LABEL = "reordered"
 
@@ -25,13 +26,9 @@ class Field:
     def whole(self) -> bool:
         return self.sql_type != "double"
 
-    def within(self, value: str | None = None) -> str:
-        """SQL: `value`, by default the column itself, is a number within bounds. Never null."""
-        value = value or self.name
-        if self.bounds is None:
-            return f"({value} IS NOT NULL)"
-        low, high = self.bounds
-        return f"coalesce({value} BETWEEN {low} AND {high}, false)"
+    def within(self, value: Column) -> Column:
+        """The value is within bounds: null for null, and false for NaN."""
+        return F.lit(True) if self.bounds is None else value.between(*self.bounds)
 
 
 @dataclass(frozen=True)
@@ -54,15 +51,18 @@ class Layout:
     def feature_names(self) -> list[str]:
         return [field.name for field in self.features]
 
+    @property
+    def feature_schema(self) -> str:
+        return ", ".join(f"{field.name} {field.sql_type}" for field in self.features)
+
     @property
     def data_columns(self) -> list[str]:
         """The columns of a labelled data set."""
         return [*self.required, LABEL]
 
-    @property
-    def in_bounds(self) -> str:
-        """SQL over typed columns: every feature is within its bounds."""
-        return all_of(field.within() for field in self.features)
+    def in_bounds(self) -> Column:
+        """Over typed columns: true only if every feature is there and within its bounds."""
+        return all_of(field.within(F.col(field.name)) for field in self.features)
 
 
 USER_ID = Field("user_id", "bigint", None, example=1)

@@ -1,52 +1,115 @@
-"""Rows that repeat an earlier row of their file."""
+"""Rows that repeat an earlier row of their file, and files that repeat an earlier file."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from ordergate.functions.csv_text import comparison_key
-from ordergate.functions.sql import named
-from ordergate.operators.lanes import LANES_USED, join_lanes
+from ordergate.functions import csv_text
+from ordergate.functions.logic import named
+from ordergate.functions.numbers import quotient
+from ordergate.functions.times import MICROS_PER_SECOND, micros_between
+from ordergate.operators.lanes import with_group_facts
 from ordergate.operators.ordering import number_rows
+from ordergate.operators.parsing import ParsedLines
+from ordergate.session import freeze
+
+# Files are compared by this many independent 64-bit checksums.
+_CHECKSUMS = 3
+
 
-# Over rows parsed with `typed`: equal exactly for the equal rows of a file.
-ROW_KEY = comparison_key("content", "cells", "plain", "text_positions")
+def row_key() -> Column:
+    """Over rows parsed with `typed`: equal exactly for the equal rows of a file."""
+    return csv_text.comparison_key(*map(F.col, ("content", "values", "plain", "text_positions")))
 
 
-def mark_repeats(rows: DataFrame, file: str, compared: Sequence[str], order: str) -> DataFrame:
-    """Add `is_repeat`: an earlier row of the file is equal in the compared columns.
+def mark_repeats(rows: DataFrame) -> DataFrame:
+    """Add `is_repeat` to parsed rows with a `row_key`: an earlier row of the file is equal.
 
-    `rows` has `lane`, and `spans_lanes` for files in more than one. Copies are first sought
-    within each lane, which settles small files where they lie. Of a large file, only each lane's
-    first copy then meets the other lanes', so a row repeated a billion times stays spread out.
+    Copies are first sought within each lane, which settles small files. Of a large file, only
+    each lane's first copy then meets the other lanes', so a row that is repeated a billion
+    times stays spread out.
     """
 
-    def follows_a_copy(scope: str) -> str:
-        partition = ", ".join([*compared, file, scope])
-        return f"row_number() OVER (PARTITION BY {partition} ORDER BY {order}) > 1"
+    def follows_a_copy(*scope: Column | str) -> Column:
+        copies = Window.partitionBy("row_key", "file_name", *scope).orderBy("line_no")
+        return F.row_number().over(copies) > 1
 
-    in_lane = rows.selectExpr("*", f"{follows_a_copy('lane, spans_lanes')} AS is_repeat")
-    across_lanes = in_lane.where("spans_lanes").selectExpr(
-        "* EXCEPT (is_repeat)",
-        f"is_repeat OR {follows_a_copy('IF(is_repeat, lane, NULL)')} AS is_repeat",
+    is_repeat, spans_lanes = F.col("is_repeat"), F.col("spans_lanes")
+    in_lane = rows.withColumn("is_repeat", follows_a_copy("lane", spans_lanes))
+    across_lanes = in_lane.where(spans_lanes).withColumn(
+        "is_repeat", is_repeat | follows_a_copy(F.when(is_repeat, F.col("lane")))
     )
-    return in_lane.where("NOT spans_lanes").unionByName(across_lanes)
+    return in_lane.where(~spans_lanes).unionByName(across_lanes)
 
 
-def list_repeats(rows: DataFrame) -> DataFrame:
-    """Every parsed row that is not the first of its copies, with its place among them."""
+def list_repeats(parsed: ParsedLines) -> DataFrame:
+    """Every row that is not the first of its copies, with its place among them."""
     keys = ["row_key", "file_name"]
-    keyed = rows.selectExpr("file_name", "lane", "line_no", f"{ROW_KEY} AS row_key")
-    groups = (
-        keyed.groupBy(*keys)
-        .agg(*named(first_line_no="min(line_no)", group_size="count(*)", lanes=LANES_USED))
-        .where("group_size > 1")
+    candidates = freeze(
+        parsed.rows()
+        .withColumn("row_key", row_key())
+        .withColumn("in_lane", F.count("*").over(Window.partitionBy(*keys, "lane")))
+        .where((F.col("in_lane") > 1) | F.col("spans_lanes"))
+        .select(*keys, "line_no")
     )
-    copies = join_lanes(keyed, groups, keys)
+    grouped = with_group_facts(
+        candidates, keys, "line_no", first_line_no=F.min("line_no"), group_size=F.count("*")
+    )
+    copies = freeze(grouped.where(F.col("group_size") > 1).drop("row_key"))
     return (
         number_rows(copies, "line_no", ["file_name", "first_line_no"], into="occurrence")
-        .where("occurrence > 1")
+        .where(F.col("occurrence") > 1)
         .select("file_name", "line_no", "first_line_no", "occurrence", "group_size")
     )
+
+
+def list_redeliveries(parsed: ParsedLines) -> DataFrame:
+    """Files whose header and rows equal, in order, those of a file that arrived earlier.
+
+    A sum of row hashes ignores order, but needs no sort and rules out nearly every file. Only
+    the files that share such a sum have their rows numbered, and hashed with their positions.
+    """
+    unordered = _with_checksum(parsed.files, _row_texts(parsed), ["text"])
+    suspects = freeze(_with_original(unordered).where(F.col("alike") > 1).select("file_name"))
+    suspect_files = parsed.files.join(suspects, "file_name", "left_semi")
+    texts = freeze(_row_texts(parsed.with_files(suspect_files)))
+    numbered = number_rows(texts, "line_no", ["file_name"])
+    delay = micros_between("original.arrived_at", "arrived_at")
+    return (
+        _with_original(freeze(_with_checksum(parsed.files, numbered, ["position", "text"])))
+        .where(F.col("file_name") != F.col("original.file_name"))
+        .select(
+            "file_name",
+            F.col("original.file_name").alias("original_name"),
+            "rows_total",
+            quotient(delay, MICROS_PER_SECOND).alias("seconds_later"),
+        )
+    )
+
+
+def _row_texts(parsed: ParsedLines) -> DataFrame:
+    """Each row in one spelling, whatever its quoting and its way to say "missing"."""
+    text = F.when(F.col("plain"), F.col("content")).otherwise(csv_text.join_cells(F.col("values")))
+    return parsed.rows().select("file_name", "line_no", *named(text=csv_text.without_padding(text)))
+
+
+def _with_checksum(files: DataFrame, rows: DataFrame, hashed: list[str]) -> DataFrame:
+    sums = (
+        F.sum(F.xxhash64(F.lit(salt), *hashed).cast("decimal(28,0)")) for salt in range(_CHECKSUMS)
+    )
+    per_file = rows.groupBy("file_name").agg(F.array(*sums).alias("sums"))
+    checksum = F.sha2(F.to_json(F.struct("header", "rows_total", "sums")), 256)
+    return files.join(per_file, "file_name").select(
+        "file_name", "arrived_at", "rows_total", checksum.alias("checksum")
+    )
+
+
+def _with_original(files: DataFrame) -> DataFrame:
+    return with_group_facts(
+        files.withColumn("salt", F.xxhash64("file_name")),
+        ["checksum"],
+        "salt",
+        alike=F.count("*"),
+        original=F.min(F.struct("arrived_at", "file_name")),
+    )

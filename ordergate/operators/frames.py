@@ -2,37 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ordergate.functions.logic import total
+
+# A table is broadcast only up to this measured size, counting a fixed overhead per row.
+BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ROW = 96
 
 _COPIES_PER_TASK = 1 << 16
 
 
-def keep_parsed(frame: DataFrame, condition: str) -> DataFrame:
+def fits_broadcast(frame: DataFrame, row_bytes: Column, copies: Column | int = 1) -> bool:
+    """Measure a table whose rows, `copies` times each, a join might broadcast."""
+    (size,) = frame.select(total((row_bytes.cast("bigint") + _BYTES_PER_ROW) * copies)).first()
+    return size <= BROADCAST_BYTES
+
+
+def keep_parsed(frame: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to parse.
 
     Catalyst pushes a `where` below the projections it depends on by copying their expressions
     into it, which parses each row many times over. A generator stays where it is written.
     """
-    return frame.selectExpr("*", f"explode(IF({condition}, array(0), NULL)) AS kept").drop("kept")
+    return frame.withColumn("kept", F.explode(F.when(condition, F.lit([0])))).drop("kept")
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
     """Share out a scan with fewer splits than there are cores. Larger scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+
+
+def task_count(source: DataFrame) -> int:
+    """Partitions for work that is bound by the CPU; adaptive coalescing only goes by bytes."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, len(source.inputFiles())), 32 * cores)
 
 
-def repeat_rows(frame: DataFrame, key: str, times: str, into: str) -> DataFrame:
+def repeat_rows(frame: DataFrame, keys: Sequence[str], times: Column, into: str) -> DataFrame:
     """Emit each row `times` times, numbered from 0; a large count is shared among tasks."""
-    last = f"{times} - 1"
+    first, last = F.col("first_copy"), times.cast("bigint") - 1
     return (
-        frame.where(f"{times} > 0")
-        .selectExpr("*", f"explode(sequence(0L, {last}, {_COPIES_PER_TASK})) AS first_copy")
-        .repartition(key, "first_copy")
-        .selectExpr(
-            "*",
-            f"explode(sequence(first_copy, least(first_copy + {_COPIES_PER_TASK - 1}, {last})))"
-            f" AS {into}",
-        )
+        frame.where(times > 0)
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK))))
+        .repartition(task_count(frame), *keys, first)
+        .withColumn(into, F.explode(F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, last))))
         .drop("first_copy")
     )

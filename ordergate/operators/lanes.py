@@ -10,37 +10,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ordergate.functions.sql import named
+from ordergate.functions.logic import named
 
 LANE_BITS = 13
-LANE_ROWS = 1 << LANE_BITS
-LANES = 1 << 16
+LANES = 65_521
 
-# Aggregate for `join_lanes`. It holds at most LANES numbers, however large the group is.
-LANES_USED = "collect_set(lane)"
 
+def lane_of(order: str) -> Column:
+    """Stretches of 2^LANE_BITS values of a bigint take the lanes in turn.
+
+    LANES is prime, so that keys with a regular stride still reach every lane.
+    """
+    return F.pmod(block_of(order, LANE_BITS), F.lit(LANES)).cast("int")
+
+
+def block_of(order: str, bits: int) -> Column:
+    """The stretch of 2^bits values that a bigint lies in.
+
+    It is declared not null, so that joining on it adds no filter to the scans beneath.
+    """
+    return F.coalesce(F.shiftright(order, bits), F.lit(0))
 
-def with_lane(rows: DataFrame, order: str) -> DataFrame:
-    """Add `lane`: stretches of LANE_ROWS values of the bigint `order` take lanes in turn."""
-    lane = f"coalesce(CAST(shiftright({order}, {LANE_BITS}) & {LANES - 1} AS INT), 0)"
-    return rows.selectExpr("*", f"{lane} AS lane")
 
+def lanes_used() -> Column:
+    """The aggregate for `join_lanes`: at most LANES numbers, however large the group is."""
+    return F.collect_set("lane")
 
-def join_lanes(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def join_lanes(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], broadcast: bool = False
+) -> DataFrame:
     """Give each row the facts of its group, dropping the rows of groups without any.
 
-    `facts` has one row per group, with LANES_USED as `lanes`.
+    `rows` has `lane`, and `facts` has one row per group with `lanes`. Set `broadcast` only
+    after measuring the facts. Adds `spans_lanes`: the group has rows in other lanes too.
     """
-    per_lane = facts.selectExpr("* EXCEPT (lanes)", "explode(lanes) AS lane")
-    return rows.join(per_lane.hint("shuffle_hash"), [*keys, "lane"])
+    per_lane = facts.select(
+        "*", *named(spans_lanes=F.size("lanes") > 1, lane=F.explode("lanes"))
+    ).drop("lanes")
+    return rows.join(F.broadcast(per_lane) if broadcast else per_lane, [*keys, "lane"])
 
 
 def with_group_facts(
-    rows: DataFrame, keys: Sequence[str], order: str, **aggregates: str
+    rows: DataFrame, keys: Sequence[str], order: str, **aggregates: Column
 ) -> DataFrame:
     """What `aggregate OVER (PARTITION BY keys)` gives, without moving a group to one task."""
-    laned = with_lane(rows, order)
-    facts = laned.groupBy(*keys).agg(*named(lanes=LANES_USED, **aggregates))
-    return join_lanes(laned, facts, keys).drop("lane")
+    laned = rows.withColumn("lane", lane_of(order))
+    facts = laned.groupBy(*keys).agg(*named(lanes=lanes_used(), **aggregates))
+    return join_lanes(laned, facts, keys).drop("lane", "spans_lanes")

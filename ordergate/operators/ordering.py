@@ -1,71 +1,98 @@
-"""Row numbers and running values for groups too large for one window partition."""
+"""Row numbers and neighbours for data too large for one window partition."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ordergate.functions.sql import named
+from ordergate.operators.lanes import block_of
 from ordergate.session import freeze
 
 # A bigint key is cut into blocks of 2^16 values, and those into blocks of 2^24. A window thus
 # sees at most 65,536 rows or 2^24 block totals, however the keys are spaced.
-_BLOCK_BITS = (16, 24)
+BLOCK_BITS = (16, 24)
 
-_COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
+# `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
+_COUNTER_BITS = 33
+
+
+class Ranked(NamedTuple):
+    rows: DataFrame
+    total: int
+
+
+def rank_rows(rows: DataFrame, order: Sequence[Column | str], into: str = "position") -> Ranked:
+    """Count all rows from 1, in the order of columns that tell any two rows apart.
+
+    A range sort counts within each partition, and the partitions' sizes give the rest. The
+    ranges are sampled anew on every evaluation, so the sorted rows are frozen first.
+    """
+    in_order = freeze(rows.orderBy(*order).withColumn(into, F.monotonically_increasing_id()))
+    partition = F.shiftright(into, _COUNTER_BITS).cast("int")
+    sizes = dict(in_order.groupBy(partition).count().collect())
+    in_turn = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    starts = F.lit(list(accumulate(in_turn, initial=1)))
+    position = F.get(starts, partition) + F.col(into) % (1 << _COUNTER_BITS)
+    return Ranked(in_order.withColumn(into, position), sum(sizes.values()))
 
 
 def number_rows(
     rows: DataFrame, order: str, groups: Sequence[str] = (), into: str = "position"
 ) -> DataFrame:
     """Count each group's rows from 1, by a bigint column that is unique within the group."""
-    counted = with_preceding(rows, "sum", "1L", order, groups, into="rows_before")
-    return counted.selectExpr("* EXCEPT (rows_before)", f"rows_before + 1 AS {into}")
+    return _running_sum(rows, F.lit(1), order, groups, into, BLOCK_BITS)
 
 
-def with_preceding(
+def _running_sum(
     rows: DataFrame,
-    function: str,
-    value: str,
+    value: Column,
     order: str,
-    groups: Sequence[str] = (),
-    *,
+    groups: Sequence[str],
     into: str,
-    block_bits: Sequence[int] = _BLOCK_BITS,
+    block_bits: Sequence[int],
 ) -> DataFrame:
-    """Add the `sum` or `max` of `value` over the group's earlier rows.
+    """Add the sum of `value` over the group's rows up to and including this one.
 
     Each block of keys runs its own window, and adds what the blocks before it carry over. That
     is the same question again, asked of one row per block.
     """
 
-    def over_earlier(partition: Sequence[str]) -> str:
-        scope = f"PARTITION BY {', '.join(partition)}" if partition else ""
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"{function}({value}) OVER ({scope} ORDER BY {order} {frame})"
+    def running(partition: Sequence[str]) -> Column:
+        window = Window.partitionBy(*partition).orderBy(order)
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     if not block_bits:
-        return rows.selectExpr("*", f"{over_earlier(groups)} AS {into}")
+        return rows.withColumn(into, running(groups))
 
-    block, carried = f"{into}_block", f"{into}_carried"
+    block, block_sum = f"{order}_block", F.col("block_sum")
     keys = [block, *groups]
-    blocked = rows.selectExpr("*", f"coalesce(shiftright({order}, {block_bits[0]}), 0) AS {block}")
-    totals = blocked.groupBy(*keys).agg(*named(block_total=f"{function}({value})"))
-    carry = with_preceding(
-        totals, function, "block_total", block, groups, into=carried, block_bits=block_bits[1:]
+    blocked = rows.withColumn(block, block_of(order, block_bits[0]))
+    sums = blocked.groupBy(*keys).agg(F.sum(value).alias("block_sum"))
+    carry = _running_sum(sums, block_sum, block, groups, into, block_bits[1:]).select(
+        *keys, (F.col(into) - block_sum).alias("carried")
     )
-    return blocked.join(carry.drop("block_total").hint("shuffle_hash"), keys).selectExpr(
-        f"* EXCEPT ({block}, {carried})",
-        f"{_COMBINE[function].format(carried, over_earlier(keys))} AS {into}",
+    return (
+        blocked.join(carry, keys)
+        .withColumn(into, F.col("carried") + running(keys))
+        .drop(block, "carried")
     )
 
 
-def rank_rows(rows: DataFrame, order: Sequence[str], into: str = "position") -> DataFrame:
-    """Count all rows from 1, in the order of any columns.
+def with_previous(ranked: DataFrame, position: str, value: Column, into: str) -> DataFrame:
+    """Every row but the first, with `value` of the row before it. Positions have no gaps.
 
-    A range sort turns the order into a bigint. Its boundaries are sampled anew on every
-    evaluation, so the sorted rows are frozen before they are counted.
+    Each block of positions is one window, and borrows the last row of the block before.
     """
-    in_order = freeze(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS seq"))
-    return number_rows(in_order, "seq", into=into).drop("seq")
+    here, bits = F.col(position), BLOCK_BITS[0]
+    blocks = F.sequence(F.shiftright(here, bits), F.shiftright(here + 1, bits))
+    window = Window.partitionBy("block").orderBy(position)
+    return (
+        ranked.withColumn("block", F.explode(blocks))
+        .withColumns({into: F.lag(value).over(window), "nth": F.row_number().over(window)})
+        .where(F.col("nth") > 1)
+        .drop("block", "nth")
+    )

@@ -1,172 +1,243 @@
-"""Turn lines of CSV text into rows, each file under its own header.
+"""Turn CSV text into rows, each file under its own header.
 
-Whether a row counts depends on its whole file, so there are two passes. The first aggregates
-the lines into one description per file. The second joins that back, by file and lane.
+Whether a row counts depends on its whole file, so every file is described before its rows are
+read. A file that comes as one text is described in place. A file that comes as lines takes two
+passes: the first aggregates the lines, the second joins the description back by file and lane.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ordergate.functions import csv_text
-from ordergate.functions.sql import first_label, literal, lookup, named
-from ordergate.operators.lanes import LANES_USED, join_lanes, with_lane
+from ordergate.functions.logic import first_label, named, record
+from ordergate.operators.frames import fits_broadcast, keep_parsed, spread, task_count
+from ordergate.operators.lanes import join_lanes, lane_of, lanes_used
 from ordergate.session import freeze
-from ordergate.sources.csv_files import CsvFiles
+from ordergate.sources.csv_files import CsvFiles, CsvLines, CsvTexts
 
-IS_READABLE = "(status IN ('header_only', 'readable'))"
+# A long text is handed on to other tasks in slices of this many lines.
+SLICE_LINES = 4096
 
 
 @dataclass(frozen=True)
-class ParsedFiles:
+class ParsedFiles(ABC):
     """CSV files whose structure is known. `files` is the listing with these columns added:
 
     - `status`: empty, not_utf8, broken_quotes, long_row, header_only or readable;
     - `header`: the column names, null if the file cannot be read;
     - `header_text`, `header_line_no`, `header_width`: the first line that is not blank;
-    - `broken_line_no`: the line at fault, for not_utf8 and broken_quotes;
-    - `lines_total`, and `rows_total`, which is 0 unless the status is readable;
-    - `text_positions`, if parsed with `typed`: the columns that hold some text, from 0;
-    - `lanes`: null if the file has no lines at all.
+    - `lines_total`, and `rows_total`, which is 0 unless the status is readable.
     """
 
-    key: str
     files: DataFrame
-    laned_lines: DataFrame
-
-    def where(self, condition: str) -> ParsedFiles:
-        """The files that meet a condition on the columns of `files`."""
-        return replace(self, files=self.files.where(condition))
 
+    @abstractmethod
     def lines(self) -> DataFrame:
-        """Every stored line with its file's columns, and `content`: its text without line marks."""
-        facts = self.files.selectExpr("*", "size(lanes) > 1 AS spans_lanes")
-        return join_lanes(self.laned_lines, facts, [self.key])
+        """Every stored line, as `line_no` and `line_text`, with its file's columns."""
 
-    def rows(self, columns: Iterable[str] | Mapping[str, str] = ()) -> DataFrame:
-        """The rows of the readable files: their lines, with `cells` and `plain` added.
+    def with_files(self, files: DataFrame) -> Self:
+        """The same text under a selection or an extension of `files`."""
+        return replace(self, files=files)
 
-        Each of `columns` adds the cell under that header name (null if missing or absent) and
-        `has_<name>`. A mapping reads a header name, its value, into another name, its key.
+    def where(self, condition: Column) -> Self:
+        return self.with_files(keep_parsed(self.files, condition))
+
+    def rows(self, columns: Iterable[str] = ()) -> DataFrame:
+        """The rows of the readable files: their lines, with `content`, `plain` and `values`.
+
+        Each of `columns` adds the cell under that header name, null if it is missing or absent,
+        and `<name>_index`: its position from 0, or -1 if the header lacks it.
         """
-        names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-        indexed = self.files.where("status = 'readable'").selectExpr(
-            "*",
-            *(
-                f"CAST(array_position(header, {literal(name)}) AS INT) - 1 AS {alias}_index"
-                for alias, name in names.items()
-            ),
+        indexes = {name: f"{name}_index" for name in columns}
+        indexed = self.where(F.col("status") == "readable").files.withColumns(
+            {index: header_index(name) for name, index in indexes.items()}
         )
+        content = F.col("content")
         return (
-            replace(self, files=indexed)
+            self.with_files(indexed)
             .lines()
-            .where(f"IF({csv_text.is_blank('content')}, false, line_no > header_line_no)")
-            .selectExpr(
-                "*",
-                f"{csv_text.split_cells('content')} AS cells",
-                f"{csv_text.is_plain('content')} AS plain",
-            )
-            .selectExpr(
-                "*",
-                *(f"{csv_text.value_of(f'get(cells, {n}_index)', 'plain')} AS {n}" for n in names),
-                *(f"{name}_index >= 0 AS has_{name}" for name in names),
-            )
+            .withColumn("content", csv_text.line_content(F.col("line_text")))
+            .where(F.when(csv_text.is_filled(content), F.col("line_no")) > F.col("header_line_no"))
+            .withColumn("plain", csv_text.is_plain(content))
+            .withColumn("values", csv_text.split_values(content, F.col("plain")))
+            .withColumns({name: F.get("values", index) for name, index in indexes.items()})
         )
 
 
-def parse_files(files: CsvFiles, typed: bool = False) -> ParsedFiles:
-    """Describe every listed file. Comparing rows needs `typed`, which inspects every cell."""
-    key = files.key
-    scan = with_lane(files.lines, "line_no")
-    splits = scan.rdd.getNumPartitions()
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    # A fixed count, because adaptive coalescing goes by bytes and parsing is bound by the CPU.
-    by_lane = scan.repartition(max(splits, cores), key, "lane")
-    summaries = _summarize(_with_content(scan if splits >= cores else by_lane), key, typed)
-    described = _with_status(files.listing.join(summaries.hint("shuffle_hash"), key, "left"))
-    return ParsedFiles(key, freeze(described), _with_content(by_lane))
+@dataclass(frozen=True)
+class ParsedLines(ParsedFiles):
+    """`files` is frozen, and `small` if it may be broadcast. It has two more columns:
 
+    - `lanes`: null if the file has no lines at all;
+    - `text_positions`, if parsed with `typed`: the columns that hold some text, from 0.
+    """
 
-def _with_content(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", f"{csv_text.line_content('line_text')} AS content")
+    laned_lines: DataFrame
+    small: bool
+
+    def lines(self) -> DataFrame:
+        return self.describe(self.laned_lines)
 
+    def describe(self, laned_rows: DataFrame) -> DataFrame:
+        """Add the columns of `files` to rows with `file_name` and `lane`."""
+        return join_lanes(laned_rows, self.files, ["file_name"], broadcast=self.small)
+
+
+@dataclass(frozen=True)
+class ParsedTexts(ParsedFiles):
+    """`files` still holds each `csv_text`, so its rows need no join."""
 
-def _summarize(lines: DataFrame, key: str, typed: bool) -> DataFrame:
+    key: str
+    tasks: int
+
+    def lines(self) -> DataFrame:
+        starts = F.sequence(F.lit(1), F.size("lines"), F.lit(SLICE_LINES))
+        slices = F.transform(
+            starts, lambda start: record(start=start, texts=F.slice("lines", start, SLICE_LINES))
+        )
+        return (
+            self.files.withColumn("lines", F.split("csv_text", "\n"))
+            .select("*", F.inline(slices))
+            .drop("csv_text", "lines")
+            .repartition(self.tasks, self.key, "start")
+            .select("*", F.posexplode_outer("texts").alias("offset", "line_text"))
+            .withColumn("line_no", (F.col("start") + F.col("offset")).cast("bigint"))
+            .drop("texts", "start", "offset")
+        )
+
+
+def header_index(name: str) -> Column:
+    """The first position of a name in `header`, from 0; -1 if it is absent."""
+    return (F.array_position("header", name) - 1).cast("int")
+
+
+def is_readable() -> Column:
+    return F.col("header").isNotNull()
+
+
+def parse_files(files: CsvFiles) -> ParsedFiles:
+    return parse_texts(files) if isinstance(files, CsvTexts) else parse_lines(files)
+
+
+def parse_texts(files: CsvTexts) -> ParsedTexts:
+    """Describe every file within its own row, without a shuffle."""
+
+    def width(line: Column) -> Column:
+        content = csv_text.line_content(line)
+        return F.when(csv_text.is_filled(content), csv_text.count_cells(content)).otherwise(0)
+
+    first_filled = F.array_position("widths", F.get("filled_widths", 0))
+    summary = named(
+        header_text=F.get("lines", (first_filled - 1).cast("int")),
+        header_line_no=first_filled,
+        lines_total=F.size("lines").cast("bigint"),
+        filled_lines=F.size("filled_widths").cast("bigint"),
+        widest=F.array_max("widths"),
+        misquoted=F.exists("widths", F.isnull),
+        garbled=~F.is_valid_utf8("csv_text"),
+    )
+    summaries = (
+        files.listing.withColumn("lines", F.split("csv_text", "\n"))
+        .withColumn("widths", F.transform("lines", width))
+        .withColumn("filled_widths", F.array_remove("widths", 0))
+        .select(*files.listing.columns, *summary)
+    )
+    return ParsedTexts(_with_status(summaries), files.key, task_count(files.listing))
+
+
+def parse_lines(files: CsvLines, typed: bool = False) -> ParsedLines:
+    """Describe every listed file. Comparing rows needs `typed`, which inspects every cell."""
+    lines = spread(files.lines.withColumn("lane", lane_of("line_no")), "file_name", "lane")
+    name_bytes = F.octet_length("file_name")
+    if files.partial and fits_broadcast(files.listing, name_bytes):
+        lines = lines.join(F.broadcast(files.listing.select("file_name")), "file_name", "left_semi")
+    summaries = files.listing.join(_summarize(lines, typed), "file_name", "left")
+    described = freeze(_with_status(summaries))
+    # The header is held as text and as an array; jobs may add two output names.
+    row_bytes = 3 * name_bytes + 2 * F.octet_length("header_text") + 20 * F.col("header_width")
+    return ParsedLines(described, lines, fits_broadcast(described, row_bytes, F.size("lanes")))
+
+
+def _summarize(lines: DataFrame, typed: bool) -> DataFrame:
     """One row per file that has lines, built from one row per lane and text position.
 
     The header is text too, and is not known yet. So each position remembers its last line with
     text, and counts as a text column if that line comes after the header.
     """
-    positions = csv_text.text_positions("content") if typed else "CAST(NULL AS ARRAY<INT>)"
+    content, filled_line_no = F.col("content"), F.col("filled_line_no")
+    positions = csv_text.text_positions(content) if typed else F.lit(None).cast("array<int>")
+    once_per_line = F.coalesce("nth", F.lit(0)) == 0
     per_lane = (
-        lines.selectExpr(
-            key,
-            "lane",
-            "line_text",
-            # The aggregate sorts by its keys, and file names tend to share a long prefix.
-            f"hash({key}) AS sort_prefix",
-            f"IF({csv_text.is_blank('content')}, NULL, line_no) AS filled_line_no",
-            f"{csv_text.count_cells('content')} AS width",
-            f"{positions} AS positions",
+        lines.withColumn("content", csv_text.line_content(F.col("line_text")))
+        .select(
+            "*",
+            *named(
+                # The aggregate sorts by its keys, and file names tend to share a long prefix.
+                sort_prefix=F.hash("file_name"),
+                filled_line_no=F.when(csv_text.is_filled(content), F.col("line_no")),
+                width=csv_text.count_cells(content),
+                positions=positions,
+            ),
         )
-        .selectExpr("*", "posexplode_outer(positions) AS (nth, position)")
-        .groupBy("sort_prefix", key, "lane", "position")
+        .select("*", F.posexplode_outer("positions").alias("nth", "position"))
+        .groupBy("sort_prefix", "file_name", "lane", "position")
         .agg(
             *named(
-                first_text="min_by(line_text, filled_line_no)",
-                first_line_no="min(filled_line_no)",
-                last_line_no="max(filled_line_no)",
-                lines_total="count(IF(nth > 0, NULL, 1))",
-                filled_lines="count(IF(nth > 0, NULL, filled_line_no))",
-                widest="max(width)",
-                misquoted_line_no="min(IF(width IS NULL, filled_line_no, NULL))",
-                garbled_line_no="min(IF(is_valid_utf8(line_text), NULL, filled_line_no))",
+                first_text=F.min_by("line_text", filled_line_no),
+                first_line_no=F.min(filled_line_no),
+                last_line_no=F.max(filled_line_no),
+                lines_total=F.count_if(once_per_line),
+                filled_lines=F.count(F.when(once_per_line, filled_line_no)),
+                widest=F.max("width"),
+                misquoted=F.bool_or(F.isnull("width")),
+                garbled=F.bool_or(~F.is_valid_utf8("line_text")),
             )
         )
     )
-    aggregates = {
-        "header_text": "min_by(first_text, first_line_no)",
-        "header_line_no": "min(first_line_no)",
-        "lines_total": "sum(lines_total)",
-        "filled_lines": "sum(filled_lines)",
-        "widest": "max(widest)",
-        "misquoted_line_no": "min(misquoted_line_no)",
-        "garbled_line_no": "min(garbled_line_no)",
-        "lanes": LANES_USED,
+    header_line_no = F.min("first_line_no")
+    summary = {
+        "header_text": F.min_by("first_text", "first_line_no"),
+        "header_line_no": header_line_no,
+        "lines_total": F.sum("lines_total"),
+        "filled_lines": F.sum("filled_lines"),
+        "widest": F.max("widest"),
+        "misquoted": F.bool_or("misquoted"),
+        "garbled": F.bool_or("garbled"),
+        "lanes": lanes_used(),
     }
     if typed:
-        aggregates["text_positions"] = """array_distinct(filter(
-            collect_list(struct(position, last_line_no)) FILTER (WHERE position IS NOT NULL),
-            seen -> seen.last_line_no > min(first_line_no)).position)"""
-    return per_lane.groupBy(key).agg(*named(**aggregates))
-
-
-def _with_status(files: DataFrame) -> DataFrame:
-    status = first_label(
-        {
-            "empty": "header_text IS NULL",
-            "not_utf8": "garbled_line_no IS NOT NULL",
-            "broken_quotes": "misquoted_line_no IS NOT NULL",
-            "long_row": "widest > array_size(header)",
-            "header_only": "filled_lines = 1",
-        },
-        otherwise="readable",
-    )
-    broken_line_no = lookup(
-        "status", {"not_utf8": "garbled_line_no", "broken_quotes": "misquoted_line_no"}
-    )
+        seen = F.collect_list(F.when(F.isnotnull("position"), F.struct("position", "last_line_no")))
+        below_header = F.filter(seen, lambda text: text["last_line_no"] > header_line_no)
+        summary["text_positions"] = F.array_distinct(below_header["position"])
+    return per_lane.groupBy("file_name").agg(*named(**summary))
+
+
+def _with_status(summaries: DataFrame) -> DataFrame:
+    filled_lines, status = F.col("filled_lines"), F.col("status")
+    statuses = {
+        "empty": F.coalesce(filled_lines, F.lit(0)) == 0,
+        "not_utf8": F.col("garbled"),
+        "broken_quotes": F.col("misquoted"),
+        "long_row": F.col("widest") > F.array_size("header"),
+        "header_only": filled_lines == 1,
+    }
     return (
-        files.selectExpr("*", f"{csv_text.line_content('header_text')} AS content")
-        .selectExpr("*", f"{csv_text.split_cells('content')} AS header")
-        .selectExpr("*", f"{status} AS status")
-        .selectExpr(
-            "* EXCEPT (content, header, filled_lines, widest, misquoted_line_no, garbled_line_no)",
-            "array_size(header) AS header_width",
-            f"{broken_line_no} AS broken_line_no",
-            "IF(status = 'readable', filled_lines - 1, 0L) AS rows_total",
-            f"IF({IS_READABLE}, header, NULL) AS header",
+        summaries.withColumn("header", csv_text.line_content(F.col("header_text")))
+        .withColumn("header", csv_text.split_cells(F.col("header")))
+        .withColumn("status", first_label(statuses, otherwise="readable"))
+        .withColumns(
+            {
+                "header_width": F.array_size("header"),
+                "rows_total": F.when(status == "readable", filled_lines - 1).otherwise(0),
+                "header": F.when(status.isin("header_only", "readable"), F.col("header")),
+            }
         )
+        .drop("filled_lines", "widest", "misquoted", "garbled")
     )

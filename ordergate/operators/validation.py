@@ -2,99 +2,127 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ordergate.functions import grading
 from ordergate.functions.csv_text import absent_columns
+from ordergate.functions.logic import first_label, named, or_zero
 from ordergate.functions.numbers import number
-from ordergate.functions.sql import array, first_label, literal, named, struct
 from ordergate.layouts import USER, Field, Layout
-from ordergate.operators.duplicates import ROW_KEY, mark_repeats
-
-
-def cell_fault(field: Field, numeric: bool = True) -> str:
-    """SQL over `has_<name>`, `<name>` and `<name>_value`: the cell's first fault, or null."""
-    name = field.name
-    faults = {"absent": f"NOT has_{name}", "missing": f"{name} IS NULL"}
+from ordergate.operators.duplicates import mark_repeats, row_key
+from ordergate.operators.frames import keep_parsed
+from ordergate.operators.parsing import ParsedLines
+
+REPORT_COLUMNS = (
+    "file_name",
+    "rows_total",
+    "rows_valid",
+    "rows_invalid",
+    "missing_column",
+    "criticality",
+    "good_name",
+    "bad_name",
+)
+
+
+def cell_fault(field: Field, numeric: bool = True) -> Column:
+    """Over parsed rows with `<name>_value`: the cell's first fault, or null."""
+    faults = {"absent": F.col(f"{field.name}_index") < 0, "missing": F.isnull(field.name)}
     if numeric:
-        faults["not_number"] = f"{name}_value IS NULL"
-        faults["out_of_range"] = f"NOT {field.within(f'{name}_value')}"
+        value = F.col(f"{field.name}_value")
+        faults |= {"not_number": value.isNull(), "out_of_range": ~field.within(value)}
     return first_label(faults)
 
 
-def flag_rows(rows: DataFrame, layout: Layout = USER) -> DataFrame:
-    """Judge rows that were parsed with `typed` and have the layout's required columns.
+def check_cells(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
+    """The rows with `<name>_value` per feature, `<name>_fault` per required column, `has_fault`.
 
-    Adds `<name>_value` per feature, `<name>_fault` per required column, `is_repeat` and
-    `is_bad`. Identifiers only have to be there; any text passes.
+    Identifiers only have to be there; any text passes.
     """
-    faults = {f"{f.name}_fault": cell_fault(f, numeric=f in layout.features) for f in layout.fields}
-    values = {f"{name}_value": number(name, "plain") for name in layout.feature_names}
-    checked = (
-        rows.select("*", *named(row_key=ROW_KEY, **values))
-        .select("*", *named(**faults))
-        .selectExpr("*", f"coalesce({', '.join(faults)}) IS NOT NULL AS has_fault")
+    plain = F.col("plain")
+    values = {f"{name}_value": number(F.col(name), plain) for name in layout.feature_names}
+    faults = {
+        f"{field.name}_fault": cell_fault(field, numeric=field in layout.features)
+        for field in layout.fields
+    }
+    return (
+        parsed.rows(layout.data_columns)
+        .withColumns(values)
+        .withColumns(faults)
+        .withColumn("has_fault", F.coalesce(*faults).isNotNull())
     )
-    marked = mark_repeats(checked, "file_name", ["row_key"], "line_no")
-    return marked.selectExpr("*", "has_fault OR is_repeat AS is_bad")
 
 
-def row_faults(layout: Layout = USER) -> str:
-    """SQL over flagged rows: an array of (column_name, fault), in column order."""
-    faults = {name: f"{name}_fault" for name in layout.required}
-    faults["row"] = "IF(is_repeat, 'duplicate', NULL)"
-    entries = (struct(column_name=literal(name), fault=fault) for name, fault in faults.items())
-    return f"IF(is_bad, filter({array(entries)}, entry -> entry.fault IS NOT NULL), array())"
+def flag_rows(checked: DataFrame) -> DataFrame:
+    """Add `is_repeat` and `is_bad` to the checked rows of files parsed with `typed`."""
+    marked = mark_repeats(checked.withColumn("row_key", row_key()))
+    return marked.withColumn("is_bad", F.col("has_fault") | F.col("is_repeat"))
+
 
+def good_rows(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
+    """The rows that pass, of files parsed with `typed`, with their features as numbers."""
+    numbers = {name: F.col(f"{name}_value") for name in layout.feature_names}
+    sound = keep_parsed(check_cells(parsed, layout), ~F.col("has_fault"))
+    return flag_rows(sound.withColumns(numbers)).where(~F.col("is_repeat"))
 
-def row_reasons(layout: Layout = USER) -> str:
-    """SQL over flagged rows: the faults as `column:fault` texts."""
-    return f"transform({row_faults(layout)}, entry -> entry.column_name || ':' || entry.fault)"
+
+def row_reasons(layout: Layout = USER) -> Column:
+    """Over flagged rows: every fault as `column:fault`, in column order."""
+    faults = (F.concat(F.lit(f"{name}:"), f"{name}_fault") for name in layout.required)
+    listed = F.concat_ws(",", *faults, F.when(F.col("is_repeat"), "row:duplicate"))
+    return F.when(F.col("is_bad"), F.split(listed, ",")).otherwise(F.array())
+
+
+def grade_files(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
+    """Grade files parsed with `typed`, without flagging their rows.
+
+    Equal rows have equal faults, so the good rows are the distinct rows without any.
+    """
+    checked = check_cells(parsed, layout)
+    good = keep_parsed(checked, ~F.col("has_fault")).select("file_name", row_key()).distinct()
+    return grade_by_good_rows(parsed.files, good, layout)
 
 
-def grade_files(
-    files: DataFrame,
-    flagged: DataFrame,
-    layout: Layout = USER,
-    extra_aggregates: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add counts, grade and output names to parsed files.
+def grade_by_good_rows(files: DataFrame, good: DataFrame, layout: Layout = USER) -> DataFrame:
+    return _grade(_with_count(files, good), F.col("rows_total") - or_zero("count"), layout)
+
+
+def grade_by_bad_rows(files: DataFrame, bad: DataFrame, layout: Layout = USER) -> DataFrame:
+    return _grade(_with_count(files, bad), or_zero("count"), layout)
+
+
+def _with_count(files: DataFrame, rows: DataFrame) -> DataFrame:
+    return files.join(rows.groupBy("file_name").count(), "file_name", "left")
+
+
+def _grade(files: DataFrame, invalid: Column, layout: Layout) -> DataFrame:
+    """Add the rest of REPORT_COLUMNS to parsed files.
 
     A file with rows of both kinds is split, and the two halves get prefixed names. Any other
     file keeps its name, on the bad side if it has no good row.
     """
-    counts = flagged.groupBy("file_name").agg(
-        *named(bad_rows="count_if(is_bad)", **(extra_aggregates or {}))
-    )
-    lacks_a_column = f"header IS NULL OR size({absent_columns('header', layout.required)}) > 0"
-    return (
-        files.join(counts.hint("shuffle_hash"), "file_name", "left")
-        .selectExpr(
-            "* EXCEPT (bad_rows)",
-            "coalesce(bad_rows, 0L) AS rows_invalid",
-            "rows_total - coalesce(bad_rows, 0L) AS rows_valid",
-            f"{lacks_a_column} AS missing_column",
-        )
-        .selectExpr(
-            "*",
-            f"{grading.criticality('missing_column')} AS criticality",
-            "IF(rows_valid > 0, IF(rows_invalid > 0, 'good_', '') || file_name, NULL) AS good_name",
-            """CASE WHEN rows_valid = 0 THEN file_name
-                    WHEN rows_invalid > 0 THEN 'bad_' || file_name END AS bad_name""",
-        )
-    )
+    name, valid = F.col("file_name"), F.col("rows_total") - invalid
+    is_split = (valid > 0) & (invalid > 0)
+    missing_column = ~F.array_size(absent_columns(F.col("header"), layout.required)).eqNullSafe(0)
+    report = {
+        "rows_valid": valid,
+        "rows_invalid": invalid,
+        "missing_column": missing_column,
+        "criticality": grading.criticality(missing_column),
+        "good_name": F.when(is_split, F.concat(F.lit("good_"), name)).when(valid > 0, name),
+        "bad_name": F.when(is_split, F.concat(F.lit("bad_"), name)).when(valid == 0, name),
+    }
+    return files.withColumns(report).drop("count")
 
 
 def alerts(graded: DataFrame) -> DataFrame:
     """One alert per file graded Medium or High."""
-    return graded.where(grading.NEEDS_ALERT).selectExpr(
+    return graded.where(grading.needs_alert(F.col("criticality"))).select(
         "file_name",
         "criticality",
         "missing_column",
         "rows_invalid",
         "rows_total",
-        f"{grading.INVALID_PCT} AS invalid_pct",
-        f"{grading.issues_text()} AS issues",
+        *named(invalid_pct=grading.invalid_pct(), issues=grading.issues_text()),
     )

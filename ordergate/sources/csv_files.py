@@ -1,58 +1,53 @@
-"""A set of CSV files as two tables: a listing, and the lines of text."""
+"""The two shapes in which a set of CSV files reaches the jobs."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordergate.functions.sql import named
 
-IS_CSV = "endswith(file_name, '.csv')"
+def is_csv_name() -> Column:
+    """The name ends in `.csv`; other files are unfinished or not meant for us."""
+    return F.col("file_name").endswith(".csv")
 
-# File keys are broadcast only up to this size, counting the hash table's overhead per key.
-BROADCAST_BYTES = 32 << 20
-_BYTES_PER_KEY = 64
+
+@dataclass(frozen=True)
+class CsvTexts:
+    """One row per file, with the whole text in `csv_text`."""
+
+    listing: DataFrame
+    key: str = "file_name"
+
+    def named_csv(self) -> Self:
+        return replace(self, listing=self.listing.where(is_csv_name()))
+
+    def without(self, done: DataFrame) -> Self:
+        """The files whose key is not in `done`."""
+        return replace(self, listing=self.listing.join(done, self.key, "left_anti"))
 
 
 @dataclass(frozen=True)
-class CsvFiles:
-    """`listing` has one row per file; `lines` has `key`, `line_no` and `line_text`.
+class CsvLines:
+    """Files of any size: `lines` has `file_name`, `line_no` and `line_text`.
 
-    A listed file may have no lines, and lines of a file that is not listed are ignored.
+    A listed file may have no lines, and lines of a file that is not listed are ignored. Set
+    `partial` if that may be most of them, as when a run takes a few new files out of many.
     """
 
     listing: DataFrame
     lines: DataFrame
-    key: str = "file_name"
+    partial: bool = False
 
-    @classmethod
-    def from_texts(cls, texts: DataFrame, key: str = "file_name") -> CsvFiles:
-        """From one row per file, with the whole text in `csv_text`."""
-        lines = texts.selectExpr(key, r"posexplode(split(csv_text, '\n')) AS (index, line_text)")
-        return cls(
-            texts.drop("csv_text"), lines.selectExpr(key, "index + 1L AS line_no", "line_text"), key
-        )
+    def named_csv(self) -> Self:
+        return replace(self, listing=self.listing.where(is_csv_name()))
 
-    def named_csv(self) -> CsvFiles:
-        """The files whose names end in `.csv`; others are unfinished or not meant for us."""
-        return replace(self, listing=self.listing.where(IS_CSV), lines=self.lines.where(IS_CSV))
+    def without(self, done: DataFrame) -> Self:
+        """The files whose name is not in `done`."""
+        waiting = self.listing.join(done, "file_name", "left_anti")
+        return replace(self, listing=waiting, partial=True)
 
-    def without(self, done: DataFrame) -> CsvFiles:
-        """The files whose key is not in `done`."""
-        keys = done.select(self.key)
-        return replace(self, listing=self.listing.join(keys, self.key, "left_anti"))
-
-    def narrowed(self) -> tuple[CsvFiles, int]:
-        """Count the listed files and, if they are few, drop all other lines during the scan.
-
-        A run usually takes a few new files out of many. When it takes too many to broadcast
-        their keys, the other lines fall away at the first join instead.
-        """
-        key_bytes = f"sum(octet_length(CAST({self.key} AS STRING)) + {_BYTES_PER_KEY})"
-        (size,) = self.listing.agg(*named(files="count(*)", key_bytes=key_bytes)).collect()
-        if (size.key_bytes or 0) > BROADCAST_BYTES:
-            return self, size.files
-        keys = F.broadcast(self.listing.select(self.key))
-        return replace(self, lines=self.lines.join(keys, self.key, "left_semi")), size.files
+
+CsvFiles = CsvTexts | CsvLines

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordergate.sources.csv_files import CsvLines
+from ordergate.sources.paths import escape_glob
+
 # Tables written by the shop's own systems. The labelled data sets come from outside, so they
 # are read with the columns they have and then checked.
 SCHEMAS = {
@@ -30,7 +33,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(escape_glob(table_path(data_dir, name)))
+
+
+def read_raw_files(spark: SparkSession, data_dir: str) -> CsvLines:
+    """Every file that waits in the raw folder, whatever its name."""
+    listing, lines = (read_table(spark, data_dir, name) for name in ("raw_files", "raw_lines"))
+    return CsvLines(listing, lines)
 
 
 def stream_table(
@@ -41,4 +50,4 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern; a pattern also matches a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(escape_glob(data_dir), f"{{{name}}}"))
