@@ -1 +1,4 @@
-"""Row-level rules, as functions from columns to columns. None of them leaves the JVM."""
+"""Row-level rules, as Column expressions. None of them leaves the JVM.
+
+Building an expression takes several JVM calls per node, so the large fixed ones are cached.
+"""

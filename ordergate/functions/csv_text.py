@@ -3,22 +3,29 @@
 Spark's CSV reader matches columns by position across files and repairs broken quoting
 silently. The quality gate has to see both faults, so it splits lines with these rules.
 
+A line is first brought into *normal form*: its cells without quoting, the missing ones empty,
+separated by line feeds, which no cell can hold. That takes only string functions, which Spark
+compiles, where functions over arrays would be interpreted.
+
 Nearly all order lines are *plain*: unsigned integers, perhaps ending in `.0`, and empty cells.
-One test per line finds that out, and the rules that take `plain` then skip their tests per cell.
+One test per line finds that out, and the rules then skip their tests per cell.
+
+The reading rules build on each other through the columns `content`, `plain` and `normal`.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordergate.functions.numbers import is_number, is_whole
+from ordergate.functions.numbers import NUMBER_PATTERN, is_whole
 
-# Cell texts that mean "no value": the spellings that pandas and spreadsheets produce.
+# Cell texts that mean "no value", besides the empty one: what pandas and spreadsheets produce.
 MISSING_TOKENS = (
-    "",
     "NA",
     "N/A",
     "n/a",
@@ -45,13 +52,22 @@ _WELL_FORMED_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _NEXT_CELL = rf"\G({_CELL}),"
 _PLAIN_LINE = r"\A,*+(?:(?:[1-9][0-9]{0,14}+|0)(?:\.0)?+(?:,++|\z))*+\z"
 _LINE_MARKS = r"\A\x{FEFF}|\r\z"
-_QUOTING = r'\A"|"\z|"(")'
 _NEEDS_QUOTES = r'[",\r\n]'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# With cells separated by line feeds, the flags (?md) make ^ and $ the two ends of a cell.
+_QUOTING = r'(?md)^([^"\n].*+)|^"|"$|"(")'
+_MISSING_CELL = rf"(?md)^(?:{'|'.join(map(re.escape, MISSING_TOKENS))})$"
+_NUMBER_CELL = rf"(?md)^{NUMBER_PATTERN}$"
+
+
+@cache
+def line_content(column: str = "line_text") -> Column:
+    return without_marks(F.col(column))
 
-def line_content(line: Column) -> Column:
-    """The line without one leading byte order mark and one trailing CR."""
+
+def without_marks(line: Column) -> Column:
+    """The `content` of a line: all but one leading byte order mark and one trailing CR."""
     marked = line.startswith(_BYTE_ORDER_MARK) | line.endswith("\r")
     return F.when(marked, F.regexp_replace(line, _LINE_MARKS, "")).otherwise(line)
 
@@ -61,75 +77,92 @@ def is_filled(content: Column) -> Column:
     return (content >= "!") | content.rlike(r"[^ \t]")
 
 
-def is_plain(content: Column) -> Column:
-    return content.rlike(_PLAIN_LINE)
+def count_cells(content: Column) -> Column:
+    """How many cells the line has; null if its quotes are broken."""
+    quoted_line = F.when(content.rlike(_WELL_FORMED_LINE), _count(_separate(content), "\n"))
+    return F.when(content.contains('"'), quoted_line).otherwise(_count(content, ",")) + 1
 
 
-def split_cells(content: Column) -> Column:
-    """The line's cells without their quoting; null if its quotes are broken."""
-    unquoted = F.transform(_cells_as_written(content), _unquote)
-    return F.when(content.contains('"'), unquoted).otherwise(F.split(content, ","))
+def _count(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
-def count_cells(content: Column) -> Column:
-    """The size of `split_cells`, without building the cells."""
-    commas = F.octet_length(content) - F.octet_length(F.replace(content, F.lit(",")))
-    quoted_line = F.array_size(_cells_as_written(content))
-    return F.when(content.contains('"'), quoted_line).otherwise(commas + 1)
+def _separate(content: Column) -> Column:
+    return F.regexp_replace(content, _NEXT_CELL, "$1\n")
 
 
-def _cells_as_written(content: Column) -> Column:
-    cells = F.regexp_extract_all(F.concat(content, F.lit(",")), F.lit(_NEXT_CELL))
-    return F.when(content.rlike(_WELL_FORMED_LINE), cells)
+def _separate_at_commas() -> Column:
+    return F.replace("content", F.lit(","), F.lit("\n"))
 
 
-def _unquote(cell: Column) -> Column:
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTING, "$1")).otherwise(cell)
+@cache
+def _unquoted() -> Column:
+    content = F.col("content")
+    quoted_line = F.regexp_replace(_separate(content), _QUOTING, "$1$2")
+    return F.when(content.contains('"'), quoted_line).otherwise(_separate_at_commas())
 
 
-def value_of(cell: Column) -> Column:
-    """The cell's text; null if it is missing."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+def header_names() -> Column:
+    """The cells of a well-formed `content` without quoting. `NA` is a name like any other."""
+    return cells_of(_unquoted())
 
 
-def split_values(content: Column, plain: Column) -> Column:
-    """The line's cells, null where missing. A plain line without an empty cell has none."""
-    complete = plain & ~F.concat(F.lit(","), content, F.lit(",")).contains(",,")
-    by_cell = F.transform(split_cells(content), value_of)
-    return F.when(complete, F.split(content, ",")).otherwise(by_cell)
+@cache
+def is_plain() -> Column:
+    return F.col("content").rlike(_PLAIN_LINE)
+
+
+@cache
+def normal_form() -> Column:
+    """A well-formed `content` in normal form."""
+    by_pattern = F.regexp_replace(_unquoted(), _MISSING_CELL, "")
+    return F.when(F.col("plain"), _separate_at_commas()).otherwise(by_pattern)
+
+
+def cells_of(normal: Column | str) -> Column:
+    return F.split(normal, "\n")
+
+
+def value_of(cell: Column) -> Column:
+    """A cell of the normal form; null if it is missing."""
+    return F.when(cell != "", cell)
 
 
-def text_positions(content: Column) -> Column:
-    """Positions, from 0, of the cells that are neither missing nor numbers; null if plain."""
-    positions = F.transform(
-        split_cells(content), lambda cell, index: F.when(~is_number(value_of(cell)), index)
-    )
-    return F.when(~is_plain(content), F.array_compact(positions))
+@cache
+def text_cells() -> Column:
+    """The cells of `content`, with numbers and missing ones empty; null if the line is plain."""
+    texts = F.regexp_replace(_unquoted(), f"{_NUMBER_CELL}|{_MISSING_CELL}", "")
+    return F.when(~is_plain(), cells_of(texts))
 
 
-def comparison_key(content: Column, values: Column, plain: Column, text_columns: Column) -> Column:
+@cache
+def comparison_key(text_columns: str) -> Column:
     """A text that two rows of a file share exactly if they agree at every position.
 
-    Values at the positions listed in `text_columns` stay as they are. The others are numbers
-    and get one spelling each, so that `7` equals `7.0`.
+    Cells at the positions listed in `text_columns` stay as they are. The others are numbers and
+    get one spelling each, so that `7` equals `7.0`.
     """
 
-    def spelling(value: Column, index: Column) -> Column:
-        amount = value.try_cast("double")
+    def spelling(cell: Column, index: Column) -> Column:
+        amount = cell.try_cast("double")
         return (
-            F.when(value.isNull() | F.array_contains(text_columns, index), quote_cell(value))
+            F.when((cell == "") | F.array_contains(text_columns, index), cell)
             .when(is_whole(amount), amount.try_cast("bigint").cast("string"))
             .otherwise(amount.cast("string"))
         )
 
-    at_once = plain & ((F.size(text_columns) == 0) | ~content.contains("."))
-    by_cell = F.concat_ws(",", F.transform(values, spelling))
-    return without_padding(F.when(at_once, F.replace(content, F.lit(".0"))).otherwise(by_cell))
+    normal = F.col("normal")
+    by_cell = F.concat_ws("\n", F.transform(cells_of(normal), spelling))
+    # A plain line only has to lose its `.0` endings, unless one of them lies in a text column.
+    keeps_point = F.array_contains(text_columns, _count(F.substring_index(normal, ".", 1), "\n"))
+    at_once = F.when(keeps_point, normal).otherwise(F.replace(normal, F.lit(".0")))
+    is_simple = F.col("plain") & ((F.size(text_columns) == 0) | (_count(normal, ".") <= 1))
+    return without_padding(F.when(is_simple, at_once).otherwise(by_cell))
 
 
-def without_padding(line: Column) -> Column:
-    """Drop empty cells at the end, which say no more than a short row does."""
-    return F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+def without_padding(normal: Column) -> Column:
+    """Drop missing cells at the end, which say no more than a short row does."""
+    return F.rtrim(normal, F.lit("\n"))
 
 
 def absent_columns(header: Column, required: Sequence[str]) -> Column:
@@ -137,10 +170,9 @@ def absent_columns(header: Column, required: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(required)), header)
 
 
-def aligned_values(header: Column, values: Column) -> Column:
-    """One value per header position: a short row is padded with nulls."""
-    padding = F.array_repeat(F.lit(None).cast("string"), F.size(header) - F.size(values))
-    return F.concat(values, padding)
+def aligned_values(header: Column, cells: Column) -> Column:
+    """One value per header position, null where missing."""
+    return F.zip_with(header, cells, lambda _, cell: value_of(cell))
 
 
 def quote_cell(text: Column) -> Column:

@@ -5,6 +5,8 @@ Every function here reads the columns `rows_invalid` and `rows_total`.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ MEDIUM_FROM = 10
 ALERT_GRADES = ("High", "Medium")
 
 
+@cache
 def invalid_pct() -> Column:
     return _invalid_per(100.0)
 
@@ -41,6 +44,7 @@ def needs_alert(grade: Column) -> Column:
     return grade.isin(*ALERT_GRADES)
 
 
+@cache
 def issues_text() -> Column:
     """Such as `3/10 rows (30.0%) failed validation`.
 

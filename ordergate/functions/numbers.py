@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ASCII decimal or an infinity. A bare cast would also let `7d`, `0x1p3` and `NaN` through.
 NUMBER_PATTERN = (
-    r"\A[ \t]*+[+-]?+"
+    r"[ \t]*+[+-]?+"
     r"(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|(?i:inf(?:inity)?+))"
-    r"[ \t]*+\z"
+    r"[ \t]*+"
 )
 INTEGER_PATTERN = r"\A[ \t]*+[+-]?+[0-9]++[ \t]*+\z"
 
@@ -18,7 +20,7 @@ WHOLE_LIMIT = float(2**53)
 
 
 def is_number(text: Column) -> Column:
-    return text.rlike(NUMBER_PATTERN)
+    return text.rlike(rf"\A{NUMBER_PATTERN}\z")
 
 
 def number(text: Column, known: Column | None = None) -> Column:
@@ -36,6 +38,7 @@ def is_whole(value: Column) -> Column:
     return (F.abs(value) < WHOLE_LIMIT) & (value == F.rint(value))
 
 
+@cache
 def without_nan(name: str) -> Column:
     """Typed tables may spell an unknown value as NaN; turn that into null, keeping the type."""
     value = F.col(name)

@@ -1,7 +1,6 @@
 """Make input files for the quality gate: chunks of a data set, and damaged copies.
 
-Every job writes CSV with headers to its output folder, leaves its input as it is, and returns
-the rows that it wrote.
+Every job writes CSV with headers to its output folder and leaves its input as it is.
 """
 
 from __future__ import annotations
@@ -9,14 +8,16 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ordergate.functions.csv_text import join_cells, join_numbers, quote_cell
 from ordergate.functions.draws import DEFAULT_SEED
 from ordergate.operators import cell_noise, chunking, file_errors
+from ordergate.operators.csv_tables import parse_strictly
 from ordergate.session import run_together
+from ordergate.sources.csv_files import CsvLines
 from ordergate.sources.text_files import export_csv, file_lines, write_files
 
 logger = logging.getLogger(__name__)
@@ -46,12 +47,40 @@ def _write_split(rows: DataFrame, written: DataFrame, folder: str) -> DataFrame:
         text = join_numbers(names)
     else:
         text = join_cells(F.array(*(F.col(name).cast("string") for name in names)))
-    header = F.concat_ws(",", *(quote_cell(F.lit(name)) for name in names))
-    lines = file_lines(rows, name=F.col("file_name"), text=text, order=F.col("position"), header=header)
-    logger.info("Wrote %d files to %s", write_files(lines, folder), folder)
+    _write_lines(rows, F.concat_ws(",", *(quote_cell(F.lit(name)) for name in names)), text, folder)
     return rows
 
 
+def split_csv(
+    source: CsvLines,
+    folder: str,
+    size: int = chunking.ROWS_PER_FILE,
+    files: int | None = None,
+    stem: str = "data",
+) -> int:
+    """Cut one CSV file into chunks, or into that many `files`, leaving the text of its rows as is.
+
+    Returns the number of files written.
+    """
+    parsed = parse_strictly(source)
+    if parsed.files.count() != 1:
+        raise ValueError("Exactly one CSV file can be cut up at a time")
+    rows = parsed.rows().select("line_no", "header_text", "line_text")
+    if files is None:
+        placed = chunking.into_chunks(rows, "line_no", size)
+    else:
+        placed = chunking.into_files(rows, "line_no", files, stem, size)
+    return _write_lines(placed, F.col("header_text"), F.col("line_text"), folder)
+
+
+def _write_lines(placed: DataFrame, header: Column, text: Column, folder: str) -> int:
+    name, order = F.col("file_name"), F.col("position")
+    lines = file_lines(placed, name=name, text=text, order=order, header=header)
+    files = write_files(lines, folder)
+    logger.info("Wrote %d files to %s", files, folder)
+    return files
+
+
 def write_damaged_copy(
     data: DataFrame, order: str, folder: str, probability: float, seed: int = DEFAULT_SEED
 ) -> cell_noise.Damaged:
@@ -67,11 +96,11 @@ def write_damaged_files(
 ) -> DamagedFolder:
     """Copy product-level files; a share of them gets one error, which their names then tell."""
     damaged = file_errors.damage_some_files(rows, share, seed)
-    kinds = rows.select("file_name").distinct().select(file_errors.drawn_kind(share, seed).alias("kind"))
+    names = rows.select("file_name").distinct()
     _, (files, damaged_files) = run_together(
         rows.sparkSession,
         lambda: write_files(file_errors.damaged_file_lines(damaged), folder),
-        kinds.agg(F.count("*"), F.count("kind")).first,
+        names.agg(F.count("*"), F.count(file_errors.drawn_kind(share, seed))).first,
     )
     logger.info("Processed %d files and damaged %d", files, damaged_files)
     return DamagedFolder(damaged, files, damaged_files)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordergate.model.forest import ReorderModel
-from ordergate.operators import history
+from ordergate.operators import history, logged_features
 from ordergate.session import freeze
 from ordergate.sources.paths import escape_glob
 from ordergate.sources.store import KeyedTable
@@ -25,14 +25,14 @@ def store_by_day(log: DataFrame, folder: str) -> DataFrame:
 
     Rebalancing gives a quiet day a single file and shares a busy day among tasks.
     """
-    flat = history.flatten(log)
+    flat = logged_features.flatten(log)
     flat.hint("rebalance", "created_date").write.partitionBy("created_date").parquet(str(folder))
     return log.sparkSession.read.schema(flat.schema).parquet(escape_glob(folder))
 
 
 def rescore(log: DataFrame, model: ReorderModel, folder: str) -> DataFrame:
     """Upsert the model's scores into a table keyed by id and model version; returns its rows."""
-    scores = history.rescore(log, model).withColumn("model_version", F.lit(model.version))
+    scores = logged_features.rescore(log, model).withColumn("model_version", F.lit(model.version))
     table = KeyedTable(log.sparkSession, folder, ["id", "model_version"], scores.schema)
     table.upsert(scores)
     return table.read().where(F.col("model_version") == model.version)

@@ -107,11 +107,13 @@ def ingest(
     good, bad = rows.where(~F.col("is_bad")), rows.where(F.col("is_bad"))
     report = freeze(validation.grade_by_bad_rows(parsed.files, bad, layout))
     graded = parsed.with_files(report)
+    good_lines = routing.good_file_lines(graded.describe(good))
+    bad_lines = routing.bad_file_lines(routing.quarantine(graded, bad))
     summary, *_ = run_together(
         spark,
         lambda: _summarize(report),
-        lambda: write_files(routing.good_file_lines(graded.describe(good)), store.good_folder),
-        lambda: write_files(routing.bad_file_lines(routing.quarantine(graded, bad)), store.bad_folder),
+        lambda: write_files(good_lines, store.good_folder),
+        lambda: write_files(bad_lines, store.bad_folder),
         lambda: run.write("expectations", expectations.summarize(report, rows, suite)),
         lambda: run.write("statistics", statistics.log_rows(report, run.started_at)),
         lambda: run.write("alerts", validation.alerts(report)),

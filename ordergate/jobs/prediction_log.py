@@ -20,6 +20,7 @@ _ORIGIN = """file_name string, good_name string, upload_id bigint, line_no bigin
     request_id bigint, record_no int, batch_count int"""
 _COMMON = """id bigint, prediction_result int, probability decimal(6,4), source string,
     model_version string, created_at timestamp"""
+_JSON_INPUTS = "user_id bigint, input_features string"
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class PredictionLog(RunStore):
     """User-level predictions hold their features as JSON, product-level ones as columns."""
 
     def predictions(self, layout: Layout = USER) -> DataFrame:
-        inputs = "user_id bigint, input_features string" if layout == USER else layout.feature_schema
+        inputs = _JSON_INPUTS if layout == USER else layout.feature_schema
         return self.read(f"{layout.name}_predictions", f"{_COMMON}, {inputs}, {_ORIGIN}")
 
     def answers(self, layout: Layout = USER) -> DataFrame:

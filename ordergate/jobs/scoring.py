@@ -58,6 +58,8 @@ def log_pending_files(
     files: CsvFiles, ledger: Ledger, model: ReorderModel, log: PredictionLog
 ) -> ScoringSummary | None:
     """The first half of a run. Unreadable files and files without features stay pending."""
+    if model.layout != USER:
+        raise ValueError(f"Model {model.version} does not take the user features")
     run = log.begin()
     done = ledger.names().select("file_name").union(scored_files(log))
     pending = parse_pending(files, done).where(records.has_features())
@@ -83,6 +85,7 @@ def log_pending_files(
 
 def write_request_bodies(files: CsvFiles, scored: DataFrame, folder: str) -> DataFrame:
     """Write the pending files' records as request bodies, one per line; returns the batches."""
-    batches = freeze(records.request_batches(records.scheduled_records(parse_pending(files, scored))))
+    rows = records.scheduled_records(parse_pending(files, scored))
+    batches = freeze(records.request_batches(rows))
     batches.select("predictions").write.json(str(folder))
     return batches

@@ -38,7 +38,9 @@ def export_folder(log: PredictionLog, layout: Layout) -> str:
     return f"{log.root}/{layout.name}_exports"
 
 
-def serve_requests(deliveries: DataFrame, model: ReorderModel, output: str) -> ScoringSummary | None:
+def serve_requests(
+    deliveries: DataFrame, model: ReorderModel, output: str
+) -> ScoringSummary | None:
     """Answer the requests that the log at `output` has not seen; None if there are none.
 
     The model's features decide which shape of body is expected.
@@ -78,7 +80,7 @@ def score_uploads(sent: DataFrame, model: ReorderModel, output: str) -> ScoringS
         parsed.with_files(parsed.files.join(accepted, "upload_id", "left_semi")), layout
     )
     origin = ["upload_id", "line_no"]
-    typed = rows.select(*origin, *records.typed_values(layout), "header", "values", "rows_total")
+    typed = rows.select(*origin, *records.typed_values(layout), "header", "cells", "rows_total")
     scored = freeze(model.predict(typed, LABEL))
     return log.commit(
         run,

@@ -7,6 +7,7 @@ Each job is one run under its output folder, holding its report as `summary.json
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -73,12 +74,12 @@ def _is_train() -> Column:
     return F.col("split") == "train"
 
 
-def train(data: DataFrame, row_id: str, output: str, recipe: Recipe = USER_MODEL) -> Outcome:
+def train(data: DataFrame, output: str, recipe: Recipe = USER_MODEL) -> Outcome:
     """Learn from four fifths of the usable rows, save the model, and judge it on the rest.
 
-    `row_id` is a unique bigint column. All `predictions` come from the model as loaded again.
+    All `predictions` come from the model as loaded again.
     """
-    spark, layout = data.sparkSession, recipe.layout
+    spark, layout, row_id = data.sparkSession, recipe.layout, recipe.layout.row_id
     rows = stratified_split(labelled.usable_rows(data, layout), row_id, seed=recipe.settings.seed)
     examples = TrainingSet.prepare(rows.where(_is_train()), layout, row_id)
     run = RunStore(spark, output).begin()
@@ -124,14 +125,13 @@ def train_on_good_rows(files: CsvLines, output: str, recipe: Recipe = USER_MODEL
 
 def cross_validate(
     data: DataFrame,
-    row_id: str,
     output: str,
     settings: Mapping[str, ForestSettings],
     layout: Layout = USER,
     folds: int = 3,
 ) -> Outcome:
     """Compare forest settings. `predictions` has a `<name>_probability` for each of them."""
-    spark, fold = data.sparkSession, F.col("fold")
+    spark, row_id, fold = data.sparkSession, layout.row_id, F.col("fold")
     rows = stratified_folds(labelled.usable_rows(data, layout), row_id, folds)
 
     def held_out(fold_no: int) -> DataFrame:
@@ -151,7 +151,8 @@ def cross_validate(
     )
     groups = ["setting", "fold"]
     tallies = metrics.tally(run.read("predictions").select("*", by_setting), *groups, "probability")
-    scores = sorted(metrics.quality(tallies, groups).select(*groups, "accuracy", "roc_auc").collect())
+    quality = metrics.quality(tallies, groups)
+    scores = sorted(quality.select(*groups, "accuracy", "roc_auc").collect())
     measured = [score for score in scores if score.roc_auc is not None]
     means = {
         name: fmean(score.roc_auc for score in measured if score.setting == name)
@@ -167,7 +168,6 @@ def cross_validate(
 
 def tune_depth(
     data: DataFrame,
-    row_id: str,
     output: str,
     recipe: Recipe = PRODUCT_MODEL,
     depths: Sequence[int] = TUNING_DEPTHS,
@@ -176,15 +176,15 @@ def tune_depth(
 
     The held-out rows of each trial are stored as `predictions/max_depth=<depth>`.
     """
-    spark, layout = data.sparkSession, recipe.layout
+    spark, layout, row_id = data.sparkSession, recipe.layout, recipe.layout.row_id
     rows = stratified_split(labelled.usable_rows(data, layout), row_id, seed=recipe.settings.seed)
     examples = TrainingSet.prepare(rows.where(_is_train()), layout, row_id)
     run = RunStore(spark, output).begin()
-    models, trials = [], []
+    held_out, models, trials = rows.where(~_is_train()), [], []
     for depth in depths:
         models.append(examples.fit(replace(recipe.settings, max_depth=depth), recipe.version))
         table, probability = f"predictions/max_depth={depth}", models[-1].probability()
-        run.write(table, rows.where(~_is_train()).select(row_id, LABEL, probability.alias("probability")))
+        run.write(table, held_out.select(row_id, LABEL, probability.alias("probability")))
         quality = metrics.quality(metrics.tally(run.read(table), "probability")).first()
         trials.append({"max_depth": depth, "roc_auc": quality.roc_auc})
         scores = [trial["roc_auc"] or 0.0 for trial in trials]
@@ -201,17 +201,18 @@ def tune_depth(
     )
 
 
-def split_data_set(data: DataFrame, row_id: str, output: str, layout: Layout) -> Outcome:
+def split_data_set(data: DataFrame, output: str, layout: Layout) -> Outcome:
     """Store the usable rows as `rows/split=train` and `rows/split=validation`."""
     run = RunStore(data.sparkSession, output).begin()
-    rows = stratified_split(labelled.usable_rows(data, layout), row_id)
+    rows = stratified_split(labelled.usable_rows(data, layout), layout.row_id)
     run.write("rows", rows, partition_by=["split"])
-    sizes = dict(run.read("rows").groupBy("split").count().collect())
-    return _finish(run, train_rows=sizes.get("train", 0), validation_rows=sizes.get("validation", 0))
+    sizes = Counter(dict(run.read("rows").groupBy("split").count().collect()))
+    return _finish(run, train_rows=sizes["train"], validation_rows=sizes["validation"])
 
 
 def fit_scaler(data: DataFrame, output: str, layout: Layout) -> Outcome:
     """Store the statistics of the usable rows' features as `scaler`, for `load_scaler`."""
     run = RunStore(data.sparkSession, output).begin()
-    run.write("scaler", feature_statistics(labelled.usable_rows(data, layout), layout.feature_names))
+    rows = labelled.usable_rows(data, layout)
+    run.write("scaler", feature_statistics(rows, layout.feature_names))
     return _finish(run, features=layout.feature_names)

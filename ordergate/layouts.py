@@ -33,9 +33,13 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """The features of a model, in order, and the identifiers that travel with them."""
+    """The features of a model, in order, and the identifiers that travel with them.
+
+    `row_id` is the unique bigint column that orders a labelled data set.
+    """
 
     name: str
+    row_id: str
     features: tuple[Field, ...]
     identifiers: tuple[Field, ...] = ()
 
@@ -71,12 +75,14 @@ ORDER_HOUR = Field("order_hour_of_day", "int", (0, 23), example=14)
 
 USER = Layout(
     "user",
+    row_id="row_no",
     identifiers=(USER_ID,),
     features=(ORDER_DOW, ORDER_HOUR, Field("days_since_prior", "double", (0, 30), example=7.0)),
 )
 
 PRODUCT = Layout(
     "product",
+    row_id="line_id",
     features=(
         ORDER_DOW,
         ORDER_HOUR,

@@ -70,9 +70,10 @@ def _set_number(rows: DataFrame, order: Column, ends: Callable[[Column], list[Co
         .groupBy(LABEL, "bucket")
         .agg(F.collect_list(place).alias("places"))
     )
+    in_bucket = Window.partitionBy(LABEL, "bucket").orderBy("order")
     firsts = (
         drawn.join(F.broadcast(borders), [LABEL, "bucket"])
-        .withColumn("rank", F.row_number().over(Window.partitionBy(LABEL, "bucket").orderBy("order")))
+        .withColumn("rank", F.row_number().over(in_bucket))
         .withColumn("place", F.explode("places"))
         .where(F.col("rank") == place)
         .select(LABEL, "order")

@@ -93,6 +93,7 @@ class TrainingSet:
             minWeightFractionPerNode=leaf_share if can_split else 0.0,
             featureSubsetStrategy=str(math.isqrt(len(self.scaler.features))),
             maxBins=MAX_BINS,
+            cacheNodeIds=True,
             seed=settings.seed,
         ).fit(self.examples)
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from ordergate.functions.draws import DEFAULT_SEED, below, draw, happens
 from ordergate.functions.logic import or_zero
@@ -69,32 +69,35 @@ def _damage_cells(data: DataFrame, order: str, probability: float, seed: int) ->
     That ends at its first wrong type, and the draws alone say where that is. One aggregation
     finds that row for every column, and each cell is then damaged on its own.
     """
-    fields = [field for field in data.schema if field.name != order]
-
-    def fault(name: str) -> Column:
-        is_hit = happens(draw(seed, f"hit/{name}", order), probability)
-        kind = below(draw(seed, f"fault/{name}", order), len(_FAULTS))
-        return F.when(is_hit & without_nan(name).isNotNull(), kind)
-
-    faults = {field.name: fault(field.name) for field in fields}
-    first_texts = (F.min(F.when(kind == _TYPE, F.col(order))) for kind in faults.values())
-    cells = {}
-    for field, first_text in zip(fields, data.agg(*first_texts).first(), strict=True):
-        value, kind = without_nan(field.name), faults[field.name]
-        cell = F.when(kind == _NULL, None)
-        if isinstance(field.dataType, NumericType):
-            exact = value.cast("decimal(20,0)") if isinstance(field.dataType, IntegralType) else value
-            as_number = (
-                F.when(kind == _RANGE, (exact * OUT_OF_RANGE_FACTOR).cast("string"))
-                .when(kind == _TYPE, WRONG_TYPE)
-                .otherwise(value.cast("string"))
-            )
-            is_numeric = F.lit(True) if first_text is None else F.col(order) <= first_text
-            cell = cell.when(is_numeric, as_number)
-        cells[field.name] = cell.when(kind == _CATEGORY, INVALID_CATEGORY).otherwise(
-            value.cast("string")
-        )
-    return data.withColumns(cells)
+    names = [name for name in data.columns if name != order]
+    faults = {f"{name}_fault": _fault(name, order, probability, seed) for name in names}
+    drawn = data.withColumns({name: without_nan(name) for name in names} | faults)
+    first_texts = drawn.agg(*(F.min(F.when(F.col(name) == _TYPE, F.col(order))) for name in faults))
+    cells = {
+        name: _cell(data.schema[name], F.lit(True) if row is None else F.col(order) <= row)
+        for name, row in zip(names, first_texts.first(), strict=True)
+    }
+    return drawn.withColumns(cells).drop(*faults)
+
+
+def _fault(name: str, order: str, probability: float, seed: int) -> Column:
+    is_hit = happens(draw(seed, f"hit/{name}", order), probability)
+    kind = below(draw(seed, f"fault/{name}", order), len(_FAULTS))
+    return F.when(is_hit & without_nan(name).isNotNull(), kind)
+
+
+def _cell(field: StructField, before_any_text: Column) -> Column:
+    value, fault = F.col(field.name), F.col(f"{field.name}_fault")
+    cell = F.when(fault == _NULL, None)
+    if not isinstance(field.dataType, NumericType):
+        return cell.when(fault == _CATEGORY, INVALID_CATEGORY).otherwise(value.cast("string"))
+    wide = value.cast("decimal(20,0)") if isinstance(field.dataType, IntegralType) else value
+    return (
+        cell.when((fault == _RANGE) & before_any_text, (wide * OUT_OF_RANGE_FACTOR).cast("string"))
+        .when((fault == _TYPE) & before_any_text, WRONG_TYPE)
+        .when((fault == _CATEGORY) & ~before_any_text, INVALID_CATEGORY)
+        .otherwise(value.cast("string"))
+    )
 
 
 def append_samples(

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergate.functions import csv_text
-from ordergate.functions.logic import named
 from ordergate.functions.numbers import quotient
 from ordergate.functions.times import MICROS_PER_SECOND, micros_between
 from ordergate.operators.lanes import with_group_facts
@@ -20,7 +19,7 @@ _CHECKSUMS = 3
 
 def row_key() -> Column:
     """Over rows parsed with `typed`: equal exactly for the equal rows of a file."""
-    return csv_text.comparison_key(*map(F.col, ("content", "values", "plain", "text_positions")))
+    return csv_text.comparison_key("text_positions")
 
 
 def mark_repeats(rows: DataFrame) -> DataFrame:
@@ -89,9 +88,8 @@ def list_redeliveries(parsed: ParsedLines) -> DataFrame:
 
 
 def _row_texts(parsed: ParsedLines) -> DataFrame:
-    """Each row in one spelling, whatever its quoting and its way to say "missing"."""
-    text = F.when(F.col("plain"), F.col("content")).otherwise(csv_text.join_cells(F.col("values")))
-    return parsed.rows().select("file_name", "line_no", *named(text=csv_text.without_padding(text)))
+    text = csv_text.without_padding(F.col("normal"))
+    return parsed.rows().select("file_name", "line_no", text.alias("text"))
 
 
 def _with_checksum(files: DataFrame, rows: DataFrame, hashed: list[str]) -> DataFrame:

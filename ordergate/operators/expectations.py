@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordergate.functions.logic import named, or_zero, record, unpivot
 from ordergate.functions.numbers import number
 from ordergate.layouts import Layout
-from ordergate.operators.parsing import ParsedFiles, header_index, is_readable
+from ordergate.operators.parsing import ParsedFiles, header_index, is_readable, value_at
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def with_outcomes(rows: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
     """Add `outcomes` to parsed rows: per expectation, whether the row is unexpected."""
     if not suite:
         raise ValueError("A suite needs at least one expectation")
-    outcomes = (rule.unexpected(F.get("values", header_index(rule.column))) for rule in suite)
+    outcomes = (rule.unexpected(value_at(header_index(rule.column))) for rule in suite)
     return rows.withColumn("outcomes", F.array(*map(F.lit, outcomes)).cast("array<boolean>"))
 
 

@@ -7,6 +7,7 @@ label. Every choice is a seeded hash, so equal seeds give equal damage on any cl
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ordergate.functions.csv_text import quote_cell
 from ordergate.functions.draws import DEFAULT_SEED, below, draw, happens, one_of
 from ordergate.functions.logic import lookup, named, record
-from ordergate.functions.numbers import without_nan
+from ordergate.functions.numbers import number, without_nan
 from ordergate.layouts import LABEL, PRODUCT, require_columns
 from ordergate.operators.lanes import with_group_facts
 from ordergate.sources.text_files import file_lines, part_of
@@ -71,7 +72,7 @@ def _damage(rows: DataFrame, kind: Column, seed: int) -> DataFrame:
     error_type, name = F.col("error_type"), F.col("file_name")
     marked = mark_targets(rows.withColumn("error_type", kind), seed, error_type)
     renamed = F.replace(name, F.lit(".csv"), F.concat(F.lit("_err_"), error_type, F.lit(".csv")))
-    return apply_errors(as_text(marked), seed).withColumn("out_name", F.coalesce(renamed, name))
+    return apply_errors(marked, seed).withColumn("out_name", F.coalesce(renamed, name))
 
 
 def list_cell_errors(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -103,15 +104,12 @@ def mark_targets(rows: DataFrame, seed: int, kind: Column) -> DataFrame:
     )
 
 
-def as_text(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({n: without_nan(n).cast("string") for n in PRODUCT.feature_names})
+def apply_errors(marked: DataFrame, seed: int, as_numbers: bool = False) -> DataFrame:
+    """Damage marked rows as their `error_type` says; null spares them.
 
-
-def apply_errors(marked: DataFrame, seed: int) -> DataFrame:
-    """Damage marked rows, whose features are text, as their `error_type` says; null spares them.
-
-    Adds `is_copy` for an appended duplicate, EXTRA_COLUMN, which is null unless the file gains
-    it, and `dropped_column`, whose cells are all null.
+    The features become text or, with `as_numbers`, what the gate reads from that text. Adds
+    `is_copy` for an appended duplicate, EXTRA_COLUMN, which is null unless the file gains it,
+    and `dropped_column`, whose cells are all null.
     """
     kind, is_target = F.col("error_type"), F.col("line_id") == F.col("target_id")
     either_way = one_of(draw(seed, "schema", "file_name"), SCHEMA_ERRORS)
@@ -122,10 +120,11 @@ def apply_errors(marked: DataFrame, seed: int) -> DataFrame:
         "dropped_column": F.when(change == DROP_COLUMN, any_feature),
         EXTRA_COLUMN: F.when(change == ADD_COLUMN, EXTRA_TEXT),
     }
+    new_value = F.col("new_value")
     cells = {
-        name: F.when(F.col("column_name") == name, F.col("new_value"))
+        name: F.when(F.col("column_name") == name, number(new_value) if as_numbers else new_value)
         .when(F.col("dropped_column") == name, None)
-        .otherwise(F.col(name))
+        .otherwise(without_nan(name).cast("double" if as_numbers else "string"))
         for name in PRODUCT.feature_names
     }
     copies = F.when(is_target & (kind == DUPLICATE), F.lit([False, True])).otherwise(F.lit([False]))
@@ -142,12 +141,14 @@ def _row_draw(seed: int, kind: Column) -> Column:
     return draw(seed, "row", kind, "file_name", "line_id")
 
 
+@cache
 def _struck_column(seed: int) -> Column:
     bits = draw(seed, "column", "error_type", "file_name")
     choices = {kind: one_of(bits, error.columns) for kind, error in CELL_ERRORS.items()}
     return lookup(F.col("error_type"), choices)
 
 
+@cache
 def _replacement(seed: int) -> Column:
     bits = draw(seed, "value", "error_type", "file_name")
     upper = lookup(F.col("column_name"), {f.name: F.lit(f.bounds[1]) for f in PRODUCT.features})

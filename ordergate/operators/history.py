@@ -8,22 +8,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from ordergate.functions.json_values import as_number, with_json
-from ordergate.functions.logic import all_of, named, record, total, unpivot
-from ordergate.functions.numbers import is_whole
+from ordergate.functions.logic import all_of, named
 from ordergate.functions.sketches import distinct_estimate, distinct_sketch, quantiles
-from ordergate.functions.times import (
-    MICROS_PER_SECOND,
-    instant,
-    micros_between,
-    monday_of,
-    utc_date,
-)
-from ordergate.layouts import LABEL, ORDER_DOW, ORDER_HOUR, USER, Field
-from ordergate.model.forest import ReorderModel
-from ordergate.model.labelled import has_label
-from ordergate.model.scaler import Scaler
-from ordergate.operators.frames import keep_parsed
+from ordergate.functions.times import MICROS_PER_SECOND, instant, micros_between, utc_date
 from ordergate.operators.lanes import with_group_facts
 from ordergate.operators.ordering import rank_rows, with_previous
 from ordergate.session import freeze
@@ -35,10 +22,6 @@ DAYS_BACK = 7
 # A call that times out is sent again within this time.
 RETRY_SECONDS = 180
 
-# How weekdays 0 to 6 and the two decisions are shown to people.
-WEEKDAYS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
-WILL_REORDER, WONT_REORDER = "Will Reorder", "Won't Reorder"
-
 _CALL_COLUMNS = ("input_features", "prediction_result", "probability", "source", "model_version")
 _USER_SALTS = 1024
 
@@ -151,14 +134,14 @@ def _with_past_week(days: DataFrame, **aggregates: Column) -> DataFrame:
 def daily_rate(log: DataFrame) -> DataFrame:
     """The predicted reorder rate of each day and of its past week."""
     days = _by_day(log).agg(*_decisions()).withColumn("reorder_rate", _rates()["reorder_rate"])
-    week_total = F.sum("total")
-    return _with_past_week(days, week_total=week_total, week_rate=F.sum("will_reorder") / week_total)
+    size = F.sum("total")
+    return _with_past_week(days, week_total=size, week_rate=F.sum("will_reorder") / size)
 
 
 def daily_rate_by_source(log: DataFrame) -> DataFrame:
     """The predicted reorder rate per day and source. Also runs on a stream."""
-    rate, last = F.avg("prediction_result"), F.max("created_at")
-    return _by_day(log, "source").agg(*_decisions(), *named(reorder_rate=rate, last_created_at=last))
+    figures = named(reorder_rate=F.avg("prediction_result"), last_created_at=F.max("created_at"))
+    return _by_day(log, "source").agg(*_decisions(), *figures)
 
 
 def daily_users(log: DataFrame) -> DataFrame:
@@ -223,105 +206,13 @@ def retries(log: DataFrame, within_seconds: int = RETRY_SECONDS) -> DataFrame:
         .select("position", "id", "user_id", *named(previous_id=F.col("previous.id"), gap=gap))
     )
     position = F.col("position")
+    counted = rank_rows(repeated, [position], into="nth").rows
     chains = with_group_facts(
-        rank_rows(repeated, [position], into="nth").rows.withColumn("chain", position - F.col("nth")),
+        counted.withColumn("chain", position - F.col("nth")),
         ["chain"],
         "position",
         first_position=F.min(position),
         original_id=F.min_by("previous_id", position),
     )
-    counted = named(retry_no=position - F.col("first_position") + 1, gap_seconds=F.col("gap"))
-    return chains.select("id", "user_id", "previous_id", "original_id", *counted)
-
-
-def with_features(log: DataFrame) -> DataFrame:
-    """Add each user feature from the JSON in `input_features`; null if it is no number."""
-    numbers = {name: as_number(F.col("sent")[name]) for name in USER.feature_names}
-    parsed = with_json(log, "input_features", "sent", USER.feature_names)
-    return parsed.withColumns(numbers).drop("sent", "is_json")
-
-
-def _is_valid(field: Field) -> Column:
-    value = F.col(field.name)
-    return field.within(value) & is_whole(value) if field.whole else field.within(value)
-
-
-def flatten(log: DataFrame) -> DataFrame:
-    """The log with one column per feature, and labels that people can read."""
-    weekday = F.get(F.lit(WEEKDAYS), F.col(ORDER_DOW.name).try_cast("int"))
-    labels = named(
-        weekday_name=F.when(_is_valid(ORDER_DOW), weekday),
-        verdict=F.when(F.col("prediction_result") == 1, WILL_REORDER).otherwise(WONT_REORDER),
-    )
-    return with_features(log).select(
-        *("id", "user_id", *USER.feature_names, *labels, "probability", "source", "model_version"),
-        utc_date("created_at").alias("created_date"),
-    )
-
-
-def rescore(log: DataFrame, model: ReorderModel) -> DataFrame:
-    """Every logged decision beside the model's; that is null unless the features are valid."""
-    valid = all_of(map(_is_valid, USER.features))
-    old, new = F.col("prediction_result"), F.col("decision").cast("int")
-    logged = with_features(log).withColumnRenamed("probability", "old_probability")
-    return model.predict(logged, "decision", only=valid).select(
-        "id",
-        old.alias("old_result"),
-        "old_probability",
-        *named(new_result=new, new_probability=F.col("probability"), changed=new != old),
-    )
-
-
-def feature_drift(log: DataFrame, scaler: Scaler) -> DataFrame:
-    """Per week and feature: how far its values lie from those that the scaler was fitted on."""
-    fitted = dict(zip(scaler.features, zip(scaler.means, scaler.scales)))
-    values = (
-        record(
-            feature=F.lit(field.name),
-            value=F.when(field.within(F.col(field.name)), F.col(field.name)),
-            mean=F.lit(fitted[field.name][0]),
-            scale=F.lit(fitted[field.name][1]),
-        )
-        for field in USER.features
-    )
-    mean, deviation, scale = F.avg("value"), F.stddev_pop("value"), F.first("scale")
-    return (
-        with_features(_timed(log))
-        .select(monday_of(utc_date("created_at")).alias("week_start"), unpivot(values))
-        .where(F.isnotnull("value"))
-        .groupBy("week_start", "feature")
-        .agg(
-            *named(
-                value_count=F.count("*"),
-                mean_value=mean,
-                std_value=deviation,
-                shift=(mean - F.first("mean")) / scale,
-                spread_ratio=deviation / scale,
-            )
-        )
-    )
-
-
-def rates_by_slot(orders: DataFrame, log: DataFrame) -> DataFrame:
-    """The observed and the predicted reorder rate for every hour of the week."""
-    slot = [F.col(field.name).cast("int").alias(field.name) for field in (ORDER_DOW, ORDER_HOUR)]
-    in_a_slot = _is_valid(ORDER_DOW) & _is_valid(ORDER_HOUR)
-    observed = orders.where(in_a_slot & has_label()).select(*slot, LABEL)
-    predicted = keep_parsed(with_features(log), in_a_slot).select(*slot, "prediction_result")
-    every_slot = orders.sparkSession.range(0, len(WEEKDAYS), numPartitions=1).select(
-        F.col("id").cast("int").alias(ORDER_DOW.name),
-        F.explode(F.sequence(*map(F.lit, ORDER_HOUR.bounds))).alias(ORDER_HOUR.name),
-    )
-    return (
-        observed.unionByName(predicted, allowMissingColumns=True)
-        .unionByName(every_slot, allowMissingColumns=True)
-        .groupBy(ORDER_DOW.name, ORDER_HOUR.name)
-        .agg(
-            *named(
-                orders=F.count(LABEL),
-                observed_rate=F.avg(LABEL),
-                predictions=F.count("prediction_result"),
-                predicted_rate=F.avg("prediction_result"),
-            )
-        )
-    )
+    in_chain = named(retry_no=position - F.col("first_position") + 1, gap_seconds=F.col("gap"))
+    return chains.select("id", "user_id", "previous_id", "original_id", *in_chain)

@@ -44,7 +44,7 @@ def number_rows(
     rows: DataFrame, order: str, groups: Sequence[str] = (), into: str = "position"
 ) -> DataFrame:
     """Count each group's rows from 1, by a bigint column that is unique within the group."""
-    return _running_sum(rows, F.lit(1), order, groups, into, BLOCK_BITS)
+    return _running_sum(rows, F.lit(1), order, groups, into, BLOCK_BITS).select(*rows.columns, into)
 
 
 def _running_sum(

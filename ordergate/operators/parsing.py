@@ -8,15 +8,17 @@ passes: the first aggregates the lines, the second joins the description back by
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordergate.functions import csv_text
-from ordergate.functions.logic import first_label, named, record
+from ordergate.functions.logic import first_label, named, or_zero, record
+from ordergate.functions.numbers import number
 from ordergate.operators.frames import fits_broadcast, keep_parsed, spread, task_count
 from ordergate.operators.lanes import join_lanes, lane_of, lanes_used
 from ordergate.session import freeze
@@ -50,7 +52,7 @@ class ParsedFiles(ABC):
         return self.with_files(keep_parsed(self.files, condition))
 
     def rows(self, columns: Iterable[str] = ()) -> DataFrame:
-        """The rows of the readable files: their lines, with `content`, `plain` and `values`.
+        """The rows of the readable files: their lines, with `plain`, `normal` and `cells`.
 
         Each of `columns` adds the cell under that header name, null if it is missing or absent,
         and `<name>_index`: its position from 0, or -1 if the header lacks it.
@@ -59,15 +61,15 @@ class ParsedFiles(ABC):
         indexed = self.where(F.col("status") == "readable").files.withColumns(
             {index: header_index(name) for name, index in indexes.items()}
         )
-        content = F.col("content")
         return (
             self.with_files(indexed)
             .lines()
-            .withColumn("content", csv_text.line_content(F.col("line_text")))
-            .where(F.when(csv_text.is_filled(content), F.col("line_no")) > F.col("header_line_no"))
-            .withColumn("plain", csv_text.is_plain(content))
-            .withColumn("values", csv_text.split_values(content, F.col("plain")))
-            .withColumns({name: F.get("values", index) for name, index in indexes.items()})
+            .withColumn("content", csv_text.line_content())
+            .where(_filled_line_no() > F.col("header_line_no"))
+            .withColumn("plain", csv_text.is_plain())
+            .withColumn("normal", csv_text.normal_form())
+            .withColumn("cells", csv_text.cells_of("normal"))
+            .withColumns({name: value_at(index) for name, index in indexes.items()})
         )
 
 
@@ -113,11 +115,23 @@ class ParsedTexts(ParsedFiles):
         )
 
 
+@cache
 def header_index(name: str) -> Column:
     """The first position of a name in `header`, from 0; -1 if it is absent."""
     return (F.array_position("header", name) - 1).cast("int")
 
 
+def value_at(index: Column | str) -> Column:
+    """Over parsed rows: the cell at a position from 0; null if it is missing or not there."""
+    return csv_text.value_of(F.get("cells", index))
+
+
+@cache
+def number_in(name: str) -> Column:
+    """Over parsed rows: the named cell as a double; null if it is no number."""
+    return number(F.col(name), known=F.col("plain"))
+
+
 def is_readable() -> Column:
     return F.col("header").isNotNull()
 
@@ -128,28 +142,38 @@ def parse_files(files: CsvFiles) -> ParsedFiles:
 
 def parse_texts(files: CsvTexts) -> ParsedTexts:
     """Describe every file within its own row, without a shuffle."""
+    summaries = (
+        files.listing.withColumn("lines", F.split("csv_text", "\n"))
+        .withColumn("widths", _line_widths())
+        .select(*files.listing.columns, *_text_summary())
+    )
+    return ParsedTexts(_with_status(summaries), files.key, task_count(files.listing))
+
+
+@cache
+def _line_widths() -> Column:
+    """Per line its number of cells: 0 if it is blank, and null if its quotes are broken."""
 
     def width(line: Column) -> Column:
-        content = csv_text.line_content(line)
+        content = csv_text.without_marks(line)
         return F.when(csv_text.is_filled(content), csv_text.count_cells(content)).otherwise(0)
 
-    first_filled = F.array_position("widths", F.get("filled_widths", 0))
-    summary = named(
-        header_text=F.get("lines", (first_filled - 1).cast("int")),
-        header_line_no=first_filled,
+    return F.transform("lines", width)
+
+
+@cache
+def _text_summary() -> Sequence[Column]:
+    filled_widths = F.array_remove("widths", 0)
+    header_line_no = F.array_position("widths", F.get(filled_widths, 0))
+    return named(
+        header_text=F.get("lines", (header_line_no - 1).cast("int")),
+        header_line_no=header_line_no,
         lines_total=F.size("lines").cast("bigint"),
-        filled_lines=F.size("filled_widths").cast("bigint"),
+        filled_lines=F.size(filled_widths).cast("bigint"),
         widest=F.array_max("widths"),
         misquoted=F.exists("widths", F.isnull),
         garbled=~F.is_valid_utf8("csv_text"),
     )
-    summaries = (
-        files.listing.withColumn("lines", F.split("csv_text", "\n"))
-        .withColumn("widths", F.transform("lines", width))
-        .withColumn("filled_widths", F.array_remove("widths", 0))
-        .select(*files.listing.columns, *summary)
-    )
-    return ParsedTexts(_with_status(summaries), files.key, task_count(files.listing))
 
 
 def parse_lines(files: CsvLines, typed: bool = False) -> ParsedLines:
@@ -165,42 +189,57 @@ def parse_lines(files: CsvLines, typed: bool = False) -> ParsedLines:
     return ParsedLines(described, lines, fits_broadcast(described, row_bytes, F.size("lanes")))
 
 
+@cache
+def _filled_line_no() -> Column:
+    return F.when(csv_text.is_filled(F.col("content")), F.col("line_no"))
+
+
 def _summarize(lines: DataFrame, typed: bool) -> DataFrame:
     """One row per file that has lines, built from one row per lane and text position.
 
     The header is text too, and is not known yet. So each position remembers its last line with
     text, and counts as a text column if that line comes after the header.
     """
-    content, filled_line_no = F.col("content"), F.col("filled_line_no")
-    positions = csv_text.text_positions(content) if typed else F.lit(None).cast("array<int>")
-    once_per_line = F.coalesce("nth", F.lit(0)) == 0
-    per_lane = (
-        lines.withColumn("content", csv_text.line_content(F.col("line_text")))
-        .select(
-            "*",
-            *named(
-                # The aggregate sorts by its keys, and file names tend to share a long prefix.
-                sort_prefix=F.hash("file_name"),
-                filled_line_no=F.when(csv_text.is_filled(content), F.col("line_no")),
-                width=csv_text.count_cells(content),
-                positions=positions,
-            ),
-        )
-        .select("*", F.posexplode_outer("positions").alias("nth", "position"))
+    return (
+        lines.withColumn("content", csv_text.line_content())
+        .select("*", *_line_facts(typed))
+        .select("*", F.posexplode_outer("texts").alias("nth", "text"))
+        .withColumn("position", F.when(F.col("text") != "", F.col("nth")))
         .groupBy("sort_prefix", "file_name", "lane", "position")
-        .agg(
-            *named(
-                first_text=F.min_by("line_text", filled_line_no),
-                first_line_no=F.min(filled_line_no),
-                last_line_no=F.max(filled_line_no),
-                lines_total=F.count_if(once_per_line),
-                filled_lines=F.count(F.when(once_per_line, filled_line_no)),
-                widest=F.max("width"),
-                misquoted=F.bool_or(F.isnull("width")),
-                garbled=F.bool_or(~F.is_valid_utf8("line_text")),
-            )
-        )
+        .agg(*_lane_summary())
+        .groupBy("file_name")
+        .agg(*_file_summary(typed))
+    )
+
+
+@cache
+def _line_facts(typed: bool) -> Sequence[Column]:
+    return named(
+        # The aggregate sorts by its keys, and file names tend to share a long prefix.
+        sort_prefix=F.hash("file_name"),
+        filled_line_no=_filled_line_no(),
+        width=csv_text.count_cells(F.col("content")),
+        texts=csv_text.text_cells() if typed else F.lit(None).cast("array<string>"),
     )
+
+
+@cache
+def _lane_summary() -> Sequence[Column]:
+    filled_line_no, once_per_line = F.col("filled_line_no"), or_zero("nth") == 0
+    return named(
+        first_text=F.min_by("line_text", filled_line_no),
+        first_line_no=F.min(filled_line_no),
+        last_line_no=F.max(filled_line_no),
+        lines_total=F.count_if(once_per_line),
+        filled_lines=F.count(F.when(once_per_line, filled_line_no)),
+        widest=F.max("width"),
+        misquoted=F.bool_or(F.isnull("width")),
+        garbled=F.bool_or(~F.is_valid_utf8("line_text")),
+    )
+
+
+@cache
+def _file_summary(typed: bool) -> Sequence[Column]:
     header_line_no = F.min("first_line_no")
     summary = {
         "header_text": F.min_by("first_text", "first_line_no"),
@@ -216,28 +255,32 @@ def _summarize(lines: DataFrame, typed: bool) -> DataFrame:
         seen = F.collect_list(F.when(F.isnotnull("position"), F.struct("position", "last_line_no")))
         below_header = F.filter(seen, lambda text: text["last_line_no"] > header_line_no)
         summary["text_positions"] = F.array_distinct(below_header["position"])
-    return per_lane.groupBy("file_name").agg(*named(**summary))
+    return named(**summary)
 
 
 def _with_status(summaries: DataFrame) -> DataFrame:
-    filled_lines, status = F.col("filled_lines"), F.col("status")
+    status = F.col("status")
+    outcome = {
+        "header_width": F.array_size("header"),
+        "rows_total": F.when(status == "readable", F.col("filled_lines") - 1).otherwise(0),
+        "header": F.when(status.isin("header_only", "readable"), F.col("header")),
+    }
+    return (
+        summaries.withColumn("content", csv_text.line_content("header_text"))
+        .withColumn("header", csv_text.header_names())
+        .withColumn("status", _status())
+        .withColumns(outcome)
+        .drop("content", "filled_lines", "widest", "misquoted", "garbled")
+    )
+
+
+@cache
+def _status() -> Column:
     statuses = {
-        "empty": F.coalesce(filled_lines, F.lit(0)) == 0,
+        "empty": or_zero("filled_lines") == 0,
         "not_utf8": F.col("garbled"),
         "broken_quotes": F.col("misquoted"),
         "long_row": F.col("widest") > F.array_size("header"),
-        "header_only": filled_lines == 1,
+        "header_only": F.col("filled_lines") == 1,
     }
-    return (
-        summaries.withColumn("header", csv_text.line_content(F.col("header_text")))
-        .withColumn("header", csv_text.split_cells(F.col("header")))
-        .withColumn("status", first_label(statuses, otherwise="readable"))
-        .withColumns(
-            {
-                "header_width": F.array_size("header"),
-                "rows_total": F.when(status == "readable", filled_lines - 1).otherwise(0),
-                "header": F.when(status.isin("header_only", "readable"), F.col("header")),
-            }
-        )
-        .drop("filled_lines", "widest", "misquoted", "garbled")
-    )
+    return first_label(statuses, otherwise="readable")

@@ -13,25 +13,29 @@ from ordergate.functions.times import utc_date
 from ordergate.layouts import USER, Layout
 from ordergate.operators.duplicates import row_key
 from ordergate.operators.frames import keep_parsed
-from ordergate.operators.parsing import ParsedFiles, ParsedLines, is_readable
+from ordergate.operators.parsing import (
+    ParsedFiles,
+    ParsedLines,
+    header_index,
+    is_readable,
+    number_in,
+    value_at,
+)
 from ordergate.operators.validation import check_cells
 
 
 def named_rows(parsed: ParsedFiles, layout: Layout = USER) -> DataFrame:
     """All rows in one table: the layout's columns by name, the rest as `other_cells`."""
-    taken = F.array(*(f"{name}_index" for name in layout.data_columns))
-    other_cells = F.filter(
-        csv_text.aligned_values(F.col("header"), F.col("values")),
-        lambda _, index: ~F.array_contains(taken, index),
-    )
-    return parsed.rows(layout.data_columns).select(
-        "file_name", "line_no", *layout.data_columns, other_cells.alias("other_cells")
-    )
+    every_index = F.sequence(F.lit(0), F.col("header_width") - 1)
+    others = F.array_except(every_index, F.array(*map(header_index, layout.data_columns)))
+    other_cells = F.transform("other_indexes", value_at).alias("other_cells")
+    names, files = layout.data_columns, parsed.files.withColumn("other_indexes", others)
+    return parsed.with_files(files).rows(names).select("file_name", "line_no", *names, other_cells)
 
 
 def file_statuses(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
     """Whether each file can be read and, if not, the first line at fault."""
-    width = csv_text.count_cells(csv_text.line_content(F.col("line_text")))
+    width = csv_text.count_cells(csv_text.line_content())
     at_fault = {
         "not_utf8": ~F.is_valid_utf8("line_text"),
         "broken_quotes": width.isNull(),
@@ -56,7 +60,8 @@ def column_types(parsed: ParsedLines) -> DataFrame:
     is_integer = F.when(plain, ~cell.contains(".")).otherwise(cell.rlike(INTEGER_PATTERN))
     counts = (
         parsed.rows()
-        .select("file_name", "plain", F.posexplode_outer("values").alias("index", "cell"))
+        .select("file_name", "plain", F.posexplode_outer("cells").alias("index", "cell"))
+        .where(cell != "")
         .groupBy("file_name", "index")
         .agg(
             *named(
@@ -156,7 +161,8 @@ def daily_faults(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
         .groupBy(*keys)
         .agg(*named(faulty_rows=F.sum("rows"), files=F.count_distinct("file_name")))
         .join(day_totals, "arrived_date")
-        .select(*keys, "faulty_rows", "files", *named(share=F.try_divide("faulty_rows", "day_rows")))
+        .withColumn("share", F.try_divide("faulty_rows", "day_rows"))
+        .drop("day_rows")
     )
 
 
@@ -197,7 +203,7 @@ def column_profiles(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
             p99=F.get(spread, 1),
         )
 
-    values = {f"{name}_value": number(F.col(name), F.col("plain")) for name in layout.required}
+    values = {f"{name}_value": number_in(name) for name in layout.required}
     return (
         parsed.rows(layout.required)
         .withColumns(values)

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordergate.functions.logic import collect_in_order, first_label, named, record
-from ordergate.functions.numbers import cut, number
+from ordergate.functions.numbers import cut
 from ordergate.layouts import USER, Layout
 from ordergate.operators.frames import keep_parsed
 from ordergate.operators.lanes import block_of
-from ordergate.operators.parsing import ParsedFiles, is_readable
+from ordergate.operators.parsing import ParsedFiles, is_readable, number_in
 from ordergate.operators.validation import cell_fault
 
 # Who asked for a prediction, as the log spells it.
@@ -37,11 +37,12 @@ def read_records(
     fields = {field.name: field for layout in layouts for field in layout.fields}
     values, faults = {}, {}
     for name, field in fields.items():
-        value, fault = number(F.col(name), F.col("plain")), cell_fault(field)
+        value, fault = number_in(name), cell_fault(field)
         value = cut(value) if field.whole else value
         if defaults and name in defaults:
             is_there = F.col(f"{name}_index") >= 0
-            value, fault = F.when(is_there, value).otherwise(defaults[name]), F.when(is_there, fault)
+            value = F.when(is_there, value).otherwise(defaults[name])
+            fault = F.when(is_there, fault)
         values[f"{name}_value"], faults[f"{name}_fault"] = value, fault
     return parsed.rows(fields).withColumns(values).withColumns(faults)
 

@@ -22,6 +22,7 @@ _PAGE = """<!DOCTYPE html>
 <body><h1>%1$s</h1>
 %2$s
 </body></html>"""
+_VERDICT = "<p>Criticality <b>%s</b>: %s. Status: %s.</p>"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
 
@@ -66,9 +67,7 @@ def _reports(listed: DataFrame) -> DataFrame:
         return _row([*names, result["evaluated"], result["unexpected"], outcome])
 
     titles = ["Expectation", "Column", "Evaluated", "Unexpected", "Outcome"]
-    verdict = F.format_string(
-        "<p>Criticality <b>%s</b>: %s. Status: %s.</p>", "criticality", grading.issues_text(), "status"
-    )
+    verdict = F.format_string(_VERDICT, "criticality", grading.issues_text(), "status")
     return _page(
         listed,
         F.col("report_page"),
@@ -88,7 +87,8 @@ def _index(listed: DataFrame) -> DataFrame:
         "Failed expectations": F.col("expectations_failed"),
     }
     tables = listed.groupBy("index_page", "previous_page", "next_page").agg(
-        _sorted_table(columns).alias("files"), *named(first=F.min("position"), last=F.max("position"))
+        _sorted_table(columns).alias("files"),
+        *named(first=F.min("position"), last=F.max("position")),
     )
     return _page(
         tables,

@@ -35,6 +35,7 @@ def check_records(requests: DataFrame, layout: Layout = USER) -> DataFrame:
     list_key, is_nested = _LIST_KEYS[layout.name], layout == USER
     keys = ["user_id", "source", "features"] if is_nested else layout.feature_names
     item, features = F.col("item"), F.col("features")
+    sent_features = members(item["features"], layout.feature_names) if is_nested else item
     elements = (
         with_json(requests, "body", "document", [list_key])
         .withColumn("list", F.col("document")[list_key].try_cast("array<variant>"))
@@ -42,7 +43,7 @@ def check_records(requests: DataFrame, layout: Layout = USER) -> DataFrame:
         .drop("body", "document")
         .select("*", F.posexplode_outer("list").alias("index", "item"))
         .withColumns({"record_no": F.col("index") + 1, "item": members(item, keys)})
-        .withColumn("features", members(item["features"], layout.feature_names) if is_nested else item)
+        .withColumn("features", sent_features)
     )
     sent = {f: (features if f in layout.features else item)[f.name] for f in layout.fields}
     values = {f"{field.name}_value": as_number(value) for field, value in sent.items()}

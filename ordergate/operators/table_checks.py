@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ordergate.functions import grading
 from ordergate.functions.draws import DEFAULT_SEED
 from ordergate.functions.logic import all_of, named
-from ordergate.functions.numbers import number, without_nan
-from ordergate.layouts import LABEL, PRODUCT, USER, Layout, require_columns
+from ordergate.functions.numbers import without_nan
+from ordergate.layouts import PRODUCT, USER, Layout, require_columns
 from ordergate.operators import file_errors
 
 
@@ -69,14 +69,13 @@ def detection_rates(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         .agg(F.min("line_id").alias("line_id"))
     )
     kinds = [*file_errors.CELL_ERRORS, file_errors.DUPLICATE, *file_errors.SCHEMA_ERRORS]
-    copies = file_errors.as_text(file_errors.mark_targets(clean, seed, F.lit("any")))
-    damaged = file_errors.apply_errors(copies.withColumn("error_type", F.explode(F.lit(kinds))), seed)
-
-    # Equal rows are equally sound, so the good rows are the distinct sound ones.
-    numbers = {name: number(F.col(name)) for name in PRODUCT.feature_names}
+    marked = file_errors.mark_targets(clean, seed, F.lit("any"))
+    copies = marked.withColumn("error_type", F.explode(F.lit(kinds)))
     size = F.sum("count")
+    # Equal rows are equally sound, so the good rows are the distinct sound ones.
     return (
-        damaged.groupBy("error_type", "file_name", *named(**numbers), LABEL, file_errors.EXTRA_COLUMN)
+        file_errors.apply_errors(copies, seed, as_numbers=True)
+        .groupBy("error_type", "file_name", *PRODUCT.data_columns, file_errors.EXTRA_COLUMN)
         .count()
         .groupBy("error_type", "file_name")
         .agg(*named(rows_total=size, rows_invalid=size - F.count_if(PRODUCT.in_bounds())))

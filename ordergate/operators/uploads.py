@@ -50,8 +50,7 @@ def check(parsed: ParsedFiles, *layouts: Layout) -> DataFrame:
 def preview(parsed: ParsedFiles, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of each upload. Spark applies the limit before the shuffle as well."""
     position = F.row_number().over(Window.partitionBy("upload_id").orderBy("line_no"))
-    values = csv_text.split_values(F.col("content"), F.lit(False))
-    cells = csv_text.aligned_values(F.col("header"), values)
+    cells = csv_text.aligned_values(F.col("header"), csv_text.cells_of("normal"))
     return (
         parsed.rows()
         .withColumn("position", position)
@@ -72,7 +71,7 @@ def export_lines(scored: DataFrame, layout: Layout) -> DataFrame:
     }
     if layout == USER:
         names = F.concat("header", F.array_except(F.lit(list(results)), "header"))
-        cells = F.zip_with(names, "values", lambda name, cell: lookup(name, results).otherwise(cell))
+        cells = F.zip_with(names, "cells", lambda name, cell: lookup(name, results).otherwise(cell))
         header, text = csv_text.join_cells(names), csv_text.join_cells(cells)
     else:
         scored, columns = scored.withColumns(results), [*layout.feature_names, *results]

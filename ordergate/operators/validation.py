@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordergate.functions import grading
 from ordergate.functions.csv_text import absent_columns
 from ordergate.functions.logic import first_label, named, or_zero
-from ordergate.functions.numbers import number
 from ordergate.layouts import USER, Field, Layout
 from ordergate.operators.duplicates import mark_repeats, row_key
 from ordergate.operators.frames import keep_parsed
-from ordergate.operators.parsing import ParsedLines
+from ordergate.operators.parsing import ParsedLines, number_in
 
 REPORT_COLUMNS = (
     "file_name",
@@ -26,6 +27,7 @@ REPORT_COLUMNS = (
 )
 
 
+@cache
 def cell_fault(field: Field, numeric: bool = True) -> Column:
     """Over parsed rows with `<name>_value`: the cell's first fault, or null."""
     faults = {"absent": F.col(f"{field.name}_index") < 0, "missing": F.isnull(field.name)}
@@ -40,8 +42,7 @@ def check_cells(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
 
     Identifiers only have to be there; any text passes.
     """
-    plain = F.col("plain")
-    values = {f"{name}_value": number(F.col(name), plain) for name in layout.feature_names}
+    values = {f"{name}_value": number_in(name) for name in layout.feature_names}
     faults = {
         f"{field.name}_fault": cell_fault(field, numeric=field in layout.features)
         for field in layout.fields
@@ -67,6 +68,7 @@ def good_rows(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
     return flag_rows(sound.withColumns(numbers)).where(~F.col("is_repeat"))
 
 
+@cache
 def row_reasons(layout: Layout = USER) -> Column:
     """Over flagged rows: every fault as `column:fault`, in column order."""
     faults = (F.concat(F.lit(f"{name}:"), f"{name}_fault") for name in layout.required)

@@ -15,7 +15,8 @@ CHUNKS = f"""{_NUMBERED}
 TEN_ROW_FILES = f"""{_NUMBERED}
     SELECT printf('user_orders_part%d.csv', slot // 10 + 1) AS file_name,
         (slot % 10 + 1)::INT AS position, (slot // size + 1)::INT AS pass_no, row_no, {_DATA}
-    FROM (SELECT range AS slot, (SELECT nullif(count(*), 0) FROM numbered) AS size FROM range(12000))
+    FROM (SELECT range AS slot, (SELECT nullif(count(*), 0) FROM numbered) AS size
+          FROM range(12000))
     JOIN numbered ON place = slot % size"""
 
 CHUNK_GRADES = f"""{_NUMBERED},

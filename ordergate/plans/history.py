@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ordergate.jobs import history as jobs
-from ordergate.operators import history
+from ordergate.operators import history, logged_features
 from ordergate.operators.frames import spread
 from ordergate.plans.models import candidate_model, live_model
 from ordergate.session import work_folder
@@ -75,13 +75,13 @@ def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_rate_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed and the predicted reorder rate for every weekday and hour."""
     orders = read_table(spark, data_dir, "user_orders")
-    return history.rates_by_slot(orders, _log_for_parsing(spark, data_dir))
+    return logged_features.rates_by_slot(orders, _log_for_parsing(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how far the scored features have moved from the live model's."""
     scaler = live_model(spark, data_dir).scaler
-    return history.feature_drift(_log_for_parsing(spark, data_dir), scaler)
+    return logged_features.feature_drift(_log_for_parsing(spark, data_dir), scaler)
 
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ DAILY_RATE = f"""{LOG}
     WINDOW week AS (ORDER BY created_date RANGE INTERVAL 7 DAYS PRECEDING)"""
 
 NEWEST_PER_USER = f"""{LOG}
-    SELECT id, user_id, (row_number() OVER (own ORDER BY created_at DESC, id DESC))::INT AS position,
+    SELECT id, user_id,
+        (row_number() OVER (own ORDER BY created_at DESC, id DESC))::INT AS position,
         count(*) OVER own AS user_total, prediction_result, probability, source, created_at
     FROM timed WINDOW own AS (PARTITION BY user_id) QUALIFY position <= 500"""
 
@@ -73,7 +74,8 @@ RETRIES = f"""{LOG},
         SELECT *, last_value(if(gap_seconds <= 180, NULL, id) IGNORE NULLS) OVER same AS original_id
         FROM gaps {_SAME_CALL})
     SELECT id, user_id, previous_id, original_id,
-        row_number() OVER (PARTITION BY original_id ORDER BY created_at, id) AS retry_no, gap_seconds
+        row_number() OVER (PARTITION BY original_id ORDER BY created_at, id) AS retry_no,
+        gap_seconds
     FROM chains WHERE gap_seconds <= 180"""
 
 FLAT_LOG = f"""{_DECODED}
@@ -115,7 +117,8 @@ FEATURE_DRIFT = f"""{_DECODED}, {FIELDS},
     SELECT date_trunc('week', created_date)::DATE AS week_start, feature, count(*) AS value_count,
         avg(value) AS mean_value, stddev_pop(value) AS std_value,
         (mean_value - mean) / scale AS shift, std_value / scale AS spread_ratio
-    FROM (SELECT created_date, unnest({list(USER_BOUNDS)}) AS feature, unnest([{_FEATURES}]) AS value
+    FROM (SELECT created_date, unnest({list(USER_BOUNDS)}) AS feature,
+              unnest([{_FEATURES}]) AS value
           FROM decoded WHERE created_at IS NOT NULL)
     JOIN fitted USING (feature) JOIN fields ON layout = 'user' AND column_name = feature
     WHERE value BETWEEN low AND high GROUP BY week_start, feature, mean, scale"""

@@ -204,6 +204,8 @@ REDELIVERIES = f"""{RAW}
     QUALIFY original_name <> file_name"""
 
 UNFIT_CELLS = f"""{RAW}
-    SELECT file_name, line_no, column_name, if({cut("amount")} IS NULL, 'refused', 'cut') AS problem,
+    SELECT file_name, line_no, column_name,
+        if({cut("amount")} IS NULL, 'refused', 'cut') AS problem,
         cell_text, ({cut("amount")})::BIGINT AS scored_as
-    FROM checked SEMI JOIN good USING (file_name, line_no) WHERE whole AND NOT {is_whole("amount")}"""
+    FROM checked SEMI JOIN good USING (file_name, line_no)
+    WHERE whole AND NOT {is_whole("amount")}"""

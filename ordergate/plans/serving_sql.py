@@ -74,7 +74,8 @@ REQUEST_VERDICTS = f"""{USER_REQUESTS}
         SELECT request_id, count(DISTINCT record_no) AS invalid, min(record_no) AS first_invalid
         FROM errors GROUP BY ALL) USING (request_id)"""
 
-FIELD_ERRORS = f"{USER_REQUESTS} SELECT request_id, record_no, column_name AS field, error FROM errors"
+FIELD_ERRORS = f"""{USER_REQUESTS}
+    SELECT request_id, record_no, column_name AS field, error FROM errors"""
 
 USER_ANSWERS = f"""{USER_REQUESTS}, {scored("records", "v1.0", USER_BOUNDS)}
     SELECT * EXCLUDE (chance), {PROBABILITY}, {REORDERED}, 'v1.0' AS model_version,

@@ -83,7 +83,8 @@ _FIELD_ROWS = [
     *_field_rows("user", {"user_id": ("-inf", "inf"), **USER_BOUNDS}),
     *_field_rows("product", PRODUCT_BOUNDS),
 ]
-FIELDS = f"fields(layout, column_name, place, low, high, whole) AS (VALUES {', '.join(_FIELD_ROWS)})"
+FIELDS = f"""fields(layout, column_name, place, low, high, whole) AS (
+    VALUES {", ".join(_FIELD_ROWS)})"""
 
 
 def text_lines(key: str) -> str:
@@ -148,7 +149,8 @@ def pivot_values(columns: list[str]) -> str:
     """Aggregates that turn one row per `column_name` and `value` into typed columns."""
     types = {"user_id": "BIGINT", "days_since_prior": "DOUBLE", "days_since_prior_order": "DOUBLE"}
     return ", ".join(
-        f"TRY_CAST(max(value) FILTER (column_name = '{name}') AS {types.get(name, 'INT')}) AS {name}"
+        f"""TRY_CAST(max(value) FILTER (column_name = '{name}') AS {types.get(name, "INT")})
+            AS {name}"""
         for name in columns
     )
 

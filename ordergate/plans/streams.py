@@ -36,8 +36,13 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = named(good_rows=F.count_if(~is_bad), bad_rows=F.count_if(is_bad))
     rows = store.table("rows").groupBy("file_name").agg(*sides)
     alerts = store.table("alerts").groupBy("file_name").agg(F.count("*").alias("alerts"))
-    logged = with_summary(store.table("statistics")).select("file_name", "rows_total", "criticality")
-    return logged.join(rows, "file_name", "left").join(alerts, "file_name", "left").fillna(0)
+    return (
+        with_summary(store.table("statistics"))
+        .select("file_name", "rows_total", "criticality")
+        .join(rows, "file_name", "left")
+        .join(alerts, "file_name", "left")
+        .fillna(0)
+    )
 
 
 def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +72,8 @@ def stream_score_with_model_swap(
 ) -> DataFrame:
     """Score with the live model up to a time, then restart with the candidate; the log by file."""
     files, output = stream_table(spark, data_dir, "good_files"), work_folder(spark, "scoring")
-    ledger, early = open_ledger(spark, data_dir), files.where(F.col("arrived_at") < instant(swap_at))
+    ledger = open_ledger(spark, data_dir)
+    early = files.where(F.col("arrived_at") < instant(swap_at))
     for present, load in ((early, live_model), (files, candidate_model)):
         model = load(spark, data_dir)
         arrivals.score_files(present, ledger, model, output, UNTIL_DONE).awaitTermination()
@@ -78,7 +84,8 @@ def stream_score_with_model_swap(
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer calls as they are delivered; per request its verdict and what was logged for it."""
     calls, output = stream_table(spark, data_dir, "predict_requests"), work_folder(spark, "serving")
-    arrivals.serve_requests(calls, live_model(spark, data_dir), output, UNTIL_DONE).awaitTermination()
+    model = live_model(spark, data_dir)
+    arrivals.serve_requests(calls, model, output, UNTIL_DONE).awaitTermination()
 
     log, accepted = PredictionLog(spark, output), F.col("verdict") == "accepted"
     logged = log.predictions().groupBy("request_id", "model_version").agg(*_decision_counts())

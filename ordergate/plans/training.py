@@ -57,7 +57,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable product lines as a training and a validation set; each row's set."""
     lines = read_table(spark, data_dir, "product_lines")
-    outcome = training.split_data_set(lines, "line_id", work_folder(spark, "split"), PRODUCT)
+    outcome = training.split_data_set(lines, work_folder(spark, "split"), PRODUCT)
     return outcome.table("rows").select("line_id", LABEL, "split")
 
 
@@ -65,33 +65,34 @@ def _with_decision(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("predicted", will_reorder(F.col("probability")))
 
 
-def _train(spark: SparkSession, data_dir: str, row_id: str, recipe: training.Recipe) -> DataFrame:
+def _train(spark: SparkSession, data_dir: str, recipe: training.Recipe) -> DataFrame:
     data = read_table(spark, data_dir, DATA_SETS[recipe.layout])
-    outcome = training.train(data, row_id, work_folder(spark, "model"), recipe)
+    outcome = training.train(data, work_folder(spark, "model"), recipe)
     return _with_decision(outcome.table("predictions"))
 
 
 def train_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the user-level model; its prediction for every usable order."""
-    return _train(spark, data_dir, "row_no", training.USER_MODEL)
+    return _train(spark, data_dir, training.USER_MODEL)
 
 
 def train_product_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the product-level model; its prediction for every usable line."""
-    return _train(spark, data_dir, "line_id", training.PRODUCT_MODEL)
+    return _train(spark, data_dir, training.PRODUCT_MODEL)
 
 
 def cross_validate_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the shallow and the deep forest in three folds; the held-out probabilities."""
-    orders, settings = read_table(spark, data_dir, "user_orders"), {"shallow": SHALLOW, "deep": DEEP}
-    outcome = training.cross_validate(orders, "row_no", work_folder(spark, "folds"), settings)
+    orders = read_table(spark, data_dir, "user_orders")
+    settings = {"shallow": SHALLOW, "deep": DEEP}
+    outcome = training.cross_validate(orders, work_folder(spark, "folds"), settings)
     return outcome.table("predictions")
 
 
 def tune_forest_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best depth for the product model and save it; one row per depth tried."""
     lines = read_table(spark, data_dir, "product_lines")
-    report = training.tune_depth(lines, "line_id", work_folder(spark, "tuning")).report
+    report = training.tune_depth(lines, work_folder(spark, "tuning")).report
     trials = (
         record(
             round_no=F.lit(number),
@@ -108,7 +109,8 @@ def tune_forest_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_on_ingested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the raw rows that pass the gate, load the model again, and score the orders."""
-    outcome = training.train_on_good_rows(read_raw_files(spark, data_dir), work_folder(spark, "model"))
+    files = read_raw_files(spark, data_dir)
+    outcome = training.train_on_good_rows(files, work_folder(spark, "model"))
     columns = named(
         training_rows=F.lit(outcome.report["train_rows"]).cast("bigint"),
         probability=load_model(spark, outcome.model_path).probability(),

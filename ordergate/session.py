@@ -22,6 +22,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
+    # One run of a job compiles about a hundred classes, which the next run can use again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every Column more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

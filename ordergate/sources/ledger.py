@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate.functions.logic import named
+from ordergate.session import work_folder
 from ordergate.sources.paths import Location, escape_glob
 from ordergate.sources.store import RunStore
 
@@ -26,12 +27,14 @@ class Ledger:
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Ledger:
         """A text file with one name per line, if there is one. Additions go to `<path>.d`."""
-        entries = None
-        if Location(spark, path).exists():
-            entries = spark.read.text(escape_glob(path)).select(
-                *named(entry_no=F.monotonically_increasing_id() + 1, entry=F.col("value"))
-            )
-        return cls(spark, f"{path}.d", entries)
+        folder, file = f"{path}.d", Location(spark, path)
+        if not file.exists():
+            return cls(spark, folder)
+        if file.is_hidden():
+            path = work_folder(spark, "ledger-copy")
+            file.copy_to(Location(spark, path))
+        columns = named(entry_no=F.monotonically_increasing_id() + 1, entry=F.col("value"))
+        return cls(spark, folder, spark.read.text(escape_glob(path)).select(*columns))
 
     def names(self) -> DataFrame:
         """One `file_name` per entry, with its `entry_no`, which is null for additions."""

@@ -49,6 +49,16 @@ class Location:
         finally:
             stream.close()
 
+    def is_hidden(self) -> bool:
+        """Spark's readers pass over such a file, even when they are given its path."""
+        return self._path.getName().startswith((".", "_"))
+
+    def copy_to(self, target: Location) -> None:
+        delete_source = False
+        self._hadoop.FileUtil.copy(
+            self._files, self._path, target._files, target._path, delete_source, self._settings
+        )
+
     def rename_to(self, target: Location) -> None:
         """Move in one step; fail if the target exists."""
         self._files.mkdirs(target._path.getParent())

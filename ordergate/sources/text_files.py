@@ -5,7 +5,7 @@ are addressed by name. Here Spark shuffles and sorts the lines by name, and each
 its files to storage. A file is written under a hidden name and then moved into place, so
 readers never see half of one, and a task that runs again puts the same file there again.
 
-A file of more than PART_LINES lines is written by many tasks, as `<name>.part000000.csv` and
+A file of more than 2^PART_BITS lines is written by many tasks, as `<name>.part000000.csv` and
 so on, each part with the header.
 """
 
@@ -21,12 +21,11 @@ from ordergate.sources.paths import Location
 from ordergate.tasks.file_writer import write_partition
 
 PART_BITS = 18
-PART_LINES = 1 << PART_BITS
 
 
 def part_of(line_no: Column, file_size: Column) -> Column:
     """The part that a line goes to; null in a file that is small enough to stay whole."""
-    return F.when(file_size > PART_LINES, F.shiftright(line_no, PART_BITS))
+    return F.when(file_size > 1 << PART_BITS, F.shiftright(line_no, PART_BITS))
 
 
 def file_lines(

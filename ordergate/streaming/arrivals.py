@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordergate.jobs import ingestion, scoring, serving
+from ordergate.layouts import USER, Layout
 from ordergate.model.forest import ReorderModel
 from ordergate.sources.csv_files import CsvLines, CsvTexts
 from ordergate.sources.ledger import Ledger
@@ -32,12 +33,16 @@ def ingest_files(
 
 
 def ingest_folder(
-    spark: SparkSession, raw_folder: str, output: str, schedule: Schedule = EVERY_MINUTE
+    spark: SparkSession,
+    raw_folder: str,
+    output: str,
+    layout: Layout = USER,
+    schedule: Schedule = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Watch a folder of CSV files, and ingest it whenever a file has come in."""
 
     def job(batch: DataFrame) -> None:
-        ingestion.ingest_folder(batch.sparkSession, raw_folder, output)
+        ingestion.ingest_folder(batch.sparkSession, raw_folder, output, layout)
 
     return start(_watch(spark, raw_folder), job, f"{output}/checkpoints/folder", schedule)
 

@@ -22,14 +22,19 @@ class Tree:
 
 
 def mean_positive_share(trees: list[Tree], matrix: np.ndarray) -> np.ndarray:
-    """For each row of standardised features, the mean over the leaves that it reaches."""
-    rows, width = matrix.shape
-    values, row_starts = matrix.ravel(), np.arange(rows) * width
-    shares = np.zeros(rows)
+    """For each row of standardised features, the mean over the leaves that it reaches.
+
+    Equal rows walk the trees only once.
+    """
+    width = matrix.shape[1]
+    as_bytes = np.ascontiguousarray(matrix).view(f"V{width * matrix.itemsize}").ravel()
+    distinct, of_row = np.unique(as_bytes, return_inverse=True)
+    values, row_starts = distinct.view(matrix.dtype), np.arange(len(distinct)) * width
+    shares = np.zeros(len(distinct))
     for tree in trees:
-        node = np.zeros(rows, np.intp)
+        node = np.zeros(len(distinct), np.intp)
         for _ in range(tree.depth):
             is_high = values.take(row_starts + tree.feature.take(node)) > tree.threshold.take(node)
             node = tree.children.take(2 * node + is_high)
         shares += tree.positive_share.take(node)
-    return shares / len(trees)
+    return shares[of_row] / len(trees)

@@ -23,8 +23,9 @@ PRODUCT_HEADER = [
 
 SOUND_CELLS = ["1", "1", "1", "2", "1.0", "2.0"]
 ODD_CELLS = [
-    *("0", "-0", "-0.0", "0.0", "+1", "01", "1.", "1.00", "1e0", "10e-1", " 1", "1\t", ".5", "-0.5"),
-    *("6", "6.5", "7", "10", "10.0", "23.9", "24", "30", "30.01", "100.0", "1.05", "135"),
+    *("0", "-0", "-0.0", "0.0", "+1", "01", "1.", "1.00", "1e0", "10e-1", " 1", "1\t"),
+    *(".5", "-0.5", "6", "6.5", "7", "10", "10.0", "23.9", "24", "30", "30.01"),
+    *("100.0", "1.05", "135"),
     *("9007199254740991", "9007199254740992", "9007199254740993", "1e400", "inf", "-Infinity"),
     *("", "", "NA", "N/A", "null", "NaN", "-1.#IND", "#N/A N/A", " NA", "none", " "),
     *("1d", "0x1", "1_0", "２", "1e", "true", "x", 'a"b', "1\r", "\ufeff1", "1\u2028", "1\x0b"),
@@ -49,7 +50,7 @@ ODD_BODIES = [
     *('{"predictions": "[]"}', '{"Predictions": [1]}', '[{"predictions": [1]}]'),
 ]
 
-TIME = pa.timestamp("us", "UTC")
+KEY, TEXT, TIME = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
 MIDNIGHT = datetime(2025, 3, 31, tzinfo=timezone.utc)
 
 
@@ -86,10 +87,10 @@ class _Maker(random.Random):
 
     def csv_lines(self, usual_header: list[str]) -> list[str]:
         header, rate = self.header(usual_header), self.choice([0, 0.02, 0.1, 0.4])
-        lines = [",".join(header)]
+        lines, odd_cells = [",".join(header)], ODD_CELLS * 9 + BROKEN_CELLS
         for _ in range(self.choice([0, 1, 3, 10, 16, 40])):
             width = self.mostly([len(header)], [1, len(header) - 1] * 9 + [len(header) + 1], rate)
-            cells = (self.mostly(SOUND_CELLS, ODD_CELLS * 9 + BROKEN_CELLS, rate) for _ in range(width))
+            cells = (self.mostly(SOUND_CELLS, odd_cells, rate) for _ in range(width))
             lines.append(self.mostly([",".join(cells)], [*lines, "", " \t"], rate))
         lines = self.mostly([lines], [["", "\t", *lines], [], [" "]])
         return self.mostly([lines], [[f"\ufeff{line}\r" for line in lines]])
@@ -99,7 +100,8 @@ class _Maker(random.Random):
         key = self.choice(list(values))
         odd = [pairs[::-1], pairs[1:], [(key, "null"), *pairs], [*pairs, (key.upper(), "99")]]
         odd.append([(name.title() if name == key else name, value) for name, value in pairs])
-        text = ", ".join(f'"{name}": {value}' for name, value in self.mostly([pairs], odd, 3 * rate))
+        pairs = self.mostly([pairs], odd, 3 * rate)
+        text = ", ".join(f'"{name}": {value}' for name, value in pairs)
         return self.mostly([f"{{{text}}}"], ODD_JSON, rate / 2)
 
     def features(self, names: list[str], rate: float) -> str:
@@ -115,7 +117,8 @@ class _Maker(random.Random):
         return self.json_object(values, rate)
 
     def whole_text(self, text: str) -> str:
-        return self.mostly([text], [*[text[:-1], f"{text} x", text * 2, f"\n{text} "] * 4, *ODD_BODIES])
+        altered = [text[:-1], f"{text} x", text * 2, f"\n{text} "]
+        return self.mostly([text], altered * 4 + ODD_BODIES)
 
     def body(self) -> str:
         rate, records = self.choice([0, 0.03, 0.2]), range(self.randint(1, 4))
@@ -129,7 +132,9 @@ class _Maker(random.Random):
         odd_days = [None, float("nan"), float("inf"), -0.0, 0.0, 0.5, 30.0, 30.5]
         odd_codes = [None, 0, -1, 6, 7, 21, 23, 24, 134, 135]
         return [
-            self.mostly([1.0, 20.0], odd_days) if "days" in name else self.mostly([1, 2], odd_codes, 0.04)
+            self.mostly([1.0, 20.0], odd_days)
+            if "days" in name
+            else self.mostly([1, 2], odd_codes, 0.04)
             for name in names
         ]
 
@@ -145,9 +150,9 @@ def _raw_tables(make: _Maker) -> dict[str, tuple[dict, list]]:
         for line_no, line in zip(make.ids(len(texts)), texts)
     ]
     listed = [(name, make.time().replace(microsecond=0)) for name in list(files)[2:]]
-    line_columns = {"file_name": pa.string(), "line_no": pa.int64(), "line_text": pa.string()}
+    line_columns = {"file_name": TEXT, "line_no": KEY, "line_text": TEXT}
     return {
-        "raw_files": ({"file_name": pa.string(), "arrived_at": TIME}, listed),
+        "raw_files": ({"file_name": TEXT, "arrived_at": TIME}, listed),
         "raw_lines": (line_columns, lines),
     }
 
@@ -161,12 +166,12 @@ def _text_tables(make: _Maker) -> dict[str, tuple[dict, list]]:
     entries = [make.choice(forms).format(name) for name in make.choices(names, k=70)]
     return {
         "good_files": (
-            {"file_name": pa.string(), "arrived_at": TIME, "csv_text": pa.string()},
+            {"file_name": TEXT, "arrived_at": TIME, "csv_text": TEXT},
             [(name, make.time(), text(make.mostly(headers[:1], headers))) for name in names],
         ),
-        "score_ledger": ({"entry_no": pa.int64(), "entry": pa.string()}, list(enumerate(entries))),
+        "score_ledger": ({"entry_no": KEY, "entry": TEXT}, list(enumerate(entries))),
         "uploads": (
-            dict(upload_id=pa.int64(), file_name=pa.string(), uploaded_at=TIME, csv_text=pa.string()),
+            {"upload_id": KEY, "file_name": TEXT, "uploaded_at": TIME, "csv_text": TEXT},
             [(key, "upload.txt", make.time(), text(make.choice(headers))) for key in make.ids(200)],
         ),
     }
@@ -176,7 +181,7 @@ def _log_tables(make: _Maker) -> dict[str, tuple[dict, list]]:
     def maybe(value):
         return make.mostly([value], [None])
 
-    requests = [(key, make.time(), make.mostly([make.body()], [None], 0.01)) for key in make.ids(600)]
+    requests = [(key, make.time(), maybe(make.body())) for key in make.ids(600)]
     calls = [
         (
             make.choice([1, 1, 1, 2, -3]),
@@ -197,29 +202,33 @@ def _log_tables(make: _Maker) -> dict[str, tuple[dict, list]]:
     names, counts = make.names(60), ("rows_total", "rows_valid", "rows_invalid")
     return {
         "predict_requests": (
-            {"request_id": pa.int64(), "received_at": TIME, "body": pa.string()},
+            {"request_id": KEY, "received_at": TIME, "body": TEXT},
             requests + make.choices(requests[:50], k=100),
         ),
         "predictions": (
             dict(
-                id=pa.int64(),
-                user_id=pa.int64(),
-                input_features=pa.string(),
+                id=KEY,
+                user_id=KEY,
+                input_features=TEXT,
                 prediction_result=pa.int32(),
                 probability=pa.decimal128(6, 4),
-                source=pa.string(),
-                model_version=pa.string(),
+                source=TEXT,
+                model_version=TEXT,
                 created_at=TIME,
             ),
-            [(key, *make.mostly(calls, calls[:2], 0.3), maybe(make.time())) for key in make.ids(2500)],
+            [
+                (key, *make.mostly(calls, calls[:2], 0.3), maybe(make.time()))
+                for key in make.ids(2500)
+            ],
         ),
         "ingestion_stats": (
-            {"id": pa.int64(), "run_id": pa.string(), "file_name": pa.string()}
+            {"id": KEY, "run_id": TEXT, "file_name": TEXT}
             | dict.fromkeys(counts, pa.int32())
-            | {"error_summary": pa.string(), "ingested_at": TIME},
+            | {"error_summary": TEXT, "ingested_at": TIME},
             [
                 (key, "1.5", maybe(make.choice(names)), maybe(make.choice([0, 10, 20])), 9)
-                + (maybe(make.choice([0, 1, 10])), maybe(make.choice(summaries)), maybe(make.time()))
+                + (maybe(make.choice([0, 1, 10])), maybe(make.choice(summaries)))
+                + (maybe(make.time()),)
                 for key in make.ids(200)
             ],
         ),
@@ -236,11 +245,11 @@ def _labelled_tables(make: _Maker) -> dict[str, tuple[dict, list]]:
     names = make.names(150)
     return {
         "user_orders": (
-            {"row_no": pa.int64(), "user_id": pa.int64()} | columns(USER_HEADER[1:]),
+            {"row_no": KEY, "user_id": KEY} | columns(USER_HEADER[1:]),
             [(key, *make.typed_row(USER_HEADER[:4]), label()) for key in make.ids(1203)],
         ),
         "product_lines": (
-            {"line_id": pa.int64(), "file_name": pa.string()}
+            {"line_id": KEY, "file_name": TEXT}
             | columns([*PRODUCT_HEADER, "reordered"]),
             [
                 (key, make.mostly(names, names[:1], 0.33), *make.typed_row(PRODUCT_HEADER), label())

@@ -1,3 +1,4 @@
+import itertools
 import os
 from pathlib import Path
 
@@ -5,7 +6,9 @@ import pytest
 
 from ordergate.plans.models import candidate_model, live_model, product_model
 from ordergate.session import build_session
+from ordergate.sources.store import Run
 from tests.awkward_tables import write_awkward_tables
+from tests.support import Stopped
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +50,36 @@ def candidate(spark, shop_dir):
 @pytest.fixture(scope="session")
 def product(spark, shop_dir):
     return product_model(spark, shop_dir)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Let the job die at the n-th commit from now on: just before it, or just after."""
+
+    def arrange(failing: int, after: bool = False) -> None:
+        commit, numbers = Run.commit, itertools.count(1)
+
+        def unreliable(run: Run, **summary) -> None:
+            dies = next(numbers) == failing
+            if after or not dies:
+                commit(run, **summary)
+            if dies:
+                raise Stopped
+
+        monkeypatch.setattr(Run, "commit", unreliable)
+
+    return arrange

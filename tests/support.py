@@ -26,6 +26,10 @@ LINES_SCHEMA = """line_id bigint, file_name string, order_dow int, order_hour_of
     reordered int"""
 
 
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
 def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A small DataFrame that Spark can read without starting Python workers."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
