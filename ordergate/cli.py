@@ -29,7 +29,7 @@ from ordergate.streaming import arrivals
 def _data_set(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return typed_table(read_csv_folder(spark, path).named_csv(), layout)
+    return typed_table(read_csv_folder(spark, path), layout)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> object:

@@ -17,12 +17,19 @@ from pyspark.sql import functions as F
 from ordergate.functions import grading
 from ordergate.functions.logic import named
 from ordergate.layouts import USER, Layout
-from ordergate.operators import expectations, report_pages, routing, statistics, validation
-from ordergate.operators.parsing import parse_lines
+from ordergate.operators import (
+    expectations,
+    profiling,
+    report_pages,
+    routing,
+    statistics,
+    validation,
+)
+from ordergate.operators.parsing import ParsedLines, parse_lines
 from ordergate.session import freeze, run_together
 from ordergate.sources.csv_files import CsvLines
 from ordergate.sources.csv_folder import read_csv_folder
-from ordergate.sources.store import KeyedTable, RunStore
+from ordergate.sources.store import KeyedTable, Run, RunStore
 from ordergate.sources.text_files import write_files
 
 logger = logging.getLogger(__name__)
@@ -37,8 +44,8 @@ class IngestionStore(RunStore):
             status string, header_text string, header_line_no bigint, run_no int""",
         "rows": """file_name string, line_no bigint, line_text string, is_bad boolean,
             reasons array<string>""",
-        "statistics": """run_id string, file_name string, rows_total bigint, rows_valid bigint,
-            rows_invalid bigint, error_summary string, ingested_at timestamp""",
+        "statistics": """id bigint, run_id string, file_name string, rows_total bigint,
+            rows_valid bigint, rows_invalid bigint, error_summary string, ingested_at timestamp""",
         "alerts": """file_name string, criticality string, missing_column boolean,
             rows_invalid bigint, rows_total bigint, invalid_pct double, issues string""",
         "expectations": """file_name string, expectation string, column_name string,
@@ -103,33 +110,48 @@ def ingest(
     flagged = validation.flag_rows(checked).withColumn("reasons", validation.row_reasons(layout))
     run.write("rows", flagged.select(*routing.LINE_COLUMNS, "is_bad", "reasons", "outcomes"))
 
+    summary = _store_outcome(store, run, parsed, layout, suite)
+    logger.log(logging.WARNING if summary.alerts else logging.INFO, "Ingested: %s", summary)
+    return summary
+
+
+def _store_outcome(
+    store: IngestionStore,
+    run: Run,
+    parsed: ParsedLines,
+    layout: Layout,
+    suite: Sequence[expectations.Expectation],
+) -> IngestionSummary:
+    """Derive all other outputs from the run's stored rows, and commit it."""
     rows = run.read("rows")
     good, bad = rows.where(~F.col("is_bad")), rows.where(F.col("is_bad"))
-    report = freeze(validation.grade_by_bad_rows(parsed.files, bad, layout))
+    report = freeze(
+        validation.grade_by_bad_rows(parsed.files, bad, layout).withColumns(
+            {"id": run.new_ids(), "run_no": F.lit(run.number)}
+        )
+    )
     graded = parsed.with_files(report)
+    alerts = F.count_if(grading.needs_alert(F.col("criticality")))
+    totals = report.agg(
+        F.max("id"), F.count("*"), F.sum("rows_valid"), F.sum("rows_invalid"), alerts
+    )
     good_lines = routing.good_file_lines(graded.describe(good))
     bad_lines = routing.bad_file_lines(routing.quarantine(graded, bad))
-    summary, *_ = run_together(
-        spark,
-        lambda: _summarize(report),
+    (last_id, *counts), *_ = run_together(
+        store.spark,
+        totals.first,
         lambda: write_files(good_lines, store.good_folder),
         lambda: write_files(bad_lines, store.bad_folder),
         lambda: run.write("expectations", expectations.summarize(report, rows, suite)),
         lambda: run.write("statistics", statistics.log_rows(report, run.started_at)),
         lambda: run.write("alerts", validation.alerts(report)),
-        lambda: run.write("files", report.withColumn("run_no", F.lit(run.number))),
+        lambda: run.write("files", report),
     )
-    run.commit(**asdict(summary))
-    logger.log(logging.WARNING if summary.alerts else logging.INFO, "Ingested: %s", summary)
+    summary = IngestionSummary(*counts)
+    run.commit(last_id=last_id, **asdict(summary))
     return summary
 
 
-def _summarize(report: DataFrame) -> IngestionSummary:
-    alerts = F.count_if(grading.needs_alert(F.col("criticality")))
-    totals = report.agg(F.count("*"), F.sum("rows_valid"), F.sum("rows_invalid"), alerts)
-    return IngestionSummary(*totals.first())
-
-
 def ingest_folder(
     spark: SparkSession, raw_folder: str, output: str, layout: Layout = USER
 ) -> IngestionSummary | None:
@@ -138,6 +160,11 @@ def ingest_folder(
     return ingest(read_csv_folder(spark, raw_folder, skip=taken), output, layout)
 
 
+def read_folder_rows(spark: SparkSession, raw_folder: str, layout: Layout = USER) -> DataFrame:
+    """The rows of a folder's readable CSV files in one table, without ingesting them."""
+    return profiling.named_rows(parse_lines(read_csv_folder(spark, raw_folder)), layout)
+
+
 def publish_reports(graded: DataFrame, results: DataFrame, folder: str) -> DataFrame:
     """Write a page per file and an index, starting at `index.html`; returns their catalogue.
 

@@ -56,14 +56,15 @@ class PredictionLog(RunStore):
     ) -> ScoringSummary:
         """Log scored rows, which have a `source`, and end the run: all of it or nothing appears.
 
-        Ids go on above those of the run before. They are unique, but have gaps.
+        `origin` names the columns that say where each row came from. `other_writes` add the
+        run's other outputs, at the same time.
         """
-        layout, last_id = model.layout, self.summary(run.number - 1).get("last_id", 0)
+        layout = model.layout
         inputs = layout.feature_names
         if layout == USER:
             inputs = ["user_id", F.to_json(F.struct(*inputs)).alias("input_features")]
         rows = scored.select(
-            (F.monotonically_increasing_id() + (last_id + 1)).alias("id"),
+            run.new_ids().alias("id"),
             *inputs,
             *named(
                 prediction_result=F.col(LABEL).cast("int"),
@@ -81,7 +82,7 @@ class PredictionLog(RunStore):
             will_reorder = F.count_if(F.col("prediction_result") == 1)
             return run.read(table).agg(F.count("*"), will_reorder, F.max("id")).first()
 
-        (size, will_reorder, top_id), *_ = run_together(self.spark, write_and_count, *other_writes)
+        (size, will_reorder, last_id), *_ = run_together(self.spark, write_and_count, *other_writes)
         summary = ScoringSummary(size, will_reorder, model.version)
-        run.commit(**asdict(summary), last_id=top_id or last_id)
+        run.commit(last_id=last_id, **asdict(summary))
         return summary

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate.jobs.prediction_log import PredictionLog, ScoringSummary
-from ordergate.layouts import LABEL, USER
+from ordergate.layouts import LABEL, USER, require_columns
 from ordergate.model.forest import ReorderModel
 from ordergate.operators import records
 from ordergate.operators.pending import parse_pending
@@ -21,6 +21,7 @@ from ordergate.session import freeze
 from ordergate.sources.csv_files import CsvFiles
 from ordergate.sources.csv_folder import read_csv_folder
 from ordergate.sources.ledger import Ledger
+from ordergate.sources.text_files import export_csv
 
 logger = logging.getLogger(__name__)
 
@@ -89,3 +90,14 @@ def write_request_bodies(files: CsvFiles, scored: DataFrame, folder: str) -> Dat
     batches = freeze(records.request_batches(rows))
     batches.select("predictions").write.json(str(folder))
     return batches
+
+
+def export_scored(data: DataFrame, model: ReorderModel, folder: str) -> DataFrame:
+    """Write a typed data set as CSV with `probability` and `predicted`, and return those rows.
+
+    Both new columns are null where a feature is unknown or out of bounds.
+    """
+    require_columns(data, model.layout.feature_names)
+    scored = freeze(model.predict(data, "predicted", only=model.layout.in_bounds()))
+    export_csv(scored, folder)
+    return scored

@@ -90,7 +90,7 @@ def list_cell_errors(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         .select("file_name", F.inline("targets"))
         .withColumn("column_name", _struck_column(seed))
         .select(
-            *("file_name", "error_type", "row.line_id", column),
+            "file_name", "error_type", "row.line_id", column,
             *named(old_value=lookup(column, stored), new_value=_replacement(seed)),
         )
     )

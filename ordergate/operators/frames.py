@@ -38,9 +38,13 @@ def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def task_count(source: DataFrame) -> int:
-    """Partitions for work that is bound by the CPU; adaptive coalescing only goes by bytes."""
-    cores = source.sparkSession.sparkContext.defaultParallelism
-    return min(max(cores, len(source.inputFiles())), 32 * cores)
+    """Partitions for work that is bound by the CPU; adaptive coalescing only goes by bytes.
+
+    That is one per input file, up to the session's shuffle partitions, but at least one per core.
+    """
+    spark = source.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(len(source.inputFiles()), most))
 
 
 def repeat_rows(frame: DataFrame, keys: Sequence[str], times: Column, into: str) -> DataFrame:

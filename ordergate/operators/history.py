@@ -110,7 +110,7 @@ def kpis(log: DataFrame) -> DataFrame:
         .agg(*figures)
         .fillna("*", ["source", "model_version"])
         .select(
-            *("breakdown", "source", "model_version", "total", "users", "will_reorder"),
+            "breakdown", "source", "model_version", "total", "users", "will_reorder",
             *named(**_rates()),
             "mean_probability",
         )

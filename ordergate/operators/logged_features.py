@@ -54,7 +54,7 @@ def flatten(log: DataFrame) -> DataFrame:
         verdict=F.when(F.col("prediction_result") == 1, WILL_REORDER).otherwise(WONT_REORDER),
     )
     return with_features(log).select(
-        *("id", "user_id", *USER.feature_names, *labels, "probability", "source", "model_version"),
+        "id", "user_id", *USER.feature_names, *labels, "probability", "source", "model_version",
         utc_date("created_at").alias("created_date"),
     )
 

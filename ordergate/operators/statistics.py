@@ -19,10 +19,11 @@ _GRADE_COUNTS = dict(zip(("high_runs", "medium_runs", "low_runs", "clean_runs"),
 
 
 def log_rows(graded: DataFrame, started_at: datetime) -> DataFrame:
-    """The statistics of graded files. A run is known by its start, in epoch seconds."""
+    """The statistics of graded files with an `id`. A run is named by its start in seconds."""
     return graded.select(
+        "id",
         F.lit(str(started_at.timestamp())).alias("run_id"),
-        *("file_name", "rows_total", "rows_valid", "rows_invalid"),
+        "file_name", "rows_total", "rows_valid", "rows_invalid",
         F.to_json(F.struct("criticality", "missing_column")).alias("error_summary"),
         instant(started_at).alias("ingested_at"),
     )
@@ -54,7 +55,7 @@ def daily_quality(stats: DataFrame) -> DataFrame:
         .groupBy(utc_date("ingested_at").alias("ingested_date"))
         .agg(*named(runs=F.count("*"), files=F.count_distinct("file_name"), **runs), *_row_totals())
         .select(
-            *("ingested_date", "runs", "files", "rows_total", "rows_invalid"),
+            "ingested_date", "runs", "files", "rows_total", "rows_invalid",
             grading.invalid_pct().alias("invalid_pct"),
             *runs,
         )

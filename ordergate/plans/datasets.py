@@ -52,8 +52,8 @@ def corrupt_chunk_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the product files in which some have one error each; its rows."""
     lines = spread(read_table(spark, data_dir, "product_lines"), "line_id")
     return datasets.write_damaged_files(lines, work_folder(spark, "damaged")).rows.select(
-        *("line_id", "is_copy", "file_name", "out_name", "error_type"),
-        *(*PRODUCT.data_columns, file_errors.EXTRA_COLUMN),
+        "line_id", "is_copy", "file_name", "out_name", "error_type",
+        *PRODUCT.data_columns, file_errors.EXTRA_COLUMN,
     )
 
 

@@ -14,6 +14,7 @@ from ordergate.session import work_folder
 from ordergate.sources.tables import read_table
 
 LATE_MARCH = history.Search(start=date(2025, 3, 10), end=date(2025, 3, 31), source="scheduled")
+LAST_WEEK_OF_MARCH = history.Search.past_week(today=date(2025, 3, 31))
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +33,10 @@ def search_past_predictions(
 
 
 def history_dashboard(
-    spark: SparkSession, data_dir: str, today: date = date(2025, 3, 31)
+    spark: SparkSession, data_dir: str, search: history.Search = LAST_WEEK_OF_MARCH
 ) -> DataFrame:
-    """The history page: counts and daily reorder rate of the past week's newest predictions."""
-    return history.dashboard(_log(spark, data_dir), history.Search.past_week(today))
+    """The history page: counts and daily reorder rate of a search's newest predictions."""
+    return history.dashboard(_log(spark, data_dir), search)
 
 
 def history_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,8 @@ def daily_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history search for all users at once: each user's newest predictions."""
     return history.newest_per_user(_log(spark, data_dir)).select(
-        *("id", "user_id", "position", "user_total"),
-        *("prediction_result", "probability", "source", "created_at"),
+        "id", "user_id", "position", "user_total",
+        "prediction_result", "probability", "source", "created_at",
     )
 
 

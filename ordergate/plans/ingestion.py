@@ -110,8 +110,8 @@ def publish_validation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, suite = parse_raw_files(spark, data_dir, typed=True), expectations.standard_suite(USER)
     graded, results = validation.grade_files(parsed), expectations.evaluate(parsed, suite)
     return ingestion.publish_reports(graded, results, work_folder(spark, "reports")).select(
-        *("file_name", "status", "criticality", "rows_total", "rows_invalid"),
-        *("expectations_met", "expectations_failed", "report_page", "index_page"),
+        "file_name", "status", "criticality", "rows_total", "rows_invalid",
+        "expectations_met", "expectations_failed", "report_page", "index_page",
     )
 
 

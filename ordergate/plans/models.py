@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate.functions.logic import named
+from ordergate.jobs.scoring import export_scored
 from ordergate.jobs.training import METRIC_DIGITS
 from ordergate.layouts import PRODUCT, USER, Layout
 from ordergate.model import metrics
 from ordergate.model.forest import ReorderModel
 from ordergate.operators.frames import spread
-from ordergate.session import freeze, run_together, work_folder
+from ordergate.session import run_together, work_folder
 from ordergate.sources import models
 from ordergate.sources.tables import read_table, table_path
-from ordergate.sources.text_files import export_csv
 
 # The labelled data set of each layout.
 DATA_SETS = {USER: "user_orders", PRODUCT: "product_lines"}
@@ -47,8 +47,7 @@ def _tallies(spark: SparkSession, data_dir: str, model: ReorderModel) -> DataFra
 def score_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all product lines with their predictions, which are null for invalid features."""
     lines = spread(read_table(spark, data_dir, "product_lines"), "line_id")
-    scored = freeze(product_model(spark, data_dir).predict(lines, "predicted", PRODUCT.in_bounds()))
-    export_csv(scored, work_folder(spark, "scored-lines"))
+    scored = export_scored(lines, product_model(spark, data_dir), work_folder(spark, "scored"))
     return scored.select("line_id", "file_name", "probability", "predicted")
 
 
@@ -59,7 +58,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
         model = _saved(spark, data_dir, version)
         return metrics.quality(_tallies(spark, data_dir, model)).select(
             *named(model_version=F.lit(version), data_set=F.lit(DATA_SETS[model.layout])),
-            *("rows_used", "correct"),
+            "rows_used", "correct",
             *(F.round(name, METRIC_DIGITS).alias(name) for name in ("accuracy", "roc_auc")),
         )
 

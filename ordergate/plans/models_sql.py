@@ -36,12 +36,14 @@ SCORED_LINES = f"""WITH valid AS (FROM product_lines WHERE {in_bounds(PRODUCT_BO
 
 MODEL_QUALITY = f"""WITH {_LIVE}, {_CANDIDATE}, {_PRODUCT},
     every_model AS (
-        SELECT 'v1.0' AS model_version, 'user_orders' AS data_set, reordered, chance FROM live
-        UNION ALL SELECT 'v1.1', 'user_orders', reordered, chance FROM candidate
-        UNION ALL SELECT '1.0.0', 'product_lines', reordered, chance FROM product)
-    SELECT model_version, data_set, rows_used, correct, round(accuracy, 4) AS accuracy,
-        round(roc_auc, 4) AS roc_auc
-    FROM ({_quality("every_model", "model_version, data_set")})"""
+        SELECT 'v1.0' AS model_version, reordered, chance FROM live
+        UNION ALL SELECT 'v1.1', reordered, chance FROM candidate
+        UNION ALL SELECT '1.0.0', reordered, chance FROM product)
+    SELECT model_version, if(len(features) = 3, 'user_orders', 'product_lines') AS data_set,
+        coalesce(rows_used, 0) AS rows_used, coalesce(correct, 0) AS correct,
+        round(accuracy, 4) AS accuracy, round(roc_auc, 4) AS roc_auc
+    FROM saved_models
+    LEFT JOIN ({_quality("every_model", "model_version")}) USING (model_version)"""
 
 CLASS_REPORT = f"""WITH {_PRODUCT},
     classes AS (

@@ -44,16 +44,16 @@ def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the user-level calls with the live model; the predictions that were logged."""
     return _serve(spark, data_dir, live_model(spark, data_dir)).select(
-        *("request_id", "record_no", *USER.required),
-        *("source", "probability", LABEL, "model_version", "batch_count"),
+        "request_id", "record_no", *USER.required,
+        "source", "probability", LABEL, "model_version", "batch_count",
     )
 
 
 def serve_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the older clients' product-level calls; the predictions that were logged."""
     return _serve(spark, data_dir, product_model(spark, data_dir)).select(
-        *("request_id", "record_no", *PRODUCT.required),
-        *("probability", LABEL, "source", "model_version"),
+        "request_id", "record_no", *PRODUCT.required,
+        "probability", LABEL, "source", "model_version",
     )
 
 

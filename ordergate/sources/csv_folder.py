@@ -9,21 +9,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordergate.functions.logic import named
+from ordergate.operators.frames import fits_broadcast
 from ordergate.session import freeze
 from ordergate.sources.csv_files import CsvLines
 from ordergate.sources.paths import escape_glob
 from ordergate.sources.store import empty_table
 
+CSV_PATTERN = "*.csv"
+
 _SCAN_SCHEMA = "file_name string, arrived_at timestamp, split bigint, seq bigint, line_text string"
 
 
 def read_csv_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> CsvLines:
-    """The files directly in `folder`, or that one file. Those named in `skip` are not opened.
+    """The `.csv` files directly in `folder`, or that one file. Those in `skip` are not opened.
 
-    Files of zero bytes are listed, without a time of arrival. As everywhere in Spark, names that
-    start with `.` or `_` are hidden, so senders can finish a file under such a name.
+    Files of zero bytes are listed, without a time of arrival. A file must be complete once it
+    has its name. As everywhere in Spark, names that start with `.` or `_` are hidden.
     """
-    uris = spark.read.format("binaryFile").load(escape_glob(folder)).inputFiles()
+    index = spark.read.load(escape_glob(folder), format="binaryFile", pathGlobFilter=CSV_PATTERN)
+    uris = index.inputFiles()
     listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     listing = listing.withColumn("file_name", _file_name(F.col("uri")))
     if skip is not None:
@@ -31,23 +35,18 @@ def read_csv_folder(spark: SparkSession, folder: str, skip: DataFrame | None = N
         uris = listing.select("uri").toArrow()["uri"].to_pylist()
     scan = _scan(spark, uris) if uris else empty_table(spark, _SCAN_SCHEMA)
 
-    splits = scan.groupBy("file_name", "arrived_at", "split").agg(
-        *named(first_seq=F.min("seq"), lines=F.count("*"))
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shift = lines_so_far - F.col("lines") + 1 - F.col("first_seq")
-    splits = freeze(splits.withColumn("shift", shift))
-    lines = scan.join(splits.select("file_name", "split", "shift"), ["file_name", "split"]).select(
-        "file_name", (F.col("seq") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    splits = freeze(_split_shifts(scan))
     arrivals = splits.where(F.col("split") == 0).select("file_name", "arrived_at")
-    return CsvLines(listing.select("file_name").join(arrivals, "file_name", "left"), lines)
+    files = listing.select("file_name").join(arrivals, "file_name", "left")
+    if fits_broadcast(splits, F.octet_length("file_name")):
+        return CsvLines(files, _numbered(scan, F.broadcast(splits)))
+    return CsvLines(files, freeze(_numbered(scan, splits)))
 
 
 def _scan(spark: SparkSession, uris: list[str]) -> DataFrame:
     """Lines with their split of the file, and a counter that runs through each split.
 
-    They are frozen, so that all passes see the same text even if a file is replaced meanwhile.
+    They are frozen because Spark would split the files anew if executors came or went.
     """
     text = spark.read.text([escape_glob(unquote(uri)) for uri in uris], lineSep="\n")
     columns = named(
@@ -60,6 +59,21 @@ def _scan(spark: SparkSession, uris: list[str]) -> DataFrame:
     return freeze(text.select(*columns))
 
 
+def _split_shifts(scan: DataFrame) -> DataFrame:
+    """Per split, the `shift` that turns its counter into the line numbers of its file."""
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    return (
+        scan.groupBy("file_name", "arrived_at", "split")
+        .agg(*named(first_seq=F.min("seq"), lines=F.count("*")))
+        .withColumn("shift", lines_so_far - F.col("lines") + 1 - F.col("first_seq"))
+    )
+
+
+def _numbered(scan: DataFrame, splits: DataFrame) -> DataFrame:
+    line_no = (F.col("seq") + F.col("shift")).alias("line_no")
+    return scan.join(splits, ["file_name", "split"]).select("file_name", line_no, "line_text")
+
+
 def _file_name(uri: Column) -> Column:
     """The last segment of a URI, decoded. Unlike in a form, a plus sign there is itself."""
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))

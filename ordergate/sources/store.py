@@ -14,9 +14,10 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +39,7 @@ class RunStore:
         self.root = str(root).rstrip("/")
 
     def run_count(self) -> int:
-        return Location(self.spark, self.pattern("summary.json")).count_matches()
+        return Location(self.spark, self.pattern("")).count_matches()
 
     def run_folder(self, number: int) -> str:
         return f"{self.root}/runs/{number:08d}"
@@ -93,6 +94,15 @@ class Run:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
+    @cached_property
+    def last_id(self) -> int:
+        """The greatest id so far, as the run before reported it in its summary."""
+        return self.store.summary(self.number - 1).get("last_id", 0)
+
+    def new_ids(self) -> Column:
+        """Unique ids above `last_id`, with gaps. Report the greatest one to `commit`."""
+        return F.monotonically_increasing_id() + (self.last_id + 1)
+
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         rows.write.partitionBy(*partition_by).parquet(self.path(table))
         self._schemas[table] = rows.schema
@@ -102,10 +112,11 @@ class Run:
         reader = self.store.spark.read.schema(self._schemas[table])
         return reader.parquet(escape_glob(self.path(table)))
 
-    def commit(self, **summary: Any) -> None:
+    def commit(self, last_id: int | None = None, **report: Any) -> None:
+        """Publish the run, with the report as its `summary.json`."""
         spark, target = self.store.spark, self.store.run_folder(self.number)
-        report = {"started_at": self.started_at.isoformat(), **summary}
-        Location(spark, self.path("summary.json")).write_text(json.dumps(report, indent=2))
+        facts = {"started_at": self.started_at.isoformat(), "last_id": last_id or self.last_id}
+        Location(spark, self.path("summary.json")).write_text(json.dumps(facts | report, indent=2))
         Location(spark, self.folder).rename_to(Location(spark, target))
         self.folder = target
 

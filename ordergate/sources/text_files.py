@@ -59,10 +59,8 @@ def file_lines(
 def write_files(lines: DataFrame, folder: str) -> int:
     """Write the result of `file_lines` into a folder, and count the files."""
     spark = lines.sparkSession
-    # Creating files costs more than their bytes suggest, so these tasks are not coalesced.
-    tasks = spark.sparkContext.defaultParallelism
     written = (
-        lines.repartition(tasks, "name", "part")
+        lines.repartition("name", "part")
         .sortWithinPartitions(F.hash("name", "part"), "name", "part", "origin", "order")
         .drop("order")
         .mapInArrow(partial(write_partition, Location(spark, folder).uri()), "files bigint")

@@ -13,6 +13,7 @@ from ordergate.jobs import ingestion, scoring, serving
 from ordergate.layouts import USER, Layout
 from ordergate.model.forest import ReorderModel
 from ordergate.sources.csv_files import CsvLines, CsvTexts
+from ordergate.sources.csv_folder import CSV_PATTERN
 from ordergate.sources.ledger import Ledger
 from ordergate.sources.paths import escape_glob
 from ordergate.sources.tables import SCHEMAS
@@ -22,12 +23,12 @@ from ordergate.streaming.runner import EVERY_MINUTE, EVERY_TWO_MINUTES, Schedule
 def ingest_files(
     listing: DataFrame, lines_path: str, output: str, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Ingest a stream of file names, whose lines are complete in the table at `lines_path`."""
+    """Ingest a stream of distinct file names, whose lines are complete at `lines_path`."""
 
     def job(batch: DataFrame) -> None:
         reader = batch.sparkSession.read.schema(SCHEMAS["raw_lines"])
         lines = reader.parquet(escape_glob(lines_path))
-        ingestion.ingest(CsvLines(batch.dropDuplicates(["file_name"]), lines, partial=True), output)
+        ingestion.ingest(CsvLines(batch, lines, partial=True), output)
 
     return start(listing, job, f"{output}/checkpoints/listing", schedule)
 
@@ -54,14 +55,14 @@ def score_files(
     output: str,
     schedule: Schedule = EVERY_TWO_MINUTES,
 ) -> StreamingQuery:
-    """Score a stream of files with `file_name` and `csv_text`.
+    """Score a stream of files with a distinct `file_name` and `csv_text`.
 
     To swap the model, stop the stream and start it with the new one. Each version is offered
     the whole stream once, and the ledger keeps it from scoring what an earlier one has done.
     """
 
     def job(batch: DataFrame) -> None:
-        scoring.score_files(CsvTexts(batch.dropDuplicates(["file_name"])), ledger, model, output)
+        scoring.score_files(CsvTexts(batch), ledger, model, output)
 
     return start(texts, job, f"{output}/checkpoints/files-{model.version}", schedule)
 
@@ -84,7 +85,7 @@ def score_folder(
 
 def _watch(spark: SparkSession, folder: str) -> DataFrame:
     """A stream that only says when to look: its batches leave out files of zero bytes."""
-    return spark.readStream.text(escape_glob(folder))
+    return spark.readStream.text(escape_glob(folder), pathGlobFilter=CSV_PATTERN)
 
 
 def score_ingested(

@@ -17,37 +17,37 @@ import pyarrow.parquet as pq
 
 USER_HEADER = ["user_id", "order_dow", "order_hour_of_day", "days_since_prior", "reordered"]
 PRODUCT_HEADER = [
-    *("order_dow", "order_hour_of_day", "days_since_prior_order"),
-    *("add_to_cart_order", "department_id", "aisle_id"),
+    "order_dow", "order_hour_of_day", "days_since_prior_order",
+    "add_to_cart_order", "department_id", "aisle_id",
 ]
 
 SOUND_CELLS = ["1", "1", "1", "2", "1.0", "2.0"]
 ODD_CELLS = [
-    *("0", "-0", "-0.0", "0.0", "+1", "01", "1.", "1.00", "1e0", "10e-1", " 1", "1\t"),
-    *(".5", "-0.5", "6", "6.5", "7", "10", "10.0", "23.9", "24", "30", "30.01"),
-    *("100.0", "1.05", "135"),
-    *("9007199254740991", "9007199254740992", "9007199254740993", "1e400", "inf", "-Infinity"),
-    *("", "", "NA", "N/A", "null", "NaN", "-1.#IND", "#N/A N/A", " NA", "none", " "),
-    *("1d", "0x1", "1_0", "２", "1e", "true", "x", 'a"b', "1\r", "\ufeff1", "1\u2028", "1\x0b"),
-    *('"1"', '"1.0"', '""', '"NA"', '"1,0"', '"say ""hi"", ok"', '""""', '","', '" 1"'),
+    "0", "-0", "-0.0", "0.0", "+1", "01", "1.", "1.00", "1e0", "10e-1", " 1", "1\t",
+    ".5", "-0.5", "6", "6.5", "7", "10", "10.0", "23.9", "24", "30", "30.01",
+    "100.0", "1.05", "135",
+    "9007199254740991", "9007199254740992", "9007199254740993", "1e400", "inf", "-Infinity",
+    "", "", "NA", "N/A", "null", "NaN", "-1.#IND", "#N/A N/A", " NA", "none", " ",
+    "1d", "0x1", "1_0", "２", "1e", "true", "x", 'a"b', "1\r", "\ufeff1", "1\u2028", "1\x0b",
+    '"1"', '"1.0"', '""', '"NA"', '"1,0"', '"say ""hi"", ok"', '""""', '","', '" 1"',
 ]
 BROKEN_CELLS = ['"1', '"1"x', '"', '"a""']
 NAME_FORMS = [
     *["orders_{}.csv"] * 12,
-    *("Filiale Süd {}.csv", "注文{}.csv", "\U0001f6d2{}.csv", "～{}.csv", "a/../{}.csv"),
-    *("_{}.csv", "<b>{}&.csv", "50%+{}[1].csv", "{}.csv.csv", "{}.CSV", "{}.csv.tmp"),
+    "Filiale Süd {}.csv", "注文{}.csv", "\U0001f6d2{}.csv", "～{}.csv", "a/../{}.csv",
+    "_{}.csv", "<b>{}&.csv", "50%+{}[1].csv", "{}.csv.csv", "{}.CSV", "{}.csv.tmp",
 ]
 
 SOUND_JSON = ["1", "2", "3.0", '"4"', "5e0"]
 ODD_JSON = [
-    *("0", "-0.0", "6", "7", "23", "30", "30.5", "2.5", "-1", "1e999", "9007199254740992"),
-    *("123456789012345678901234567890123456789012345", '" 3 "', '"+3"', '"inf"', '"3d"', '"NaN"'),
-    *('""', '"\\u0033"', "null", "true", "[3]", "{}", '"{}"'),
+    "0", "-0.0", "6", "7", "23", "30", "30.5", "2.5", "-1", "1e999", "9007199254740992",
+    "123456789012345678901234567890123456789012345", '" 3 "', '"+3"', '"inf"', '"3d"', '"NaN"',
+    '""', '"\\u0033"', "null", "true", "[3]", "{}", '"{}"',
 ]
 ODD_BODIES = [
-    *("", " ", "null", "3", '"text"', "[]", "{}", "{'order_dow': 1}", "1,2", "1],[2"),
-    *('{"predictions": []}', '{"predictions": null}', '{"predictions": {}}', '{"features": []}'),
-    *('{"predictions": "[]"}', '{"Predictions": [1]}', '[{"predictions": [1]}]'),
+    "", " ", "null", "3", '"text"', "[]", "{}", "{'order_dow': 1}", "1,2", "1],[2",
+    '{"predictions": []}', '{"predictions": null}', '{"predictions": {}}', '{"features": []}',
+    '{"predictions": "[]"}', '{"Predictions": [1]}', '[{"predictions": [1]}]',
 ]
 
 KEY, TEXT, TIME = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
@@ -195,8 +195,8 @@ def _log_tables(make: _Maker) -> dict[str, tuple[dict, list]]:
     ]
     summaries = [
         *(f'{{"criticality": "{grade}", "missing_column": false}}' for grade in ("None", "Low")),
-        *('{"criticality": "High", "missing_column": true}', '{"criticality": "medium"}'),
-        *('{"criticality": 3, "missing_column": "true"}', '{"missing_column": 1}', "{", "null"),
+        '{"criticality": "High", "missing_column": true}', '{"criticality": "medium"}',
+        '{"criticality": 3, "missing_column": "true"}', '{"missing_column": 1}', "{", "null",
         '{"criticality": "Low", "criticality": "Medium"}',
     ]
     names, counts = make.names(60), ("rows_total", "rows_valid", "rows_invalid")

@@ -8,7 +8,7 @@ import pytest
 from ordergate.jobs import ingestion
 from ordergate.jobs.ingestion import IngestionStore, IngestionSummary
 from ordergate.layouts import USER
-from ordergate.operators import expectations, report_pages, validation
+from ordergate.operators import expectations, report_pages, statistics, validation
 from ordergate.operators.parsing import parse_lines
 from ordergate.sources.tables import SCHEMAS
 from tests.support import (
@@ -65,7 +65,15 @@ def test_a_folder_is_routed_logged_and_taken_once(spark, tmp_path):
     assert ingestion.ingest_folder(spark, raw, store.root) is None
     write_folder(tmp_path / "raw", {"late.csv": ""})
     assert ingestion.ingest_folder(spark, raw, store.root) == IngestionSummary(1, 0, 0, alerts=1)
-    assert (store.run_count(), store.table("statistics").count()) == (2, 7)
+    ids = tuples(store.table("statistics"), "id")
+    assert (store.run_count(), len(ids), len(set(ids))) == (2, 7, 7)
+    assert statistics.latest_per_file(store.table("statistics")).count() == 7
+
+
+def test_unreadable_files_do_not_keep_a_folder_from_being_read(spark, tmp_path):
+    rows = ingestion.read_folder_rows(spark, write_folder(tmp_path, FILES))
+    sizes = tuples(rows.groupBy("file_name").count())
+    assert sizes == [("clean.csv", 2), ("mixed.csv", 4), ("spoilt.csv", 1)]
 
 
 def test_an_empty_folder_skips_the_run(spark, tmp_path):
