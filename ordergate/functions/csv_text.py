@@ -16,7 +16,7 @@ The reading rules build on each other through the columns `content`, `plain` and
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -182,11 +182,6 @@ def quote_cell(text: Column) -> Column:
     return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
-def join_cells(cells: Column) -> Column:
-    """A CSV line from an array of texts."""
-    return F.concat_ws(",", F.transform(cells, quote_cell))
-
-
-def join_numbers(names: Iterable[str]) -> Column:
-    """A CSV line from columns that never need quoting."""
-    return F.array_join(F.array(*(F.col(name).cast("string") for name in names)), ",", "")
+def number_cell(name: str) -> Column:
+    """A column that never needs quoting, as it is written in a CSV line."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ordergate.functions.csv_text import join_cells, join_numbers, quote_cell
+from ordergate.functions.csv_text import number_cell, quote_cell
 from ordergate.functions.draws import DEFAULT_SEED
 from ordergate.operators import cell_noise, chunking, file_errors
 from ordergate.operators.csv_tables import parse_strictly
@@ -42,12 +42,14 @@ def write_n_files(data: DataFrame, order: str, folder: str, files: int, stem: st
 
 
 def _write_split(rows: DataFrame, written: DataFrame, folder: str) -> DataFrame:
-    names = written.columns
-    if all(isinstance(field.dataType, NumericType) for field in written.schema):
-        text = join_numbers(names)
-    else:
-        text = join_cells(F.array(*(F.col(name).cast("string") for name in names)))
-    _write_lines(rows, F.concat_ws(",", *(quote_cell(F.lit(name)) for name in names)), text, folder)
+    cells = (
+        number_cell(field.name)
+        if isinstance(field.dataType, NumericType)
+        else quote_cell(F.col(field.name).cast("string"))
+        for field in written.schema
+    )
+    names = (quote_cell(F.lit(name)) for name in written.columns)
+    _write_lines(rows, F.concat_ws(",", *names), F.concat_ws(",", *cells), folder)
     return rows
 
 

@@ -106,9 +106,10 @@ def ingest(
         return None
 
     parsed = parse_lines(waiting, typed=True)
-    checked = expectations.with_outcomes(validation.check_cells(parsed, layout), suite)
-    flagged = validation.flag_rows(checked).withColumn("reasons", validation.row_reasons(layout))
-    run.write("rows", flagged.select(*routing.LINE_COLUMNS, "is_bad", "reasons", "outcomes"))
+    checked = validation.check_cells(expectations.locate(parsed, suite), layout)
+    flagged = validation.flag_rows(expectations.with_outcomes(checked, suite))
+    reasons = validation.row_reasons(layout).alias("reasons")
+    run.write("rows", flagged.select(*routing.LINE_COLUMNS, "is_bad", reasons, "outcomes"))
 
     summary = _store_outcome(store, run, parsed, layout, suite)
     logger.log(logging.WARNING if summary.alerts else logging.INFO, "Ingested: %s", summary)

@@ -80,7 +80,7 @@ def score_uploads(sent: DataFrame, model: ReorderModel, output: str) -> ScoringS
         parsed.with_files(parsed.files.join(accepted, "upload_id", "left_semi")), layout
     )
     origin = ["upload_id", "line_no"]
-    typed = rows.select(*origin, *records.typed_values(layout), "header", "cells", "rows_total")
+    typed = rows.select(*origin, *records.typed_values(layout), *uploads.EXPORT_COLUMNS)
     scored = freeze(model.predict(typed, LABEL))
     return log.commit(
         run,

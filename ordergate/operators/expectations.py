@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from ordergate.functions.numbers import number
 from ordergate.layouts import Layout
 from ordergate.operators.parsing import ParsedFiles, header_index, is_readable, value_at
 
+_AS_EXPECTED, _UNEXPECTED, _NOT_EVALUATED = "+", "-", " "
+
 
 @dataclass(frozen=True)
 class Expectation:
@@ -64,45 +67,56 @@ def standard_suite(layout: Layout) -> list[Expectation]:
 
 def evaluate(parsed: ParsedFiles, suite: Sequence[Expectation]) -> DataFrame:
     """One result per readable file and expectation."""
-    return summarize(parsed.files, with_outcomes(parsed.rows(), suite), suite)
+    return summarize(parsed.files, with_outcomes(locate(parsed, suite).rows(), suite), suite)
 
 
-def with_outcomes(rows: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
-    """Add `outcomes` to parsed rows: per expectation, whether the row is unexpected."""
+def locate[Parsed: ParsedFiles](parsed: Parsed, suite: Sequence[Expectation]) -> Parsed:
+    """Find each expectation's column in each header, for `with_outcomes`."""
     if not suite:
         raise ValueError("A suite needs at least one expectation")
-    outcomes = (rule.unexpected(value_at(header_index(rule.column))) for rule in suite)
-    return rows.withColumn("outcomes", F.array(*map(F.lit, outcomes)).cast("array<boolean>"))
+    indexes = {f"rule_{number}": header_index(rule.column) for number, rule in enumerate(suite, 1)}
+    return parsed.with_files(parsed.files.withColumns(indexes))
+
+
+def with_outcomes(rows: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
+    """Add `outcomes` to the rows of located files: a text with one mark per expectation.
+
+    Most rows have the same text, which makes it cheap to store and to count.
+    """
+
+    def mark(number: int, rule: Expectation) -> Column:
+        unexpected = F.lit(rule.unexpected(value_at(f"rule_{number}"))).cast("int")
+        marks = F.lit([_AS_EXPECTED, _UNEXPECTED])
+        return F.coalesce(F.get(marks, unexpected), F.lit(_NOT_EVALUATED))
+
+    return rows.withColumn("outcomes", F.concat(*starmap(mark, enumerate(suite, 1))))
 
 
 def summarize(files: DataFrame, outcomes: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
-    """Count the outcomes of each file's rows, for all expectations in one aggregation."""
-    counts, results = {"rows_seen": F.count("*")}, []
-    for index, rule in enumerate(suite):
-        present = F.array_contains("header", rule.column)
-        evaluated = unexpected = F.lit(None).cast("bigint")
-        if not isinstance(rule, Exists):
-            outcome = F.get("outcomes", index)
-            counts[f"evaluated_{index}"] = F.count(outcome)
-            counts[f"unexpected_{index}"] = F.count_if(outcome)
-            evaluated = F.when(present, or_zero(f"evaluated_{index}"))
-            unexpected = F.when(present, or_zero(f"unexpected_{index}"))
+    """Count the outcomes of each file's rows, for all expectations at once."""
+    counts, results, rows = {}, [], F.col("count")
+    for number, rule in enumerate(suite, 1):
+        mark, present = F.substring("outcomes", number, 1), header_index(rule.column) >= 0
+        counts[f"evaluated_{number}"] = F.sum(F.when(mark != _NOT_EVALUATED, rows))
+        counts[f"unexpected_{number}"] = F.sum(F.when(mark == _UNEXPECTED, rows))
+        has_counts = F.lit(False) if isinstance(rule, Exists) else present
         results.append(
             record(
                 expectation=F.lit(rule.name),
                 column_name=F.lit(rule.column),
-                evaluated=evaluated,
-                unexpected=unexpected,
+                evaluated=F.when(has_counts, or_zero(f"evaluated_{number}")),
+                unexpected=F.when(has_counts, or_zero(f"unexpected_{number}")),
                 present=present,
             )
         )
+    alike = outcomes.groupBy("file_name", "outcomes").count()
     verdict = {
         "unexpected_pct": F.try_divide(F.col("unexpected") * 100.0, "evaluated"),
         "success": F.col("present") & (or_zero("unexpected") == 0),
     }
     return (
         files.where(is_readable())
-        .join(outcomes.groupBy("file_name").agg(*named(**counts)), "file_name", "left")
+        .join(alike.groupBy("file_name").agg(*named(**counts)), "file_name", "left")
         .select("file_name", unpivot(results))
         .withColumns(verdict)
         .drop("present")

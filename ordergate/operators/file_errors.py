@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordergate.functions.csv_text import quote_cell
+from ordergate.functions.csv_text import number_cell
 from ordergate.functions.draws import DEFAULT_SEED, below, draw, happens, one_of
 from ordergate.functions.logic import lookup, named, record
 from ordergate.functions.numbers import number, without_nan
@@ -166,7 +166,7 @@ def damaged_file_lines(damaged: DataFrame) -> DataFrame:
     """Lay out damaged rows as CSV files, each with the columns that it has left."""
     kept = {name: ~F.col("dropped_column").eqNullSafe(name) for name in PRODUCT.feature_names}
     kept |= {LABEL: F.lit(True), EXTRA_COLUMN: F.isnotnull(EXTRA_COLUMN)}
-    cells = (F.when(has, quote_cell(F.col(name).cast("string"))) for name, has in kept.items())
+    cells = (F.when(has, number_cell(name)) for name, has in kept.items())
     return file_lines(
         damaged,
         name=F.col("out_name"),

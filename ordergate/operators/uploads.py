@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from ordergate.sources.text_files import file_lines, part_of
 
 PREVIEW_ROWS = 5
 
+# What `export_lines` needs of a parsed row, besides its place, its features and its results.
+EXPORT_COLUMNS = ("header", "header_text", "rows_total", "plain", "cells")
+
 
 def template(layout: Layout) -> str:
     """A CSV text with the required header and one example row, for senders to fill in."""
@@ -70,15 +75,13 @@ def export_lines(scored: DataFrame, layout: Layout) -> DataFrame:
         "probability": F.col("probability").cast("decimal(5,4)").cast("string"),
     }
     if layout == USER:
-        names = F.concat("header", F.array_except(F.lit(list(results)), "header"))
-        cells = F.zip_with(names, "cells", lambda name, cell: lookup(name, results).otherwise(cell))
-        header, text = csv_text.join_cells(names), csv_text.join_cells(cells)
+        header, text = _with_own_columns(results)
     else:
-        scored, columns = scored.withColumns(results), [*layout.feature_names, *results]
-        header, text = F.lit(",".join(columns)), csv_text.join_numbers(columns)
+        header = F.lit(",".join([*layout.feature_names, *results]))
+        text = F.concat_ws(",", *map(csv_text.number_cell, layout.feature_names), *results.values())
     return file_lines(
         scored,
-        name=export_name(),
+        name=F.concat(F.lit("predictions_"), F.col("upload_id").cast("string"), F.lit(".csv")),
         text=text,
         order=F.col("line_no"),
         header=header,
@@ -86,5 +89,14 @@ def export_lines(scored: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def export_name() -> Column:
-    return F.concat(F.lit("predictions_"), F.col("upload_id").cast("string"), F.lit(".csv"))
+def _with_own_columns(results: Mapping[str, Column]) -> tuple[Column, Column]:
+    """The header line and the row's line."""
+
+    def written(name: Column, cell: Column) -> Column:
+        own = F.when(F.col("plain"), cell).otherwise(csv_text.quote_cell(cell))
+        return lookup(name, results).otherwise(own)
+
+    added = F.array_except(F.lit(list(results)), "header")
+    cells = F.zip_with(F.concat("header", added), "cells", written)
+    header = F.concat_ws(",", csv_text.line_content("header_text"), added)
+    return header, F.array_join(cells, ",", "")

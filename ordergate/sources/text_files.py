@@ -3,7 +3,10 @@
 Spark's writers choose their own file names, but the good and bad folders, chunks and reports
 are addressed by name. Here Spark shuffles and sorts the lines by name, and each task streams
 its files to storage. A file is written under a hidden name and then moved into place, so
-readers never see half of one, and a task that runs again puts the same file there again.
+readers never see half of one.
+
+Nothing is overwritten. If the name is taken by the same content, as after a retry, the file is
+there already. If it is taken by other content, the new file becomes `<name>~2.csv`.
 
 A file of more than 2^PART_BITS lines is written by many tasks, as `<name>.part000000.csv` and
 so on, each part with the header.
@@ -41,14 +44,14 @@ def file_lines(
     """Describe rows as lines of files, for `write_files`.
 
     A null `text` makes the file but adds no line. Lines of different `origin` never share a
-    file: if two claim one name, the second is written as `<name>~2.csv`.
+    file, even if they claim the same name.
     """
     line_end = F.lit("\n")
     return rows.select(
         *named(
             name=name,
             part=F.lit(part).cast("bigint"),
-            origin=F.xxhash64(F.lit(origin)),
+            origin=F.xxhash64(F.lit("origin"), F.lit(origin), name, F.lit(part)),
             header=F.concat(F.lit(header), line_end).cast("binary"),
             text=F.coalesce(F.concat(text, line_end), F.lit("")).cast("binary"),
             order=F.lit(order),
@@ -61,7 +64,7 @@ def write_files(lines: DataFrame, folder: str) -> int:
     spark = lines.sparkSession
     written = (
         lines.repartition("name", "part")
-        .sortWithinPartitions(F.hash("name", "part"), "name", "part", "origin", "order")
+        .sortWithinPartitions(F.xxhash64("name", "part"), "origin", "order")
         .drop("order")
         .mapInArrow(partial(write_partition, Location(spark, folder).uri()), "files bigint")
     )

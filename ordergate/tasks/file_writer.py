@@ -7,7 +7,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -32,33 +32,42 @@ def stored_name(name: str, part: int | None = None, claim: int = 1) -> str:
 
 
 def write_partition(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write lines sorted by name, part and origin; yield one row that counts the files."""
+    """Write lines grouped by name, part and origin; yield one row that counts the files."""
     storage, folder = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", folder_uri))
     storage.create_dir(folder)
     files = 0
-    for (name, part), claims in groupby(_stretches(batches), itemgetter("name", "part")):
-        by_origin = groupby(claims, itemgetter("origin", "header"))
-        for claim, ((_, header), stretches) in enumerate(by_origin, start=1):
+    for (name, part), same_name in groupby(_stretches(batches), itemgetter("name", "part")):
+        targets = (f"{folder}/{stored_name(name, part, claim)}" for claim in count(1))
+        for (_, header), stretches in groupby(same_name, itemgetter("origin", "header")):
             draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
             with storage.open_output_stream(draft, buffer_size=1 << 16) as output:
-                output.write(header or b"")
-                for stretch in stretches:
-                    output.write(stretch["text"])
-            storage.move(draft, f"{folder}/{stored_name(name, part, claim)}")
+                output.writelines(chain([header or b""], map(itemgetter("text"), stretches)))
+            _publish(storage, draft, targets)
             files += 1
     yield pa.record_batch({"files": [files]})
 
 
+def _publish(storage: fs.FileSystem, draft: str, targets: Iterator[str]) -> None:
+    """Move the draft to the first free target, unless an earlier attempt has put it there."""
+    for target in targets:
+        if storage.get_file_info(target).type == fs.FileType.NotFound:
+            storage.move(draft, target)
+            return
+        if _digest(storage, target) == _digest(storage, draft):
+            storage.delete_file(draft)
+            return
+
+
+def _digest(storage: fs.FileSystem, path: str) -> bytes:
+    with storage.open_input_stream(path, compression=None) as file:
+        return hashlib.file_digest(file, "sha256").digest()
+
+
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Join the neighbouring lines of each file within a batch into one row."""
     for batch in batches:
-        keys = batch.select(["name", "part", "origin"])
-        changes = np.zeros(batch.num_rows, bool)
-        changes[:1] = True
-        for column in keys.columns:
-            codes = column.dictionary_encode(null_encoding="encode").indices.to_numpy()
-            changes[1:] |= codes[1:] != codes[:-1]
-        starts = np.flatnonzero(changes)
+        origins = batch["origin"].to_numpy()
+        starts = np.flatnonzero(np.append(True, origins[1:] != origins[:-1])[: len(origins)])
         lines = pa.ListArray.from_arrays([*starts, batch.num_rows], batch["text"])
         firsts = batch.drop_columns("text").take(starts)
         yield from firsts.append_column("text", compute.binary_join(lines, b"")).to_pylist()

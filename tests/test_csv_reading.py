@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ordergate.functions.csv_text import MISSING_TOKENS, aligned_values, join_cells
+from ordergate.functions.csv_text import MISSING_TOKENS, aligned_values, quote_cell
 from ordergate.functions.numbers import cut, number
 from ordergate.layouts import USER
 from ordergate.operators import parsing, profiling
@@ -65,7 +65,8 @@ def test_reads_back_what_a_standard_writer_wrote(spark, shape, monkeypatch):
 
     read = parse_files(shape(spark, {"f.csv": text.getvalue()})).rows()
     values = aligned_values(F.col("header"), F.col("cells"))
-    found = sorted(read.select("line_no", values, join_cells(values)).collect())
+    written = F.concat_ws(",", F.transform(values, quote_cell))
+    found = sorted(read.select("line_no", values, written).collect())
     expected = [[None if cell in ("", *MISSING_TOKENS) else cell for cell in row] for row in rows]
     assert [(line_no, cells) for line_no, cells, _ in found] == list(enumerate(expected, start=2))
     written_again = standard_csv.reader(line for *_, line in found[:-1])

@@ -80,3 +80,9 @@ def test_large_files_come_in_parts_and_clashing_names_stay_apart(
     files = read_folder(tmp_path / "Süd 100%")
     assert {files.pop("same.csv"), files.pop("same~2.csv")} == {"h\n7\n", "h\n8\n"}
     assert files == {"big.part000000.csv": "h\n0\n1\n2\n3\n", "big.part000001.csv": "h\n4\n5\n"}
+
+
+def test_writing_again_neither_repeats_nor_replaces_a_file(spark, tmp_path):
+    for text in ("first", "first", "second", "second"):
+        write_files(file_lines(spark.range(1), name=F.lit("a.csv"), text=F.lit(text)), tmp_path)
+    assert read_folder(tmp_path) == {"a.csv": "first\n", "a~2.csv": "second\n"}
