@@ -84,7 +84,8 @@ def train(spark: SparkSession, args: Namespace) -> object:
 
 def split(spark: SparkSession, args: Namespace) -> object:
     """Cut a CSV file into chunks, or into an exact number of files."""
-    files, stem = read_csv_folder(spark, args.input), PurePosixPath(args.input).stem
+    files = read_csv_folder(spark, args.input)
+    stem = PurePosixPath(args.input).stem
     return f"{datasets.split_csv(files, args.output, args.size, args.files, stem)} files"
 
 

@@ -45,7 +45,9 @@ def _object_type(keys: Iterable[str]) -> str:
 
 def as_number(value: Column) -> Column:
     """A JSON number, or a string holding a number, as a double; otherwise null."""
-    return number(value.try_cast("string"))
+    text = F.to_json(value)
+    in_string = number(value.try_cast("string"))
+    return F.when(text.startswith('"'), in_string).otherwise(text.try_cast("double"))
 
 
 def as_string(value: Column) -> Column:

@@ -125,7 +125,8 @@ def _store_outcome(
 ) -> IngestionSummary:
     """Derive all other outputs from the run's stored rows, and commit it."""
     rows = run.read("rows")
-    good, bad = rows.where(~F.col("is_bad")), rows.where(F.col("is_bad"))
+    good = rows.where(~F.col("is_bad"))
+    bad = rows.where(F.col("is_bad"))
     report = freeze(
         validation.grade_by_bad_rows(parsed.files, bad, layout).withColumns(
             {"id": run.new_ids(), "run_no": F.lit(run.number)}

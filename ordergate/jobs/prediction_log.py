@@ -43,7 +43,8 @@ class PredictionLog(RunStore):
         if layout == USER:
             rows = rows.withColumn("features", F.from_json("input_features", USER.feature_schema))
             rows = rows.select("*", "features.*").drop("features")
-        decision, probability = F.col("prediction_result") == 1, F.col("probability").cast("double")
+        decision = F.col("prediction_result") == 1
+        probability = F.col("probability").cast("double")
         return rows.withColumns({LABEL: decision, "probability": probability})
 
     def commit(

@@ -45,7 +45,8 @@ def serve_requests(
 
     The model's features decide which shape of body is expected.
     """
-    layout, log = model.layout, PredictionLog(deliveries.sparkSession, output)
+    layout = model.layout
+    log = PredictionLog(deliveries.sparkSession, output)
     run = log.begin()
     new = requests.distinct_requests(deliveries).join(
         request_verdicts(log, layout), "request_id", "left_anti"
@@ -65,7 +66,8 @@ def serve_requests(
 
 def score_uploads(sent: DataFrame, model: ReorderModel, output: str) -> ScoringSummary | None:
     """Score, log and export the uploads that the log has not seen; None if there are none."""
-    layout, log = model.layout, PredictionLog(sent.sparkSession, output)
+    layout = model.layout
+    log = PredictionLog(sent.sparkSession, output)
     run = log.begin()
     files = CsvTexts(sent.select("upload_id", "csv_text"), key="upload_id")
     parsed = parse_texts(files.without(upload_verdicts(log, layout)))

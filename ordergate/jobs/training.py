@@ -7,7 +7,7 @@ Each job is one run under its output folder, holding its report as `summary.json
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -21,6 +21,7 @@ from ordergate.functions.logic import record, unpivot
 from ordergate.functions.numbers import number
 from ordergate.layouts import LABEL, PRODUCT, USER, Layout
 from ordergate.model import labelled, metrics
+from ordergate.model.forest import ReorderModel
 from ordergate.model.scaler import feature_statistics
 from ordergate.model.splits import stratified_folds, stratified_split
 from ordergate.model.training import DEEP, SHALLOW, ForestSettings, TrainingSet
@@ -79,7 +80,9 @@ def train(data: DataFrame, output: str, recipe: Recipe = USER_MODEL) -> Outcome:
 
     All `predictions` come from the model as loaded again.
     """
-    spark, layout, row_id = data.sparkSession, recipe.layout, recipe.layout.row_id
+    spark = data.sparkSession
+    layout = recipe.layout
+    row_id = recipe.layout.row_id
     rows = stratified_split(labelled.usable_rows(data, layout), row_id, seed=recipe.settings.seed)
     examples = TrainingSet.prepare(rows.where(_is_train()), layout, row_id)
     run = RunStore(spark, output).begin()
@@ -114,7 +117,9 @@ def _rounded(metric: float | None) -> float | None:
 
 def train_on_good_rows(files: CsvLines, output: str, recipe: Recipe = USER_MODEL) -> Outcome:
     """Learn from all labelled rows of incoming files that pass the gate, and save the model."""
-    spark, layout, row_id = files.listing.sparkSession, recipe.layout, ["file_name", "line_no"]
+    spark = files.listing.sparkSession
+    layout = recipe.layout
+    row_id = ["file_name", "line_no"]
     good = good_rows(parse_lines(files.named_csv(), typed=True), layout)
     data = freeze(good.select(*row_id, *layout.feature_names, number(F.col(LABEL)).alias(LABEL)))
     examples = TrainingSet.prepare(labelled.usable_rows(data, layout), layout, *row_id)
@@ -131,7 +136,9 @@ def cross_validate(
     folds: int = 3,
 ) -> Outcome:
     """Compare forest settings. `predictions` has a `<name>_probability` for each of them."""
-    spark, row_id, fold = data.sparkSession, layout.row_id, F.col("fold")
+    spark = data.sparkSession
+    row_id = layout.row_id
+    fold = F.col("fold")
     rows = stratified_folds(labelled.usable_rows(data, layout), row_id, folds)
 
     def held_out(fold_no: int) -> DataFrame:
@@ -146,24 +153,24 @@ def cross_validate(
     run = RunStore(spark, output).begin()
     run.write("predictions", reduce(DataFrame.union, parts))
 
+    scores = _fold_scores(run.read("predictions"), list(settings))
+    aucs = defaultdict(list)
+    for score in scores:
+        if score["roc_auc"] is not None:
+            aucs[score["setting"]].append(score["roc_auc"])
+    means = {name: fmean(values) for name, values in aucs.items()}
+    best = max(means, key=means.get, default=None)
+    return _finish(run, scores=scores, mean_roc_auc=means, best_setting=best)
+
+
+def _fold_scores(predictions: DataFrame, settings: Sequence[str]) -> list[dict[str, Any]]:
     by_setting = unpivot(
         record(setting=F.lit(name), probability=F.col(f"{name}_probability")) for name in settings
     )
     groups = ["setting", "fold"]
-    tallies = metrics.tally(run.read("predictions").select("*", by_setting), *groups, "probability")
-    quality = metrics.quality(tallies, groups)
-    scores = sorted(quality.select(*groups, "accuracy", "roc_auc").collect())
-    measured = [score for score in scores if score.roc_auc is not None]
-    means = {
-        name: fmean(score.roc_auc for score in measured if score.setting == name)
-        for name in (settings if measured else ())
-    }
-    return _finish(
-        run,
-        scores=[score.asDict() for score in scores],
-        mean_roc_auc=means,
-        best_setting=max(means, key=means.get, default=None),
-    )
+    tallies = metrics.tally(predictions.select("*", by_setting), *groups, "probability")
+    scores = metrics.quality(tallies, groups).select(*groups, "accuracy", "roc_auc")
+    return [score.asDict() for score in sorted(scores.collect())]
 
 
 def tune_depth(
@@ -176,31 +183,46 @@ def tune_depth(
 
     The held-out rows of each trial are stored as `predictions/max_depth=<depth>`.
     """
-    spark, layout, row_id = data.sparkSession, recipe.layout, recipe.layout.row_id
+    spark = data.sparkSession
+    layout = recipe.layout
+    row_id = recipe.layout.row_id
     rows = stratified_split(labelled.usable_rows(data, layout), row_id, seed=recipe.settings.seed)
     examples = TrainingSet.prepare(rows.where(_is_train()), layout, row_id)
     run = RunStore(spark, output).begin()
-    held_out, models, trials = rows.where(~_is_train()), [], []
+    held_out = rows.where(~_is_train())
+    trials = []
     for depth in depths:
-        models.append(examples.fit(replace(recipe.settings, max_depth=depth), recipe.version))
-        table, probability = f"predictions/max_depth={depth}", models[-1].probability()
-        run.write(table, held_out.select(row_id, LABEL, probability.alias("probability")))
+        model = examples.fit(replace(recipe.settings, max_depth=depth), recipe.version)
+        table = f"predictions/max_depth={depth}"
+        run.write(table, held_out.select(row_id, LABEL, model.probability().alias("probability")))
         quality = metrics.quality(metrics.tally(run.read(table), "probability")).first()
-        trials.append({"max_depth": depth, "roc_auc": quality.roc_auc})
-        scores = [trial["roc_auc"] or 0.0 for trial in trials]
-        if len(scores) > 1 and scores[-1] - scores[-2] < MIN_AUC_GAIN:
+        trials.append(_Trial(depth, model, quality.rows_used, quality.roc_auc))
+        if len(trials) > 1 and trials[-1].merit - trials[-2].merit < MIN_AUC_GAIN:
             break
-    best = scores.index(max(scores))
-    run.write("model", model_row(spark, models[best]))
+    best = max(trials, key=lambda trial: trial.merit)
+    run.write("model", model_row(spark, best.model))
     return _finish(
         run,
         train_rows=examples.rows,
-        validation_rows=quality.rows_used,
-        trials=trials,
-        chosen_depth=depths[best],
+        validation_rows=best.validation_rows,
+        trials=[{"max_depth": trial.depth, "roc_auc": trial.roc_auc} for trial in trials],
+        chosen_depth=best.depth,
     )
 
 
+@dataclass(frozen=True)
+class _Trial:
+    depth: int
+    model: ReorderModel
+    validation_rows: int
+    roc_auc: float | None
+
+    @property
+    def merit(self) -> float:
+        """Without both labels among the held-out rows, no depth is better than another."""
+        return self.roc_auc or 0.0
+
+
 def split_data_set(data: DataFrame, output: str, layout: Layout) -> Outcome:
     """Store the usable rows as `rows/split=train` and `rows/split=validation`."""
     run = RunStore(data.sparkSession, output).begin()

@@ -79,7 +79,8 @@ class ReorderModel:
 
 def _checked_tree(nodes: pa.StructArray, feature_count: int) -> Tree:
     table = np.array([np.asarray(nodes.field(name)) for name in NODE.names], float)
-    (feature, threshold, low, high, share), given = table, ~np.isnan(table)
+    feature, threshold, low, high, share = table
+    given = ~np.isnan(table)
     is_leaf, size = given[-1], len(nodes)
     if not size or nodes.null_count or (given[:-1] == is_leaf).any():
         raise ValueError("a tree needs nodes, each either a leaf or an inner node")

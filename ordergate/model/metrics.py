@@ -47,8 +47,10 @@ def quality(tallies: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     ROC-AUC is the share of pairs in which the reordered row has the higher probability, ties
     counting half. Running sums count those pairs within each band and then between bands.
     """
-    positives, negatives = F.col("positives"), F.col("negatives")
-    probability, rows = F.col("probability"), positives + negatives
+    positives = F.col("positives")
+    negatives = F.col("negatives")
+    probability = F.col("probability")
+    rows = positives + negatives
 
     def negatives_below(partition: Sequence[str], order: str) -> Column:
         running = F.sum(negatives).over(Window.partitionBy(*partition).orderBy(order))
@@ -83,37 +85,41 @@ def quality(tallies: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 def class_report(tallies: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, and their plain and weighted means."""
     predicted = will_reorder(F.col("probability"))
-    classes = []
-    for members, chosen in (("negatives", ~predicted), ("positives", predicted)):
-        support, hits = total(members), total(F.when(chosen, F.col(members)))
-        calls = total(F.when(chosen, F.col("positives") + F.col("negatives")))
-        classes.append(
-            record(
-                precision_score=or_zero(F.try_divide(hits, calls)),
-                recall_score=or_zero(F.try_divide(hits, support)),
-                f1_score=or_zero(F.try_divide(2 * hits, calls + support)),
-                support=support,
-            )
-        )
-
+    classes = tallies.agg(
+        _class_scores("negatives", ~predicted).alias("no"),
+        _class_scores("positives", predicted).alias("yes"),
+    )
     no, yes = F.col("no"), F.col("yes")
 
-    def mean(name: str, no_weight: Column | int, yes_weight: Column | int, size: Column) -> Column:
-        weights = F.lit(no_weight + yes_weight)
+    def mean(no_weight: Column, yes_weight: Column) -> Column:
+        weight = no_weight + yes_weight
         scores = {
-            score: or_zero(F.try_divide(no[score] * no_weight + yes[score] * yes_weight, weights))
-            for score in ("precision_score", "recall_score", "f1_score")
+            name: or_zero(F.try_divide(no[name] * no_weight + yes[name] * yes_weight, weight))
+            for name in ("precision_score", "recall_score", "f1_score")
         }
-        return record(class_name=F.lit(name), **scores, support=size)
-
-    both = no["support"] + yes["support"]
-    lines = (
-        mean(CLASS_NAMES[0], 1, 0, no["support"]),
-        mean(CLASS_NAMES[1], 0, 1, yes["support"]),
-        mean("macro avg", 1, 1, both),
-        mean("weighted avg", no["support"], yes["support"], both),
+        return record(**scores, support=no["support"] + yes["support"])
+
+    lines = {
+        CLASS_NAMES[0]: no,
+        CLASS_NAMES[1]: yes,
+        "macro avg": mean(F.lit(1), F.lit(1)),
+        "weighted avg": mean(no["support"], yes["support"]),
+    }
+    rows = unpivot(record(class_name=F.lit(name), line=line) for name, line in lines.items())
+    return classes.select(rows).select("class_name", "line.*")
+
+
+def _class_scores(members: str, is_chosen: Column) -> Column:
+    """An aggregate for the class that the column `members` counts. A ratio over 0 is 0."""
+    support = total(members)
+    hits = total(F.when(is_chosen, F.col(members)))
+    chosen = total(F.when(is_chosen, F.col("positives") + F.col("negatives")))
+    return record(
+        precision_score=or_zero(F.try_divide(hits, chosen)),
+        recall_score=or_zero(F.try_divide(hits, support)),
+        f1_score=or_zero(F.try_divide(2 * hits, chosen + support)),
+        support=support,
     )
-    return tallies.agg(*classes).toDF("no", "yes").select(unpivot(lines))
 
 
 def roc_curve(tallies: DataFrame) -> DataFrame:
@@ -124,7 +130,8 @@ def roc_curve(tallies: DataFrame) -> DataFrame:
     threshold = F.round(F.col("probability") * CURVE_STEPS).cast("int").alias("threshold")
     from_top = Window.orderBy(F.desc("threshold"))
     everything = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hits, alarms = F.sum("positives").over(from_top), F.sum("negatives").over(from_top)
+    hits = F.sum("positives").over(from_top)
+    alarms = F.sum("negatives").over(from_top)
     return _add_up(tallies, [threshold]).select(
         "threshold",
         *named(
@@ -139,7 +146,9 @@ def roc_curve(tallies: DataFrame) -> DataFrame:
 
 def compare_models(data: DataFrame, live: ReorderModel, candidate: ReorderModel) -> DataFrame:
     """How often, per label, two models agree and disagree, and how far apart they are."""
-    ours, theirs, orders = F.col("live"), F.col("candidate"), F.col("count")
+    ours = F.col("live")
+    theirs = F.col("candidate")
+    orders = F.col("count")
     decisions = named(
         live_result=will_reorder(ours).cast("int"),
         candidate_result=will_reorder(theirs).cast("int"),

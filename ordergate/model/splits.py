@@ -40,16 +40,16 @@ def stratified_folds(
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}")
 
-    def ends(size: Column) -> list[Column]:
+    def end(size: Column, fold: int) -> Column:
         # One label's spare rows go to the first folds, and the other's to the last.
         spare = size % folds
-        return [
-            quotient(size, folds) * fold
-            + F.when(F.col(LABEL) == 0, F.least(spare, F.lit(fold))).otherwise(
-                F.greatest(spare - (folds - fold), F.lit(0))
-            )
-            for fold in range(1, folds)
-        ]
+        from_front = F.least(spare, F.lit(fold))
+        from_back = F.greatest(spare - (folds - fold), F.lit(0))
+        spare_so_far = F.when(F.col(LABEL) == 0, from_front).otherwise(from_back)
+        return quotient(size, folds) * fold + spare_so_far
+
+    def ends(size: Column) -> list[Column]:
+        return [end(size, fold) for fold in range(1, folds)]
 
     return rows.withColumn("fold", _set_number(rows, draw(seed, "fold", row_id), ends))
 
@@ -57,27 +57,30 @@ def stratified_folds(
 def _set_number(rows: DataFrame, order: Column, ends: Callable[[Column], list[Column]]) -> Column:
     """Each row's set, from 1. `ends` turns a label's size into the ranks where its sets end."""
     drawn = rows.select(LABEL, *named(order=order, bucket=F.shiftright(order, _BUCKET_SHIFT)))
-    label, count, place = Window.partitionBy(LABEL), F.col("count"), F.col("place")
-    # At most one row per label and set.
-    borders = (
+    in_bucket = Window.partitionBy(LABEL, "bucket").orderBy("order")
+    starts = (
+        drawn.join(F.broadcast(_border_buckets(drawn, ends)), [LABEL, "bucket"])
+        .withColumn("place", F.row_number().over(in_bucket))
+        .withColumn("start", F.explode("places"))
+        .where(F.col("start") == F.col("place"))
+        .collect()
+    )
+    passed = ((F.col(LABEL) == start[LABEL]) & (order >= start.order) for start in starts)
+    return sum((border.cast("int") for border in passed), F.lit(1))
+
+
+def _border_buckets(drawn: DataFrame, ends: Callable[[Column], list[Column]]) -> DataFrame:
+    """The buckets in which a later set starts, and at which `places`: one per label and set."""
+    by_label = Window.partitionBy(LABEL)
+    count = F.col("count")
+    return (
         drawn.groupBy(LABEL, "bucket")
         .count()
-        .withColumn("before", F.sum(count).over(label.orderBy("bucket")) - count)
-        .withColumn("size", F.sum(count).over(label))
+        .withColumn("before", F.sum(count).over(by_label.orderBy("bucket")) - count)
+        .withColumn("size", F.sum(count).over(by_label))
         .withColumn("end", F.explode(F.array(*ends(F.col("size")))))
         .withColumn("place", (F.col("end") + 1 - F.col("before")).cast("bigint"))
-        .where(place.between(1, count))
+        .where(F.col("place").between(1, count))
         .groupBy(LABEL, "bucket")
-        .agg(F.collect_list(place).alias("places"))
-    )
-    in_bucket = Window.partitionBy(LABEL, "bucket").orderBy("order")
-    firsts = (
-        drawn.join(F.broadcast(borders), [LABEL, "bucket"])
-        .withColumn("rank", F.row_number().over(in_bucket))
-        .withColumn("place", F.explode("places"))
-        .where(F.col("rank") == place)
-        .select(LABEL, "order")
-        .collect()
+        .agg(F.collect_list("place").alias("places"))
     )
-    passed = ((F.col(LABEL) == value) & (order >= first) for value, first in firsts)
-    return sum((border.cast("int") for border in passed), F.lit(1))

@@ -87,7 +87,8 @@ def _fault(name: str, order: str, probability: float, seed: int) -> Column:
 
 
 def _cell(field: StructField, before_any_text: Column) -> Column:
-    value, fault = F.col(field.name), F.col(f"{field.name}_fault")
+    value = F.col(field.name)
+    fault = F.col(f"{field.name}_fault")
     cell = F.when(fault == _NULL, None)
     if not isinstance(field.dataType, NumericType):
         return cell.when(fault == _CATEGORY, INVALID_CATEGORY).otherwise(value.cast("string"))
@@ -114,7 +115,8 @@ def append_samples(
     """
     if not 0 <= probability <= 1:
         raise ValueError(f"A probability must lie in 0..1, not {probability}")
-    share, size = max(probability / 2, MIN_COPY_SHARE), F.col("count")
+    share = max(probability / 2, MIN_COPY_SHARE)
+    size = F.col("count")
     draws = repeat_rows(rows.groupBy(*groups).count(), groups, F.rint(size * share), "draw_no")
     position = below(draw(seed, "sample", *groups, "draw_no"), size) + 1
     copies = draws.groupBy(*groups, position.alias("position")).agg(F.count("*").alias("copies"))

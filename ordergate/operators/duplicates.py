@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,31 +24,43 @@ def row_key() -> Column:
     return csv_text.comparison_key("text_positions")
 
 
+def _nth_copy(*scope: Column | str) -> Column:
+    copies = Window.partitionBy("row_key", "file_name", *scope).orderBy("line_no")
+    return F.row_number().over(copies)
+
+
 def mark_repeats(rows: DataFrame) -> DataFrame:
-    """Add `is_repeat` to parsed rows with a `row_key`: an earlier row of the file is equal.
+    """Add `is_repeat` to rows parsed with `typed`: an earlier row of the file is equal.
 
-    Copies are first sought within each lane, which settles small files. Of a large file, only
-    each lane's first copy then meets the other lanes', so a row that is repeated a billion
-    times stays spread out.
+    Copies are first sought within each lane. Only each lane's first copy then meets the other
+    lanes', so a row that is repeated a billion times stays spread out.
     """
+    in_lane = F.col("is_repeat")
+    return (
+        rows.withColumn("row_key", row_key())
+        .withColumn("is_repeat", _nth_copy("lane") > 1)
+        .withColumn("is_repeat", in_lane | (_nth_copy(F.when(in_lane, F.col("lane"))) > 1))
+    )
 
-    def follows_a_copy(*scope: Column | str) -> Column:
-        copies = Window.partitionBy("row_key", "file_name", *scope).orderBy("line_no")
-        return F.row_number().over(copies) > 1
 
-    is_repeat, spans_lanes = F.col("is_repeat"), F.col("spans_lanes")
-    in_lane = rows.withColumn("is_repeat", follows_a_copy("lane", spans_lanes))
-    across_lanes = in_lane.where(spans_lanes).withColumn(
-        "is_repeat", is_repeat | follows_a_copy(F.when(is_repeat, F.col("lane")))
-    )
-    return in_lane.where(~spans_lanes).unionByName(across_lanes)
+def first_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`file_name`, `line_no` and these columns of the rows that repeat no earlier one.
+
+    This is an aggregation, so each task drops its own copies before the shuffle.
+    """
+    first = F.min_by(F.struct("line_no", *columns), "line_no")
+    return rows.groupBy(row_key(), "file_name").agg(first.alias("row")).select("file_name", "row.*")
 
 
 def list_repeats(parsed: ParsedLines) -> DataFrame:
-    """Every row that is not the first of its copies, with its place among them."""
+    """Every row that is not the first of its copies, with its place among them.
+
+    A row without a copy in its lane is dropped early, unless its file has other lanes.
+    """
     keys = ["row_key", "file_name"]
     candidates = freeze(
-        parsed.rows()
+        parsed.with_files(parsed.files.withColumn("spans_lanes", F.size("lanes") > 1))
+        .rows()
         .withColumn("row_key", row_key())
         .withColumn("in_lane", F.count("*").over(Window.partitionBy(*keys, "lane")))
         .where((F.col("in_lane") > 1) | F.col("spans_lanes"))

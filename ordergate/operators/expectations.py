@@ -96,7 +96,8 @@ def summarize(files: DataFrame, outcomes: DataFrame, suite: Sequence[Expectation
     """Count the outcomes of each file's rows, for all expectations at once."""
     counts, results, rows = {}, [], F.col("count")
     for number, rule in enumerate(suite, 1):
-        mark, present = F.substring("outcomes", number, 1), header_index(rule.column) >= 0
+        mark = F.substring("outcomes", number, 1)
+        present = header_index(rule.column) >= 0
         counts[f"evaluated_{number}"] = F.sum(F.when(mark != _NOT_EVALUATED, rows))
         counts[f"unexpected_{number}"] = F.sum(F.when(mark == _UNEXPECTED, rows))
         has_counts = F.lit(False) if isinstance(rule, Exists) else present

@@ -111,7 +111,8 @@ def apply_errors(marked: DataFrame, seed: int, as_numbers: bool = False) -> Data
     `is_copy` for an appended duplicate, EXTRA_COLUMN, which is null unless the file gains it,
     and `dropped_column`, whose cells are all null.
     """
-    kind, is_target = F.col("error_type"), F.col("line_id") == F.col("target_id")
+    kind = F.col("error_type")
+    is_target = F.col("line_id") == F.col("target_id")
     either_way = one_of(draw(seed, "schema", "file_name"), SCHEMA_ERRORS)
     change = F.when(kind == SCHEMA, either_way).otherwise(kind)
     any_feature = one_of(draw(seed, "column", "file_name"), PRODUCT.feature_names)

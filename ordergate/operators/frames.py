@@ -22,6 +22,11 @@ def fits_broadcast(frame: DataFrame, row_bytes: Column, copies: Column | int = 1
     return size <= BROADCAST_BYTES
 
 
+def except_keys(rows: DataFrame, done: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in `done`. Its repeats are removed before any shuffle."""
+    return rows.join(done.select(key).distinct(), key, "left_anti")
+
+
 def keep_parsed(frame: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to parse.
 
@@ -49,7 +54,8 @@ def task_count(source: DataFrame) -> int:
 
 def repeat_rows(frame: DataFrame, keys: Sequence[str], times: Column, into: str) -> DataFrame:
     """Emit each row `times` times, numbered from 0; a large count is shared among tasks."""
-    first, last = F.col("first_copy"), times.cast("bigint") - 1
+    first = F.col("first_copy")
+    last = times.cast("bigint") - 1
     return (
         frame.where(times > 0)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK))))

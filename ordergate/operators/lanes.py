@@ -46,11 +46,9 @@ def join_lanes(
     """Give each row the facts of its group, dropping the rows of groups without any.
 
     `rows` has `lane`, and `facts` has one row per group with `lanes`. Set `broadcast` only
-    after measuring the facts. Adds `spans_lanes`: the group has rows in other lanes too.
+    after measuring the facts.
     """
-    per_lane = facts.select(
-        "*", *named(spans_lanes=F.size("lanes") > 1, lane=F.explode("lanes"))
-    ).drop("lanes")
+    per_lane = facts.withColumn("lane", F.explode("lanes")).drop("lanes")
     return rows.join(F.broadcast(per_lane) if broadcast else per_lane, [*keys, "lane"])
 
 
@@ -60,4 +58,4 @@ def with_group_facts(
     """What `aggregate OVER (PARTITION BY keys)` gives, without moving a group to one task."""
     laned = rows.withColumn("lane", lane_of(order))
     facts = laned.groupBy(*keys).agg(*named(lanes=lanes_used(), **aggregates))
-    return join_lanes(laned, facts, keys).drop("lane", "spans_lanes")
+    return join_lanes(laned, facts, keys).drop("lane")

@@ -17,7 +17,8 @@ from ordergate.operators.frames import keep_parsed
 
 # How weekdays 0 to 6 and the two decisions are shown to people.
 WEEKDAYS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
-WILL_REORDER, WONT_REORDER = "Will Reorder", "Won't Reorder"
+WILL_REORDER = "Will Reorder"
+WONT_REORDER = "Won't Reorder"
 
 _USUAL_MEMBERS = [rf'"{name}": ?((?:0|[1-9][0-9]*)(?:\.[0-9]+)?)' for name in USER.feature_names]
 _USUAL_FEATURES = rf"\A\{{{', ?'.join(_USUAL_MEMBERS)}\}}\z"
@@ -62,7 +63,8 @@ def flatten(log: DataFrame) -> DataFrame:
 def rescore(log: DataFrame, model: ReorderModel) -> DataFrame:
     """Every logged decision beside the model's; that is null unless the features are valid."""
     valid = all_of(map(_is_valid, USER.features))
-    old, new = F.col("prediction_result"), F.col("decision").cast("int")
+    old = F.col("prediction_result")
+    new = F.col("decision").cast("int")
     logged = with_features(log).withColumnRenamed("probability", "old_probability")
     return model.predict(logged, "decision", only=valid).select(
         "id",
@@ -84,7 +86,9 @@ def feature_drift(log: DataFrame, scaler: Scaler) -> DataFrame:
         )
         for field in USER.features
     )
-    mean, deviation, scale = F.avg("value"), F.stddev_pop("value"), F.first("scale")
+    mean = F.avg("value")
+    deviation = F.stddev_pop("value")
+    scale = F.first("scale")
     return (
         with_features(log.where(F.isnotnull("created_at")))
         .select(monday_of(utc_date("created_at")).alias("week_start"), unpivot(values))

@@ -200,11 +200,16 @@ def _summarize(lines: DataFrame, typed: bool) -> DataFrame:
     The header is text too, and is not known yet. So each position remembers its last line with
     text, and counts as a text column if that line comes after the header.
     """
+    # A line that is not plain gives one row per cell. Only the first of them keeps its text.
+    per_cell = {
+        "line_text": F.when(or_zero("nth") == 0, F.col("line_text")),
+        "position": F.when(F.col("text") != "", F.col("nth")),
+    }
     return (
         lines.withColumn("content", csv_text.line_content())
         .select("*", *_line_facts(typed))
         .select("*", F.posexplode_outer("texts").alias("nth", "text"))
-        .withColumn("position", F.when(F.col("text") != "", F.col("nth")))
+        .withColumns(per_cell)
         .groupBy("sort_prefix", "file_name", "lane", "position")
         .agg(*_lane_summary())
         .groupBy("file_name")
@@ -225,13 +230,13 @@ def _line_facts(typed: bool) -> Sequence[Column]:
 
 @cache
 def _lane_summary() -> Sequence[Column]:
-    filled_line_no, once_per_line = F.col("filled_line_no"), or_zero("nth") == 0
+    filled_line_no = F.when(F.isnotnull("line_text"), F.col("filled_line_no"))
     return named(
         first_text=F.min_by("line_text", filled_line_no),
         first_line_no=F.min(filled_line_no),
-        last_line_no=F.max(filled_line_no),
-        lines_total=F.count_if(once_per_line),
-        filled_lines=F.count(F.when(once_per_line, filled_line_no)),
+        last_line_no=F.max("filled_line_no"),
+        lines_total=F.count("line_text"),
+        filled_lines=F.count(filled_line_no),
         widest=F.max("width"),
         misquoted=F.bool_or(F.isnull("width")),
         garbled=F.bool_or(~F.is_valid_utf8("line_text")),
@@ -252,6 +257,7 @@ def _file_summary(typed: bool) -> Sequence[Column]:
         "lanes": lanes_used(),
     }
     if typed:
+        # At most one entry per lane and position.
         seen = F.collect_list(F.when(F.isnotnull("position"), F.struct("position", "last_line_no")))
         below_header = F.filter(seen, lambda text: text["last_line_no"] > header_line_no)
         summary["text_positions"] = F.array_distinct(below_header["position"])

@@ -29,7 +29,8 @@ def named_rows(parsed: ParsedFiles, layout: Layout = USER) -> DataFrame:
     every_index = F.sequence(F.lit(0), F.col("header_width") - 1)
     others = F.array_except(every_index, F.array(*map(header_index, layout.data_columns)))
     other_cells = F.transform("other_indexes", value_at).alias("other_cells")
-    names, files = layout.data_columns, parsed.files.withColumn("other_indexes", others)
+    names = layout.data_columns
+    files = parsed.files.withColumn("other_indexes", others)
     return parsed.with_files(files).rows(names).select("file_name", "line_no", *names, other_cells)
 
 

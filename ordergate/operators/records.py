@@ -43,7 +43,8 @@ def read_records(
             is_there = F.col(f"{name}_index") >= 0
             value = F.when(is_there, value).otherwise(defaults[name])
             fault = F.when(is_there, fault)
-        values[f"{name}_value"], faults[f"{name}_fault"] = value, fault
+        values[f"{name}_value"] = value
+        faults[f"{name}_fault"] = fault
     return parsed.rows(fields).withColumns(values).withColumns(faults)
 
 

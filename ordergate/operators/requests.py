@@ -6,18 +6,19 @@ features. Older ones send `{"features": [{...}]}` with the product features.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergate.functions.json_values import as_number, as_string, members, with_json
 from ordergate.functions.logic import collect_in_order, first_label, named, record, unpivot
 from ordergate.functions.numbers import is_whole
-from ordergate.layouts import LABEL, USER, Field, Layout
+from ordergate.layouts import LABEL, PRODUCT, USER, USER_ID, Field, Layout
 from ordergate.operators.frames import keep_parsed
 from ordergate.operators.records import WEBAPP, typed_values
 
-_LIST_KEYS = {"user": "predictions", "product": "features"}
-
 
 def distinct_requests(deliveries: DataFrame) -> DataFrame:
     """One row per request, with the number of its `deliveries`, which are all copies."""
@@ -32,52 +33,81 @@ def check_records(requests: DataFrame, layout: Layout = USER) -> DataFrame:
     Adds `is_json` and `records` (the list's length), `<name>_value` per required column,
     `source`, `is_invalid`, and `errors`: a struct with each field's first error, or null.
     """
-    list_key, is_nested = _LIST_KEYS[layout.name], layout == USER
-    keys = ["user_id", "source", "features"] if is_nested else layout.feature_names
-    item, features = F.col("item"), F.col("features")
-    sent_features = members(item["features"], layout.feature_names) if is_nested else item
-    elements = (
+    checked = _check_user_records(requests) if layout == USER else _check_product_records(requests)
+    errors = (F.col("errors")[name] for name in _error_fields(checked))
+    return checked.withColumn("is_invalid", F.coalesce(*errors).isNotNull()).drop("item")
+
+
+def _check_user_records(requests: DataFrame) -> DataFrame:
+    item = F.col("item")
+    parents = {USER_ID: "item"} | dict.fromkeys(USER.features, "features")
+    values = {f"{field.name}_value": _number(field, parent) for field, parent in parents.items()}
+    values["source"] = F.when(item["source"].isNull(), WEBAPP).otherwise(as_string(item["source"]))
+    no_object = {"absent": item["features"].isNull(), "wrong_type": F.isnull("features")}
+    errors = record(
+        record=_record_error(),
+        source=F.when(F.isnull("source"), "wrong_type"),
+        features=F.when(item.isNotNull(), first_label(no_object)),
+        **{field.name: _number_error(field, parent) for field, parent in parents.items()},
+    )
+    return (
+        _list_items(requests, "predictions", ["user_id", "source", "features"])
+        .withColumn("features", members(item["features"], USER.feature_names))
+        .withColumns(values)
+        .withColumn("errors", errors)
+        .drop("features")
+    )
+
+
+def _check_product_records(requests: DataFrame) -> DataFrame:
+    values = {f"{field.name}_value": _number(field, "item") for field in PRODUCT.features}
+    errors = {field.name: _number_error(field, "item") for field in PRODUCT.features}
+    return (
+        _list_items(requests, "features", PRODUCT.feature_names)
+        .withColumns(values | {"source": F.lit(WEBAPP)})
+        .withColumn("errors", record(record=_record_error(), **errors))
+    )
+
+
+def _list_items(requests: DataFrame, list_key: str, item_keys: Sequence[str]) -> DataFrame:
+    """One row per element of a body's list, with its members as `item`; null if it is no object."""
+    return (
         with_json(requests, "body", "document", [list_key])
         .withColumn("list", F.col("document")[list_key].try_cast("array<variant>"))
         .withColumn("records", F.array_size("list"))
-        .drop("body", "document")
         .select("*", F.posexplode_outer("list").alias("index", "item"))
-        .withColumns({"record_no": F.col("index") + 1, "item": members(item, keys)})
-        .withColumn("features", sent_features)
-    )
-    sent = {f: (features if f in layout.features else item)[f.name] for f in layout.fields}
-    values = {f"{field.name}_value": as_number(value) for field, value in sent.items()}
-    values["source"] = F.lit(WEBAPP)
-
-    errors = {"record": F.when(F.isnotnull("record_no") & item.isNull(), "wrong_type")}
-    for field, value in sent.items():
-        parent = features if field in layout.features else item
-        errors[field.name] = F.when(parent.isNotNull(), _number_error(field, value))
-    if is_nested:
-        source = item["source"]
-        values["source"] = F.when(source.isNull(), WEBAPP).otherwise(as_string(source))
-        errors["source"] = F.when(F.isnull("source"), "wrong_type")
-        no_object = {"absent": item["features"].isNull(), "wrong_type": features.isNull()}
-        errors["features"] = F.when(item.isNotNull(), first_label(no_object))
-    return (
-        elements.withColumns(values)
-        .withColumn("errors", record(**errors))
-        .withColumn("is_invalid", F.coalesce(*(f"errors.{name}" for name in errors)).isNotNull())
-        .drop("list", "index", "item", "features")
+        .withColumns({"record_no": F.col("index") + 1, "item": members(F.col("item"), item_keys)})
+        .drop("body", "document", "list", "index")
     )
 
 
-def _number_error(field: Field, sent: Column) -> Column:
+def _record_error() -> Column:
+    return F.when(F.isnotnull("record_no") & F.isnull("item"), "wrong_type")
+
+
+@cache
+def _number(field: Field, parent: str) -> Column:
+    return as_number(F.col(parent)[field.name])
+
+
+@cache
+def _number_error(field: Field, parent: str) -> Column:
+    """The first error of a numeric member. If its parent is no object, that is the only error."""
     value = F.col(f"{field.name}_value")
-    errors = {"absent": sent.isNull(), "wrong_type": value.isNull()}
+    errors = {"absent": F.col(parent)[field.name].isNull(), "wrong_type": value.isNull()}
     if field.whole:
         errors["not_whole"] = ~is_whole(value)
-    return first_label({**errors, "out_of_range": ~field.within(value)})
+    errors["out_of_range"] = ~field.within(value)
+    return F.when(F.isnotnull(parent), first_label(errors))
+
+
+def _error_fields(checked: DataFrame) -> list[str]:
+    return checked.schema["errors"].dataType.names
 
 
 def field_errors(checked: DataFrame) -> DataFrame:
     """One row per record and faulty field."""
-    names = checked.schema["errors"].dataType.names
+    names = _error_fields(checked)
     errors = (record(field=F.lit(name), error=F.col("errors")[name]) for name in names)
     return (
         keep_parsed(checked, F.col("is_invalid"))

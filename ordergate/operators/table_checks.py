@@ -44,7 +44,8 @@ def check_files(rows: DataFrame, layout: Layout = PRODUCT) -> DataFrame:
         failures[f"between:{field.name}"] = ~field.within(F.col(field.name))
         failures[f"not_null:{field.name}"] = F.isnull(field.name)
     failed = (F.when(F.bool_or(failures[name]), name) for name in sorted(failures))
-    size, valid = F.sum(copies), F.count_if(layout.in_bounds())
+    size = F.sum(copies)
+    valid = F.count_if(layout.in_bounds())
     return (
         rows.groupBy("file_name", *_compared(layout))
         .count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from ordergate.functions import grading
 from ordergate.functions.csv_text import absent_columns
 from ordergate.functions.logic import first_label, named, or_zero
 from ordergate.layouts import USER, Field, Layout
-from ordergate.operators.duplicates import mark_repeats, row_key
+from ordergate.operators.duplicates import first_copies, mark_repeats, row_key
 from ordergate.operators.frames import keep_parsed
 from ordergate.operators.parsing import ParsedLines, number_in
 
@@ -57,15 +58,17 @@ def check_cells(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
 
 def flag_rows(checked: DataFrame) -> DataFrame:
     """Add `is_repeat` and `is_bad` to the checked rows of files parsed with `typed`."""
-    marked = mark_repeats(checked.withColumn("row_key", row_key()))
-    return marked.withColumn("is_bad", F.col("has_fault") | F.col("is_repeat"))
+    return mark_repeats(checked).withColumn("is_bad", F.col("has_fault") | F.col("is_repeat"))
 
 
-def good_rows(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
-    """The rows that pass, of files parsed with `typed`, with their features as numbers."""
+def good_rows(parsed: ParsedLines, layout: Layout = USER, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows that pass, of files parsed with `typed`.
+
+    They have their place, the layout's data columns with the features as numbers, and `keep`.
+    """
     numbers = {name: F.col(f"{name}_value") for name in layout.feature_names}
     sound = keep_parsed(check_cells(parsed, layout), ~F.col("has_fault"))
-    return flag_rows(sound.withColumns(numbers)).where(~F.col("is_repeat"))
+    return first_copies(sound.withColumns(numbers), [*layout.data_columns, *keep])
 
 
 @cache
@@ -104,7 +107,8 @@ def _grade(files: DataFrame, invalid: Column, layout: Layout) -> DataFrame:
     A file with rows of both kinds is split, and the two halves get prefixed names. Any other
     file keeps its name, on the bad side if it has no good row.
     """
-    name, valid = F.col("file_name"), F.col("rows_total") - invalid
+    name = F.col("file_name")
+    valid = F.col("rows_total") - invalid
     is_split = (valid > 0) & (invalid > 0)
     missing_column = ~F.array_size(absent_columns(F.col("header"), layout.required)).eqNullSafe(0)
     report = {

@@ -25,7 +25,8 @@ def split_into_chunks(spark: SparkSession, data_dir: str, size: int = 1000) -> D
 
 def split_into_n_files(spark: SparkSession, data_dir: str, files: int = 1200) -> DataFrame:
     """Write an exact number of ten-row CSV files from the orders; the rows that they hold."""
-    orders, folder = read_table(spark, data_dir, "user_orders"), work_folder(spark, "parts")
+    orders = read_table(spark, data_dir, "user_orders")
+    folder = work_folder(spark, "parts")
     rows = datasets.write_n_files(orders, "row_no", folder, files, stem="user_orders")
     return rows.select("file_name", "position", "pass_no", "row_no", *USER.data_columns)
 
@@ -43,7 +44,8 @@ def corrupt_dataset(
     spark: SparkSession, data_dir: str, probability: float = ERROR_PROBABILITY
 ) -> DataFrame:
     """Write a copy of the orders that is damaged cell by cell; its rows."""
-    orders, folder = read_table(spark, data_dir, "user_orders"), work_folder(spark, "damaged")
+    orders = read_table(spark, data_dir, "user_orders")
+    folder = work_folder(spark, "damaged")
     rows, dropped = datasets.write_damaged_copy(orders, "row_no", folder, probability)
     return rows.withColumn("dropped_column", F.lit(dropped).cast("string"))
 

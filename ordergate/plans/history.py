@@ -69,7 +69,8 @@ def flatten_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole log with the candidate model, to see which decisions would change."""
-    log, model = _log_for_parsing(spark, data_dir), candidate_model(spark, data_dir)
+    log = _log_for_parsing(spark, data_dir)
+    model = candidate_model(spark, data_dir)
     return jobs.rescore(log, model, work_folder(spark, "rescored")).drop("model_version")
 
 

@@ -79,7 +79,7 @@ def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_good_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the good folder; the rows that went there, typed and with their new places."""
     parsed = parse_raw_files(spark, data_dir, typed=True)
-    good = freeze(validation.good_rows(parsed).select(*routing.LINE_COLUMNS, *USER.data_columns))
+    good = freeze(validation.good_rows(parsed, keep=["lane", "line_text"]))
     graded = parsed.with_files(freeze(validation.grade_by_good_rows(parsed.files, good)))
     write_files(routing.good_file_lines(graded.describe(good)), work_folder(spark, "good"))
     return graded.describe(number_rows(good, "line_no", ["file_name"])).select(
@@ -107,8 +107,10 @@ def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_validation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a site with a report per file; per file its verdict and the pages that show it."""
-    parsed, suite = parse_raw_files(spark, data_dir, typed=True), expectations.standard_suite(USER)
-    graded, results = validation.grade_files(parsed), expectations.evaluate(parsed, suite)
+    parsed = parse_raw_files(spark, data_dir, typed=True)
+    suite = expectations.standard_suite(USER)
+    graded = validation.grade_files(parsed)
+    results = expectations.evaluate(parsed, suite)
     return ingestion.publish_reports(graded, results, work_folder(spark, "reports")).select(
         "file_name", "status", "criticality", "rows_total", "rows_invalid",
         "expectations_met", "expectations_failed", "report_page", "index_page",
@@ -117,7 +119,8 @@ def publish_validation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_ingestion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every file: the ingestion log with the waiting files merged in."""
-    log, graded = read_table(spark, data_dir, "ingestion_stats"), grade_raw_files(spark, data_dir)
+    log = read_table(spark, data_dir, "ingestion_stats")
+    graded = grade_raw_files(spark, data_dir)
     return ingestion.merge_file_states(log, graded, work_folder(spark, "file-states"))
 
 

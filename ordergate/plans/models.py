@@ -80,7 +80,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the live and the candidate model agree and disagree on the labelled orders."""
-    live, candidate = live_model(spark, data_dir), candidate_model(spark, data_dir)
+    live = live_model(spark, data_dir)
+    candidate = candidate_model(spark, data_dir)
     return metrics.compare_models(read_table(spark, data_dir, "user_orders"), live, candidate)
 
 

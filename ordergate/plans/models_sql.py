@@ -9,7 +9,8 @@ from ordergate.plans.shared_sql import (
     usable,
 )
 
-_ORDERS, _LINES = usable("user_orders", USER_BOUNDS), usable("product_lines", PRODUCT_BOUNDS)
+_ORDERS = usable("user_orders", USER_BOUNDS)
+_LINES = usable("product_lines", PRODUCT_BOUNDS)
 _LIVE = scored(_ORDERS, "v1.0", USER_BOUNDS, into="live")
 _CANDIDATE = scored(_ORDERS, "v1.1", USER_BOUNDS, into="candidate")
 _PRODUCT = scored(_LINES, "1.0.0", PRODUCT_BOUNDS, into="product")

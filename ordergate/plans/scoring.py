@@ -40,7 +40,8 @@ def _pending(spark: SparkSession, data_dir: str) -> ParsedFiles:
 
 def score_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run scheduled scoring; the predictions that it logged."""
-    output, model = work_folder(spark, "scoring"), live_model(spark, data_dir)
+    output = work_folder(spark, "scoring")
+    model = live_model(spark, data_dir)
     scoring.score_files(_good_files(spark, data_dir), open_ledger(spark, data_dir), model, output)
     answers = PredictionLog(spark, output).answers()
     return answers.select(
@@ -50,8 +51,10 @@ def score_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_scoring_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run before it extends the ledger, and run again; what is then stored per file."""
-    files, model = _good_files(spark, data_dir), live_model(spark, data_dir)
-    ledger, log = open_ledger(spark, data_dir), PredictionLog(spark, work_folder(spark, "scoring"))
+    files = _good_files(spark, data_dir)
+    model = live_model(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
+    log = PredictionLog(spark, work_folder(spark, "scoring"))
     waiting = files.named_csv().without(ledger.names()).listing.select("file_name")
     scoring.log_pending_files(files, ledger, model, log)
     scoring.score_files(files, ledger, model, log.root)
@@ -69,7 +72,8 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write request bodies for the pending files; per file the records that they hold."""
-    files, folder = _good_files(spark, data_dir), work_folder(spark, "requests")
+    files = _good_files(spark, data_dir)
+    folder = work_folder(spark, "requests")
     batches = scoring.write_request_bodies(files, _listed(spark, data_dir), folder)
     return records.requests_per_file(batches)
 
@@ -83,7 +87,8 @@ def scoring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_score_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enter the files that a scoring run takes; the distinct names that the ledger then holds."""
-    ledger, first_entry = open_ledger(spark, data_dir), F.min("entry_no")
+    ledger = open_ledger(spark, data_dir)
+    first_entry = F.min("entry_no")
     ledger.add(_pending(spark, data_dir).where(records.has_features()).files)
     by_name = ledger.names().groupBy("file_name")
     return by_name.agg(*named(added=first_entry.isNull(), first_entry_no=first_entry))

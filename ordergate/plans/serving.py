@@ -9,7 +9,6 @@ from ordergate.jobs.prediction_log import PredictionLog
 from ordergate.layouts import LABEL, PRODUCT, USER
 from ordergate.model.forest import ReorderModel
 from ordergate.operators import requests, uploads
-from ordergate.operators.frames import spread
 from ordergate.operators.parsing import ParsedFiles, parse_texts
 from ordergate.plans.models import live_model, product_model
 from ordergate.session import work_folder
@@ -17,17 +16,14 @@ from ordergate.sources.csv_files import CsvTexts
 from ordergate.sources.tables import read_table
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "predict_requests"), "request_id")
-
-
 def _checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.check_records(requests.distinct_requests(_deliveries(spark, data_dir)))
+    deliveries = read_table(spark, data_dir, "predict_requests")
+    return requests.check_records(requests.distinct_requests(deliveries))
 
 
 def _serve(spark: SparkSession, data_dir: str, model: ReorderModel) -> DataFrame:
     output = work_folder(spark, "serving")
-    serving.serve_requests(_deliveries(spark, data_dir), model, output)
+    serving.serve_requests(read_table(spark, data_dir, "predict_requests"), model, output)
     return PredictionLog(spark, output).answers(model.layout)
 
 

@@ -28,11 +28,13 @@ def _decision_counts() -> list[Column]:
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw files as they arrive; per file what each of the stored tables holds."""
-    listing, output = stream_table(spark, data_dir, "raw_files"), work_folder(spark, "ingestion")
+    listing = stream_table(spark, data_dir, "raw_files")
+    output = work_folder(spark, "ingestion")
     lines_path = table_path(data_dir, "raw_lines")
     arrivals.ingest_files(listing, lines_path, output, UNTIL_DONE).awaitTermination()
 
-    store, is_bad = IngestionStore(spark, output), F.col("is_bad")
+    store = IngestionStore(spark, output)
+    is_bad = F.col("is_bad")
     sides = named(good_rows=F.count_if(~is_bad), bad_rows=F.count_if(is_bad))
     rows = store.table("rows").groupBy("file_name").agg(*sides)
     alerts = store.table("alerts").groupBy("file_name").agg(F.count("*").alias("alerts"))
@@ -47,8 +49,10 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the good files as they arrive; the stored log."""
-    files, output = stream_table(spark, data_dir, "good_files"), work_folder(spark, "scoring")
-    ledger, model = open_ledger(spark, data_dir), live_model(spark, data_dir)
+    files = stream_table(spark, data_dir, "good_files")
+    output = work_folder(spark, "scoring")
+    ledger = open_ledger(spark, data_dir)
+    model = live_model(spark, data_dir)
     arrivals.score_files(files, ledger, model, output, UNTIL_DONE).awaitTermination()
     answers = PredictionLog(spark, output).answers()
     return answers.select(
@@ -58,8 +62,10 @@ def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both stages from the raw files on; each prediction with the raw line behind it."""
-    listing, output = stream_table(spark, data_dir, "raw_files"), work_folder(spark, "stages")
-    lines_path, model = table_path(data_dir, "raw_lines"), live_model(spark, data_dir)
+    listing = stream_table(spark, data_dir, "raw_files")
+    output = work_folder(spark, "stages")
+    lines_path = table_path(data_dir, "raw_lines")
+    model = live_model(spark, data_dir)
     stages = arrivals.ingest_and_score(listing, lines_path, model, output, UNTIL_DONE, UNTIL_DONE)
     for stage in stages:
         stage.awaitTermination()
@@ -71,7 +77,8 @@ def stream_score_with_model_swap(
     spark: SparkSession, data_dir: str, swap_at: date | datetime = date(2025, 3, 15)
 ) -> DataFrame:
     """Score with the live model up to a time, then restart with the candidate; the log by file."""
-    files, output = stream_table(spark, data_dir, "good_files"), work_folder(spark, "scoring")
+    files = stream_table(spark, data_dir, "good_files")
+    output = work_folder(spark, "scoring")
     ledger = open_ledger(spark, data_dir)
     early = files.where(F.col("arrived_at") < instant(swap_at))
     for present, load in ((early, live_model), (files, candidate_model)):
@@ -83,11 +90,13 @@ def stream_score_with_model_swap(
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer calls as they are delivered; per request its verdict and what was logged for it."""
-    calls, output = stream_table(spark, data_dir, "predict_requests"), work_folder(spark, "serving")
+    calls = stream_table(spark, data_dir, "predict_requests")
+    output = work_folder(spark, "serving")
     model = live_model(spark, data_dir)
     arrivals.serve_requests(calls, model, output, UNTIL_DONE).awaitTermination()
 
-    log, accepted = PredictionLog(spark, output), F.col("verdict") == "accepted"
+    log = PredictionLog(spark, output)
+    accepted = F.col("verdict") == "accepted"
     logged = log.predictions().groupBy("request_id", "model_version").agg(*_decision_counts())
     answered = request_verdicts(log, USER).select("request_id", accepted.alias("accepted"))
     return (
@@ -99,17 +108,20 @@ def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reorder rate per day and source, kept up to date as predictions are logged."""
-    log, output = stream_table(spark, data_dir, "predictions"), work_folder(spark, "daily-rate")
+    log = stream_table(spark, data_dir, "predictions")
+    output = work_folder(spark, "daily-rate")
     return live_tables.daily_reorder_rate(log, output, UNTIL_DONE).when_done()
 
 
 def stream_latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest prediction, kept up to date as predictions are logged."""
-    log, output = stream_table(spark, data_dir, "predictions"), work_folder(spark, "latest")
+    log = stream_table(spark, data_dir, "predictions")
+    output = work_folder(spark, "latest")
     return live_tables.latest_predictions(log, output, UNTIL_DONE).when_done()
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of invalid rows in sliding one-hour windows, with an alert where it is high."""
-    stats, output = stream_table(spark, data_dir, "ingestion_stats"), work_folder(spark, "windows")
+    stats = stream_table(spark, data_dir, "ingestion_stats")
+    output = work_folder(spark, "windows")
     return live_tables.quality_windows(stats, output, UNTIL_DONE).when_done()

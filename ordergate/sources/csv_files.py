@@ -8,6 +8,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordergate.operators.frames import except_keys
+
 
 def is_csv_name() -> Column:
     """The name ends in `.csv`; other files are unfinished or not meant for us."""
@@ -26,7 +28,7 @@ class CsvTexts:
 
     def without(self, done: DataFrame) -> Self:
         """The files whose key is not in `done`."""
-        return replace(self, listing=self.listing.join(done, self.key, "left_anti"))
+        return replace(self, listing=except_keys(self.listing, done, self.key))
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,7 @@ class CsvLines:
 
     def without(self, done: DataFrame) -> Self:
         """The files whose name is not in `done`."""
-        waiting = self.listing.join(done, "file_name", "left_anti")
-        return replace(self, listing=waiting, partial=True)
+        return replace(self, listing=except_keys(self.listing, done, "file_name"), partial=True)
 
 
 CsvFiles = CsvTexts | CsvLines

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordergate.functions.logic import named
-from ordergate.operators.frames import fits_broadcast
+from ordergate.operators.frames import except_keys, fits_broadcast
 from ordergate.session import freeze
 from ordergate.sources.csv_files import CsvLines
 from ordergate.sources.paths import escape_glob
@@ -31,7 +31,7 @@ def read_csv_folder(spark: SparkSession, folder: str, skip: DataFrame | None = N
     listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     listing = listing.withColumn("file_name", _file_name(F.col("uri")))
     if skip is not None:
-        listing = freeze(listing.join(skip, "file_name", "left_anti"))
+        listing = freeze(except_keys(listing, skip, "file_name"))
         uris = listing.select("uri").toArrow()["uri"].to_pylist()
     scan = _scan(spark, uris) if uris else empty_table(spark, _SCAN_SCHEMA)
 

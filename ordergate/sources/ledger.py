@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate.functions.logic import named
+from ordergate.operators.frames import except_keys
 from ordergate.session import work_folder
 from ordergate.sources.paths import Location, escape_glob
 from ordergate.sources.store import RunStore
@@ -44,7 +45,7 @@ class Ledger:
     def add(self, files: DataFrame) -> None:
         """Enter the files that are not listed yet. If there are none, nothing is written."""
         run = self._additions.begin()
-        new = files.select("file_name").join(self.names(), "file_name", "left_anti")
+        new = except_keys(files.select("file_name"), self.names(), "file_name")
         if not new.isEmpty():
             run.write("names", new)
             run.commit()

@@ -114,7 +114,8 @@ class Run:
 
     def commit(self, last_id: int | None = None, **report: Any) -> None:
         """Publish the run, with the report as its `summary.json`."""
-        spark, target = self.store.spark, self.store.run_folder(self.number)
+        spark = self.store.spark
+        target = self.store.run_folder(self.number)
         facts = {"started_at": self.started_at.isoformat(), "last_id": last_id or self.last_id}
         Location(spark, self.path("summary.json")).write_text(json.dumps(facts | report, indent=2))
         Location(spark, self.folder).rename_to(Location(spark, target))

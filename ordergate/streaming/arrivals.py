@@ -96,7 +96,8 @@ def score_ingested(
     schedule: Schedule = EVERY_TWO_MINUTES,
 ) -> StreamingQuery:
     """Score the good rows of every ingestion run under `ingested`, once that run has finished."""
-    store, ledger = ingestion.IngestionStore(spark, ingested), Ledger(spark, f"{output}/ledger")
+    store = ingestion.IngestionStore(spark, ingested)
+    ledger = Ledger(spark, f"{output}/ledger")
 
     def job(files: DataFrame) -> None:
         runs = [number for (number,) in files.select("run_no").distinct().collect()]
@@ -119,7 +120,8 @@ def ingest_and_score(
 
     If ingestion only runs until it is done, scoring starts when it has ended.
     """
-    ingested, scored = f"{output}/ingestion", f"{output}/scoring"
+    ingested = f"{output}/ingestion"
+    scored = f"{output}/scoring"
     ingesting = ingest_files(listing, lines_path, ingested, ingest_schedule)
     if ingest_schedule.every is None:
         ingesting.awaitTermination()

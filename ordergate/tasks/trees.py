@@ -29,7 +29,8 @@ def mean_positive_share(trees: list[Tree], matrix: np.ndarray) -> np.ndarray:
     width = matrix.shape[1]
     as_bytes = np.ascontiguousarray(matrix).view(f"V{width * matrix.itemsize}").ravel()
     distinct, of_row = np.unique(as_bytes, return_inverse=True)
-    values, row_starts = distinct.view(matrix.dtype), np.arange(len(distinct)) * width
+    values = distinct.view(matrix.dtype)
+    row_starts = np.arange(len(distinct)) * width
     shares = np.zeros(len(distinct))
     for tree in trees:
         node = np.zeros(len(distinct), np.intp)

@@ -50,7 +50,9 @@ ODD_BODIES = [
     '{"predictions": "[]"}', '{"Predictions": [1]}', '[{"predictions": [1]}]',
 ]
 
-KEY, TEXT, TIME = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
+KEY = pa.int64()
+TEXT = pa.string()
+TIME = pa.timestamp("us", "UTC")
 MIDNIGHT = datetime(2025, 3, 31, tzinfo=timezone.utc)
 
 
@@ -86,8 +88,10 @@ class _Maker(random.Random):
         return self.mostly([usual], odd, 0.4)
 
     def csv_lines(self, usual_header: list[str]) -> list[str]:
-        header, rate = self.header(usual_header), self.choice([0, 0.02, 0.1, 0.4])
-        lines, odd_cells = [",".join(header)], ODD_CELLS * 9 + BROKEN_CELLS
+        header = self.header(usual_header)
+        rate = self.choice([0, 0.02, 0.1, 0.4])
+        lines = [",".join(header)]
+        odd_cells = ODD_CELLS * 9 + BROKEN_CELLS
         for _ in range(self.choice([0, 1, 3, 10, 16, 40])):
             width = self.mostly([len(header)], [1, len(header) - 1] * 9 + [len(header) + 1], rate)
             cells = (self.mostly(SOUND_CELLS, odd_cells, rate) for _ in range(width))
@@ -121,11 +125,14 @@ class _Maker(random.Random):
         return self.mostly([text], altered * 4 + ODD_BODIES)
 
     def body(self) -> str:
-        rate, records = self.choice([0, 0.03, 0.2]), range(self.randint(1, 4))
+        rate = self.choice([0, 0.03, 0.2])
+        records = range(self.randint(1, 4))
         if self.random() < 0.3:
-            key, items = "features", [self.features(PRODUCT_HEADER, rate) for _ in records]
+            key = "features"
+            items = [self.features(PRODUCT_HEADER, rate) for _ in records]
         else:
-            key, items = "predictions", [self.user_record(rate) for _ in records]
+            key = "predictions"
+            items = [self.user_record(rate) for _ in records]
         return self.whole_text(f'{{"{key}": [{", ".join(items)}]}}')
 
     def typed_row(self, names: list[str]) -> list:
@@ -161,7 +168,8 @@ def _text_tables(make: _Maker) -> dict[str, tuple[dict, list]]:
     def text(header: list[str]) -> str:
         return "\n".join(make.csv_lines(header)) + make.choice(["", "\n"])
 
-    names, headers = make.names(150), [USER_HEADER, PRODUCT_HEADER]
+    names = make.names(150)
+    headers = [USER_HEADER, PRODUCT_HEADER]
     forms = ["{}", "{}", " {}\r\n", "\t{}", "{}\u00a0", "gone_{}", "", " "]
     entries = [make.choice(forms).format(name) for name in make.choices(names, k=70)]
     return {
@@ -199,7 +207,8 @@ def _log_tables(make: _Maker) -> dict[str, tuple[dict, list]]:
         '{"criticality": 3, "missing_column": "true"}', '{"missing_column": 1}', "{", "null",
         '{"criticality": "Low", "criticality": "Medium"}',
     ]
-    names, counts = make.names(60), ("rows_total", "rows_valid", "rows_invalid")
+    names = make.names(60)
+    counts = ("rows_total", "rows_valid", "rows_invalid")
     return {
         "predict_requests": (
             {"request_id": KEY, "received_at": TIME, "body": TEXT},

@@ -88,9 +88,11 @@ def run_sql(sql: str, data_dir: str, **frames: DataFrame) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result.toArrow()
+    expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
-    found, stated = _sorted_rows(actual), _sorted_rows(expected)
+    found = _sorted_rows(actual)
+    stated = _sorted_rows(expected)
     differing = [pair for pair in zip(found, stated) if not all(map(_is_close, *pair))]
     assert not differing[:3]
     assert len(found) == len(stated)

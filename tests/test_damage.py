@@ -55,7 +55,8 @@ def test_cell_errors_are_drawn_evenly(spark):
         assert all(is_allowed(row.column_name, row.new_value) for row in own)
         assert all(row.old_value == LINE[row.column_name] for row in own)
         assert_near_expectation(sum(row.line_id % 5 == 0 for row in own), [1 / 5] * 1200)
-        columns, struck = file_errors.CELL_ERRORS[kind].columns, [row.column_name for row in own]
+        columns = file_errors.CELL_ERRORS[kind].columns
+        struck = [row.column_name for row in own]
         for column in columns:
             assert_near_expectation(struck.count(column), [1 / len(columns)] * 1200)
 
@@ -155,7 +156,10 @@ def test_samples_have_exact_sizes_and_are_drawn_evenly(spark, shop_dir):
         files[name][line_id] = copy_no
     assert sum(map(len, files.values())) == source.count()
 
-    undrawn, early, undrawn_chances, early_chances = 0, 0, [], []
+    undrawn = 0
+    early = 0
+    undrawn_chances = []
+    early_chances = []
     for copies in (list(lines.values()) for lines in files.values()):
         size, draws = len(copies), sum(copies)
         assert draws == round(0.2 * size)

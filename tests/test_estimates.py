@@ -60,7 +60,8 @@ def test_users_are_estimated_well_beyond_the_size_of_a_sketch(spark):
 
 def test_quantiles_of_the_probability(spark, data_dir):
     sql = f"{LOG} SELECT created_date, model_version, source, probability::DOUBLE FROM timed"
-    groups, rows = grouped(sql, data_dir), history.approx_probability_quantiles(spark, data_dir)
+    groups = grouped(sql, data_dir)
+    rows = history.approx_probability_quantiles(spark, data_dir)
     for row in rows.collect():
         values = groups.pop(row[:3])
         assert row.predictions == len(values)
@@ -71,7 +72,8 @@ def test_quantiles_of_the_probability(spark, data_dir):
 
 def test_profile_of_the_raw_columns(spark, data_dir):
     sql = f"{RAW} SELECT column_name, struct_pack(cell_text, amount) FROM checked WHERE present"
-    columns, profiles = grouped(sql, data_dir), ingestion.approx_raw_profile(spark, data_dir)
+    columns = grouped(sql, data_dir)
+    profiles = ingestion.approx_raw_profile(spark, data_dir)
     for name, row in zip(USER.required, profiles.collect(), strict=True):
         cells = columns[(name,)]
         texts = [cell["cell_text"] for cell in cells if cell["cell_text"] is not None]

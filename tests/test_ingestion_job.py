@@ -22,7 +22,9 @@ from tests.support import (
     write_folder,
 )
 
-GOOD, OTHER, BAD = "1,2,14,7.0,1", "2,3,9,30,0", "3,9,14,7.0,1"
+GOOD = "1,2,14,7.0,1"
+OTHER = "2,3,9,30,0"
+BAD = "3,9,14,7.0,1"
 FILES = {
     "clean.csv": csv(GOOD, OTHER),
     "mixed.csv": csv(OTHER, BAD, GOOD, OTHER),
@@ -39,7 +41,8 @@ BAD_FOLDER = {"bad_mixed.csv": csv(BAD, OTHER)} | {
 
 
 def test_a_folder_is_routed_logged_and_taken_once(spark, tmp_path):
-    raw, store = write_folder(tmp_path / "raw", FILES), IngestionStore(spark, tmp_path / "out")
+    raw = write_folder(tmp_path / "raw", FILES)
+    store = IngestionStore(spark, tmp_path / "out")
     assert ingestion.ingest_folder(spark, raw, store.root) == IngestionSummary(6, 4, 3, alerts=4)
 
     assert read_folder(raw) == FILES
@@ -77,13 +80,15 @@ def test_unreadable_files_do_not_keep_a_folder_from_being_read(spark, tmp_path):
 
 
 def test_an_empty_folder_skips_the_run(spark, tmp_path):
-    raw, output = write_folder(tmp_path / "raw", {}), tmp_path / "out"
+    raw = write_folder(tmp_path / "raw", {})
+    output = tmp_path / "out"
     assert ingestion.ingest_folder(spark, raw, str(output)) is None
     assert not output.exists()
 
 
 def test_a_run_that_stops_before_its_end_is_done_again_once(spark, tmp_path, stop_at_commit):
-    files, store = as_lines(spark, FILES), IngestionStore(spark, tmp_path)
+    files = as_lines(spark, FILES)
+    store = IngestionStore(spark, tmp_path)
     stop_at_commit(1)
     with pytest.raises(Stopped):
         ingestion.ingest(files, store.root)
@@ -120,7 +125,9 @@ def test_every_report_can_be_reached_from_the_home_page(spark, tmp_path, monkeyp
     results = expectations.evaluate(parsed, expectations.standard_suite(USER))
     listed = ingestion.publish_reports(validation.grade_files(parsed), results, str(tmp_path))
 
-    site, reached, waiting = read_folder(tmp_path), set(), {"index.html"}
+    site = read_folder(tmp_path)
+    reached = set()
+    waiting = {"index.html"}
     while waiting:
         reached |= waiting
         waiting = {link for page in waiting for link in re.findall('href="(.*?)"', site[page])}

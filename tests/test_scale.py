@@ -13,7 +13,7 @@ from ordergate.plans import datasets, ingestion, ingestion_sql, models, serving
 from ordergate.plans import history as history_queries
 from ordergate.sources.csv_files import CsvLines
 from ordergate.sources.tables import read_table
-from tests.support import HEADER, assert_matches_sql, frame, tuples
+from tests.support import HEADER, as_lines, assert_matches_sql, csv, frame, tuples
 
 
 @pytest.fixture
@@ -137,3 +137,8 @@ def test_no_single_task_cross_join_or_row_by_row_python(spark, shop_dir, plan_of
 )
 def test_json_is_parsed_once(spark, shop_dir, plan_of, query):
     assert plan_of(query(spark, shop_dir)).count("parseJson") == 1
+
+
+def test_a_file_on_one_endless_line_is_judged_in_linear_space(spark):
+    parsed = parse_lines(as_lines(spark, {"f.csv": csv("some text," * 100_000)}), typed=True)
+    assert tuples(parsed.files, "status", "lines_total") == [("long_row", 2)]

@@ -23,7 +23,8 @@ TAKEN = [("anonymous.csv",), ("header.csv",), ("usual.csv",)]
 
 def test_a_folder_is_scored_against_a_text_ledger(spark, tmp_path, live):
     good = write_folder(tmp_path / "good", {**FILES, "done.csv": csv("1,2,3,4,1")})
-    ledger_file, log = tmp_path / ".scored", PredictionLog(spark, tmp_path / "log")
+    ledger_file = tmp_path / ".scored"
+    log = PredictionLog(spark, tmp_path / "log")
     ledger_file.write_text(" done.csv\r\n\nUSUAL.csv\n")
 
     summary = scoring.score_folder(spark, good, str(ledger_file), live, log.root)
@@ -50,7 +51,8 @@ def test_a_folder_is_scored_against_a_text_ledger(spark, tmp_path, live):
 def test_a_stopped_run_is_completed_by_the_next(
     spark, tmp_path, live, stop_at_commit, commit, logged
 ):
-    files, ledger = as_texts(spark, FILES), Ledger(spark, tmp_path / "ledger")
+    files = as_texts(spark, FILES)
+    ledger = Ledger(spark, tmp_path / "ledger")
     log = PredictionLog(spark, tmp_path / "log")
     stop_at_commit(commit)
     with pytest.raises(Stopped):

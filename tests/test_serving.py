@@ -49,7 +49,8 @@ def test_product_features_are_accepted_up_to_their_bounds(spark):
 def test_requests_are_logged_whole_and_once_into_a_shared_log(spark, tmp_path, live, product):
     record = {"user_id": 5, "features": FEATURES}
     bodies = [{"predictions": [record] * 2}, {"predictions": [record, {}]}, {"features": [LINE]}]
-    deliveries, log = calls(spark, *bodies), PredictionLog(spark, tmp_path)
+    deliveries = calls(spark, *bodies)
+    log = PredictionLog(spark, tmp_path)
     assert serving.serve_requests(deliveries.union(deliveries), live, log.root).scored == 2
     assert serving.serve_requests(deliveries, live, log.root) is None
     assert serving.serve_requests(deliveries, product, log.root).scored == 1

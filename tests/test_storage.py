@@ -43,7 +43,8 @@ def test_appending_once_per_key(spark, tmp_path):
 
 def test_a_keyed_table_acts_like_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 3)
-    table, expected = KeyedTable(spark, tmp_path, ["key"], frame(spark, [], PAIRS).schema), {}
+    table = KeyedTable(spark, tmp_path, ["key"], frame(spark, [], PAIRS).schema)
+    expected = {}
     assert table.read().count() == 0
     for value, keys in enumerate(["abc", "a", "", "bd", "a", "e", "b"]):
         changes = dict.fromkeys(keys, value)

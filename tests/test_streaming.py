@@ -72,7 +72,8 @@ def test_live_tables_survive_a_stop(
 
 
 def test_files_are_scored_once_across_a_stop(spark, awkward_dir, tmp_path, stop_at_commit, live):
-    feed, log = Feed(spark, awkward_dir, "good_files", tmp_path), PredictionLog(spark, tmp_path)
+    feed = Feed(spark, awkward_dir, "good_files", tmp_path)
+    log = PredictionLog(spark, tmp_path)
     ledger = Ledger(spark, tmp_path / "ledger", read_table(spark, awkward_dir, "score_ledger"))
 
     def run():
@@ -119,7 +120,8 @@ def test_both_stages_survive_a_stop(spark, awkward_dir, tmp_path, stop_at_commit
 
 
 def test_a_failed_batch_is_retried_once(spark, awkward_dir, tmp_path):
-    feed, attempts = Feed(spark, awkward_dir, "score_ledger", tmp_path), []
+    feed = Feed(spark, awkward_dir, "score_ledger", tmp_path)
+    attempts = []
 
     def job(batch):
         attempts.append(time.monotonic())
@@ -135,7 +137,8 @@ def test_a_failed_batch_is_retried_once(spark, awkward_dir, tmp_path):
 
 
 def test_watched_folders_carry_files_from_arrival_to_the_log(spark, tmp_path, live):
-    raw, store = write_folder(tmp_path / "raw", {}), IngestionStore(spark, tmp_path / "ingested")
+    raw = write_folder(tmp_path / "raw", {})
+    store = IngestionStore(spark, tmp_path / "ingested")
     ingesting = arrivals.ingest_folder(spark, raw, store.root, schedule=Schedule("1 second", 0))
     try:
         ingesting.processAllAvailable()
@@ -149,7 +152,8 @@ def test_watched_folders_carry_files_from_arrival_to_the_log(spark, tmp_path, li
     ingested = tuples(store.table("files"), "file_name", "rows_valid")
     assert ingested == [("a.csv", 1), ("zero.csv", 0)]
 
-    log, ledger = PredictionLog(spark, tmp_path / "log"), str(tmp_path / "ledger.txt")
+    log = PredictionLog(spark, tmp_path / "log")
+    ledger = str(tmp_path / "ledger.txt")
     scoring = arrivals.score_folder(spark, store.good_folder, ledger, live, log.root, NO_RETRY)
     scoring.awaitTermination()
     assert tuples(log.predictions(), "file_name", "user_id") == [("good_a.csv", 1)]

@@ -88,7 +88,8 @@ def test_the_stored_trees_predict_what_spark_fitted(spark):
 
 
 def test_copies_of_a_row_weigh_as_much_as_there_are_of_them(spark):
-    early, lot = F.col("id") % 2 == 0, F.pmod(F.xxhash64("id"), F.lit(10))
+    early = F.col("id") % 2 == 0
+    lot = F.pmod(F.xxhash64("id"), F.lit(10))
     rows = spark.range(20_000).withColumns(
         {name: F.when(early, 1).otherwise(5) for name in USER.feature_names}
         | {LABEL: (lot < F.when(early, 8).otherwise(3)).cast("int")}
@@ -107,14 +108,16 @@ def test_a_new_model_is_about_as_good_as_the_saved_one(
     layout = recipe.layout
     data = read_table(spark, shop_dir, DATA_SETS[layout])
     outcome = training.train(data, str(tmp_path), recipe)
-    model, report = load_model(spark, outcome.model_path), outcome.report
+    model = load_model(spark, outcome.model_path)
+    report = outcome.report
     trees = model.nodes.to_pylist()
     assert (model.version, len(trees)) == (recipe.version, 100)
     assert max(map(depth_of, trees)) == recipe.settings.max_depth
 
     rows = outcome.table("predictions").join(data, [layout.row_id, LABEL])
     assert rows.where(F.col("probability") != model.probability()).count() == 0
-    learnt_from, held_out = rows.where("split = 'train'"), rows.where("split = 'validation'")
+    learnt_from = rows.where("split = 'train'")
+    held_out = rows.where("split = 'validation'")
     means = learnt_from.agg(*map(F.avg, layout.feature_names)).first()
     assert model.scaler.means == pytest.approx(tuple(means))
     assert report["roc_auc"] == round(roc_auc(held_out, F.col("probability")), 4)
@@ -141,9 +144,11 @@ def test_training_fails_early_without_columns_or_rows(spark, tmp_path):
 
 
 def test_cross_validation_scores_every_row_and_names_a_winner(spark, shop_dir, tmp_path, live):
-    data, settings = usable(spark, shop_dir, USER), {"shallow": SHALLOW, "deep": DEEP}
+    data = usable(spark, shop_dir, USER)
+    settings = {"shallow": SHALLOW, "deep": DEEP}
     outcome = training.cross_validate(data, str(tmp_path), settings)
-    predictions, report = outcome.table("predictions"), outcome.report
+    predictions = outcome.table("predictions")
+    report = outcome.report
     assert tuples(predictions, "row_no") == tuples(data, "row_no")
     floor = roc_auc(data, live.probability()) - AUC_MARGIN
     assert all(roc_auc(predictions, F.col(f"{name}_probability")) >= floor for name in settings)
