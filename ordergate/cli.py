@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from importlib import import_module
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,27 @@ def score_uploads(spark: SparkSession, args: Namespace) -> object:
     return serving.score_uploads(spark.read.parquet(args.input), model, args.output)
 
 
+def score_table(spark: SparkSession, args: Namespace) -> object:
+    """Export a whole data set as CSV with its predictions, without logging them."""
+    model = load_model(spark, args.model, args.version)
+    scored = scoring.export_scored(_data_set(spark, args.input, model.layout), model, args.output)
+    return f"{scored.count()} rows"
+
+
+def query(spark: SparkSession, args: Namespace) -> object:
+    """Run a ready-made query over a folder of tables, and write its result as Parquet."""
+    args.name(spark, args.input).write.parquet(args.output)
+    return args.output
+
+
+def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"ordergate.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise ArgumentTypeError(f"there is no query {name}") from error
+
+
 def search(spark: SparkSession, args: Namespace) -> object:
     """Export the newest matching predictions of a log as CSV."""
     wanted = Search(args.user, args.start, args.end, args.source, args.limit)
@@ -128,6 +150,8 @@ def _parser() -> ArgumentParser:
     command(score, ledger={"required": True}, watch=watch, **saved_model)
     command(serve, **saved_model)
     command(score_uploads, **saved_model)
+    command(score_table, **saved_model)
+    command(query, name={"type": _ready_made, "required": True, "help": "as module.function"})
     command(
         search,
         user={"type": int},

@@ -63,6 +63,10 @@ class IngestionStore(RunStore):
     def table(self, name: str) -> DataFrame:
         return self.read(name, self.SCHEMAS[name])
 
+    def taken(self) -> DataFrame:
+        """The `file_name` of every file ingested so far."""
+        return self.keys("files", "file_name string")
+
     def good_files(self, files: DataFrame, runs: Iterable[int]) -> CsvLines:
         """The good side of some rows of the `files` table, which came from these runs.
 
@@ -100,7 +104,7 @@ def ingest(
     run = store.begin()
     waiting = files.named_csv()
     if run.number > 1:
-        waiting = waiting.without(store.table("files"))
+        waiting = waiting.without(store.taken())
     if waiting.listing.isEmpty():
         logger.info("No file waits for ingestion")
         return None
@@ -158,7 +162,7 @@ def ingest_folder(
     spark: SparkSession, raw_folder: str, output: str, layout: Layout = USER
 ) -> IngestionSummary | None:
     """`ingest` for a folder of CSV files. Files that were taken before are not opened."""
-    taken = IngestionStore(spark, output).table("files")
+    taken = IngestionStore(spark, output).taken()
     return ingest(read_csv_folder(spark, raw_folder, skip=taken), output, layout)
 
 

@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 
 
 def scored_files(log: PredictionLog) -> DataFrame:
-    return log.read("files", "file_name string")
+    return log.keys("files", "file_name string")
 
 
 def rejected_rows(log: PredictionLog) -> DataFrame:

@@ -48,9 +48,9 @@ def serve_requests(
     layout = model.layout
     log = PredictionLog(deliveries.sparkSession, output)
     run = log.begin()
-    new = requests.distinct_requests(deliveries).join(
-        request_verdicts(log, layout), "request_id", "left_anti"
-    )
+    table = f"{layout.name}_requests"
+    answered = log.keys(table, "request_id bigint")
+    new = requests.distinct_requests(deliveries).join(answered, "request_id", "left_anti")
     checked = freeze(requests.check_records(new, layout).drop("errors"))
     if checked.isEmpty():
         logger.info("No request waits for an answer")
@@ -60,7 +60,7 @@ def serve_requests(
         model.predict(requests.accepted_records(checked, layout), LABEL),
         model,
         ["request_id", "record_no", "batch_count"],
-        lambda: run.write(f"{layout.name}_requests", requests.verdicts(checked)),
+        lambda: run.write(table, requests.verdicts(checked)),
     )
 
 
@@ -70,7 +70,8 @@ def score_uploads(sent: DataFrame, model: ReorderModel, output: str) -> ScoringS
     log = PredictionLog(sent.sparkSession, output)
     run = log.begin()
     files = CsvTexts(sent.select("upload_id", "csv_text"), key="upload_id")
-    parsed = parse_texts(files.without(upload_verdicts(log, layout)))
+    table = f"{layout.name}_uploads"
+    parsed = parse_texts(files.without(log.keys(table, "upload_id bigint")))
     parsed = parsed.with_files(freeze(parsed.files))
     if parsed.files.isEmpty():
         logger.info("No upload waits for scoring")
@@ -89,6 +90,6 @@ def score_uploads(sent: DataFrame, model: ReorderModel, output: str) -> ScoringS
         scored.withColumn("source", F.lit(records.WEBAPP)),
         model,
         origin,
-        lambda: run.write(f"{layout.name}_uploads", verdicts),
+        lambda: run.write(table, verdicts),
         lambda: write_files(uploads.export_lines(scored, layout), export_folder(log, layout)),
     )

@@ -39,7 +39,8 @@ class Ledger:
 
     def names(self) -> DataFrame:
         """One `file_name` per entry, with its `entry_no`, which is null for additions."""
-        added = self._additions.read("names", "file_name string, entry_no bigint")
+        added = self._additions.keys("names", "file_name string")
+        added = added.withColumn("entry_no", F.lit(None).cast("bigint"))
         return added if self._entries is None else entry_names(self._entries).unionByName(added)
 
     def add(self, files: DataFrame) -> None:

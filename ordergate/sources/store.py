@@ -25,6 +25,8 @@ from ordergate.sources.paths import Location, escape_glob
 
 Schema = StructType | str
 
+RUNS_PER_BLOCK = 100
+
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table that the optimizer knows to be empty, and so drops from joins and unions."""
@@ -49,13 +51,34 @@ class RunStore:
         return f"{escape_glob(self.root)}/runs/*/{table}"
 
     def read(self, table: str, schema: Schema) -> DataFrame:
-        if not Location(self.spark, self.pattern(table)).count_matches():
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.pattern(table))
+        return self._read([self.pattern(table)], schema)
 
     def read_runs(self, table: str, schema: Schema, numbers: Iterable[int]) -> DataFrame:
-        parts = [escape_glob(f"{self.run_folder(number)}/{table}") for number in numbers]
-        return self.spark.read.schema(schema).parquet(*parts)
+        parts = (f"{self.run_folder(number)}/{table}" for number in numbers)
+        return self._read(map(escape_glob, parts), schema)
+
+    def _read(self, patterns: Iterable[str], schema: Schema) -> DataFrame:
+        found = [each for each in patterns if Location(self.spark, each).count_matches()]
+        if not found:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*found)
+
+    def keys(self, table: str, key_schema: str) -> DataFrame:
+        """A table's key column, which a job looks up in every run to see what is done.
+
+        A run a minute soon leaves too many small parts for that. So the keys of each full block
+        of RUNS_PER_BLOCK runs are copied into one part, the first time that they are asked for.
+        """
+        blocks = RunStore(self.spark, f"{self.root}/keys/{table}")
+        runs = range(1, self.run_count() + 1)
+        while True:
+            block = blocks.begin()
+            rest = runs[(block.number - 1) * RUNS_PER_BLOCK :]
+            part = self.read_runs(table, key_schema, rest[:RUNS_PER_BLOCK])
+            if len(rest) < RUNS_PER_BLOCK:
+                return part if block.number == 1 else part.union(blocks.keys(table, key_schema))
+            block.write(table, part.hint("rebalance"))
+            block.commit()
 
     def summary(self, number: int) -> dict[str, Any]:
         """What a run reported when it was committed; nothing before the first run."""
@@ -141,8 +164,6 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         runs = self._runs_up_to(self._store.run_count())
-        if not runs:
-            return empty_table(self._store.spark, self._schema).drop("run_no")
         versions = self._store.read_runs("rows", self._schema, runs)
         return (self._newest(versions) if len(runs) > 1 else versions).drop("run_no")
 

@@ -16,6 +16,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run many tiny plans, on which the JVM's optimising compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, and not by whole hours: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -90,12 +90,12 @@ def run_sql(sql: str, data_dir: str, **frames: DataFrame) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual = result.toArrow()
     expected = run_sql(sql, data_dir)
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names, actual.column_names
     found = _sorted_rows(actual)
     stated = _sorted_rows(expected)
     differing = [pair for pair in zip(found, stated) if not all(map(_is_close, *pair))]
-    assert not differing[:3]
-    assert len(found) == len(stated)
+    assert not differing, f"Found, and stated: {differing[:3]}"
+    assert len(found) == len(stated), f"Found {len(found)} rows, not {len(stated)}"
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -119,4 +119,4 @@ def _is_close(found: object, stated: object) -> bool:
 def assert_near_expectation(count: int, chances: Sequence[float]) -> None:
     """A count of independent events lies within five standard deviations of its expectation."""
     deviation = math.sqrt(sum(chance * (1 - chance) for chance in chances))
-    assert abs(count - sum(chances)) <= 5 * deviation + 1
+    assert abs(count - sum(chances)) <= 5 * deviation + 1, f"{count} is far from {sum(chances)}"

@@ -33,6 +33,7 @@ def test_from_a_data_set_to_exported_predictions(run, tmp_path):
     options = ("--model", report["model"], "--ledger", tmp_path / "scored.txt")
     assert "scored=30" in run("score", gate / "good", log, *options)
     assert run("search", log, tmp_path / "found", "--user", 7) == "1 predictions"
+    assert run("score-table", data, tmp_path / "all", "--model", report["model"]) == "100 rows"
 
     run("corrupt", data, tmp_path / "damaged", "--probability", 0.4)
     assert "alerts=1" in run("ingest", tmp_path / "damaged", gate)
@@ -42,3 +43,10 @@ def test_a_filled_in_template_can_be_damaged(run, tmp_path):
     header, row = run("template", "--layout", "product").splitlines()
     (tmp_path / "lines.csv").write_text(csv(f"{row},1", header=f"{header},reordered"))
     assert run("corrupt-files", tmp_path, tmp_path / "out", "--share", 1) == "1 of 1 files damaged"
+
+
+def test_a_ready_made_query_is_run_by_name(spark, run, shop_dir, tmp_path):
+    result = run("query", shop_dir, tmp_path / "kpis", "--name", "history.history_kpis")
+    assert spark.read.parquet(result).where("breakdown = 'total'").count() == 1
+    with pytest.raises(SystemExit):
+        run("query", shop_dir, tmp_path / "none", "--name", "history.unknown")

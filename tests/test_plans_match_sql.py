@@ -1,5 +1,7 @@
 """Each ready-made query gives the rows that its DuckDB SQL states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ordergate.plans import (
@@ -89,14 +91,25 @@ STATED_RESULTS = {
     streams.stream_quality_windows: streams_sql.QUALITY_WINDOWS,
 }
 
-every_query = pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons four at a time, since one leaves most cores idle."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), STATED_RESULTS[query], data_dir)
 
-@every_query
-def test_on_the_shop_tables(spark, shop_dir, query):
-    assert_matches_sql(query(spark, shop_dir), STATED_RESULTS[query], shop_dir)
+    selected = (item.callspec for item in request.session.items if item.module is request.module)
+    cases = [(case.params["query"], case.params["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (query, tables): pool.submit(compare, query, request.getfixturevalue(tables))
+        for query, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATED_RESULTS[query], awkward_dir)
+@pytest.mark.parametrize("tables", ["shop_dir", "awkward_dir"])
+@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

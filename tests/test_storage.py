@@ -4,6 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from ordergate.sources import store as stores
 from ordergate.sources import text_files
 from ordergate.sources.store import KeyedTable, RunStore
 from ordergate.sources.text_files import file_lines, part_of, write_files
@@ -41,6 +42,17 @@ def test_appending_once_per_key(spark, tmp_path):
     assert tuples(table) == [("a", 1), ("b", 2)]
 
 
+def test_keys_of_many_runs_are_read_from_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "RUNS_PER_BLOCK", 2)
+    store = RunStore(spark, tmp_path)
+    store.begin().commit()
+    for size, key in enumerate("abcdefgh", start=1):
+        store.append("pairs", frame(spark, [(key, 0)], PAIRS))
+        keys = store.keys("pairs", "key string")
+        assert tuples(keys) == [(known,) for known in "abcdefgh"[:size]]
+    assert len(keys.inputFiles()) == 2
+
+
 def test_a_keyed_table_acts_like_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 3)
     table = KeyedTable(spark, tmp_path, ["key"], frame(spark, [], PAIRS).schema)
