@@ -18,8 +18,8 @@ from ordergate.sources.store import Run, RunStore
 # Where a prediction came from; each job fills the columns that apply to it.
 _ORIGIN = """file_name string, good_name string, upload_id bigint, line_no bigint,
     request_id bigint, record_no int, batch_count int"""
-_COMMON = """id bigint, prediction_result int, probability decimal(6,4), source string,
-    model_version string, created_at timestamp"""
+_RESULT = """prediction_result int, probability decimal(6,4), source string, model_version string,
+    created_at timestamp"""
 _JSON_INPUTS = "user_id bigint, input_features string"
 
 
@@ -35,7 +35,7 @@ class PredictionLog(RunStore):
 
     def predictions(self, layout: Layout = USER) -> DataFrame:
         inputs = _JSON_INPUTS if layout == USER else layout.feature_schema
-        return self.read(f"{layout.name}_predictions", f"{_COMMON}, {inputs}, {_ORIGIN}")
+        return self.read(f"{layout.name}_predictions", f"id bigint, {inputs}, {_RESULT}, {_ORIGIN}")
 
     def answers(self, layout: Layout = USER) -> DataFrame:
         """The predictions as a caller gets them: typed features, `reordered` and `probability`."""

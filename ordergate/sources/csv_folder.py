@@ -12,11 +12,17 @@ from ordergate.functions.logic import named
 from ordergate.operators.frames import except_keys, fits_broadcast
 from ordergate.session import freeze
 from ordergate.sources.csv_files import CsvLines
-from ordergate.sources.paths import escape_glob
 from ordergate.sources.store import empty_table
 
 CSV_PATTERN = "*.csv"
 
+# Senders choose the names. Neither Hadoop's patterns nor the `.crc` files of its usual local file
+# system can cope with a colon, and a `.crc` file would also reject a file repaired by hand.
+_ANY_FILE_NAME = {
+    "__globPaths__": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _SCAN_SCHEMA = "file_name string, arrived_at timestamp, split bigint, seq bigint, line_text string"
 
 
@@ -26,8 +32,8 @@ def read_csv_folder(spark: SparkSession, folder: str, skip: DataFrame | None = N
     Files of zero bytes are listed, without a time of arrival. A file must be complete once it
     has its name. As everywhere in Spark, names that start with `.` or `_` are hidden.
     """
-    index = spark.read.load(escape_glob(folder), format="binaryFile", pathGlobFilter=CSV_PATTERN)
-    uris = index.inputFiles()
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=CSV_PATTERN, **_ANY_FILE_NAME)
+    uris = reader.load(str(folder)).inputFiles()
     listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     listing = listing.withColumn("file_name", _file_name(F.col("uri")))
     if skip is not None:
@@ -48,7 +54,8 @@ def _scan(spark: SparkSession, uris: list[str]) -> DataFrame:
 
     They are frozen because Spark would split the files anew if executors came or went.
     """
-    text = spark.read.text([escape_glob(unquote(uri)) for uri in uris], lineSep="\n")
+    paths = [unquote(uri) for uri in uris]
+    text = spark.read.options(**_ANY_FILE_NAME).text(paths, lineSep="\n")
     columns = named(
         file_name=_file_name(F.col("_metadata.file_path")),
         arrived_at=F.col("_metadata.file_modification_time"),

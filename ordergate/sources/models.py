@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordergate.layouts import Layout
 from ordergate.model.forest import ReorderModel
 from ordergate.model.scaler import Scaler
-from ordergate.sources.paths import escape_glob
+from ordergate.sources.paths import Location, escape_glob
 
 LIVE_VERSION = "v1.0"
 CANDIDATE_VERSION = "v1.1"
@@ -40,7 +40,8 @@ def load_model(
         models = models.where(F.col("model_version") == version)
     found = models.toArrow()
     if found.num_rows != 1:
-        raise ModelError(f"Expected one model {version or 'in all'} at {path}, not {len(found)}")
+        wanted = "one model" if version is None else f"one model {version}"
+        raise ModelError(f"Expected {wanted} at {path}, but found {found.num_rows}")
     saved = {name: column[0] for name, column in zip(found.column_names, found.columns)}
     version = saved["model_version"].as_py()
     try:
@@ -73,4 +74,6 @@ def load_scaler(spark: SparkSession, path: str) -> Scaler:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
+    if not Location(spark, path).exists():
+        raise ModelError(f"There is no model at {path}")
     return spark.read.schema(_SCHEMA).parquet(escape_glob(path))

@@ -34,6 +34,9 @@ class Location:
         """How many files and folders the path matches as a pattern."""
         return len(self._files.globStatus(self._path) or ())
 
+    def matches(self) -> list[str]:
+        return [found.getPath().toString() for found in self._files.globStatus(self._path) or ()]
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -90,6 +90,7 @@ def test_a_folder_is_read_line_for_line_across_splits(spark, tmp_path, settings)
     files = {
         "large.csv": csv(*(f"{user},1,2,3,0" for user in range(400))),
         "Süd 50%+[1]{a}.csv": "\r\na,b\r\nlone\rreturn\nno line feed",
+        "at 12:30.csv": "a\n",
         "zero.csv": "",
     }
     folder = read_csv_folder(spark, write_folder(tmp_path / "in [x]", files))

@@ -69,6 +69,8 @@ def test_a_malformed_model_is_refused(spark, tmp_path, fault):
 
 
 def test_a_missing_or_unsuitable_model_is_refused(spark, tmp_path):
+    with pytest.raises(ModelError, match="no model"):
+        load_model(spark, str(tmp_path / "nowhere"))
     with pytest.raises(ModelError, match="v9"):
         load_model(spark, save(tmp_path), "v9")
     with pytest.raises(ModelError, match="product features"):

@@ -34,7 +34,8 @@ class Feed:
     def deliver(self, *parts: int) -> None:
         for part in parts:
             rows = self._rows.take(list(range(part, len(self._rows), 3)))
-            pq.write_table(rows, self._target / f"part{part}.parquet")
+            pq.write_table(rows, self._target / ".draft")
+            (self._target / ".draft").rename(self._target / f"part{part}.parquet")
 
     def run_with_a_stop(self, run) -> None:
         self.deliver(2, 0)
@@ -143,17 +144,33 @@ def test_watched_folders_carry_files_from_arrival_to_the_log(spark, tmp_path, li
     try:
         ingesting.processAllAvailable()
         assert store.run_count() == 0
-        for name, text in {"a.csv": csv("1,2,3,4,1", "1,2,3,4,1"), "zero.csv": ""}.items():
+        for name, text in {"a.csv": csv("1,2,3,4,1", "1,2,3,4,1"), "z 0:00.csv": ""}.items():
             (tmp_path / name).write_text(text)
             (tmp_path / name).rename(Path(raw, name))
             ingesting.processAllAvailable()
     finally:
         ingesting.stop()
     ingested = tuples(store.table("files"), "file_name", "rows_valid")
-    assert ingested == [("a.csv", 1), ("zero.csv", 0)]
+    assert ingested == [("a.csv", 1), ("z 0:00.csv", 0)]
 
     log = PredictionLog(spark, tmp_path / "log")
     ledger = str(tmp_path / "ledger.txt")
     scoring = arrivals.score_folder(spark, store.good_folder, ledger, live, log.root, NO_RETRY)
     scoring.awaitTermination()
     assert tuples(log.predictions(), "file_name", "user_id") == [("good_a.csv", 1)]
+
+
+def test_both_stages_run_side_by_side(spark, awkward_dir, tmp_path, live):
+    feed = Feed(spark, awkward_dir, "raw_files", tmp_path)
+    often = Schedule("1 second", retries=0)
+    lines_path = table_path(awkward_dir, "raw_lines")
+    stages = arrivals.ingest_and_score(feed.stream, lines_path, live, str(tmp_path), often, often)
+    try:
+        feed.deliver(0, 1, 2)
+        for stage in stages:
+            stage.processAllAvailable()
+    finally:
+        for stage in stages:
+            stage.stop()
+    log = PredictionLog(spark, tmp_path / "scoring")
+    assert_holds(log.answers(), streams_sql.SCORED_RAW_ROWS, awkward_dir)
