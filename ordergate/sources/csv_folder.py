@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -12,14 +13,14 @@ from ordergate.functions.logic import named
 from ordergate.operators.frames import except_keys, fits_broadcast
 from ordergate.session import freeze
 from ordergate.sources.csv_files import CsvLines
+from ordergate.sources.paths import escape_glob
 from ordergate.sources.store import empty_table
 
 CSV_PATTERN = "*.csv"
 
-# Senders choose the names. Neither Hadoop's patterns nor the `.crc` files of its usual local file
-# system can cope with a colon, and a `.crc` file would also reject a file repaired by hand.
-_ANY_FILE_NAME = {
-    "__globPaths__": "false",
+# Hadoop's usual local file system looks for a `.crc` file beside each file. That fails for names
+# with a colon, and for files that were repaired by hand.
+_WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -32,8 +33,8 @@ def read_csv_folder(spark: SparkSession, folder: str, skip: DataFrame | None = N
     Files of zero bytes are listed, without a time of arrival. A file must be complete once it
     has its name. As everywhere in Spark, names that start with `.` or `_` are hidden.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=CSV_PATTERN, **_ANY_FILE_NAME)
-    uris = reader.load(str(folder)).inputFiles()
+    index = spark.read.load(escape_glob(folder), format="binaryFile", pathGlobFilter=CSV_PATTERN)
+    uris = index.inputFiles()
     listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     listing = listing.withColumn("file_name", _file_name(F.col("uri")))
     if skip is not None:
@@ -54,8 +55,7 @@ def _scan(spark: SparkSession, uris: list[str]) -> DataFrame:
 
     They are frozen because Spark would split the files anew if executors came or went.
     """
-    paths = [unquote(uri) for uri in uris]
-    text = spark.read.options(**_ANY_FILE_NAME).text(paths, lineSep="\n")
+    text = _read_text(spark, [unquote(uri) for uri in uris])
     columns = named(
         file_name=_file_name(F.col("_metadata.file_path")),
         arrived_at=F.col("_metadata.file_modification_time"),
@@ -66,6 +66,28 @@ def _scan(spark: SparkSession, uris: list[str]) -> DataFrame:
     return freeze(text.select(*columns))
 
 
+def _read_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """`value` and `_metadata` of the files' lines, whatever characters the paths hold.
+
+    Hadoop cannot match a pattern with a colon in a name, so such a path is read with patterns
+    turned off. That takes a scan of its own: of several such paths, Spark reads each many times.
+    """
+
+    def scan(these: list[str], as_patterns: bool) -> DataFrame:
+        reader = spark.read.options(__globPaths__=as_patterns, **_WITHOUT_CHECKSUM_FILES)
+        return reader.text(these, lineSep="\n").select("value", "_metadata")
+
+    patterns, scans = [], []
+    for path in paths:
+        if escape_glob(path) != path and ":" in path.rpartition("/")[2]:
+            scans.append(scan([path], as_patterns=False))
+        else:
+            patterns.append(escape_glob(path))
+    if patterns:
+        scans.append(scan(patterns, as_patterns=True))
+    return reduce(DataFrame.union, scans)
+
+
 def _split_shifts(scan: DataFrame) -> DataFrame:
     """Per split, the `shift` that turns its counter into the line numbers of its file."""
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
