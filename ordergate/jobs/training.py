@@ -25,6 +25,7 @@ from ordergate.model.forest import ReorderModel
 from ordergate.model.scaler import feature_statistics
 from ordergate.model.splits import stratified_folds, stratified_split
 from ordergate.model.training import DEEP, SHALLOW, ForestSettings, TrainingSet
+from ordergate.operators.frames import spread
 from ordergate.operators.parsing import parse_lines
 from ordergate.operators.validation import good_rows
 from ordergate.session import freeze, run_together
@@ -88,8 +89,8 @@ def train(data: DataFrame, output: str, recipe: Recipe = USER_MODEL) -> Outcome:
     run = RunStore(spark, output).begin()
     run.write("model", model_row(spark, examples.fit(recipe.settings, recipe.version)))
 
-    probability = load_model(spark, run.path("model")).probability()
-    run.write("predictions", rows.select(row_id, LABEL, "split", probability.alias("probability")))
+    probability = load_model(spark, run.path("model")).probability().alias("probability")
+    run.write("predictions", spread(rows, row_id).select(row_id, LABEL, "split", probability))
     held_out = metrics.tally(run.read("predictions").where(~_is_train()), "probability")
     summary, quality, classes = run_together(
         spark,
@@ -189,7 +190,7 @@ def tune_depth(
     rows = stratified_split(labelled.usable_rows(data, layout), row_id, seed=recipe.settings.seed)
     examples = TrainingSet.prepare(rows.where(_is_train()), layout, row_id)
     run = RunStore(spark, output).begin()
-    held_out = rows.where(~_is_train())
+    held_out = spread(rows.where(~_is_train()), row_id)
     trials = []
     for depth in depths:
         model = examples.fit(replace(recipe.settings, max_depth=depth), recipe.version)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from ordergate.functions.draws import DEFAULT_SEED, below, draw, happens
-from ordergate.functions.logic import or_zero
+from ordergate.functions.logic import named, or_zero
 from ordergate.functions.numbers import without_nan
 from ordergate.layouts import USER_ID, require_columns
 from ordergate.operators.frames import repeat_rows
@@ -46,38 +46,38 @@ def corrupt(data: DataFrame, order: str, probability: float, seed: int = DEFAULT
     columns = [name for name in data.columns if name != order]
     chance = random.Random(f"{seed}/file")
     dropped = chance.choice(columns) if chance.random() < DROP_CHANCE else None
-    rows = _damage_cells(data, order, probability, seed)
-    if dropped:
-        rows = rows.withColumn(dropped, F.lit(None).cast("string"))
-
-    if chance.random() < probability:
-        rows = freeze(append_samples(rows, order, probability, seed=seed))
-    else:
-        rows = rows.withColumn("copy_no", F.lit(0))
-
-    if chance.random() < probability and USER_ID.name in set(columns) - {dropped}:
+    gets_copies = chance.random() < probability
+    gets_bad_user = chance.random() < probability
+
+    # A cell's fault follows from its row's key, so a copy is damaged just like its original.
+    rows = data.withColumn("copy_no", F.lit(0))
+    if gets_copies:
+        rows = freeze(append_samples(data, order, probability, seed=seed))
+    faults = {name: _fault(name, order, probability, seed) for name in columns}
+    drawn = rows.withColumns({f"{name}_fault": fault for name, fault in faults.items()})
+    cells = {
+        name: _cell(data.schema[name], F.lit(True) if turn is None else F.col(order) <= turn)
+        for name, turn in _first_wrong_types(data, order, faults).items()
+    }
+    if gets_bad_user and USER_ID.name in cells:
         lot = draw(seed, "format", order, "copy_no")
-        (drawn,) = rows.select(F.min(lot)).first()
-        user_id = F.when(lot == drawn, INVALID_USER_ID).otherwise(F.col(USER_ID.name))
-        rows = rows.withColumn(USER_ID.name, user_id)
-    return Damaged(rows.select(order, "copy_no", *columns), dropped)
+        (lowest,) = rows.select(F.min(lot)).first()
+        cells[USER_ID.name] = F.when(lot == lowest, INVALID_USER_ID).otherwise(cells[USER_ID.name])
+    if dropped:
+        cells[dropped] = F.lit(None).cast("string")
+    known = drawn.withColumns({name: without_nan(name) for name in columns})
+    return Damaged(known.select(order, "copy_no", *named(**cells)), dropped)
 
 
-def _damage_cells(data: DataFrame, order: str, probability: float, seed: int) -> DataFrame:
-    """Which faults apply depends on whether the column still holds only numbers.
+def _first_wrong_types(
+    data: DataFrame, order: str, faults: Mapping[str, Column]
+) -> dict[str, int | None]:
+    """Per column, the row from which it no longer holds only numbers, so that other faults apply.
 
-    That ends at its first wrong type, and the draws alone say where that is. One aggregation
-    finds that row for every column, and each cell is then damaged on its own.
+    The draws alone say where that is, and each cell can then be damaged on its own.
     """
-    names = [name for name in data.columns if name != order]
-    faults = {f"{name}_fault": _fault(name, order, probability, seed) for name in names}
-    drawn = data.withColumns({name: without_nan(name) for name in names} | faults)
-    first_texts = drawn.agg(*(F.min(F.when(F.col(name) == _TYPE, F.col(order))) for name in faults))
-    cells = {
-        name: _cell(data.schema[name], F.lit(True) if row is None else F.col(order) <= row)
-        for name, row in zip(names, first_texts.first(), strict=True)
-    }
-    return drawn.withColumns(cells).drop(*faults)
+    firsts = {name: F.min(F.when(fault == _TYPE, F.col(order))) for name, fault in faults.items()}
+    return data.agg(*named(**firsts)).first().asDict()
 
 
 def _fault(name: str, order: str, probability: float, seed: int) -> Column:

@@ -37,9 +37,14 @@ def keep_parsed(frame: DataFrame, condition: Column) -> DataFrame:
 
 
 def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
-    """Share out a scan with fewer splits than there are cores. Larger scans stay as they are."""
+    """Share out a scan that may leave cores idle. Larger scans stay as they are.
+
+    Spark cuts a few small files into one split per core, but Parquet is read by whole row
+    groups, so most of those splits can be empty.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    is_wide = len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores
+    return scan if is_wide else scan.repartition(cores, *keys)
 
 
 def task_count(source: DataFrame) -> int:

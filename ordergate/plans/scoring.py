@@ -12,6 +12,7 @@ from ordergate.jobs import scoring
 from ordergate.jobs.prediction_log import PredictionLog
 from ordergate.layouts import LABEL, USER
 from ordergate.operators import pending, records
+from ordergate.operators.frames import spread
 from ordergate.operators.parsing import ParsedFiles
 from ordergate.plans.models import live_model
 from ordergate.session import work_folder
@@ -27,7 +28,7 @@ def open_ledger(spark: SparkSession, data_dir: str) -> Ledger:
 
 
 def _good_files(spark: SparkSession, data_dir: str) -> CsvTexts:
-    return CsvTexts(read_table(spark, data_dir, "good_files"))
+    return CsvTexts(spread(read_table(spark, data_dir, "good_files"), "file_name"))
 
 
 def _listed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from ordergate.jobs.prediction_log import PredictionLog
 from ordergate.layouts import LABEL, PRODUCT, USER
 from ordergate.model.forest import ReorderModel
 from ordergate.operators import requests, uploads
+from ordergate.operators.frames import spread
 from ordergate.operators.parsing import ParsedFiles, parse_texts
 from ordergate.plans.models import live_model, product_model
 from ordergate.session import work_folder
@@ -60,13 +61,17 @@ def build_prediction_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.responses(scored, model.version)
 
 
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "uploads"), "upload_id")
+
+
 def _parsed_uploads(spark: SparkSession, data_dir: str) -> ParsedFiles:
-    return parse_texts(CsvTexts(read_table(spark, data_dir, "uploads"), key="upload_id"))
+    return parse_texts(CsvTexts(_uploads(spark, data_dir), key="upload_id"))
 
 
 def _score_uploads(spark: SparkSession, data_dir: str, model: ReorderModel) -> DataFrame:
     output = work_folder(spark, "uploads")
-    serving.score_uploads(read_table(spark, data_dir, "uploads"), model, output)
+    serving.score_uploads(_uploads(spark, data_dir), model, output)
     answers = PredictionLog(spark, output).answers(model.layout)
     return answers.select("upload_id", "line_no", *model.layout.required, LABEL, "probability")
 
