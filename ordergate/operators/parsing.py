@@ -182,8 +182,8 @@ def parse_lines(files: CsvLines, typed: bool = False) -> ParsedLines:
     name_bytes = F.octet_length("file_name")
     if files.partial and fits_broadcast(files.listing, name_bytes):
         lines = lines.join(F.broadcast(files.listing.select("file_name")), "file_name", "left_semi")
-    summaries = files.listing.join(_summarize(lines, typed), "file_name", "left")
-    described = freeze(_with_status(summaries))
+    summaries = _with_header_text(freeze(_summarize(lines, typed)), files.lines)
+    described = freeze(_with_status(files.listing.join(summaries, "file_name", "left")))
     # The header is held as text and as an array; jobs may add two output names.
     row_bytes = 3 * name_bytes + 2 * F.octet_length("header_text") + 20 * F.col("header_width")
     return ParsedLines(described, lines, fits_broadcast(described, row_bytes, F.size("lanes")))
@@ -197,20 +197,18 @@ def _filled_line_no() -> Column:
 def _summarize(lines: DataFrame, typed: bool) -> DataFrame:
     """One row per file that has lines, built from one row per lane and text position.
 
+    Only numbers and flags are aggregated, which Spark does in a hash table. Keeping a text, such
+    as the header, would make it sort all lines.
+
     The header is text too, and is not known yet. So each position remembers its last line with
     text, and counts as a text column if that line comes after the header.
     """
-    # A line that is not plain gives one row per cell. Only the first of them keeps its text.
-    per_cell = {
-        "line_text": F.when(or_zero("nth") == 0, F.col("line_text")),
-        "position": F.when(F.col("text") != "", F.col("nth")),
-    }
     return (
         lines.withColumn("content", csv_text.line_content())
-        .select("*", *_line_facts(typed))
+        .select("file_name", "lane", *_line_facts(typed))
         .select("*", F.posexplode_outer("texts").alias("nth", "text"))
-        .withColumns(per_cell)
-        .groupBy("sort_prefix", "file_name", "lane", "position")
+        .withColumn("position", F.when(F.col("text") != "", F.col("nth")))
+        .groupBy("file_name", "lane", "position")
         .agg(*_lane_summary())
         .groupBy("file_name")
         .agg(*_file_summary(typed))
@@ -220,26 +218,25 @@ def _summarize(lines: DataFrame, typed: bool) -> DataFrame:
 @cache
 def _line_facts(typed: bool) -> Sequence[Column]:
     return named(
-        # The aggregate sorts by its keys, and file names tend to share a long prefix.
-        sort_prefix=F.hash("file_name"),
         filled_line_no=_filled_line_no(),
         width=csv_text.count_cells(F.col("content")),
+        garbled=~F.is_valid_utf8("line_text"),
         texts=csv_text.text_cells() if typed else F.lit(None).cast("array<string>"),
     )
 
 
 @cache
 def _lane_summary() -> Sequence[Column]:
-    filled_line_no = F.when(F.isnotnull("line_text"), F.col("filled_line_no"))
+    # A line that is not plain gives one row per cell, of which the first stands for the line.
+    is_line = or_zero("nth") == 0
     return named(
-        first_text=F.min_by("line_text", filled_line_no),
-        first_line_no=F.min(filled_line_no),
+        first_line_no=F.min("filled_line_no"),
         last_line_no=F.max("filled_line_no"),
-        lines_total=F.count("line_text"),
-        filled_lines=F.count(filled_line_no),
+        lines_total=F.count_if(is_line),
+        filled_lines=F.count_if(is_line & F.isnotnull("filled_line_no")),
         widest=F.max("width"),
         misquoted=F.bool_or(F.isnull("width")),
-        garbled=F.bool_or(~F.is_valid_utf8("line_text")),
+        garbled=F.bool_or("garbled"),
     )
 
 
@@ -247,7 +244,6 @@ def _lane_summary() -> Sequence[Column]:
 def _file_summary(typed: bool) -> Sequence[Column]:
     header_line_no = F.min("first_line_no")
     summary = {
-        "header_text": F.min_by("first_text", "first_line_no"),
         "header_line_no": header_line_no,
         "lines_total": F.sum("lines_total"),
         "filled_lines": F.sum("filled_lines"),
@@ -264,6 +260,15 @@ def _file_summary(typed: bool) -> Sequence[Column]:
     return named(**summary)
 
 
+def _with_header_text(summaries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Look up each file's header. Headers come early, so the scan drops nearly all lines."""
+    (latest,) = summaries.select(F.max("header_line_no")).first()
+    early_lines = lines.where(F.col("line_no") <= F.lit(latest)).select(
+        "file_name", *named(header_line_no=F.col("line_no"), header_text=F.col("line_text"))
+    )
+    return summaries.join(early_lines, ["file_name", "header_line_no"], "left")
+
+
 def _with_status(summaries: DataFrame) -> DataFrame:
     status = F.col("status")
     outcome = {

@@ -85,6 +85,15 @@ def test_columns_are_matched_by_name_and_the_first_of_two_counts(spark):
     ]
 
 
+def test_a_header_is_found_however_far_down_and_whatever_it_holds(spark):
+    files = {"late.csv": "\n" * 9000 + "a,b\n1,2\n", "numbers.csv": "1,2\nx,y\n3,4\n"}
+    described = parse_lines(as_lines(spark, files)).files
+    assert tuples(described, "file_name", "header", "header_line_no", "rows_total") == [
+        ("late.csv", ["a", "b"], 9001, 1),
+        ("numbers.csv", ["1", "2"], 1, 2),
+    ]
+
+
 def test_a_folder_is_read_line_for_line_across_splits(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", 500)
     files = {
