@@ -18,7 +18,7 @@ from ordergate.operators import cell_noise, chunking, file_errors
 from ordergate.operators.csv_tables import parse_strictly
 from ordergate.session import run_together
 from ordergate.sources.csv_files import CsvLines
-from ordergate.sources.text_files import export_csv, file_lines, write_files
+from ordergate.sources.text_files import PART_BITS, export_csv, file_lines, write_files
 
 logger = logging.getLogger(__name__)
 
@@ -86,10 +86,16 @@ def _write_lines(placed: DataFrame, header: Column, text: Column, folder: str) -
 def write_damaged_copy(
     data: DataFrame, order: str, folder: str, probability: float, seed: int = DEFAULT_SEED
 ) -> cell_noise.Damaged:
-    """Damage a data set cell by cell. Its CSV parts hold the rows in order, then the copies."""
+    """Damage a data set cell by cell, and write the rows in order, then the copies.
+
+    The gate finds copies only within a file, so up to 2^PART_BITS rows stay in one.
+    """
     damaged = cell_noise.corrupt(data, order, probability, seed)
     kept = [name for name in data.columns if name not in (order, damaged.dropped_column)]
-    export_csv(damaged.rows.orderBy("copy_no", order).select(*kept), folder)
+    rows = damaged.rows
+    if rows.count() <= 1 << PART_BITS:
+        rows = rows.repartition(1).sortWithinPartitions("copy_no", order)
+    export_csv(rows.select(*kept), folder)
     return damaged
 
 

@@ -15,7 +15,7 @@ from ordergate.functions.logic import named, or_zero
 from ordergate.functions.numbers import without_nan
 from ordergate.layouts import USER_ID, require_columns
 from ordergate.operators.frames import repeat_rows
-from ordergate.operators.ordering import number_rows
+from ordergate.operators.ordering import Ranked, number_rows, rank_rows
 from ordergate.session import freeze
 
 # What the damage looks like, the chance of losing a column, and the least share of copies.
@@ -27,10 +27,14 @@ DROP_CHANCE = 0.05
 MIN_COPY_SHARE = 0.1
 
 _FAULTS = _NULL, _RANGE, _CATEGORY, _TYPE = range(4)
+_RANK = "rank_in_file"
 
 
 class Damaged(NamedTuple):
-    """`rows` has the order column, `copy_no` and the cells as text; a dropped column is null."""
+    """`rows` has the order column, `copy_no` and the cells as text; a dropped column is null.
+
+    Its partitions hold the original rows in order, and then the copies.
+    """
 
     rows: DataFrame
     dropped_column: str | None
@@ -50,9 +54,10 @@ def corrupt(data: DataFrame, order: str, probability: float, seed: int = DEFAULT
     gets_bad_user = chance.random() < probability
 
     # A cell's fault follows from its row's key, so a copy is damaged just like its original.
-    rows = data.withColumn("copy_no", F.lit(0))
+    in_order = rank_rows(data, [order], into=_RANK)
+    rows = in_order.rows.withColumn("copy_no", F.lit(0))
     if gets_copies:
-        rows = freeze(append_samples(data, order, probability, seed=seed))
+        rows = rows.unionByName(freeze(_sample(in_order, _copy_share(probability), seed)))
     faults = {name: _fault(name, order, probability, seed) for name in columns}
     drawn = rows.withColumns({f"{name}_fault": fault for name, fault in faults.items()})
     cells = {
@@ -69,6 +74,22 @@ def corrupt(data: DataFrame, order: str, probability: float, seed: int = DEFAULT
     return Damaged(known.select(order, "copy_no", *named(**cells)), dropped)
 
 
+def _sample(ranked: Ranked, share: float, seed: int) -> DataFrame:
+    """That share of all rows, drawn with replacement; `copy_no` numbers each row's copies."""
+    draws = ranked.rows.sparkSession.range(round(ranked.total * share))
+    drawn_rank = below(draw(seed, "sample", "id"), max(ranked.total, 1)) + 1
+    copies = draws.groupBy(drawn_rank.alias(_RANK)).agg(F.count("*").alias("copy_no"))
+    return ranked.rows.join(copies, _RANK).withColumn(
+        "copy_no", F.explode(F.sequence(F.lit(1), F.col("copy_no").cast("int")))
+    )
+
+
+def _copy_share(probability: float) -> float:
+    if not 0 <= probability <= 1:
+        raise ValueError(f"A probability must lie in 0..1, not {probability}")
+    return max(probability / 2, MIN_COPY_SHARE)
+
+
 def _first_wrong_types(
     data: DataFrame, order: str, faults: Mapping[str, Column]
 ) -> dict[str, int | None]:
@@ -113,9 +134,7 @@ def append_samples(
     The sample's share is half the probability, but at least MIN_COPY_SHARE. `copy_no` is 0 for
     the original rows and numbers each row's copies from 1.
     """
-    if not 0 <= probability <= 1:
-        raise ValueError(f"A probability must lie in 0..1, not {probability}")
-    share = max(probability / 2, MIN_COPY_SHARE)
+    share = _copy_share(probability)
     size = F.col("count")
     draws = repeat_rows(rows.groupBy(*groups).count(), groups, F.rint(size * share), "draw_no")
     position = below(draw(seed, "sample", *groups, "draw_no"), size) + 1

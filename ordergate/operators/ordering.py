@@ -75,8 +75,9 @@ def _running_sum(
     carry = _running_sum(sums, block_sum, block, groups, into, block_bits[1:]).select(
         *keys, (F.col(into) - block_sum).alias("carried")
     )
+    # Without groups the carries lie in one partition, and the join would move all rows there.
     return (
-        blocked.join(carry, keys)
+        blocked.join(carry.repartition(*keys), keys)
         .withColumn(into, F.col("carried") + running(keys))
         .drop(block, "carried")
     )

@@ -137,6 +137,23 @@ def test_a_dropped_column_is_not_written(spark, tmp_path, monkeypatch):
     assert list(csv.DictReader(text.splitlines())) == [kept] * 3
 
 
+@pytest.mark.parametrize("part_bits", [7, 9], ids=["in parts", "in one file"])
+def test_a_damaged_copy_holds_the_rows_in_order_and_then_the_copies(
+    spark, tmp_path, settings, monkeypatch, part_bits
+):
+    monkeypatch.setattr(datasets, "PART_BITS", part_bits)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    data = orders(spark, 200).repartition(5)
+    rows, _ = datasets.write_damaged_copy(data, "row_no", tmp_path / "copy", 1.0)
+    parts = read_folder(tmp_path / "copy", "*.csv").values()
+    written = [line for part in parts for line in part.splitlines()[1:]]
+    in_order = tuples(rows, "copy_no", "row_no", *ORDER)
+    expected = [",".join(cell or "" for cell in row[2:]) for row in in_order]
+    assert (len(parts) == 1) == (len(written) <= 2**part_bits)
+    assert written[:200] == expected[:200]
+    assert sorted(written[200:]) == sorted(expected[200:])
+
+
 def test_awkward_orders_keep_their_rows_and_their_gaps(spark, awkward_dir):
     source = read_table(spark, awkward_dir, "user_orders")
     damaged = queries.corrupt_dataset(spark, awkward_dir)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordergate.operators import frames, history, lanes, ordering, validation
+from ordergate.operators import cell_noise, frames, history, lanes, ordering, validation
 from ordergate.operators.parsing import parse_lines
 from ordergate.plans import datasets, ingestion, ingestion_sql, models, serving
 from ordergate.plans import history as history_queries
@@ -87,6 +87,16 @@ def test_row_numbers_equal_those_of_a_plain_window(spark, as_if_large):
     assert largest_task_share(ranked.rows) < 0.3
 
 
+def test_rows_without_groups_are_numbered_by_many_tasks(spark, as_if_large):
+    numbered = ordering.number_rows(spark.range(0, 40_000_000, 1000), "id")
+    assert largest_task_share(numbered) < 0.3
+
+
+def test_one_data_set_is_damaged_by_many_tasks(spark, as_if_large):
+    data = spark.range(40_000).withColumn("order_dow", F.col("id") % 7)
+    assert largest_task_share(cell_noise.corrupt(data, "id", probability=1.0).rows) < 0.3
+
+
 def test_a_huge_number_of_copies_is_shared_among_tasks(spark):
     copies = frames.repeat_rows(spark.range(1), ["id"], F.lit(3_000_001), into="copy")
     assert copies.agg(F.count("*"), F.min("copy"), F.max("copy")).first() == (3_000_001, 0, 3e6)
