@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 from statistics import fmean
 from typing import Any
@@ -192,8 +192,7 @@ def tune_depth(
     run = RunStore(spark, output).begin()
     held_out = spread(rows.where(~_is_train()), row_id)
     trials = []
-    for depth in depths:
-        model = examples.fit(replace(recipe.settings, max_depth=depth), recipe.version)
+    for depth, model in zip(depths, examples.fit_depths(recipe.settings, recipe.version, depths)):
         table = f"predictions/max_depth={depth}"
         run.write(table, held_out.select(row_id, LABEL, model.probability().alias("probability")))
         quality = metrics.quality(metrics.tally(run.read(table), "probability")).first()

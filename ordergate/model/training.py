@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -15,16 +13,18 @@ from pyspark.sql import functions as F
 
 from ordergate.functions.draws import DEFAULT_SEED, below, draw
 from ordergate.layouts import LABEL, Layout
-from ordergate.model.forest import NODE, ReorderModel
+from ordergate.model.forest import ReorderModel
+from ordergate.model.grown_forest import GrownForest
 from ordergate.model.scaler import Scaler, feature_statistics
-from ordergate.session import freeze
+from ordergate.session import freeze, run_together
 
 # Equal rows are learnt from as this many weighted rows at most.
 BAGS = 8
 # Enough split points to tell all 134 aisles apart.
 MAX_BINS = 134
-
-_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# Every task of a fit shuffles a histogram per tree node, however few examples it holds. A further
+# task pays only from about this many examples.
+EXAMPLES_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -55,26 +55,42 @@ class TrainingSet:
     @classmethod
     def prepare(cls, rows: DataFrame, layout: Layout, *row_id: str) -> TrainingSet:
         """From usable rows. Their order and partitioning do not affect the result."""
+        spark = rows.sparkSession
         features = layout.feature_names
-        statistics = feature_statistics(rows, features).collect()
+        keys = [*features, LABEL, "bag"]
+        dealt = rows.withColumn("bag", below(draw(DEFAULT_SEED, "bag", *row_id), BAGS))
+        statistics, bags = run_together(
+            spark,
+            feature_statistics(rows, features).collect,
+            lambda: freeze(dealt.groupBy(*keys).agg(F.count("*").alias("weight"))),
+        )
         size = statistics[0].rows_used
         if not size:
             raise ValueError("There are no usable rows to learn from")
         scaler = Scaler.from_statistics(statistics)
-        keys = [*features, LABEL, "bag"]
-        bags = (
-            rows.withColumn("bag", below(draw(DEFAULT_SEED, "bag", *row_id), BAGS))
-            .groupBy(*keys)
-            .agg(F.count("*").alias("weight"))
-            .repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
-            .sortWithinPartitions(*keys)
-            .withColumns(scaler.standardized())
-        )
-        examples = VectorAssembler(inputCols=features, outputCol="features").transform(bags)
+
+        useful_tasks = math.ceil(bags.count() / EXAMPLES_PER_TASK)
+        tasks = min(useful_tasks, spark.sparkContext.defaultParallelism)
+        in_order = bags.repartition(tasks, F.xxhash64(*keys)).sortWithinPartitions(*keys)
+        assembler = VectorAssembler(inputCols=features, outputCol="features")
+        examples = assembler.transform(in_order.withColumns(scaler.standardized()))
         return cls(freeze(examples.select("features", LABEL, "weight")), scaler, size)
 
     def fit(self, settings: ForestSettings, version: str) -> ReorderModel:
-        return ReorderModel(version, self.scaler, forest_nodes(self.fit_forest(settings)))
+        (model,) = self.fit_depths(settings, version, [settings.max_depth])
+        return model
+
+    def fit_depths(
+        self, settings: ForestSettings, version: str, depths: Sequence[int]
+    ) -> Iterator[ReorderModel]:
+        """A model for each of several depths, at the cost of the deepest alone.
+
+        Trees grow level by level, one pass over the examples each, and no level looks ahead. The
+        top of a deep forest therefore is a forest of that smaller depth.
+        """
+        forest = self.fit_forest(replace(settings, max_depth=max(depths)))
+        grown = GrownForest.of(self.examples.sparkSession, forest)
+        return (ReorderModel(version, self.scaler, grown.nodes(depth)) for depth in depths)
 
     def fit_forest(self, settings: ForestSettings) -> RandomForestRegressionModel:
         """Regress on the 0/1 label, whose variance is half its Gini impurity.
@@ -96,24 +112,3 @@ class TrainingSet:
             cacheNodeIds=True,
             seed=settings.seed,
         ).fit(self.examples)
-
-
-def forest_nodes(forest: RandomForestRegressionModel) -> pa.ListArray:
-    """The forest as lists of NODE. Spark describes each tree depth first, at full precision."""
-    described = _NODE_LINE.finditer(forest.toDebugString)
-    return pa.array([_subtree(described, 0) for _ in range(forest.getNumTrees)], pa.list_(NODE))
-
-
-def _subtree(described: Iterator[re.Match], position: int) -> list[dict]:
-    feature, threshold, share = next(described).groups()
-    if share is not None:
-        return [{"positive_share": float(share)}]
-    low = _subtree(described, position + 1)
-    high = _subtree(described, position + 1 + len(low))
-    node = {
-        "feature": int(feature),
-        "threshold": float(threshold),
-        "low_child": position + 1,
-        "high_child": position + 1 + len(low),
-    }
-    return [node, *low, *high]

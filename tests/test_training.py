@@ -12,8 +12,9 @@ from ordergate.jobs import training
 from ordergate.layouts import LABEL, PRODUCT, USER
 from ordergate.model import metrics, splits
 from ordergate.model.forest import ReorderModel
+from ordergate.model.grown_forest import GrownForest
 from ordergate.model.labelled import usable_rows
-from ordergate.model.training import DEEP, SHALLOW, ForestSettings, TrainingSet, forest_nodes
+from ordergate.model.training import DEEP, SHALLOW, ForestSettings, TrainingSet
 from ordergate.plans import training as queries
 from ordergate.plans.ingestion_sql import GOOD_ROWS
 from ordergate.plans.models import DATA_SETS
@@ -81,12 +82,21 @@ def test_the_stored_trees_predict_what_spark_fitted(spark):
     data = frame(spark, rows, ORDERS_SCHEMA)
     examples = TrainingSet.prepare(data, USER, "row_no")
     forest = examples.fit_forest(ForestSettings(max_depth=5, min_leaf_rows=5, trees=7))
-    model = ReorderModel("test", examples.scaler, forest_nodes(forest))
+    model = ReorderModel("test", examples.scaler, GrownForest.of(spark, forest).nodes(5))
     fitted = tuples(forest.transform(examples.examples), "prediction")
     assert len(set(fitted)) > 20
     np.testing.assert_allclose(tuples(data.select(model.probability())), fitted, atol=1e-12)
 
 
+def test_a_deep_tree_cut_back_equals_one_grown_to_that_depth(spark):
+    rows = [(row, 1, row % 7, row % 24, row % 31, int(row % 31 < row % 17)) for row in range(999)]
+    examples = TrainingSet.prepare(frame(spark, rows, ORDERS_SCHEMA), USER, "row_no")
+    settings = ForestSettings(max_depth=3, min_leaf_rows=5, trees=1)
+    cut_back, deep = examples.fit_depths(settings, "test", [3, 6])
+    assert cut_back.nodes.equals(examples.fit(settings, "test").nodes)
+    assert [depth_of(model.nodes[0].as_py()) for model in (cut_back, deep)] == [3, 6]
+
+
 def test_copies_of_a_row_weigh_as_much_as_there_are_of_them(spark):
     early = F.col("id") % 2 == 0
     lot = F.pmod(F.xxhash64("id"), F.lit(10))
