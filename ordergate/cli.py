@@ -20,10 +20,11 @@ from ordergate.operators import uploads
 from ordergate.operators.chunking import ROWS_PER_FILE
 from ordergate.operators.csv_tables import typed_table
 from ordergate.operators.file_errors import DAMAGED_SHARE
-from ordergate.operators.history import DEFAULT_LIMIT, Search
+from ordergate.operators.history import DEFAULT_LIMIT, Search, dashboard
 from ordergate.session import build_session
 from ordergate.sources.csv_folder import read_csv_folder
 from ordergate.sources.models import load_model
+from ordergate.sources.text_files import export_csv
 from ordergate.streaming import arrivals
 
 
@@ -35,10 +36,10 @@ def _data_set(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Namespace) -> object:
     """Validate the new files of a raw folder, and route their rows."""
-    layout = LAYOUTS[args.layout]
+    job = (spark, args.input, args.output, LAYOUTS[args.layout])
     if args.watch:
-        return arrivals.ingest_folder(spark, args.input, args.output, layout).awaitTermination()
-    return ingestion.ingest_folder(spark, args.input, args.output, layout)
+        return arrivals.ingest_folder(*job, max_files=args.max_files).awaitTermination()
+    return ingestion.ingest_folder(*job, max_files=args.max_files)
 
 
 def report(spark: SparkSession, args: Namespace) -> object:
@@ -53,8 +54,8 @@ def score(spark: SparkSession, args: Namespace) -> object:
     model = load_model(spark, args.model, args.version, USER)
     job = (spark, args.input, args.ledger, model, args.output)
     if args.watch:
-        return arrivals.score_folder(*job).awaitTermination()
-    return scoring.score_folder(*job)
+        return arrivals.score_folder(*job, strict=args.strict).awaitTermination()
+    return scoring.score_folder(*job, strict=args.strict)
 
 
 def serve(spark: SparkSession, args: Namespace) -> object:
@@ -90,11 +91,22 @@ def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise ArgumentTypeError(f"there is no query {name}") from error
 
 
+def _searched(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Search]:
+    wanted = Search(args.user, args.start, args.end, args.source, args.limit)
+    if args.whole_end_day:
+        wanted = wanted.through_end_day()
+    return PredictionLog(spark, args.input).predictions_between(wanted.start, wanted.end), wanted
+
+
 def search(spark: SparkSession, args: Namespace) -> object:
     """Export the newest matching predictions of a log as CSV."""
-    wanted = Search(args.user, args.start, args.end, args.source, args.limit)
-    log = PredictionLog(spark, args.input).predictions()
-    return f"{history.export_search(log, wanted, args.output).count()} predictions"
+    return f"{history.export_search(*_searched(spark, args), args.output).count()} predictions"
+
+
+def summarize(spark: SparkSession, args: Namespace) -> object:
+    """Export the counts and daily reorder rate of a search's predictions as CSV."""
+    export_csv(dashboard(*_searched(spark, args)).orderBy("period"), args.output)
+    return args.output
 
 
 def train(spark: SparkSession, args: Namespace) -> object:
@@ -135,7 +147,7 @@ def _parser() -> ArgumentParser:
         added.add_argument("input")
         added.add_argument("output")
         for name, settings in options.items():
-            added.add_argument(f"--{name}", **settings)
+            added.add_argument(f"--{name.replace('_', '-')}", **settings)
 
     layout = {"choices": LAYOUTS, "default": USER.name}
     watch = {"action": "store_true", "help": "keep running, and take files as they arrive"}
@@ -145,21 +157,25 @@ def _parser() -> ArgumentParser:
         "model": {"required": True, "help": "the path of a saved model"},
         "version": {"help": "which model, if the path holds several"},
     }
-    command(ingest, layout=layout, watch=watch)
+    filters = {
+        "user": {"type": int},
+        "start": moment,
+        "end": moment,
+        "whole_end_day": {"action": "store_true", "help": "include all of the end's day"},
+        "source": {"default": "all"},
+        "limit": {"type": int, "default": DEFAULT_LIMIT},
+    }
+    max_files = {"type": int, "help": "take at most this many files per run"}
+    strict = {"action": "store_true", "help": "fail the run if any row cannot be scored"}
+    command(ingest, layout=layout, watch=watch, max_files=max_files)
     command(report)
-    command(score, ledger={"required": True}, watch=watch, **saved_model)
+    command(score, ledger={"required": True}, watch=watch, strict=strict, **saved_model)
     command(serve, **saved_model)
     command(score_uploads, **saved_model)
     command(score_table, **saved_model)
     command(query, name={"type": _ready_made, "required": True, "help": "as module.function"})
-    command(
-        search,
-        user={"type": int},
-        start=moment,
-        end=moment,
-        source={"default": "all"},
-        limit={"type": int, "default": DEFAULT_LIMIT},
-    )
+    command(search, **filters)
+    command(summarize, **filters)
     command(train, layout=layout)
     command(split, size={"type": int, "default": ROWS_PER_FILE}, files={"type": int})
     command(corrupt, probability={"type": float, "required": True}, seed=seed)

@@ -159,11 +159,18 @@ def _store_outcome(
 
 
 def ingest_folder(
-    spark: SparkSession, raw_folder: str, output: str, layout: Layout = USER
+    spark: SparkSession,
+    raw_folder: str,
+    output: str,
+    layout: Layout = USER,
+    max_files: int | None = None,
 ) -> IngestionSummary | None:
-    """`ingest` for a folder of CSV files. Files that were taken before are not opened."""
+    """`ingest` for a folder of CSV files. Files that were taken before are not opened.
+
+    With `max_files`, the run takes only that many, and the others wait for the next.
+    """
     taken = IngestionStore(spark, output).taken()
-    return ingest(read_csv_folder(spark, raw_folder, skip=taken), output, layout)
+    return ingest(read_csv_folder(spark, raw_folder, taken, max_files), output, layout)
 
 
 def read_folder_rows(spark: SparkSession, raw_folder: str, layout: Layout = USER) -> DataFrame:

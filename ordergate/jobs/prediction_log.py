@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,15 @@ _RESULT = """prediction_result int, probability decimal(6,4), source string, mod
 _JSON_INPUTS = "user_id bigint, input_features string"
 
 
+def _table(layout: Layout) -> str:
+    return f"{layout.name}_predictions"
+
+
+def _schema(layout: Layout) -> str:
+    inputs = _JSON_INPUTS if layout == USER else layout.feature_schema
+    return f"id bigint, {inputs}, {_RESULT}, {_ORIGIN}"
+
+
 @dataclass(frozen=True)
 class ScoringSummary:
     scored: int
@@ -34,8 +44,13 @@ class PredictionLog(RunStore):
     """User-level predictions hold their features as JSON, product-level ones as columns."""
 
     def predictions(self, layout: Layout = USER) -> DataFrame:
-        inputs = _JSON_INPUTS if layout == USER else layout.feature_schema
-        return self.read(f"{layout.name}_predictions", f"id bigint, {inputs}, {_RESULT}, {_ORIGIN}")
+        return self.read(_table(layout), _schema(layout))
+
+    def predictions_between(
+        self, start: date | datetime | None, end: date | datetime | None, layout: Layout = USER
+    ) -> DataFrame:
+        """The predictions created within this span. Other runs are neither listed nor opened."""
+        return self.read_runs(_table(layout), _schema(layout), self.runs_between(start, end))
 
     def answers(self, layout: Layout = USER) -> DataFrame:
         """The predictions as a caller gets them: typed features, `reordered` and `probability`."""
@@ -76,7 +91,7 @@ class PredictionLog(RunStore):
             ),
             *origin,
         )
-        table = f"{layout.name}_predictions"
+        table = _table(layout)
 
         def write_and_count() -> tuple[int, int, int | None]:
             run.write(table, rows)

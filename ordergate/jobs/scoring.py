@@ -26,6 +26,10 @@ from ordergate.sources.text_files import export_csv
 logger = logging.getLogger(__name__)
 
 
+class UnscorableRowError(ValueError):
+    """Strict scoring met a row that it cannot score."""
+
+
 def scored_files(log: PredictionLog) -> DataFrame:
     return log.keys("files", "file_name string")
 
@@ -37,26 +41,35 @@ def rejected_rows(log: PredictionLog) -> DataFrame:
 
 
 def score_files(
-    files: CsvFiles, ledger: Ledger, model: ReorderModel, output: str
+    files: CsvFiles, ledger: Ledger, model: ReorderModel, output: str, strict: bool = False
 ) -> ScoringSummary | None:
-    """One scoring run into the log at `output`; None if no file was there to be taken."""
+    """One scoring run into the log at `output`; None if no file was there to be taken.
+
+    Rows that cannot be scored are set aside. With `strict`, one such row fails the whole run
+    with UnscorableRowError instead: nothing is stored, and all files stay pending.
+    """
     log = PredictionLog(files.listing.sparkSession, output)
-    summary = log_pending_files(files, ledger, model, log)
+    summary = log_pending_files(files, ledger, model, log, strict)
     ledger.add(scored_files(log))
     return summary
 
 
 def score_folder(
-    spark: SparkSession, good_folder: str, ledger_file: str, model: ReorderModel, output: str
+    spark: SparkSession,
+    good_folder: str,
+    ledger_file: str,
+    model: ReorderModel,
+    output: str,
+    strict: bool = False,
 ) -> ScoringSummary | None:
     """`score_files` for a folder of CSV files and a text ledger. Listed files are not opened."""
     ledger = Ledger.from_file(spark, ledger_file)
     files = read_csv_folder(spark, good_folder, skip=ledger.names())
-    return score_files(files, ledger, model, output)
+    return score_files(files, ledger, model, output, strict)
 
 
 def log_pending_files(
-    files: CsvFiles, ledger: Ledger, model: ReorderModel, log: PredictionLog
+    files: CsvFiles, ledger: Ledger, model: ReorderModel, log: PredictionLog, strict: bool = False
 ) -> ScoringSummary | None:
     """The first half of a run. Unreadable files and files without features stay pending."""
     if model.layout != USER:
@@ -70,6 +83,11 @@ def log_pending_files(
         return None
 
     rows = records.scheduled_records(taken)
+    rejects = records.rejects(rows)
+    if strict and (row := rejects.first()):
+        raise UnscorableRowError(
+            f"Cannot score line {row.line_no} of {row.file_name}: {row.column_name} is {row.fault}"
+        )
     origin = [name for name in ("file_name", "good_name", "line_no") if name in rows.columns]
     source = F.lit(records.SCHEDULED).alias("source")
     summary = log.commit(
@@ -77,7 +95,7 @@ def log_pending_files(
         model.predict(records.scorable(rows, USER, *origin, source), LABEL),
         model,
         origin,
-        lambda: run.write("rejects", records.rejects(rows)),
+        lambda: run.write("rejects", rejects),
         lambda: run.write("files", taken.files.select("file_name")),
     )
     logger.info("Scored %d rows, of which %d will reorder", summary.scored, summary.will_reorder)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from dataclasses import dataclass, replace
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ordergate.functions.logic import all_of, named
 from ordergate.functions.sketches import distinct_estimate, distinct_sketch, quantiles
-from ordergate.functions.times import MICROS_PER_SECOND, instant, micros_between, utc_date
+from ordergate.functions.times import MICROS_PER_SECOND, as_utc, instant, micros_between, utc_date
 from ordergate.operators.lanes import with_group_facts
 from ordergate.operators.ordering import rank_rows, with_previous
 from ordergate.session import freeze
@@ -44,6 +44,12 @@ class Search:
     def past_week(cls, today: date, source: str = "all", limit: int = DEFAULT_LIMIT) -> Search:
         return cls(start=today - timedelta(days=DAYS_BACK), end=today, source=source, limit=limit)
 
+    def through_end_day(self) -> Search:
+        """The same search up to the last moment of its end day, which a date alone leaves out."""
+        if self.end is None:
+            return self
+        return replace(self, end=datetime.combine(as_utc(self.end).date(), time.max))
+
 
 def _newest_first() -> list[Column]:
     return [F.desc("created_at"), F.desc("id")]

@@ -27,8 +27,12 @@ _WITHOUT_CHECKSUM_FILES = {
 _SCAN_SCHEMA = "file_name string, arrived_at timestamp, split bigint, seq bigint, line_text string"
 
 
-def read_csv_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> CsvLines:
-    """The `.csv` files directly in `folder`, or that one file. Those in `skip` are not opened.
+def read_csv_folder(
+    spark: SparkSession, folder: str, skip: DataFrame | None = None, max_files: int | None = None
+) -> CsvLines:
+    """The `.csv` files directly in `folder`, or that one file.
+
+    Those in `skip` are not opened. `max_files` takes only that many of the rest, by name.
 
     Files of zero bytes are listed, without a time of arrival. A file must be complete once it
     has its name. As everywhere in Spark, names that start with `.` or `_` are hidden.
@@ -38,7 +42,13 @@ def read_csv_folder(spark: SparkSession, folder: str, skip: DataFrame | None = N
     listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     listing = listing.withColumn("file_name", _file_name(F.col("uri")))
     if skip is not None:
-        listing = freeze(except_keys(listing, skip, "file_name"))
+        listing = except_keys(listing, skip, "file_name")
+    if max_files is not None:
+        if max_files < 1:
+            raise ValueError(f"At least one file has to be taken, not {max_files}")
+        listing = listing.orderBy("file_name").limit(max_files)
+    if skip is not None or max_files is not None:
+        listing = freeze(listing)
         uris = listing.select("uri").toArrow()["uri"].to_pylist()
     scan = _scan(spark, uris) if uris else empty_table(spark, _SCAN_SCHEMA)
 

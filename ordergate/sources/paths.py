@@ -30,10 +30,6 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def count_matches(self) -> int:
-        """How many files and folders the path matches as a pattern."""
-        return len(self._files.globStatus(self._path) or ())
-
     def matches(self) -> list[str]:
         return [found.getPath().toString() for found in self._files.globStatus(self._path) or ()]
 

@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timezone
-from functools import cached_property
+from datetime import date, datetime, timezone
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordergate.functions.times import as_utc
 from ordergate.sources.paths import Location, escape_glob
 
 Schema = StructType | str
@@ -41,7 +42,28 @@ class RunStore:
         self.root = str(root).rstrip("/")
 
     def run_count(self) -> int:
-        return Location(self.spark, self.pattern("")).count_matches()
+        """Numbers have no gaps, so a binary search finds the last without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not Location(self.spark, self.run_folder(number)).exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def runs_between(self, start: date | datetime | None, end: date | datetime | None) -> range:
+        """The runs that started within this span; either end may be open."""
+
+        def started_at(number: int) -> datetime:
+            return datetime.fromisoformat(self.summary(number)["started_at"])
+
+        runs = range(1, self.run_count() + 1)
+        if start is not None:
+            runs = runs[bisect_left(runs, as_utc(start), key=started_at) :]
+        if end is not None:
+            runs = runs[: bisect_right(runs, as_utc(end), key=started_at)]
+        return runs
 
     def run_folder(self, number: int) -> str:
         return f"{self.root}/runs/{number:08d}"
@@ -105,23 +127,26 @@ class RunStore:
 
 
 class Run:
-    """The tables of one run, invisible to readers of the store until `commit`."""
+    """The tables of one run, invisible to readers of the store until `commit`.
+
+    `last_id` is the greatest id that earlier runs have used. `started_at` is never before their
+    starts, even if the clock is set back.
+    """
 
     def __init__(self, store: RunStore, number: int):
+        previous = store.summary(number - 1)
         self.store = store
         self.number = number
+        self.last_id = previous.get("last_id", 0)
         self.started_at = datetime.now(timezone.utc)
+        if previous:
+            self.started_at = max(self.started_at, datetime.fromisoformat(previous["started_at"]))
         self.folder = f"{store.root}/staging/{uuid.uuid4().hex}"
         self._schemas: dict[str, StructType] = {}
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
-    @cached_property
-    def last_id(self) -> int:
-        """The greatest id so far, as the run before reported it in its summary."""
-        return self.store.summary(self.number - 1).get("last_id", 0)
-
     def new_ids(self) -> Column:
         """Unique ids above `last_id`, with gaps. Report the greatest one to `commit`."""
         return F.monotonically_increasing_id() + (self.last_id + 1)

@@ -39,11 +39,18 @@ def ingest_folder(
     output: str,
     layout: Layout = USER,
     schedule: Schedule = EVERY_MINUTE,
+    max_files: int | None = None,
 ) -> StreamingQuery:
-    """Watch a folder of CSV files, and ingest it whenever a file has come in."""
+    """Watch a folder of CSV files, and ingest it whenever a file has come in.
+
+    A backlog is worked off in runs of `max_files`, so that a stop loses no more work than that.
+    """
 
     def job(batch: DataFrame) -> None:
-        ingestion.ingest_folder(batch.sparkSession, raw_folder, output, layout)
+        while True:
+            run = ingestion.ingest_folder(batch.sparkSession, raw_folder, output, layout, max_files)
+            if run is None or run.files != max_files:
+                return
 
     return start(_watch(spark, raw_folder), job, f"{output}/checkpoints/folder", schedule)
 
@@ -74,11 +81,12 @@ def score_folder(
     model: ReorderModel,
     output: str,
     schedule: Schedule = EVERY_TWO_MINUTES,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Watch a folder of CSV files, and score it whenever a file has come in."""
 
     def job(batch: DataFrame) -> None:
-        scoring.score_folder(batch.sparkSession, good_folder, ledger_file, model, output)
+        scoring.score_folder(batch.sparkSession, good_folder, ledger_file, model, output, strict)
 
     return start(_watch(spark, good_folder), job, f"{output}/checkpoints/folder", schedule)
 

@@ -33,6 +33,8 @@ def test_from_a_data_set_to_exported_predictions(run, tmp_path):
     options = ("--model", report["model"], "--ledger", tmp_path / "scored.txt")
     assert "scored=30" in run("score", gate / "good", log, *options)
     assert run("search", log, tmp_path / "found", "--user", 7) == "1 predictions"
+    figures = run("summarize", log, tmp_path / "figures", "--start", "2025-01-01")
+    assert "\ntotal,30," in "".join(read_folder(figures, "*.csv").values())
     assert run("score-table", data, tmp_path / "all", "--model", report["model"]) == "100 rows"
 
     run("corrupt", data, tmp_path / "damaged", "--probability", 0.4)

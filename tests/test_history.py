@@ -38,6 +38,8 @@ def log(spark):
         (Search(user_id=0), []),
         (Search(start=NOON), [3, 2]),
         (Search(end=NOON.date()), [1]),
+        (Search(end=NOON.date()).through_end_day(), [3, 2, 1]),
+        (Search(end=NOON - timedelta(days=1)).through_end_day(), []),
     ],
 )
 def test_filters_are_optional_and_combine(log, search, ids):

@@ -73,6 +73,12 @@ def test_a_folder_is_routed_logged_and_taken_once(spark, tmp_path):
     assert statistics.latest_per_file(store.table("statistics")).count() == 7
 
 
+def test_a_run_can_take_one_file_at_a_time(spark, tmp_path):
+    raw = write_folder(tmp_path / "raw", {"b.csv": csv(BAD), "a.csv": csv(GOOD)})
+    runs = [ingestion.ingest_folder(spark, raw, tmp_path / "out", max_files=1) for _ in range(3)]
+    assert runs == [IngestionSummary(1, 1, 0, alerts=0), IngestionSummary(1, 0, 1, alerts=1), None]
+
+
 def test_unreadable_files_do_not_keep_a_folder_from_being_read(spark, tmp_path):
     rows = ingestion.read_folder_rows(spark, write_folder(tmp_path, FILES))
     sizes = tuples(rows.groupBy("file_name").count())

@@ -68,6 +68,28 @@ def test_a_stopped_run_is_completed_by_the_next(
     assert sorted(tmp_path.rglob("*")) == stored
 
 
+def test_strict_scoring_stores_nothing_while_one_row_is_unscorable(spark, tmp_path, live):
+    ledger = Ledger(spark, tmp_path / "ledger")
+    files = {"sound.csv": csv("1,2,3,4,1"), "faulty.csv": csv("1,2,3,4,1", "1,7,3,4,1")}
+    with pytest.raises(scoring.UnscorableRowError, match="line 3 of faulty.csv: order_dow"):
+        scoring.score_files(as_texts(spark, files), ledger, live, tmp_path / "log", strict=True)
+    assert not any(tmp_path.iterdir())
+
+    repaired = as_texts(spark, files | {"faulty.csv": csv("1,6,3,4,1")})
+    assert scoring.score_files(repaired, ledger, live, tmp_path / "log", strict=True).scored == 2
+
+
+def test_a_span_of_time_opens_only_its_own_runs(spark, tmp_path, live):
+    ledger = Ledger(spark, tmp_path / "ledger")
+    log = PredictionLog(spark, tmp_path / "log")
+    for name in ("early.csv", "late.csv"):
+        scoring.score_files(as_texts(spark, {name: csv("1,2,3,4,1")}), ledger, live, log.root)
+    early, late = sorted(log.predictions().toArrow()["created_at"].to_pylist())
+    assert tuples(log.predictions_between(None, early), "file_name") == [("early.csv",)]
+    assert tuples(log.predictions_between(late, None), "file_name") == [("late.csv",)]
+    assert log.predictions_between(None, NOON).inputFiles() == []
+
+
 def test_scheduled_scoring_refuses_a_product_model(spark, tmp_path, product):
     with pytest.raises(ValueError, match="user features"):
         scoring.score_files(as_texts(spark, FILES), Ledger(spark, tmp_path), product, tmp_path)

@@ -1,5 +1,7 @@
 """Run stores, keyed tables and files that are written under names from the data."""
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -35,6 +37,23 @@ def test_of_two_runs_from_the_same_state_only_one_commits(spark, tmp_path):
     assert tuples(store.read("pairs", PAIRS)) == [("a", 0)]
 
 
+def test_runs_are_counted_without_listing_them(spark, tmp_path):
+    store = RunStore(spark, tmp_path)
+    for count in range(19):
+        assert store.run_count() == count
+        store.begin().commit()
+
+
+def test_runs_stay_in_order_of_time_when_the_clock_is_set_back(spark, tmp_path):
+    store = RunStore(spark, tmp_path)
+    tomorrow = datetime.now(timezone.utc) + timedelta(days=1)
+    store.begin().commit()
+    store.begin().commit(started_at=tomorrow.isoformat())
+    store.begin().commit()
+    assert list(store.runs_between(tomorrow, tomorrow)) == [2, 3]
+    assert list(store.runs_between(None, tomorrow - timedelta(hours=1))) == [1]
+
+
 def test_appending_once_per_key(spark, tmp_path):
     store = RunStore(spark, tmp_path)
     store.append("pairs", frame(spark, [("a", 1)], PAIRS), once_per=["key"])

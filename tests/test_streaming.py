@@ -160,6 +160,15 @@ def test_watched_folders_carry_files_from_arrival_to_the_log(spark, tmp_path, li
     assert tuples(log.predictions(), "file_name", "user_id") == [("good_a.csv", 1)]
 
 
+def test_a_watched_backlog_is_worked_off_in_bounded_runs(spark, tmp_path):
+    raw = write_folder(tmp_path / "raw", {f"{name}.csv": csv("1,2,3,4,1") for name in "abc"})
+    store = IngestionStore(spark, tmp_path / "ingested")
+    watching = arrivals.ingest_folder(spark, raw, store.root, schedule=NO_RETRY, max_files=2)
+    watching.awaitTermination()
+    runs = dict(tuples(store.table("files"), "file_name", "run_no"))
+    assert runs == {"a.csv": 1, "b.csv": 1, "c.csv": 2}
+
+
 def test_both_stages_run_side_by_side(spark, awkward_dir, tmp_path, live):
     feed = Feed(spark, awkward_dir, "raw_files", tmp_path)
     often = Schedule("1 second", retries=0)
