@@ -7,14 +7,16 @@ buckets are sorted. Every row can then tell its set from its own id.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergate.functions.draws import DEFAULT_SEED, draw
 from ordergate.functions.logic import named
-from ordergate.functions.numbers import quotient
 from ordergate.layouts import LABEL
 
 VALIDATION_SHARE = 0.2
@@ -22,6 +24,17 @@ VALIDATION_SHARE = 0.2
 # The histogram has at most 2^16 buckets per label.
 _BUCKET_SHIFT = 48
 
+# From a label and its number of rows: how many rows come before each set but the first.
+SetStarts = Callable[[int, int], list[int]]
+
+
+class _Border(NamedTuple):
+    """The first row of a set: the one at this place in its bucket, counted from 1."""
+
+    label: int
+    bucket: int
+    place: int
+
 
 def stratified_split(
     rows: DataFrame, row_id: str, share: float = VALIDATION_SHARE, seed: int = DEFAULT_SEED
@@ -29,7 +42,7 @@ def stratified_split(
     """Add `split`: validation for that share of each label's usable rows, otherwise train."""
     if not 0 < share < 1:
         raise ValueError(f"The validation share must lie between 0 and 1, not {share}")
-    number = _set_number(rows, draw(seed, "split", row_id), lambda size: [F.round(size * share)])
+    number = _set_number(rows, draw(seed, "split", row_id), lambda _, size: [round(size * share)])
     return rows.withColumn("split", F.when(number == 1, "validation").otherwise("train"))
 
 
@@ -40,47 +53,37 @@ def stratified_folds(
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}")
 
-    def end(size: Column, fold: int) -> Column:
+    def starts(label: int, size: int) -> list[int]:
         # One label's spare rows go to the first folds, and the other's to the last.
-        spare = size % folds
-        from_front = F.least(spare, F.lit(fold))
-        from_back = F.greatest(spare - (folds - fold), F.lit(0))
-        spare_so_far = F.when(F.col(LABEL) == 0, from_front).otherwise(from_back)
-        return quotient(size, folds) * fold + spare_so_far
-
-    def ends(size: Column) -> list[Column]:
-        return [end(size, fold) for fold in range(1, folds)]
+        least, spare = divmod(size, folds)
+        sizes = sorted([least + 1] * spare + [least] * (folds - spare), reverse=label == 0)
+        return [sum(sizes[:fold]) for fold in range(1, folds)]
 
-    return rows.withColumn("fold", _set_number(rows, draw(seed, "fold", row_id), ends))
+    return rows.withColumn("fold", _set_number(rows, draw(seed, "fold", row_id), starts))
 
 
-def _set_number(rows: DataFrame, order: Column, ends: Callable[[Column], list[Column]]) -> Column:
-    """Each row's set, from 1. `ends` turns a label's size into the ranks where its sets end."""
-    drawn = rows.select(LABEL, *named(order=order, bucket=F.shiftright(order, _BUCKET_SHIFT)))
+def _set_number(rows: DataFrame, order: Column, starts: SetStarts) -> Column:
+    """Each row's set, from 1."""
+    drawn = rows.select(LABEL, *named(bucket=F.shiftright(order, _BUCKET_SHIFT), order=order))
+    borders = list(_borders(drawn, starts))
     in_bucket = Window.partitionBy(LABEL, "bucket").orderBy("order")
-    starts = (
-        drawn.join(F.broadcast(_border_buckets(drawn, ends)), [LABEL, "bucket"])
+    candidates = (
+        drawn.where(F.col("bucket").isin([border.bucket for border in borders]))
         .withColumn("place", F.row_number().over(in_bucket))
-        .withColumn("start", F.explode("places"))
-        .where(F.col("start") == F.col("place"))
+        .where(F.col("place").isin([border.place for border in borders]))
         .collect()
     )
-    passed = ((F.col(LABEL) == start[LABEL]) & (order >= start.order) for start in starts)
-    return sum((border.cast("int") for border in passed), F.lit(1))
-
-
-def _border_buckets(drawn: DataFrame, ends: Callable[[Column], list[Column]]) -> DataFrame:
-    """The buckets in which a later set starts, and at which `places`: one per label and set."""
-    by_label = Window.partitionBy(LABEL)
-    count = F.col("count")
-    return (
-        drawn.groupBy(LABEL, "bucket")
-        .count()
-        .withColumn("before", F.sum(count).over(by_label.orderBy("bucket")) - count)
-        .withColumn("size", F.sum(count).over(by_label))
-        .withColumn("end", F.explode(F.array(*ends(F.col("size")))))
-        .withColumn("place", (F.col("end") + 1 - F.col("before")).cast("bigint"))
-        .where(F.col("place").between(1, count))
-        .groupBy(LABEL, "bucket")
-        .agg(F.collect_list("place").alias("places"))
-    )
+    order_at = {_Border(row[LABEL], row.bucket, row.place): row.order for row in candidates}
+    passed = ((F.col(LABEL) == border.label) & (order >= order_at[border]) for border in borders)
+    return sum((is_passed.cast("int") for is_passed in passed), F.lit(1))
+
+
+def _borders(drawn: DataFrame, starts: SetStarts) -> Iterator[_Border]:
+    """Read off the histogram where each later set begins. Empty sets at the end have no border."""
+    histogram = drawn.groupBy(LABEL, "bucket").count().toArrow().sort_by("bucket").to_pandas()
+    for label, buckets in histogram.groupby(LABEL):
+        *before, size = accumulate(buckets["count"].tolist(), initial=0)
+        for start in starts(int(label), size):
+            if start < size:
+                nth = bisect_right(before, start) - 1
+                yield _Border(int(label), int(buckets["bucket"].iloc[nth]), start - before[nth] + 1)
