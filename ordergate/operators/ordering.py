@@ -75,9 +75,10 @@ def _running_sum(
     carry = _running_sum(sums, block_sum, block, groups, into, block_bits[1:]).select(
         *keys, (F.col(into) - block_sum).alias("carried")
     )
-    # Without groups the carries lie in one partition, and the join would move all rows there.
+    # One shuffle by block serves both the join and the window. Left to itself, Spark may bring
+    # all rows to the carries instead, which without groups lie in a single partition.
     return (
-        blocked.join(carry.repartition(*keys), keys)
+        blocked.join(carry.repartition(*keys).hint("merge"), keys)
         .withColumn(into, F.col("carried") + running(keys))
         .drop(block, "carried")
     )

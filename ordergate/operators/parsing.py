@@ -178,6 +178,7 @@ def _text_summary() -> Sequence[Column]:
 
 def parse_lines(files: CsvLines, typed: bool = False) -> ParsedLines:
     """Describe every listed file. Comparing rows needs `typed`, which inspects every cell."""
+    files = files.narrowed()
     lines = spread(files.lines.withColumn("lane", lane_of("line_no")), "file_name", "lane")
     name_bytes = F.octet_length("file_name")
     if files.partial and fits_broadcast(files.listing, name_bytes):

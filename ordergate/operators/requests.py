@@ -32,10 +32,17 @@ def check_records(requests: DataFrame, layout: Layout = USER) -> DataFrame:
 
     Adds `is_json` and `records` (the list's length), `<name>_value` per required column,
     `source`, `is_invalid`, and `errors`: a struct with each field's first error, or null.
+
+    `is_refused` says that some record of the request is invalid. Its window holds one body and
+    needs no shuffle, since the distinct requests are partitioned by their id already.
     """
     checked = _check_user_records(requests) if layout == USER else _check_product_records(requests)
     errors = (F.col("errors")[name] for name in _error_fields(checked))
-    return checked.withColumn("is_invalid", F.coalesce(*errors).isNotNull()).drop("item")
+    return (
+        checked.withColumn("is_invalid", F.coalesce(*errors).isNotNull())
+        .drop("item")
+        .withColumn("is_refused", F.bool_or("is_invalid").over(Window.partitionBy("request_id")))
+    )
 
 
 def _check_user_records(requests: DataFrame) -> DataFrame:
@@ -140,11 +147,9 @@ def verdicts(checked: DataFrame) -> DataFrame:
 
 
 def accepted_records(checked: DataFrame, layout: Layout = USER) -> DataFrame:
-    """The typed records of the accepted requests. A window here holds a single request body."""
-    refused = F.bool_or("is_invalid").over(Window.partitionBy("request_id"))
+    """The typed records of the accepted requests."""
     return (
-        checked.withColumn("refused", refused)
-        .where(~F.col("refused") & F.isnotnull("record_no"))
+        checked.where(~F.col("is_refused") & F.isnotnull("record_no"))
         .select("request_id", "record_no", *typed_values(layout), "source", "records")
         .withColumnRenamed("records", "batch_count")
     )

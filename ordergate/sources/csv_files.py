@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from ordergate.operators.frames import except_keys
 
+# Up to this many file names are handed to the scan as a filter.
+PUSHED_NAMES = 256
+
 
 def is_csv_name() -> Column:
     """The name ends in `.csv`; other files are unfinished or not meant for us."""
@@ -50,5 +53,14 @@ class CsvLines:
         """The files whose name is not in `done`."""
         return replace(self, listing=except_keys(self.listing, done, "file_name"), partial=True)
 
+    def narrowed(self) -> Self:
+        """If only a few of many files are listed, let the scan skip the row groups without them."""
+        if not self.partial:
+            return self
+        names = [name for (name,) in self.listing.select("file_name").take(PUSHED_NAMES + 1)]
+        if len(names) > PUSHED_NAMES:
+            return self
+        return replace(self, lines=self.lines.where(F.col("file_name").isin(names)), partial=False)
+
 
 CsvFiles = CsvTexts | CsvLines

@@ -12,7 +12,7 @@ from ordergate.operators.parsing import parse_lines
 from ordergate.plans import datasets, ingestion, ingestion_sql, models, serving
 from ordergate.plans import history as history_queries
 from ordergate.sources.csv_files import CsvLines
-from ordergate.sources.tables import read_table
+from ordergate.sources.tables import read_raw_files, read_table
 from tests.support import HEADER, as_lines, assert_matches_sql, csv, frame, tuples
 
 
@@ -103,6 +103,18 @@ def test_a_huge_number_of_copies_is_shared_among_tasks(spark):
     assert largest_task_share(copies) < 0.6
 
 
+def test_a_few_new_files_are_pushed_to_the_scan_of_all_lines(spark, shop_dir, plan_of):
+    files = read_raw_files(spark, shop_dir)
+    name = "orders_backfill.csv"
+    parsed = parse_lines(files.without(files.listing.where(F.col("file_name") != name)))
+    assert f"EqualTo(file_name,{name})" in plan_of(parsed.lines())
+    assert parsed.lines().count() == files.lines.where(F.col("file_name") == name).count()
+
+
+def test_calls_are_checked_and_answered_with_one_shuffle(spark, shop_dir, plan_of):
+    assert plan_of(serving.build_prediction_responses(spark, shop_dir)).count("Exchange") == 1
+
+
 def test_a_search_is_pushed_to_the_scan_and_sorts_only_the_top(spark, shop_dir, plan_of):
     search = history.Search(user_id=1, start=date(2025, 3, 1), source="webapp")
     plan = plan_of(history.newest_matches(read_table(spark, shop_dir, "predictions"), search))
