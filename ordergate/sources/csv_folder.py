@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import unquote
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +11,6 @@ from ordergate.operators.frames import except_keys, fits_broadcast
 from ordergate.session import freeze
 from ordergate.sources.csv_files import CsvLines
 from ordergate.sources.paths import escape_glob
-from ordergate.sources.store import empty_table
 
 CSV_PATTERN = "*.csv"
 
@@ -24,7 +20,6 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-_SCAN_SCHEMA = "file_name string, arrived_at timestamp, split bigint, seq bigint, line_text string"
 
 
 def read_csv_folder(
@@ -37,65 +32,53 @@ def read_csv_folder(
     Files of zero bytes are listed, without a time of arrival. A file must be complete once it
     has its name. As everywhere in Spark, names that start with `.` or `_` are hidden.
     """
-    index = spark.read.load(escape_glob(folder), format="binaryFile", pathGlobFilter=CSV_PATTERN)
-    uris = index.inputFiles()
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    listing = listing.withColumn("file_name", _file_name(F.col("uri")))
+    if max_files is not None and max_files < 1:
+        raise ValueError(f"At least one file has to be taken, not {max_files}")
+    reader = spark.read.options(**_WITHOUT_CHECKSUM_FILES)
+    text = reader.text(escape_glob(folder), lineSep="\n", pathGlobFilter=CSV_PATTERN)
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
+    listing = uris.select(_file_name(F.col("uri")).alias("file_name"))
+    lines = _located(text)
     if skip is not None:
         listing = except_keys(listing, skip, "file_name")
     if max_files is not None:
-        if max_files < 1:
-            raise ValueError(f"At least one file has to be taken, not {max_files}")
         listing = listing.orderBy("file_name").limit(max_files)
     if skip is not None or max_files is not None:
         listing = freeze(listing)
-        uris = listing.select("uri").toArrow()["uri"].to_pylist()
-    scan = _scan(spark, uris) if uris else empty_table(spark, _SCAN_SCHEMA)
+        lines = _of_listed_files(lines, listing)
 
+    # The counter runs through each split. It is frozen because Spark would split the files anew
+    # if executors came or went.
+    scan = freeze(lines.withColumn("seq", F.monotonically_increasing_id()))
     splits = freeze(_split_shifts(scan))
     arrivals = splits.where(F.col("split") == 0).select("file_name", "arrived_at")
-    files = listing.select("file_name").join(arrivals, "file_name", "left")
+    files = listing.join(arrivals, "file_name", "left")
     if fits_broadcast(splits, F.octet_length("file_name")):
         return CsvLines(files, _numbered(scan, F.broadcast(splits)))
     return CsvLines(files, freeze(_numbered(scan, splits)))
 
 
-def _scan(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Lines with their split of the file, and a counter that runs through each split.
-
-    They are frozen because Spark would split the files anew if executors came or went.
-    """
-    text = _read_text(spark, [unquote(uri) for uri in uris])
+def _located(text: DataFrame) -> DataFrame:
+    """Each line with its file, and the split of that file which it lies in."""
     columns = named(
         file_name=_file_name(F.col("_metadata.file_path")),
         arrived_at=F.col("_metadata.file_modification_time"),
         split=F.col("_metadata.file_block_start"),
-        seq=F.monotonically_increasing_id(),
         line_text=F.col("value"),
     )
-    return freeze(text.select(*columns))
+    return text.select(*columns)
 
 
-def _read_text(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """`value` and `_metadata` of the files' lines, whatever characters the paths hold.
+def _of_listed_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Filter by constants, which unlike a join Spark applies to its index before opening a file.
 
-    Hadoop cannot match a pattern with a colon in a name, so such a path is read with patterns
-    turned off. That takes a scan of its own: of several such paths, Spark reads each many times.
+    There is at most one constant per entry of that index. Should two names share a hash, one more
+    file is read, and its lines are ignored because it is not listed.
     """
-
-    def scan(these: list[str], as_patterns: bool) -> DataFrame:
-        reader = spark.read.options(__globPaths__=as_patterns, **_WITHOUT_CHECKSUM_FILES)
-        return reader.text(these, lineSep="\n").select("value", "_metadata")
-
-    patterns, scans = [], []
-    for path in paths:
-        if escape_glob(path) != path and ":" in path.rpartition("/")[2]:
-            scans.append(scan([path], as_patterns=False))
-        else:
-            patterns.append(escape_glob(path))
-    if patterns:
-        scans.append(scan(patterns, as_patterns=True))
-    return reduce(DataFrame.union, scans)
+    hashes = listing.select(F.xxhash64("file_name")).toArrow().column(0).to_pylist()
+    if not hashes:
+        return lines.limit(0)
+    return lines.where(f"xxhash64(file_name) IN ({', '.join(f'{each}L' for each in hashes)})")
 
 
 def _split_shifts(scan: DataFrame) -> DataFrame:

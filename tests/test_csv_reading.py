@@ -13,6 +13,7 @@ from ordergate.layouts import USER
 from ordergate.operators import parsing, profiling
 from ordergate.operators.csv_tables import typed_table
 from ordergate.operators.parsing import parse_files, parse_lines
+from ordergate.sources import csv_folder
 from ordergate.sources.csv_folder import read_csv_folder
 from tests.support import as_lines, as_texts, csv, frame, tuples, write_folder
 
@@ -113,6 +114,20 @@ def test_skipped_files_are_not_read(spark, tmp_path):
     assert tuples(files.lines) == [("new.csv", 1, "b")]
 
 
+def test_a_skipped_file_may_vanish_after_the_listing(spark, tmp_path, monkeypatch):
+    wanted = ["Süd 50%+[1]{a}.csv", "at 12:30 [x].csv", "it's.csv"]
+    folder = write_folder(tmp_path, dict.fromkeys(["old.csv", *wanted], "a\n"))
+    except_keys = csv_folder.except_keys
+
+    def after_the_listing(*arguments):
+        (tmp_path / "old.csv").unlink()
+        return except_keys(*arguments)
+
+    monkeypatch.setattr(csv_folder, "except_keys", after_the_listing)
+    files = read_csv_folder(spark, folder, skip=frame(spark, [("old.csv",)], "file_name string"))
+    assert tuples(files.lines) == [(name, 1, "a") for name in wanted]
+
+
 def test_a_file_that_is_not_utf8_is_unreadable(spark, tmp_path):
     (tmp_path / "latin.csv").write_bytes("a,b\n1,2\nSüd,3\n".encode("latin-1"))
     statuses = profiling.file_statuses(parse_lines(read_csv_folder(spark, str(tmp_path))))
