@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordergate.functions import grading
 from ordergate.functions.draws import DEFAULT_SEED
-from ordergate.functions.logic import all_of, named
+from ordergate.functions.logic import all_of, named, record
 from ordergate.functions.numbers import without_nan
 from ordergate.layouts import PRODUCT, USER, Layout, require_columns
 from ordergate.operators import file_errors
@@ -72,14 +72,22 @@ def detection_rates(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     kinds = [*file_errors.CELL_ERRORS, file_errors.DUPLICATE, *file_errors.SCHEMA_ERRORS]
     marked = file_errors.mark_targets(clean, seed, F.lit("any"))
     copies = marked.withColumn("error_type", F.explode(F.lit(kinds)))
-    size = F.sum("count")
-    # Equal rows are equally sound, so the good rows are the distinct sound ones.
+    # Most rows are the same under most kinds. With a count per kind they are shuffled only once.
+    counts = {f"under_{kind}": F.count_if(F.col("error_type") == kind) for kind in kinds}
+
+    def verdict(kind: str) -> Column:
+        """Equal rows are equally sound, so the good rows are the distinct sound ones."""
+        count = F.col(f"under_{kind}")
+        size, good = F.sum(count), F.count_if((count > 0) & PRODUCT.in_bounds())
+        return record(error_type=F.lit(kind), rows_total=size, rows_invalid=size - good)
+
     return (
         file_errors.apply_errors(copies, seed, as_numbers=True)
-        .groupBy("error_type", "file_name", *PRODUCT.data_columns, file_errors.EXTRA_COLUMN)
-        .count()
-        .groupBy("error_type", "file_name")
-        .agg(*named(rows_total=size, rows_invalid=size - F.count_if(PRODUCT.in_bounds())))
+        .groupBy("file_name", *PRODUCT.data_columns, file_errors.EXTRA_COLUMN)
+        .agg(*named(**counts))
+        .groupBy("file_name")
+        .agg(F.array(*map(verdict, kinds)).alias("verdicts"))
+        .select(F.inline("verdicts"))
         .groupBy("error_type", grading.criticality().alias("criticality"))
         .agg(
             F.count("*").alias("files"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergate.functions import csv_text
-from ordergate.functions.logic import first_label, lookup, named, or_zero, record, unpivot
+from ordergate.functions.logic import any_of, first_label, lookup, named, or_zero, record, unpivot
 from ordergate.layouts import LABEL, USER, Layout
 from ordergate.operators.parsing import ParsedFiles, is_readable
 from ordergate.operators.records import is_scorable, read_records
@@ -27,14 +27,19 @@ def template(layout: Layout) -> str:
 
 
 def check(parsed: ParsedFiles, *layouts: Layout) -> DataFrame:
-    """Per upload and layout: whether it is accepted, or the first thing that prevents it."""
-    invalid = {layout.name: F.count_if(~is_scorable(layout)) for layout in layouts}
-    counts = read_records(parsed, *layouts).groupBy("upload_id").agg(*named(**invalid))
+    """Per upload and layout: whether it is accepted, or the first thing that prevents it.
+
+    An absent column fails every row, so only uploads with all columns of a layout are read.
+    """
+    absent = {each: csv_text.absent_columns(F.col("header"), each.required) for each in layouts}
+    complete = parsed.where(any_of(F.array_size(names) == 0 for names in absent.values()))
+    valid = {layout.name: F.count_if(is_scorable(layout)) for layout in layouts}
+    counts = read_records(complete, *layouts).groupBy("upload_id").agg(*named(**valid))
     verdicts = (
         record(
             layout=F.lit(layout.name),
-            absent_columns=csv_text.absent_columns(F.col("header"), layout.required),
-            rows_invalid=or_zero(layout.name),
+            absent_columns=absent[layout],
+            rows_invalid=F.col("rows_total") - or_zero(layout.name),
         )
         for layout in layouts
     )

@@ -4,6 +4,7 @@ import csv
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordergate.jobs import datasets
 from ordergate.layouts import PRODUCT, USER
@@ -107,6 +108,23 @@ def test_each_file_of_a_damaged_folder_has_the_error_that_its_name_tells(spark,
         assert_near_expectation(kinds[kind], [0.3 / 7] * 700)
 
 
+def test_awkward_files_differ_from_their_source_only_by_their_one_error(spark, awkward_dir):
+    def cells(row):
+        return [None if row[name] == "NaN" else row[name] for name in PRODUCT.data_columns]
+
+    as_text = {name: F.col(name).cast("string") for name in PRODUCT.feature_names}
+    lines = read_table(spark, awkward_dir, "product_lines").withColumns(as_text)
+    source = {row.line_id: cells(row) for row in lines.collect()}
+    damaged = queries.corrupt_chunk_folder(spark, awkward_dir).collect()
+    assert sorted(row.line_id for row in damaged if not row.is_copy) == sorted(source)
+    changes = Counter()
+    for row in damaged:
+        differing = sum(new != old for new, old in zip(cells(row), source[row.line_id]))
+        changes[row.file_name, row.error_type] += differing + row.is_copy
+    for (_, kind), count in changes.items():
+        assert kind == "schema" or count <= (0 if kind is None else 1)
+
+
 def test_cell_faults_change_at_a_columns_first_wrong_type(spark):
     damaged = cell_noise.corrupt(orders(spark, 4000), "row_no", 0.4)
     originals = damaged.rows.where("copy_no = 0").orderBy("row_no").collect()

@@ -10,11 +10,14 @@ from ordergate.jobs.ingestion import IngestionStore, IngestionSummary
 from ordergate.layouts import USER
 from ordergate.operators import expectations, report_pages, statistics, validation
 from ordergate.operators.parsing import parse_lines
+from ordergate.plans.ingestion import publish_validation_reports
+from ordergate.plans.ingestion_sql import EXPECTATION_RESULTS, FILE_GRADES
 from ordergate.sources.tables import SCHEMAS
 from tests.support import (
     NOON,
     Stopped,
     as_lines,
+    assert_matches_sql,
     csv,
     frame,
     read_folder,
@@ -146,3 +149,14 @@ def test_every_report_can_be_reached_from_the_home_page(spark, tmp_path, monkeyp
     assert "broken_quotes" in reports["broken.csv"]
     assert "<h1>&lt;i&gt;&amp;%s.csv</h1>" in reports["<i>&%s.csv"]
     assert not any("<i>" in page for page in site.values())
+
+
+def test_the_published_verdicts_are_those_of_the_gate(spark, awkward_dir):
+    sql = f"""
+        SELECT file_name, criticality, rows_total, rows_invalid,
+            count(*) FILTER (success) AS expectations_met,
+            count(*) FILTER (NOT success) AS expectations_failed
+        FROM ({FILE_GRADES}) LEFT JOIN ({EXPECTATION_RESULTS}) USING (file_name)
+        GROUP BY ALL"""
+    published = publish_validation_reports(spark, awkward_dir)
+    assert_matches_sql(published.drop("status", "report_page", "index_page"), sql, awkward_dir)

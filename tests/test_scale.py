@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordergate.operators import cell_noise, frames, history, lanes, ordering, validation
+from ordergate.operators import cell_noise, frames, history, lanes, ordering, requests, validation
 from ordergate.operators.parsing import parse_lines
 from ordergate.plans import datasets, ingestion, ingestion_sql, models, serving
 from ordergate.plans import history as history_queries
@@ -111,8 +111,9 @@ def test_a_few_new_files_are_pushed_to_the_scan_of_all_lines(spark, shop_dir, pl
     assert parsed.lines().count() == files.lines.where(F.col("file_name") == name).count()
 
 
-def test_calls_are_checked_and_answered_with_one_shuffle(spark, shop_dir, plan_of):
-    assert plan_of(serving.build_prediction_responses(spark, shop_dir)).count("Exchange") == 1
+def test_calls_are_deduplicated_and_checked_with_one_shuffle(spark, shop_dir, plan_of):
+    calls = requests.distinct_requests(read_table(spark, shop_dir, "predict_requests"))
+    assert plan_of(requests.accepted_records(requests.check_records(calls))).count("Exchange") == 1
 
 
 def test_a_search_is_pushed_to_the_scan_and_sorts_only_the_top(spark, shop_dir, plan_of):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordergate.functions.draws import DEFAULT_SEED, draw
 from ordergate.jobs import training
 from ordergate.layouts import LABEL, PRODUCT, USER
 from ordergate.model import metrics, splits
@@ -67,6 +68,15 @@ def test_folds_differ_by_at_most_one_row(spark, sizes):
         assert max(counts) - min(counts) <= 1
 
 
+@pytest.mark.parametrize("bucket_shift", [48, 62])
+def test_the_split_equals_one_made_by_sorting_all_rows(spark, monkeypatch, bucket_shift):
+    monkeypatch.setattr(splits, "_BUCKET_SHIFT", bucket_shift)
+    rows = labelled(spark, 500, 0)
+    shuffled = tuples(rows.select(draw(DEFAULT_SEED, "split", "id"), "id"))
+    held_out = splits.stratified_split(rows, "id").where("split = 'validation'")
+    assert tuples(held_out, "id") == sorted((row_id,) for _, row_id in shuffled[:100])
+
+
 def test_the_stored_split_draws_evenly_from_early_and_late_rows(spark, shop_dir):
     split = tuples(queries.stratified_split(spark, shop_dir))
     assert [row[:2] for row in split] == tuples(usable(spark, shop_dir, PRODUCT), "line_id", LABEL)
@@ -139,6 +149,15 @@ def test_a_new_model_is_about_as_good_as_the_saved_one(
     assert json.loads(Path(outcome.run.path("summary.json")).read_text()).items() >= report.items()
 
 
+def test_awkward_orders_get_one_prediction_each_that_follows_their_features(spark, awkward_dir):
+    orders = usable(spark, awkward_dir, USER)
+    scored = queries.train_user_model(spark, awkward_dir)
+    assert tuples(scored, "row_no", LABEL) == tuples(orders, "row_no", LABEL)
+    assert all(row.predicted == (row.probability >= 0.5) for row in scored.collect())
+    chances = tuples(scored.join(orders, "row_no"), *USER.feature_names, "probability")
+    assert len(set(chances)) == len({row[:-1] for row in chances})
+
+
 def test_a_few_rows_of_one_class_give_a_model_but_no_roc_auc(spark, tmp_path):
     data = frame(spark, [(row, 1, row, 2, 3.0, 1) for row in range(5)], ORDERS_SCHEMA)
     report = training.train(data, str(tmp_path)).report
