@@ -26,6 +26,11 @@ from ordergate.sources.csv_files import CsvFiles, CsvLines, CsvTexts
 
 # A long text is handed on to other tasks in slices of this many lines.
 SLICE_LINES = 4096
+# A header within this many lines is found on the way; a later one takes a further scan.
+OPENING_LINES = 2
+
+# What a summary says about a file's lines, only to decide its status.
+_EVIDENCE = ("filled_lines", "widest", "misquoted", "garbled")
 
 
 @dataclass(frozen=True)
@@ -147,7 +152,8 @@ def parse_texts(files: CsvTexts) -> ParsedTexts:
         .withColumn("widths", _line_widths())
         .select(*files.listing.columns, *_text_summary())
     )
-    return ParsedTexts(_with_status(summaries), files.key, task_count(files.listing))
+    described = _with_status(summaries).drop(*_EVIDENCE)
+    return ParsedTexts(described, files.key, task_count(files.listing))
 
 
 @cache
@@ -183,8 +189,8 @@ def parse_lines(files: CsvLines, typed: bool = False) -> ParsedLines:
     name_bytes = F.octet_length("file_name")
     if files.partial and fits_broadcast(files.listing, name_bytes):
         lines = lines.join(F.broadcast(files.listing.select("file_name")), "file_name", "left_semi")
-    summaries = _with_header_text(freeze(_summarize(lines, typed)), files.lines)
-    described = freeze(_with_status(files.listing.join(summaries, "file_name", "left")))
+    summaries = files.listing.join(_summarize(lines, typed), "file_name", "left")
+    described = _with_late_headers(freeze(_with_status(summaries)), files.lines).drop(*_EVIDENCE)
     # The header is held as text and as an array; jobs may add two output names.
     row_bytes = 3 * name_bytes + 2 * F.octet_length("header_text") + 20 * F.col("header_width")
     return ParsedLines(described, lines, fits_broadcast(described, row_bytes, F.size("lanes")))
@@ -198,18 +204,25 @@ def _filled_line_no() -> Column:
 def _summarize(lines: DataFrame, typed: bool) -> DataFrame:
     """One row per file that has lines, built from one row per lane and text position.
 
-    Only numbers and flags are aggregated, which Spark does in a hash table. Keeping a text, such
-    as the header, would make it sort all lines.
+    Lines are aggregated into numbers and flags only, which Spark does in a hash table. An
+    aggregate over text would sort them all, so the opening lines travel as keys instead.
 
     The header is text too, and is not known yet. So each position remembers its last line with
     text, and counts as a text column if that line comes after the header.
     """
+    # A line that is not plain gives one row per cell, of which the first stands for the line.
+    is_line = or_zero("nth") == 0
+    per_cell = {
+        "is_line": is_line,
+        "opening": F.when(is_line, F.col("opening")),
+        "position": F.when(F.col("text") != "", F.col("nth")),
+    }
     return (
         lines.withColumn("content", csv_text.line_content())
         .select("file_name", "lane", *_line_facts(typed))
         .select("*", F.posexplode_outer("texts").alias("nth", "text"))
-        .withColumn("position", F.when(F.col("text") != "", F.col("nth")))
-        .groupBy("file_name", "lane", "position")
+        .withColumns(per_cell)
+        .groupBy("file_name", "lane", "position", "opening")
         .agg(*_lane_summary())
         .groupBy("file_name")
         .agg(*_file_summary(typed))
@@ -219,6 +232,7 @@ def _summarize(lines: DataFrame, typed: bool) -> DataFrame:
 @cache
 def _line_facts(typed: bool) -> Sequence[Column]:
     return named(
+        opening=F.when(F.col("line_no").between(0, OPENING_LINES), F.col("line_text")),
         filled_line_no=_filled_line_no(),
         width=csv_text.count_cells(F.col("content")),
         garbled=~F.is_valid_utf8("line_text"),
@@ -228,13 +242,12 @@ def _line_facts(typed: bool) -> Sequence[Column]:
 
 @cache
 def _lane_summary() -> Sequence[Column]:
-    # A line that is not plain gives one row per cell, of which the first stands for the line.
-    is_line = or_zero("nth") == 0
+    filled_line_no = F.when(F.col("is_line"), F.col("filled_line_no"))
     return named(
-        first_line_no=F.min("filled_line_no"),
+        first_line_no=F.min(filled_line_no),
         last_line_no=F.max("filled_line_no"),
-        lines_total=F.count_if(is_line),
-        filled_lines=F.count_if(is_line & F.isnotnull("filled_line_no")),
+        lines_total=F.count_if("is_line"),
+        filled_lines=F.count(filled_line_no),
         widest=F.max("width"),
         misquoted=F.bool_or(F.isnull("width")),
         garbled=F.bool_or("garbled"),
@@ -245,6 +258,7 @@ def _lane_summary() -> Sequence[Column]:
 def _file_summary(typed: bool) -> Sequence[Column]:
     header_line_no = F.min("first_line_no")
     summary = {
+        "header_text": F.min_by("opening", "first_line_no"),
         "header_line_no": header_line_no,
         "lines_total": F.sum("lines_total"),
         "filled_lines": F.sum("filled_lines"),
@@ -261,13 +275,16 @@ def _file_summary(typed: bool) -> Sequence[Column]:
     return named(**summary)
 
 
-def _with_header_text(summaries: DataFrame, lines: DataFrame) -> DataFrame:
-    """Look up each file's header. Headers come early, so the scan drops nearly all lines."""
-    (latest,) = summaries.select(F.max("header_line_no")).first()
-    early_lines = lines.where(F.col("line_no") <= F.lit(latest)).select(
+def _with_late_headers(described: DataFrame, lines: DataFrame) -> DataFrame:
+    """Look up the headers that were not among the opening lines, and judge their files anew."""
+    (latest,) = described.where(F.isnull("header_text")).select(F.max("header_line_no")).first()
+    if latest is None:
+        return described
+    candidates = lines.where(F.col("line_no") <= latest).select(
         "file_name", *named(header_line_no=F.col("line_no"), header_text=F.col("line_text"))
     )
-    return summaries.join(early_lines, ["file_name", "header_line_no"], "left")
+    found = described.drop("header_text").join(candidates, ["file_name", "header_line_no"], "left")
+    return freeze(_with_status(found))
 
 
 def _with_status(summaries: DataFrame) -> DataFrame:
@@ -282,7 +299,7 @@ def _with_status(summaries: DataFrame) -> DataFrame:
         .withColumn("header", csv_text.header_names())
         .withColumn("status", _status())
         .withColumns(outcome)
-        .drop("content", "filled_lines", "widest", "misquoted", "garbled")
+        .drop("content")
     )
 
 
