@@ -1,7 +1,13 @@
-"""Bring a forest that Spark ML has fitted into the form in which reorder models are saved."""
+"""Bring a forest that Spark ML has fitted into the form in which reorder models are saved.
+
+`forest_nodes` reads a whole forest from its description, which is quick. Cutting trees back needs
+the shares of their inner nodes too, for which `GrownForest` has to save the forest first.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +21,8 @@ from ordergate.model.forest import NODE
 from ordergate.session import work_folder
 from ordergate.sources.paths import escape_glob
 
+_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
 # The columns that we need of a saved Spark ML forest. A tree's nodes count from 0, its root.
 _SAVED_NODES = """treeID int, nodeData struct<
     id: int, prediction: double, leftChild: int, rightChild: int,
@@ -22,6 +30,27 @@ _SAVED_NODES = """treeID int, nodeData struct<
 >"""
 
 
+def forest_nodes(forest: RandomForestRegressionModel) -> pa.ListArray:
+    """The forest as lists of NODE. Spark describes each tree depth first, at full precision."""
+    described = _NODE_LINE.finditer(forest.toDebugString)
+    return pa.array([_subtree(described, 0) for _ in range(forest.getNumTrees)], pa.list_(NODE))
+
+
+def _subtree(described: Iterator[re.Match], position: int) -> list[dict]:
+    feature, threshold, share = next(described).groups()
+    if share is not None:
+        return [{"positive_share": float(share)}]
+    low = _subtree(described, position + 1)
+    high = _subtree(described, position + 1 + len(low))
+    node = {
+        "feature": int(feature),
+        "threshold": float(threshold),
+        "low_child": position + 1,
+        "high_child": position + 1 + len(low),
+    }
+    return [node, *low, *high]
+
+
 @dataclass(frozen=True, eq=False)
 class GrownForest:
     """One entry per node, tree after tree. `root`, `low` and `high` point to other entries.
@@ -39,7 +68,6 @@ class GrownForest:
 
     @classmethod
     def of(cls, spark: SparkSession, forest: RandomForestRegressionModel) -> GrownForest:
-        """PySpark shows a forest's nodes only in its saved form, so this saves and reads it."""
         folder = work_folder(spark, "forest")
         forest.write().save(folder)
         columns = named(

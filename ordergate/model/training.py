@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordergate.functions.draws import DEFAULT_SEED, below, draw
 from ordergate.layouts import LABEL, Layout
 from ordergate.model.forest import ReorderModel
-from ordergate.model.grown_forest import GrownForest
+from ordergate.model.grown_forest import GrownForest, forest_nodes
 from ordergate.model.scaler import Scaler, feature_statistics
 from ordergate.session import freeze, run_together
 
@@ -77,8 +77,7 @@ class TrainingSet:
         return cls(freeze(examples.select("features", LABEL, "weight")), scaler, size)
 
     def fit(self, settings: ForestSettings, version: str) -> ReorderModel:
-        (model,) = self.fit_depths(settings, version, [settings.max_depth])
-        return model
+        return ReorderModel(version, self.scaler, forest_nodes(self.fit_forest(settings)))
 
     def fit_depths(
         self, settings: ForestSettings, version: str, depths: Sequence[int]

@@ -13,7 +13,7 @@ from ordergate.jobs import training
 from ordergate.layouts import LABEL, PRODUCT, USER
 from ordergate.model import metrics, splits
 from ordergate.model.forest import ReorderModel
-from ordergate.model.grown_forest import GrownForest
+from ordergate.model.grown_forest import GrownForest, forest_nodes
 from ordergate.model.labelled import usable_rows
 from ordergate.model.training import DEEP, SHALLOW, ForestSettings, TrainingSet
 from ordergate.plans import training as queries
@@ -92,7 +92,8 @@ def test_the_stored_trees_predict_what_spark_fitted(spark):
     data = frame(spark, rows, ORDERS_SCHEMA)
     examples = TrainingSet.prepare(data, USER, "row_no")
     forest = examples.fit_forest(ForestSettings(max_depth=5, min_leaf_rows=5, trees=7))
-    model = ReorderModel("test", examples.scaler, GrownForest.of(spark, forest).nodes(5))
+    model = ReorderModel("test", examples.scaler, forest_nodes(forest))
+    assert GrownForest.of(spark, forest).nodes(5).equals(model.nodes)
     fitted = tuples(forest.transform(examples.examples), "prediction")
     assert len(set(fitted)) > 20
     np.testing.assert_allclose(tuples(data.select(model.probability())), fitted, atol=1e-12)
