@@ -100,7 +100,8 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     edited = old.join(new, "doc_id").where(F.col("removed.root") != F.col("added.root"))
     versions = edited.selectExpr(
-        "doc_id", "stack(2, 'removed', removed.sections, 'added', added.sections) AS (change, parts)"
+        "doc_id",
+        "stack(2, 'removed', removed.sections, 'added', added.sections) AS (change, parts)",
     )
     branches = versions.select(
         "doc_id", "change", F.posexplode("parts").alias("section_no", "node")

@@ -9,7 +9,7 @@ from ordergate.llm import plans
 from ordergate.llm.quality import Labeller, fit_label_model, fit_quality, score_quality
 from ordergate.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from ordergate.sources.tables import read_table
-from tests.llm.corpora import ODD_ROWS, prose, table
+from tests.llm.corpora import LONG, ODD_ROWS, prose, table
 
 
 @pytest.fixture(scope="module")
@@ -90,8 +90,11 @@ def test_pairs_are_learnt_that_weights_alone_cannot_express(spark):
 
 def test_toxicity_handles_odd_rows_and_missing_labels(spark, odd, nothing):
     given = [(5, 1), (5, 0), (6, 1), (1, 0), (7, None), (8, 3), (None, 1), (99, 1), (4, 0), (2, 0)]
+    # Two examples are too few to learn from, so the long text is labelled many times.
+    lessons = [(n, LONG if n % 2 else "kind words") for n in range(100, 160)]
+    given += [(n, n % 2) for n, _ in lessons]
     labels = spark.createDataFrame(given, "doc_id long, toxic int")
-    model = fit_toxicity(odd, labels)
+    model = fit_toxicity(odd.union(table(spark, lessons)), labels)
     rows = score_toxicity(odd, model).collect()
     assert len(rows) == len(ODD_ROWS)
     assert {row.doc_id for row in rows if row.predicted} == {5, 6}
