@@ -43,7 +43,7 @@ def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
     groups, so most of those splits can be empty.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_wide = len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores
+    is_wide = _file_count(scan) >= cores or scan.rdd.getNumPartitions() > cores
     return scan if is_wide else scan.repartition(cores, *keys)
 
 
@@ -54,7 +54,12 @@ def task_count(source: DataFrame) -> int:
     """
     spark = source.sparkSession
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(len(source.inputFiles()), most))
+    return max(spark.sparkContext.defaultParallelism, min(_file_count(source), most))
+
+
+def _file_count(frame: DataFrame) -> int:
+    """Counted in Spark's own file index; the names are not fetched."""
+    return len(frame._jdf.inputFiles())
 
 
 def repeat_rows(frame: DataFrame, keys: Sequence[str], times: Column, into: str) -> DataFrame:
