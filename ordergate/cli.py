@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordergate.functions.draws import DEFAULT_SEED
 from ordergate.jobs import datasets, history, ingestion, scoring, serving, training
 from ordergate.jobs.prediction_log import PredictionLog
-from ordergate.layouts import LAYOUTS, PRODUCT, USER, Layout
+from ordergate.layouts import LAYOUTS, USER, Layout
 from ordergate.operators import uploads
 from ordergate.operators.chunking import ROWS_PER_FILE
 from ordergate.operators.csv_tables import typed_table
@@ -28,18 +28,24 @@ from ordergate.sources.text_files import export_csv
 from ordergate.streaming import arrivals
 
 
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _data_set(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_parquet(path):
         return spark.read.parquet(path)
     return typed_table(read_csv_folder(spark, path), layout)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> object:
-    """Validate the new files of a raw folder, and route their rows."""
+    """Validate the new files of a raw folder, route their rows, and refresh the reports."""
     job = (spark, args.input, args.output, LAYOUTS[args.layout])
+    reports = None if args.no_reports else f"{args.output}/reports"
+    options = {"max_files": args.max_files, "reports": reports, "archive": args.archive}
     if args.watch:
-        return arrivals.ingest_folder(*job, max_files=args.max_files).awaitTermination()
-    return ingestion.ingest_folder(*job, max_files=args.max_files)
+        return arrivals.ingest_folder(*job, **options).awaitTermination()
+    return ingestion.ingest_folder(*job, **options)
 
 
 def report(spark: SparkSession, args: Namespace) -> object:
@@ -73,8 +79,11 @@ def score_uploads(spark: SparkSession, args: Namespace) -> object:
 def score_table(spark: SparkSession, args: Namespace) -> object:
     """Export a whole data set as CSV with its predictions, without logging them."""
     model = load_model(spark, args.model, args.version)
-    scored = scoring.export_scored(_data_set(spark, args.input, model.layout), model, args.output)
-    return f"{scored.count()} rows"
+    if _is_parquet(args.input):
+        rows = scoring.export_scored(spark.read.parquet(args.input), model, args.output).count()
+    else:
+        rows = scoring.export_scored_files(read_csv_folder(spark, args.input), model, args.output)
+    return f"{rows} rows"
 
 
 def query(spark: SparkSession, args: Namespace) -> object:
@@ -124,16 +133,22 @@ def split(spark: SparkSession, args: Namespace) -> object:
 
 
 def corrupt(spark: SparkSession, args: Namespace) -> object:
-    """Write a copy of a user-level data set that is damaged cell by cell."""
-    data = _data_set(spark, args.input, USER).drop("file_name")
-    datasets.write_damaged_copy(data, USER.row_id, args.output, args.probability, args.seed)
+    """Write one new CSV file: a copy of a user-level data set, damaged cell by cell."""
+    damage = (args.output, args.probability, args.seed)
+    if _is_parquet(args.input):
+        datasets.write_damaged_copy(spark.read.parquet(args.input), USER.row_id, *damage)
+    else:
+        datasets.plant_faulty_file(read_csv_folder(spark, args.input), *damage)
     return args.output
 
 
 def corrupt_files(spark: SparkSession, args: Namespace) -> object:
     """Copy a folder of product-level files, giving a share of them one error each."""
-    rows = _data_set(spark, args.input, PRODUCT)
-    _, files, damaged = datasets.write_damaged_files(rows, args.output, args.share, args.seed)
+    damage = (args.output, args.share, args.seed)
+    if _is_parquet(args.input):
+        _, files, damaged = datasets.write_damaged_files(spark.read.parquet(args.input), *damage)
+    else:
+        _, files, damaged = datasets.damage_csv_files(read_csv_folder(spark, args.input), *damage)
     return f"{damaged} of {files} files damaged"
 
 
@@ -167,7 +182,11 @@ def _parser() -> ArgumentParser:
     }
     max_files = {"type": int, "help": "take at most this many files per run"}
     strict = {"action": "store_true", "help": "fail the run if any row cannot be scored"}
-    command(ingest, layout=layout, watch=watch, max_files=max_files)
+    upkeep = {
+        "archive": {"help": "move each file to this folder once its results are stored"},
+        "no_reports": {"action": "store_true", "help": "leave <output>/reports as it is"},
+    }
+    command(ingest, layout=layout, watch=watch, max_files=max_files, **upkeep)
     command(report)
     command(score, ledger={"required": True}, watch=watch, strict=strict, **saved_model)
     command(serve, **saved_model)

@@ -123,6 +123,28 @@ def cells_of(normal: Column | str) -> Column:
     return F.split(normal, "\n")
 
 
+def written_cells(content: Column) -> Column:
+    """The cells of a well-formed line exactly as they are written, quotes and all."""
+    return cells_of(_separate(content))
+
+
+def read_cell(written: Column) -> Column:
+    """One written cell without its quoting; null if it is missing."""
+    text = F.regexp_replace(written, _QUOTING, "$1$2")
+    return F.when(~text.isin("", *MISSING_TOKENS), text)
+
+
+def rewritten_line(written: Column) -> Column:
+    """`line_text` with other written cells. It keeps its marks, and never becomes a blank line."""
+    line, content = F.col("line_text"), F.array_join(written, ",")
+    return F.concat_ws(
+        "",
+        F.when(line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK),
+        F.regexp_replace(content, r"\A[ \t]*+\z", '"$0"'),
+        F.when(line.endswith("\r"), "\r"),
+    )
+
+
 def value_of(cell: Column) -> Column:
     """A cell of the normal form; null if it is missing."""
     return F.when(cell != "", cell)

@@ -1,11 +1,13 @@
 """Make input files for the quality gate: chunks of a data set, and damaged copies.
 
-Every job writes CSV with headers to its output folder and leaves its input as it is.
+Every job writes CSV with headers to its output folder and leaves its input as it is. Cutting
+raises FileExistsError if the folder holds an earlier cut, whose files would mix with the new ones.
 """
 
 from __future__ import annotations
 
 import logging
+import posixpath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +16,13 @@ from pyspark.sql.types import NumericType
 
 from ordergate.functions.csv_text import number_cell, quote_cell
 from ordergate.functions.draws import DEFAULT_SEED
-from ordergate.operators import cell_noise, chunking, file_errors
+from ordergate.operators import cell_noise, chunking, csv_damage, file_errors
 from ordergate.operators.csv_tables import parse_strictly
-from ordergate.session import run_together
+from ordergate.operators.parsing import is_readable, parse_lines
+from ordergate.session import freeze, run_together
 from ordergate.sources.csv_files import CsvLines
-from ordergate.sources.text_files import PART_BITS, export_csv, file_lines, write_files
+from ordergate.sources.paths import Location, escape_glob
+from ordergate.sources.text_files import file_lines, require_free, write_files, write_in_order
 
 logger = logging.getLogger(__name__)
 
@@ -29,28 +33,47 @@ class DamagedFolder(NamedTuple):
     damaged_files: int
 
 
+class PlantedFiles(NamedTuple):
+    """The `lines` that were written, and `file_name` and `status` of the files left out."""
+
+    lines: DataFrame
+    unreadable: DataFrame
+
+
 def write_chunks(
     data: DataFrame, order: str, folder: str, size: int = chunking.ROWS_PER_FILE
 ) -> DataFrame:
     """Cut all of `data` into files of `size` rows. The unique `order` column is not written."""
+    _require_no_cut(data, folder)
     return _write_split(chunking.into_chunks(data, order, size), data.drop(order), folder)
 
 
 def write_n_files(data: DataFrame, order: str, folder: str, files: int, stem: str) -> DataFrame:
     """Write exactly that many ten-row files, repeating `data` if it is too short."""
+    _require_no_cut(data, folder, stem)
     return _write_split(chunking.into_files(data, order, files, stem), data.drop(order), folder)
 
 
+def _require_no_cut(data: DataFrame, folder: str, stem: str | None = None) -> None:
+    prefix = f"{folder}/{chunking.name_prefix(stem)}"
+    if Location(data.sparkSession, f"{escape_glob(prefix)}[0-9]*.csv").matches():
+        raise FileExistsError(f"There are files like {prefix}1.csv already")
+
+
 def _write_split(rows: DataFrame, written: DataFrame, folder: str) -> DataFrame:
+    names = (quote_cell(F.lit(name)) for name in written.columns)
+    _write_lines(rows, F.concat_ws(",", *names), _csv_line(written), folder)
+    return rows
+
+
+def _csv_line(written: DataFrame) -> Column:
     cells = (
         number_cell(field.name)
         if isinstance(field.dataType, NumericType)
         else quote_cell(F.col(field.name).cast("string"))
         for field in written.schema
     )
-    names = (quote_cell(F.lit(name)) for name in written.columns)
-    _write_lines(rows, F.concat_ws(",", *names), F.concat_ws(",", *cells), folder)
-    return rows
+    return F.concat_ws(",", *cells)
 
 
 def split_csv(
@@ -64,9 +87,9 @@ def split_csv(
 
     Returns the number of files written.
     """
+    _require_no_cut(source.listing, folder, None if files is None else stem)
+    _require_one(source)
     parsed = parse_strictly(source)
-    if parsed.files.count() != 1:
-        raise ValueError("Exactly one CSV file can be cut up at a time")
     rows = parsed.rows().select("line_no", "header_text", "line_text")
     if files is None:
         placed = chunking.into_chunks(rows, "line_no", size)
@@ -75,30 +98,73 @@ def split_csv(
     return _write_lines(placed, F.col("header_text"), F.col("line_text"), folder)
 
 
+def _require_one(source: CsvLines) -> None:
+    if source.listing.count() != 1:
+        raise ValueError("The input has to be exactly one CSV file")
+
+
 def _write_lines(placed: DataFrame, header: Column, text: Column, folder: str) -> int:
     name, order = F.col("file_name"), F.col("position")
     lines = file_lines(placed, name=name, text=text, order=order, header=header)
-    files = write_files(lines, folder)
+    files = write_files(lines, folder).count()
     logger.info("Wrote %d files to %s", files, folder)
     return files
 
 
 def write_damaged_copy(
-    data: DataFrame, order: str, folder: str, probability: float, seed: int = DEFAULT_SEED
+    data: DataFrame, order: str, path: str, probability: float, seed: int = DEFAULT_SEED
 ) -> cell_noise.Damaged:
-    """Damage a data set cell by cell, and write the rows in order, then the copies.
-
-    The gate finds copies only within a file, so up to 2^PART_BITS rows stay in one.
-    """
+    """Damage a typed data set cell by cell, into one new file: its rows, then the copies."""
     damaged = cell_noise.corrupt(data, order, probability, seed)
     kept = [name for name in data.columns if name not in (order, damaged.dropped_column)]
-    rows = damaged.rows
-    if rows.count() <= 1 << PART_BITS:
-        rows = rows.repartition(1).sortWithinPartitions("copy_no", order)
-    export_csv(rows.select(*kept), folder)
+    header = F.concat_ws(",", *(quote_cell(F.lit(name)) for name in kept))
+    write_in_order(damaged.rows, path, _csv_line(data.select(*kept)), header)
     return damaged
 
 
+def plant_faulty_files(
+    source: CsvLines, folder: str, name: Column, probability: float, seed: int = DEFAULT_SEED
+) -> PlantedFiles:
+    """Add a copy of each readable CSV file to a folder, damaged cell by cell.
+
+    `name` gives the copy's name from the `file_name`. The folder's other files stay as they are.
+    """
+    parsed = parse_lines(source.named_csv(), typed=True)
+    lines = freeze(csv_damage.corrupt_files(parsed, probability, seed))
+    write_files(csv_damage.copy_lines(lines, name), folder)
+    unreadable = parsed.files.where(~is_readable()).select("file_name", "status")
+    if count := unreadable.count():
+        logger.warning("Left out %d unreadable files, such as %s: %s", count, *unreadable.first())
+    return PlantedFiles(lines, unreadable)
+
+
+def plant_faulty_file(
+    source: CsvLines, path: str, probability: float, seed: int = DEFAULT_SEED
+) -> None:
+    """Write a damaged copy of one CSV file at a new path; ValueError if it cannot be read."""
+    _require_one(source)
+    require_free(source.listing, path)
+    folder, name = posixpath.split(str(path))
+    planted = plant_faulty_files(source, folder or ".", F.lit(name), probability, seed)
+    if fault := planted.unreadable.first():
+        raise ValueError(f"Cannot read {fault.file_name}: {fault.status}")
+
+
+def damage_csv_files(
+    source: CsvLines,
+    folder: str,
+    share: float = file_errors.DAMAGED_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DamagedFolder:
+    """`write_damaged_files` for CSV files: all are copied, and only what is struck changes."""
+    parsed = parse_lines(source)
+    lines = csv_damage.damage_some_files(parsed, share, seed)
+    write_files(csv_damage.copy_lines(lines, F.col("out_name")), folder)
+    counts = parsed.files.agg(F.count("*"), F.count(csv_damage.drawn_kind(share, seed))).first()
+    logger.info("Processed %d files and damaged %d", *counts)
+    return DamagedFolder(lines, *counts)
+
+
 def write_damaged_files(
     rows: DataFrame, folder: str, share: float = file_errors.DAMAGED_SHARE, seed: int = DEFAULT_SEED
 ) -> DamagedFolder:

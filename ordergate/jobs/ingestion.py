@@ -1,14 +1,14 @@
 """Ingestion: validate and grade incoming files, and route their rows.
 
 Under its output folder the job keeps `good/` and `bad/` with the CSV files, and `runs/` with
-the tables that `IngestionStore` reads. The input is never changed: the store knows which files
-have been taken.
+the tables that `IngestionStore` reads. The store knows which files have been taken, so they can
+stay where they are; if an archive is named, they are moved there. No input is ever deleted.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,14 +29,15 @@ from ordergate.operators.parsing import ParsedLines, parse_lines
 from ordergate.session import freeze, run_together
 from ordergate.sources.csv_files import CsvLines
 from ordergate.sources.csv_folder import read_csv_folder
+from ordergate.sources.paths import Location
 from ordergate.sources.store import KeyedTable, Run, RunStore
-from ordergate.sources.text_files import write_files
+from ordergate.sources.text_files import origin_key, write_files
 
 logger = logging.getLogger(__name__)
 
 
 class IngestionStore(RunStore):
-    """What all finished ingestion runs have stored."""
+    """What all finished ingestion runs have stored. Its CSV folders may lie elsewhere."""
 
     SCHEMAS = {
         "files": """file_name string, rows_total bigint, rows_valid bigint, rows_invalid bigint,
@@ -49,16 +50,20 @@ class IngestionStore(RunStore):
         "alerts": """file_name string, criticality string, missing_column boolean,
             rows_invalid bigint, rows_total bigint, invalid_pct double, issues string""",
         "expectations": """file_name string, expectation string, column_name string,
-            evaluated bigint, unexpected bigint, unexpected_pct double, success boolean""",
+            evaluated bigint, unexpected bigint, unexpected_pct double, success boolean,
+            run_no int""",
     }
 
-    @property
-    def good_folder(self) -> str:
-        return f"{self.root}/good"
-
-    @property
-    def bad_folder(self) -> str:
-        return f"{self.root}/bad"
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        good_folder: str | None = None,
+        bad_folder: str | None = None,
+    ):
+        super().__init__(spark, root)
+        self.good_folder = good_folder or f"{self.root}/good"
+        self.bad_folder = bad_folder or f"{self.root}/bad"
 
     def table(self, name: str) -> DataFrame:
         return self.read(name, self.SCHEMAS[name])
@@ -67,6 +72,30 @@ class IngestionStore(RunStore):
         """The `file_name` of every file ingested so far."""
         return self.keys("files", "file_name string")
 
+    def outputs(self) -> DataFrame:
+        """Where each `file_name` of each `run_no` went: the `folder`, and the `stored_name`."""
+        schema = "origin bigint, stored_name string"
+        run_no = F.regexp_extract("_metadata.file_path", r"/(\d+)/[^/]+/[^/]+$", 1).cast("int")
+        files = self.table("files").select("file_name", "run_no")
+        if not self.run_count():
+            return files.withColumns(dict.fromkeys(["folder", "stored_name"], F.lit("")))
+        good, bad = (
+            self.read(f"{side}_outputs", schema).select(
+                "*", *named(run_no=run_no, folder=F.lit(side))
+            )
+            for side in ("good", "bad")
+        )
+        keyed = files.withColumn("origin", origin_key(F.col("file_name")))
+        stored = keyed.join(good.union(bad).dropna(), ["origin", "run_no"])
+        return stored.select("file_name", "run_no", "folder", "stored_name")
+
+    def catch_up(self, step: str, action: Callable[[range], object]) -> None:
+        """Apply a step that is safe to repeat to the runs for which it is not known to be done."""
+        progress, last = RunStore(self.spark, f"{self.root}/progress/{step}"), self.run_count()
+        if runs := range(progress.latest().get("done", 0) + 1, last + 1):
+            action(runs)
+            progress.begin().commit(done=last)
+
     def good_files(self, files: DataFrame, runs: Iterable[int]) -> CsvLines:
         """The good side of some rows of the `files` table, which came from these runs.
 
@@ -89,27 +118,29 @@ class IngestionSummary:
 
 def ingest(
     files: CsvLines,
-    output: str,
+    output: str | IngestionStore,
     layout: Layout = USER,
     suite: Sequence[expectations.Expectation] | None = None,
+    all_new: bool = False,
 ) -> IngestionSummary | None:
     """Ingest the CSV files that no earlier run has taken; None if there are none.
 
     The tables of a run appear together at its end. A run that stops earlier may have put some
-    CSV files in place, which the next run writes again under the same names.
+    CSV files in place, which the next run writes again under the same names. With `all_new`, the
+    files are taken whatever their names.
     """
     spark = files.listing.sparkSession
     suite = expectations.standard_suite(layout) if suite is None else suite
-    store = IngestionStore(spark, output)
+    store = _opened(spark, output)
     run = store.begin()
     waiting = files.named_csv()
-    if run.number > 1:
+    if run.number > 1 and not all_new:
         waiting = waiting.without(store.taken())
     if waiting.listing.isEmpty():
         logger.info("No file waits for ingestion")
         return None
 
-    parsed = parse_lines(waiting, typed=True)
+    parsed = parse_lines(waiting.isolated(), typed=True)
     checked = validation.check_cells(expectations.locate(parsed, suite), layout)
     flagged = validation.flag_rows(expectations.with_outcomes(checked, suite))
     reasons = validation.row_reasons(layout).alias("reasons")
@@ -120,6 +151,10 @@ def ingest(
     return summary
 
 
+def _opened(spark: SparkSession, output: str | IngestionStore) -> IngestionStore:
+    return output if isinstance(output, IngestionStore) else IngestionStore(spark, output)
+
+
 def _store_outcome(
     store: IngestionStore,
     run: Run,
@@ -141,14 +176,12 @@ def _store_outcome(
     totals = report.agg(
         F.max("id"), F.count("*"), F.sum("rows_valid"), F.sum("rows_invalid"), alerts
     )
-    good_lines = routing.good_file_lines(graded.describe(good))
-    bad_lines = routing.bad_file_lines(routing.quarantine(graded, bad))
+    results = expectations.summarize(report, rows, suite).withColumn("run_no", F.lit(run.number))
     (last_id, *counts), *_ = run_together(
         store.spark,
         totals.first,
-        lambda: write_files(good_lines, store.good_folder),
-        lambda: write_files(bad_lines, store.bad_folder),
-        lambda: run.write("expectations", expectations.summarize(report, rows, suite)),
+        lambda: _route(store, run, graded, good, bad),
+        lambda: run.write("expectations", results),
         lambda: run.write("statistics", statistics.log_rows(report, run.started_at)),
         lambda: run.write("alerts", validation.alerts(report)),
         lambda: run.write("files", report),
@@ -158,19 +191,63 @@ def _store_outcome(
     return summary
 
 
+def _route(
+    store: IngestionStore, run: Run, graded: ParsedLines, good: DataFrame, bad: DataFrame
+) -> None:
+    """Write both folders. Files that are not split come out as they came, blank lines and all."""
+    by_rows = graded.with_files(graded.files.where(~routing.goes_verbatim()))
+    verbatim = graded.with_files(graded.files.where(routing.goes_verbatim()))
+
+    def write(side: str, rows: DataFrame, size: str, folder: str) -> None:
+        name = f"{side}_name"
+        lines = routing.row_lines(by_rows.describe(rows), name, size)
+        lines = lines.union(routing.verbatim_lines(verbatim, name))
+        write_files(lines, folder, run.path(f"{side}_outputs"))
+
+    run_together(
+        store.spark,
+        lambda: write("good", good, "rows_valid", store.good_folder),
+        lambda: write("bad", bad, "rows_invalid", store.bad_folder),
+    )
+
+
 def ingest_folder(
     spark: SparkSession,
     raw_folder: str,
-    output: str,
+    output: str | IngestionStore,
     layout: Layout = USER,
     max_files: int | None = None,
+    reports: str | None = None,
+    archive: str | None = None,
 ) -> IngestionSummary | None:
     """`ingest` for a folder of CSV files. Files that were taken before are not opened.
 
-    With `max_files`, the run takes only that many, and the others wait for the next.
+    With `max_files`, the run takes only that many, and the others wait for the next. With
+    `reports`, it refreshes the site in that folder. With `archive`, it drains the raw folder: once
+    a run is stored, its files move to `<archive>/<run number>`, and a name may then come again.
+    A run that stops before these steps is completed by the next.
     """
-    taken = IngestionStore(spark, output).taken()
-    return ingest(read_csv_folder(spark, raw_folder, taken, max_files), output, layout)
+    store = _opened(spark, output)
+
+    def move_taken(runs: range) -> None:
+        for number in runs:
+            names = store.read_runs("files", "file_name string", [number]).toLocalIterator()
+            target = Location(spark, f"{archive}/{number:08d}")
+            Location(spark, raw_folder).move_files((name for (name,) in names), target)
+
+    def refresh(runs: range) -> None:
+        is_new = F.col("run_no") >= runs.start
+        publish_reports(store.table("files"), store.table("expectations"), reports, is_new)
+
+    if archive:
+        store.catch_up("archive", move_taken)
+    files = read_csv_folder(spark, raw_folder, None if archive else store.taken(), max_files)
+    summary = ingest(files, store, layout, all_new=bool(archive))
+    if archive:
+        store.catch_up("archive", move_taken)
+    if reports:
+        store.catch_up("reports", refresh)
+    return summary
 
 
 def read_folder_rows(spark: SparkSession, raw_folder: str, layout: Layout = USER) -> DataFrame:
@@ -178,13 +255,18 @@ def read_folder_rows(spark: SparkSession, raw_folder: str, layout: Layout = USER
     return profiling.named_rows(parse_lines(read_csv_folder(spark, raw_folder)), layout)
 
 
-def publish_reports(graded: DataFrame, results: DataFrame, folder: str) -> DataFrame:
+def publish_reports(
+    graded: DataFrame, results: DataFrame, folder: str, is_new: Column | None = None
+) -> DataFrame:
     """Write a page per file and an index, starting at `index.html`; returns their catalogue.
 
-    The inputs are like the `files` and `expectations` tables of an `IngestionStore`.
+    The inputs are like the `files` and `expectations` tables of an `IngestionStore`. Pages of an
+    earlier call are replaced, the index last. Files for which `is_new` is false keep their pages.
     """
     listed = report_pages.catalogue(graded, results)
-    write_files(report_pages.pages(listed), folder)
+    due = listed if is_new is None else listed.where(is_new)
+    write_files(report_pages.file_pages(due), folder, replace=True)
+    write_files(report_pages.index_pages(listed), folder, replace=True)
     return listed
 
 

@@ -12,16 +12,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordergate.functions import csv_text
 from ordergate.jobs.prediction_log import PredictionLog, ScoringSummary
 from ordergate.layouts import LABEL, USER, require_columns
 from ordergate.model.forest import ReorderModel
 from ordergate.operators import records
+from ordergate.operators.csv_tables import parse_strictly
+from ordergate.operators.parsing import number_in
 from ordergate.operators.pending import parse_pending
 from ordergate.session import freeze
-from ordergate.sources.csv_files import CsvFiles
+from ordergate.sources.csv_files import CsvFiles, CsvLines
 from ordergate.sources.csv_folder import read_csv_folder
-from ordergate.sources.ledger import Ledger
-from ordergate.sources.text_files import export_csv
+from ordergate.sources.ledger import Ledger, LedgerFile
+from ordergate.sources.text_files import export_csv, file_lines, piece_of, write_files
 
 logger = logging.getLogger(__name__)
 
@@ -50,7 +53,7 @@ def score_files(
     """
     log = PredictionLog(files.listing.sparkSession, output)
     summary = log_pending_files(files, ledger, model, log, strict)
-    ledger.add(scored_files(log))
+    ledger.follow(log, "files")
     return summary
 
 
@@ -63,7 +66,7 @@ def score_folder(
     strict: bool = False,
 ) -> ScoringSummary | None:
     """`score_files` for a folder of CSV files and a text ledger. Listed files are not opened."""
-    ledger = Ledger.from_file(spark, ledger_file)
+    ledger = LedgerFile(spark, ledger_file)
     files = read_csv_folder(spark, good_folder, skip=ledger.names())
     return score_files(files, ledger, model, output, strict)
 
@@ -71,28 +74,33 @@ def score_folder(
 def log_pending_files(
     files: CsvFiles, ledger: Ledger, model: ReorderModel, log: PredictionLog, strict: bool = False
 ) -> ScoringSummary | None:
-    """The first half of a run. Unreadable files and files without features stay pending."""
+    """The first half of a run. Unreadable files and files without features stay pending.
+
+    A ledger file gets no names from a run in which no file has a row.
+    """
     if model.layout != USER:
         raise ValueError(f"Model {model.version} does not take the user features")
     run = log.begin()
     done = ledger.names().select("file_name").union(scored_files(log))
     pending = parse_pending(files, done).where(records.has_features())
     taken = pending.with_files(freeze(pending.files))
-    if taken.files.isEmpty():
+    least_rows = 1 if isinstance(ledger, LedgerFile) else 0
+    if taken.files.where(F.col("rows_total") >= least_rows).isEmpty():
         logger.info("No file waits for scoring")
         return None
 
     rows = records.scheduled_records(taken)
-    rejects = records.rejects(rows)
+    origin = [name for name in ("file_name", "good_name", "line_no") if name in rows.columns]
+    judged = freeze(rows.select(*origin, *records.typed_values(USER), records.first_fault()))
+    rejects = judged.where(F.isnotnull("cell")).select("file_name", "line_no", "cell.*")
     if strict and (row := rejects.first()):
         raise UnscorableRowError(
             f"Cannot score line {row.line_no} of {row.file_name}: {row.column_name} is {row.fault}"
         )
-    origin = [name for name in ("file_name", "good_name", "line_no") if name in rows.columns]
-    source = F.lit(records.SCHEDULED).alias("source")
+    sound = judged.where(F.isnull("cell")).withColumn("source", F.lit(records.SCHEDULED))
     summary = log.commit(
         run,
-        model.predict(records.scorable(rows, USER, *origin, source), LABEL),
+        model.predict(sound, LABEL),
         model,
         origin,
         lambda: run.write("rejects", rejects),
@@ -119,3 +127,35 @@ def export_scored(data: DataFrame, model: ReorderModel, folder: str) -> DataFram
     scored = freeze(model.predict(data, "predicted", only=model.layout.in_bounds()))
     export_csv(scored, folder)
     return scored
+
+
+def export_scored_files(source: CsvLines, model: ReorderModel, folder: str) -> int:
+    """`export_scored` for CSV files, which keep their names, columns and cell texts.
+
+    Returns the number of rows. Raises ValueError if a file cannot be read or lacks a feature.
+    """
+    parsed, features = parse_strictly(source), model.layout.feature_names
+    absent = csv_text.absent_columns(F.col("header"), features).alias("absent")
+    if short := parsed.files.select("file_name", absent).where(F.size("absent") > 0).first():
+        raise ValueError(f"Missing columns in {short.file_name}: {', '.join(short.absent)}")
+
+    typed = parsed.rows(features).withColumns({name: number_in(name) for name in features})
+    scored = model.predict(typed, "predicted", only=model.layout.in_bounds())
+    padded = F.concat("content", F.repeat(F.lit(","), F.col("header_width") - F.size("cells")))
+    fixed_point = F.col("probability").cast("decimal(5,4)")
+    text = F.concat_ws(",", padded, *map(csv_text.number_cell, ("probability", "predicted")))
+    file = ["file_name", "header_text", "rows_total"]
+    rows = scored.withColumn("probability", fixed_point).select(
+        *file, "line_no", text.alias("text")
+    )
+    rowless = parsed.files.where(F.col("rows_total") == 0).select(*file)
+    lines = file_lines(
+        rows.unionByName(rowless, allowMissingColumns=True),
+        name=F.col("file_name"),
+        text=F.col("text"),
+        order=F.col("line_no"),
+        header=F.concat(csv_text.line_content("header_text"), F.lit(",probability,predicted")),
+        piece=piece_of(F.col("line_no"), F.col("rows_total")),
+    )
+    write_files(lines, folder)
+    return parsed.files.agg(F.sum("rows_total")).first()[0] or 0

@@ -26,6 +26,11 @@ def request_verdicts(log: PredictionLog, layout: Layout) -> DataFrame:
     return log.read(f"{layout.name}_requests", schema)
 
 
+def responses(log: PredictionLog) -> DataFrame:
+    """The response to every accepted user-level request. It says exactly what was logged."""
+    return requests.responses(log.answers().where(F.isnotnull("request_id")))
+
+
 def upload_verdicts(log: PredictionLog, layout: Layout) -> DataFrame:
     """Every upload handled so far; a refused one has its reason as `status`."""
     schema = """upload_id bigint, status string, absent_columns array<string>, rows_total bigint,

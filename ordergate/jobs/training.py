@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from statistics import fmean
 from typing import Any
@@ -46,6 +46,9 @@ class Recipe:
     settings: ForestSettings
     version: str
 
+    def examples(self, rows: DataFrame, *row_id: str) -> TrainingSet:
+        return TrainingSet.prepare(rows, self.layout, *row_id, bags=self.settings.bags)
+
 
 USER_MODEL = Recipe(USER, SHALLOW, LIVE_VERSION)
 PRODUCT_MODEL = Recipe(PRODUCT, DEEP, PRODUCT_VERSION)
@@ -85,7 +88,7 @@ def train(data: DataFrame, output: str, recipe: Recipe = USER_MODEL) -> Outcome:
     layout = recipe.layout
     row_id = recipe.layout.row_id
     rows = stratified_split(labelled.usable_rows(data, layout), row_id, seed=recipe.settings.seed)
-    examples = TrainingSet.prepare(rows.where(_is_train()), layout, row_id)
+    examples = recipe.examples(rows.where(_is_train()), row_id)
     run = RunStore(spark, output).begin()
     run.write("model", model_row(spark, examples.fit(recipe.settings, recipe.version)))
 
@@ -123,7 +126,7 @@ def train_on_good_rows(files: CsvLines, output: str, recipe: Recipe = USER_MODEL
     row_id = ["file_name", "line_no"]
     good = good_rows(parse_lines(files.named_csv(), typed=True), layout)
     data = freeze(good.select(*row_id, *layout.feature_names, number(F.col(LABEL)).alias(LABEL)))
-    examples = TrainingSet.prepare(labelled.usable_rows(data, layout), layout, *row_id)
+    examples = recipe.examples(labelled.usable_rows(data, layout), *row_id)
     run = RunStore(spark, output).begin()
     run.write("model", model_row(spark, examples.fit(recipe.settings, recipe.version)))
     return _finish(run, model_version=recipe.version, train_rows=examples.rows)
@@ -143,9 +146,12 @@ def cross_validate(
     rows = stratified_folds(labelled.usable_rows(data, layout), row_id, folds)
 
     def held_out(fold_no: int) -> DataFrame:
-        examples = TrainingSet.prepare(rows.where(fold != fold_no), layout, row_id)
+        examples = {
+            bags: TrainingSet.prepare(rows.where(fold != fold_no), layout, row_id, bags=bags)
+            for bags in {setting.bags for setting in settings.values()}
+        }
         probabilities = (
-            examples.fit(setting, name).probability().alias(f"{name}_probability")
+            examples[setting.bags].fit(setting, name).probability().alias(f"{name}_probability")
             for name, setting in settings.items()
         )
         return rows.where(fold == fold_no).select(row_id, LABEL, fold, *probabilities)
@@ -188,11 +194,12 @@ def tune_depth(
     layout = recipe.layout
     row_id = recipe.layout.row_id
     rows = stratified_split(labelled.usable_rows(data, layout), row_id, seed=recipe.settings.seed)
-    examples = TrainingSet.prepare(rows.where(_is_train()), layout, row_id)
+    examples = recipe.examples(rows.where(_is_train()), row_id)
     run = RunStore(spark, output).begin()
     held_out = spread(rows.where(~_is_train()), row_id)
     trials = []
-    for depth, model in zip(depths, examples.fit_depths(recipe.settings, recipe.version, depths)):
+    for depth in depths:
+        model = examples.fit(replace(recipe.settings, max_depth=depth), recipe.version)
         table = f"predictions/max_depth={depth}"
         run.write(table, held_out.select(row_id, LABEL, model.probability().alias("probability")))
         quality = metrics.quality(metrics.tally(run.read(table), "probability")).first()

@@ -1,38 +1,27 @@
-"""Bring a forest that Spark ML has fitted into the form in which reorder models are saved.
-
-`forest_nodes` reads a whole forest from its description, which is quick. Cutting trees back needs
-the shares of their inner nodes too, for which `GrownForest` has to save the forest first.
-"""
+"""Bring a forest that Spark ML has fitted into the form in which reorder models are saved."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from ordergate.functions.logic import named
 from ordergate.model.forest import NODE
-from ordergate.session import work_folder
-from ordergate.sources.paths import escape_glob
 
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
-# The columns that we need of a saved Spark ML forest. A tree's nodes count from 0, its root.
-_SAVED_NODES = """treeID int, nodeData struct<
-    id: int, prediction: double, leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
->"""
-
 
 def forest_nodes(forest: RandomForestRegressionModel) -> pa.ListArray:
-    """The forest as lists of NODE. Spark describes each tree depth first, at full precision."""
-    described = _NODE_LINE.finditer(forest.toDebugString)
+    """The forest as lists of NODE. Spark describes each tree depth first, at full precision.
+
+    Spark does not promise that wording, so this fails unless every node is recognised.
+    """
+    lines = list(_NODE_LINE.finditer(forest.toDebugString))
+    if len(lines) != forest.totalNumNodes:
+        raise RuntimeError("This version of Spark describes its trees in an unknown way")
+    described = iter(lines)
     return pa.array([_subtree(described, 0) for _ in range(forest.getNumTrees)], pa.list_(NODE))
 
 
@@ -49,71 +38,3 @@ def _subtree(described: Iterator[re.Match], position: int) -> list[dict]:
         "high_child": position + 1 + len(low),
     }
     return [node, *low, *high]
-
-
-@dataclass(frozen=True, eq=False)
-class GrownForest:
-    """One entry per node, tree after tree. `root`, `low` and `high` point to other entries.
-
-    Inner nodes know their share of reorders too, so any of them can become a leaf.
-    """
-
-    root: np.ndarray
-    has_children: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    positive_share: np.ndarray
-
-    @classmethod
-    def of(cls, spark: SparkSession, forest: RandomForestRegressionModel) -> GrownForest:
-        folder = work_folder(spark, "forest")
-        forest.write().save(folder)
-        columns = named(
-            feature=F.col("split.featureIndex"),
-            threshold=F.get("split.leftCategoriesOrThreshold", 0),
-        )
-        saved = (
-            spark.read.schema(_SAVED_NODES)
-            .parquet(f"{escape_glob(folder)}/data")
-            .select("treeID", "nodeData.*")
-            .select("treeID", "id", "prediction", "leftChild", "rightChild", *columns)
-            .toArrow()
-            .sort_by([("treeID", "ascending"), ("id", "ascending")])
-        )
-        node = {name: saved[name].to_numpy() for name in saved.column_names}
-        root = np.arange(saved.num_rows) - node["id"]
-        return cls(
-            root=root,
-            has_children=node["leftChild"] >= 0,
-            low=root + node["leftChild"],
-            high=root + node["rightChild"],
-            feature=node["feature"],
-            threshold=node["threshold"],
-            positive_share=node["prediction"],
-        )
-
-    def nodes(self, depth: int) -> pa.ListArray:
-        """The trees down to `depth`, as lists of NODE."""
-        roots = np.unique(self.root)
-        is_kept = np.zeros_like(self.has_children)
-        is_inner = np.zeros_like(self.has_children)
-        level = roots
-        is_kept[level] = True
-        for _ in range(depth):
-            parents = level[self.has_children[level]]
-            level = np.concatenate([self.low[parents], self.high[parents]])
-            is_inner[parents] = True
-            is_kept[level] = True
-
-        place = np.cumsum(is_kept) - 1
-        fields = [
-            pa.array(self.feature, pa.int32(), mask=~is_inner),
-            pa.array(self.threshold, mask=~is_inner),
-            pa.array(place[self.low] - place[self.root], pa.int32(), mask=~is_inner),
-            pa.array(place[self.high] - place[self.root], pa.int32(), mask=~is_inner),
-            pa.array(self.positive_share, mask=is_inner),
-        ]
-        kept = pa.StructArray.from_arrays(fields, fields=list(NODE)).filter(is_kept)
-        return pa.ListArray.from_arrays([*place[roots], len(kept)], kept)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -35,6 +36,20 @@ class Scaler:
         _, features, means, scales = zip(*rows, strict=True)
         return cls(features, means, scales)
 
+    @staticmethod
+    def sums(features: Sequence[str], weight: str) -> list[Column]:
+        """Aggregates over weighted rows. Decimals add up alike in any order, unlike doubles."""
+        times = F.col(weight).cast("decimal(13,0)")
+        values = (F.col(name).cast("decimal(11,8)") for name in features)
+        return [F.struct(F.sum(times * value), F.sum(times * value * value)) for value in values]
+
+    @classmethod
+    def from_sums(cls, features: Sequence[str], size: int, sums: Sequence[Row]) -> Scaler:
+        """From the results of `sums` over features within their bounds, and the total weight."""
+        moments = [(Fraction(plain) / size, Fraction(squared) / size) for plain, squared in sums]
+        scales = (math.sqrt(square - mean**2) or 1.0 for mean, square in moments)
+        return cls(tuple(features), tuple(float(mean) for mean, _ in moments), tuple(scales))
+
     def standardized(self) -> dict[str, Column]:
         """Each feature as (value - mean) / scale, in the scaler's order."""
         return {

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -14,17 +13,17 @@ from pyspark.sql import functions as F
 from ordergate.functions.draws import DEFAULT_SEED, below, draw
 from ordergate.layouts import LABEL, Layout
 from ordergate.model.forest import ReorderModel
-from ordergate.model.grown_forest import GrownForest, forest_nodes
-from ordergate.model.scaler import Scaler, feature_statistics
-from ordergate.session import freeze, run_together
+from ordergate.model.grown_forest import forest_nodes
+from ordergate.model.scaler import Scaler
+from ordergate.session import freeze
 
-# Equal rows are learnt from as this many weighted rows at most.
+# By default, equal rows are learnt from as this many weighted rows at most.
 BAGS = 8
 # Enough split points to tell all 134 aisles apart.
 MAX_BINS = 134
-# Every task of a fit shuffles a histogram per tree node, however few examples it holds. A further
-# task pays only from about this many examples.
-EXAMPLES_PER_TASK = 5_000
+# Every task of a fit shuffles a histogram per tree node, however few examples it holds. So the
+# tasks grow with the root of the examples, counted in units of this many.
+EXAMPLES_PER_UNIT = 2_000
 
 
 @dataclass(frozen=True)
@@ -33,6 +32,8 @@ class ForestSettings:
     min_leaf_rows: int
     trees: int = 100
     seed: int = DEFAULT_SEED
+    # See `TrainingSet`; None lets the bootstrap draw every row on its own.
+    bags: int | None = BAGS
 
 
 SHALLOW = ForestSettings(max_depth=6, min_leaf_rows=5)
@@ -44,7 +45,7 @@ class TrainingSet:
     """Standardised and weighted examples, ready for any number of fits.
 
     Features take few values, so large data is mostly copies. The copies of a row are dealt into
-    BAGS bags, which the bootstrap draws like rows. The cost of a fit therefore follows the
+    a few bags, which the bootstrap draws like rows. The cost of a fit therefore follows the
     variety of the data rather than its size.
     """
 
@@ -53,25 +54,26 @@ class TrainingSet:
     rows: int
 
     @classmethod
-    def prepare(cls, rows: DataFrame, layout: Layout, *row_id: str) -> TrainingSet:
-        """From usable rows. Their order and partitioning do not affect the result."""
-        spark = rows.sparkSession
+    def prepare(
+        cls, rows: DataFrame, layout: Layout, *row_id: str, bags: int | None = BAGS
+    ) -> TrainingSet:
+        """From usable rows, with so many `bags` per distinct row, or with None a bag for each row.
+
+        Neither their order and partitioning nor the size of the cluster affects the result.
+        """
         features = layout.feature_names
         keys = [*features, LABEL, "bag"]
-        dealt = rows.withColumn("bag", below(draw(DEFAULT_SEED, "bag", *row_id), BAGS))
-        statistics, bags = run_together(
-            spark,
-            feature_statistics(rows, features).collect,
-            lambda: freeze(dealt.groupBy(*keys).agg(F.count("*").alias("weight"))),
-        )
-        size = statistics[0].rows_used
+        lot = draw(DEFAULT_SEED, "bag", *row_id)
+        dealt = rows.withColumn("bag", lot if bags is None else below(lot, bags))
+        weighted = freeze(dealt.groupBy(*keys).agg(F.count("*").alias("weight")))
+        totals = weighted.agg(F.count("*"), F.sum("weight"), *Scaler.sums(features, "weight"))
+        count, size, *sums = totals.first()
         if not size:
             raise ValueError("There are no usable rows to learn from")
-        scaler = Scaler.from_statistics(statistics)
+        scaler = Scaler.from_sums(features, size, sums)
 
-        useful_tasks = math.ceil(bags.count() / EXAMPLES_PER_TASK)
-        tasks = min(useful_tasks, spark.sparkContext.defaultParallelism)
-        in_order = bags.repartition(tasks, F.xxhash64(*keys)).sortWithinPartitions(*keys)
+        tasks = math.ceil(math.sqrt(count / EXAMPLES_PER_UNIT))
+        in_order = weighted.repartition(tasks, F.xxhash64(*keys)).sortWithinPartitions(*keys)
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         examples = assembler.transform(in_order.withColumns(scaler.standardized()))
         return cls(freeze(examples.select("features", LABEL, "weight")), scaler, size)
@@ -79,18 +81,6 @@ class TrainingSet:
     def fit(self, settings: ForestSettings, version: str) -> ReorderModel:
         return ReorderModel(version, self.scaler, forest_nodes(self.fit_forest(settings)))
 
-    def fit_depths(
-        self, settings: ForestSettings, version: str, depths: Sequence[int]
-    ) -> Iterator[ReorderModel]:
-        """A model for each of several depths, at the cost of the deepest alone.
-
-        Trees grow level by level, one pass over the examples each, and no level looks ahead. The
-        top of a deep forest therefore is a forest of that smaller depth.
-        """
-        forest = self.fit_forest(replace(settings, max_depth=max(depths)))
-        grown = GrownForest.of(self.examples.sparkSession, forest)
-        return (ReorderModel(version, self.scaler, grown.nodes(depth)) for depth in depths)
-
     def fit_forest(self, settings: ForestSettings) -> RandomForestRegressionModel:
         """Regress on the 0/1 label, whose variance is half its Gini impurity.
 

@@ -16,6 +16,11 @@ _CHUNK_DIGITS = 4
 _RANK_ERROR = 1e-3
 
 
+def name_prefix(stem: str | None = None) -> str:
+    """What stands before the number in the names of chunks, or of a stem's files."""
+    return "chunk_" if stem is None else f"{stem}_part"
+
+
 def into_chunks(data: DataFrame, order: str, size: int = ROWS_PER_FILE) -> DataFrame:
     """As many chunks of `size` rows as it takes, from `chunk_0001.csv`; the last may be short."""
     if size < 1:
@@ -23,7 +28,7 @@ def into_chunks(data: DataFrame, order: str, size: int = ROWS_PER_FILE) -> DataF
     index = F.col("position") - 1
     number = _file_number(index, size)
     padded = F.lpad(number, F.greatest(F.length(number), F.lit(_CHUNK_DIGITS)), "0")
-    return rank_rows(data, [order]).rows.withColumns(_placed("chunk_", padded, index, size))
+    return rank_rows(data, [order]).rows.withColumns(_placed(name_prefix(), padded, index, size))
 
 
 def into_files(
@@ -40,7 +45,7 @@ def into_files(
     remaining = needed - F.col("position")
     passes = quotient(remaining, max(available, 1)) + 1
     index = F.col("pass_no") * available + F.col("position") - 1
-    placed = _placed(f"{stem}_part", _file_number(index, size), index, size)
+    placed = _placed(name_prefix(stem), _file_number(index, size), index, size)
     return repeat_rows(rows.where(remaining >= 0), [order], passes, into="pass_no").withColumns(
         {**placed, "pass_no": (F.col("pass_no") + 1).cast("int")}
     )

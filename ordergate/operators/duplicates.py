@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordergate.functions import csv_text
 from ordergate.functions.numbers import quotient
 from ordergate.functions.times import MICROS_PER_SECOND, micros_between
+from ordergate.operators.frames import keep_parsed
 from ordergate.operators.lanes import with_group_facts
 from ordergate.operators.ordering import number_rows
 from ordergate.operators.parsing import ParsedLines
@@ -33,14 +34,17 @@ def mark_repeats(rows: DataFrame) -> DataFrame:
     """Add `is_repeat` to rows parsed with `typed`: an earlier row of the file is equal.
 
     Copies are first sought within each lane. Only each lane's first copy then meets the other
-    lanes', so a row that is repeated a billion times stays spread out.
+    lanes', so a row that is repeated a billion times stays spread out. Files with one lane skip
+    that second shuffle; both kinds of file read the same first one.
     """
-    in_lane = F.col("is_repeat")
-    return (
-        rows.withColumn("row_key", row_key())
-        .withColumn("is_repeat", _nth_copy("lane") > 1)
-        .withColumn("is_repeat", in_lane | (_nth_copy(F.when(in_lane, F.col("lane"))) > 1))
+    in_lane, spans_lanes = F.col("is_repeat"), F.col("spans_lanes")
+    dealt = rows.withColumn("row_key", row_key()).repartition("row_key", "file_name", "lane")
+    narrow, wide = (
+        keep_parsed(dealt, kind).withColumn("is_repeat", _nth_copy("lane") > 1)
+        for kind in (~spans_lanes, spans_lanes)
     )
+    in_file = in_lane | (_nth_copy(F.when(in_lane, F.col("lane"))) > 1)
+    return narrow.union(wide.withColumn("is_repeat", in_file))
 
 
 def first_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,8 +63,7 @@ def list_repeats(parsed: ParsedLines) -> DataFrame:
     """
     keys = ["row_key", "file_name"]
     candidates = freeze(
-        parsed.with_files(parsed.files.withColumn("spans_lanes", F.size("lanes") > 1))
-        .rows()
+        parsed.rows()
         .withColumn("row_key", row_key())
         .withColumn("in_lane", F.count("*").over(Window.partitionBy(*keys, "lane")))
         .where((F.col("in_lane") > 1) | F.col("spans_lanes"))

@@ -18,7 +18,7 @@ from ordergate.functions.logic import lookup, named, record
 from ordergate.functions.numbers import number, without_nan
 from ordergate.layouts import LABEL, PRODUCT, require_columns
 from ordergate.operators.lanes import with_group_facts
-from ordergate.sources.text_files import file_lines, part_of
+from ordergate.sources.text_files import file_lines, piece_of
 
 DAMAGED_SHARE = 0.3
 
@@ -69,10 +69,14 @@ def drawn_kind(share: float, seed: int) -> Column:
 
 def _damage(rows: DataFrame, kind: Column, seed: int) -> DataFrame:
     require_columns(rows, ["file_name", "line_id", *PRODUCT.data_columns])
-    error_type, name = F.col("error_type"), F.col("file_name")
-    marked = mark_targets(rows.withColumn("error_type", kind), seed, error_type)
-    renamed = F.replace(name, F.lit(".csv"), F.concat(F.lit("_err_"), error_type, F.lit(".csv")))
-    return apply_errors(marked, seed).withColumn("out_name", F.coalesce(renamed, name))
+    marked = mark_targets(rows.withColumn("error_type", kind), seed, F.col("error_type"))
+    return apply_errors(marked, seed).withColumn("out_name", out_name())
+
+
+def out_name() -> Column:
+    """The name of a file's copy, which tells its `error_type`."""
+    ending = F.concat(F.lit("_err_"), "error_type", F.lit(".csv"))
+    return F.coalesce(F.replace("file_name", F.lit(".csv"), ending), "file_name")
 
 
 def list_cell_errors(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -111,8 +115,23 @@ def apply_errors(marked: DataFrame, seed: int, as_numbers: bool = False) -> Data
     `is_copy` for an appended duplicate, EXTRA_COLUMN, which is null unless the file gains it,
     and `dropped_column`, whose cells are all null.
     """
+    new_value = F.col("new_value")
+    cells = {
+        name: F.when(F.col("column_name") == name, number(new_value) if as_numbers else new_value)
+        .when(F.col("dropped_column") == name, None)
+        .otherwise(without_nan(name).cast("double" if as_numbers else "string"))
+        for name in PRODUCT.feature_names
+    }
+    chosen = choose_errors(marked, F.col("line_id") == F.col("target_id"), seed)
+    return chosen.withColumns(cells).drop("column_name", "new_value", "target_id")
+
+
+def choose_errors(rows: DataFrame, is_target: Column, seed: int) -> DataFrame:
+    """Say what the `error_type` of its file does to each row, and repeat a row that it copies.
+
+    The target row's cell in `column_name` is to become `new_value`.
+    """
     kind = F.col("error_type")
-    is_target = F.col("line_id") == F.col("target_id")
     either_way = one_of(draw(seed, "schema", "file_name"), SCHEMA_ERRORS)
     change = F.when(kind == SCHEMA, either_way).otherwise(kind)
     any_feature = one_of(draw(seed, "column", "file_name"), PRODUCT.feature_names)
@@ -121,20 +140,11 @@ def apply_errors(marked: DataFrame, seed: int, as_numbers: bool = False) -> Data
         "dropped_column": F.when(change == DROP_COLUMN, any_feature),
         EXTRA_COLUMN: F.when(change == ADD_COLUMN, EXTRA_TEXT),
     }
-    new_value = F.col("new_value")
-    cells = {
-        name: F.when(F.col("column_name") == name, number(new_value) if as_numbers else new_value)
-        .when(F.col("dropped_column") == name, None)
-        .otherwise(without_nan(name).cast("double" if as_numbers else "string"))
-        for name in PRODUCT.feature_names
-    }
     copies = F.when(is_target & (kind == DUPLICATE), F.lit([False, True])).otherwise(F.lit([False]))
     return (
-        marked.withColumns(choices)
+        rows.withColumns(choices)
         .withColumn("new_value", F.when(is_target, _replacement(seed)))
-        .withColumns(cells)
         .withColumn("is_copy", F.explode_outer(copies))
-        .drop("column_name", "new_value", "target_id")
     )
 
 
@@ -174,6 +184,6 @@ def damaged_file_lines(damaged: DataFrame) -> DataFrame:
         text=F.concat_ws(",", *cells),
         order=F.struct("is_copy", "line_id"),
         header=F.concat_ws(",", *(F.when(has, name) for name, has in kept.items())),
-        part=part_of(F.col("line_id"), F.col("file_rows")),
+        piece=piece_of(F.col("line_id"), F.col("file_rows"), F.col("is_copy")),
         origin=F.col("file_name"),
     )

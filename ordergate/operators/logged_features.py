@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from ordergate.functions.logic import all_of, named, record, unpivot
 from ordergate.functions.numbers import is_whole
 from ordergate.functions.times import monday_of, utc_date
 from ordergate.layouts import LABEL, ORDER_DOW, ORDER_HOUR, USER, Field
-from ordergate.model.forest import ReorderModel
+from ordergate.model.forest import DECISION_THRESHOLD, ReorderModel
 from ordergate.model.labelled import has_label
 from ordergate.model.scaler import Scaler
 from ordergate.operators.frames import keep_parsed
+from ordergate.operators.records import SCHEDULED, WEBAPP
 
 # How weekdays 0 to 6 and the two decisions are shown to people.
 WEEKDAYS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
@@ -74,6 +77,25 @@ def rescore(log: DataFrame, model: ReorderModel) -> DataFrame:
     )
 
 
+def audit(log: DataFrame, known_versions: Sequence[str]) -> DataFrame:
+    """The logged rows that break a rule of the service, with the names of all their `faults`."""
+    result, probability = F.col("prediction_result"), F.col("probability")
+    # The decision is taken before rounding, so at exactly the threshold either one is right.
+    is_yes, is_no = probability >= DECISION_THRESHOLD, probability <= DECISION_THRESHOLD
+    rules = {
+        "features": all_of(map(_is_valid, USER.features)),
+        "probability": probability.between(0, 1),
+        "decision": ((result == 1) & is_yes) | ((result == 0) & is_no),
+        "source": F.col("source").isin(WEBAPP, SCHEDULED),
+        "version": F.col("model_version").isin(list(known_versions)),
+        "time": F.isnotnull("created_at"),
+    }
+    broken = (F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items())
+    stored = ["id", "user_id", "source", "model_version", "created_at"]
+    judged = with_features(log).select(*stored, F.concat_ws(",", *broken).alias("faults"))
+    return keep_parsed(judged, F.col("faults") != "").withColumn("faults", F.split("faults", ","))
+
+
 def feature_drift(log: DataFrame, scaler: Scaler) -> DataFrame:
     """Per week and feature: how far its values lie from those that the scaler was fitted on."""
     fitted = dict(zip(scaler.features, zip(scaler.means, scaler.scales)))

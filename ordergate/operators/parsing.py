@@ -80,9 +80,9 @@ class ParsedFiles(ABC):
 
 @dataclass(frozen=True)
 class ParsedLines(ParsedFiles):
-    """`files` is frozen, and `small` if it may be broadcast. It has two more columns:
+    """`files` is frozen, and `small` if it may be broadcast. It has more columns:
 
-    - `lanes`: null if the file has no lines at all;
+    - `lanes`: null if the file has no lines at all, and `spans_lanes`: there are several;
     - `text_positions`, if parsed with `typed`: the columns that hold some text, from 0.
     """
 
@@ -191,6 +191,7 @@ def parse_lines(files: CsvLines, typed: bool = False) -> ParsedLines:
         lines = lines.join(F.broadcast(files.listing.select("file_name")), "file_name", "left_semi")
     summaries = files.listing.join(_summarize(lines, typed), "file_name", "left")
     described = _with_late_headers(freeze(_with_status(summaries)), files.lines).drop(*_EVIDENCE)
+    described = described.withColumn("spans_lanes", F.size("lanes") > 1)
     # The header is held as text and as an array; jobs may add two output names.
     row_bytes = 3 * name_bytes + 2 * F.octet_length("header_text") + 20 * F.col("header_width")
     return ParsedLines(described, lines, fits_broadcast(described, row_bytes, F.size("lanes")))

@@ -61,8 +61,8 @@ def scorable(records: DataFrame, layout: Layout, *keep: Column | str) -> DataFra
     return keep_parsed(records, is_scorable(layout)).select(*keep, *typed_values(layout))
 
 
-def rejects(records: DataFrame, layout: Layout = USER) -> DataFrame:
-    """The rows that cannot be scored, each with the first cell at fault."""
+def first_fault(layout: Layout = USER) -> Column:
+    """Over records: the first `cell` at fault, with its column, fault and text; null if none is."""
     cells = (
         F.when(
             F.isnotnull(f"{name}_fault"),
@@ -70,11 +70,13 @@ def rejects(records: DataFrame, layout: Layout = USER) -> DataFrame:
         )
         for name in layout.required
     )
-    return (
-        keep_parsed(records, ~is_scorable(layout))
-        .withColumn("cell", F.coalesce(*cells))
-        .select("file_name", "line_no", "cell.*")
-    )
+    return F.coalesce(*cells).alias("cell")
+
+
+def rejects(records: DataFrame, layout: Layout = USER) -> DataFrame:
+    """The rows that cannot be scored, each with the first cell at fault."""
+    faulty = keep_parsed(records, ~is_scorable(layout)).select("*", first_fault(layout))
+    return faulty.select("file_name", "line_no", "cell.*")
 
 
 def has_features(layout: Layout = USER) -> Column:

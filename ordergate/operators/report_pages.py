@@ -29,25 +29,29 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 def catalogue(graded: DataFrame, results: DataFrame) -> DataFrame:
     """Graded files with their expectation `results`, their `report_page` and `index_page`.
 
-    Pages are named by number, so that any file name gives a working link.
+    A report is named by a hash of the file's name, so that any name gives a link that works, and
+    keeps working as files are added. A name that came in several runs has a report per `run_no`.
     """
+    keys = [key for key in ("file_name", "run_no") if key in graded.columns]
     result = F.struct("expectation", "column_name", "evaluated", "unexpected", "success")
-    per_file = results.groupBy("file_name").agg(
+    per_file = results.groupBy(*keys).agg(
         *named(
             results=F.sort_array(F.collect_list(result)),
             expectations_met=F.count_if("success"),
             expectations_failed=F.count_if(~F.col("success")),
         )
     )
-    files = graded.select("file_name", "status", "criticality", "rows_total", "rows_invalid").join(
-        per_file, "file_name", "left"
+    files = graded.select(*keys, "status", "criticality", "rows_total", "rows_invalid").join(
+        per_file, keys, "left"
     )
     severity = F.array_position(F.lit(list(grading.GRADES)), F.col("criticality"))
-    ranked, total = rank_rows(files.fillna(0), [severity, "file_name"])
+    ranked, total = rank_rows(files.fillna(0), [severity, *keys])
     page_no = quotient(F.col("position") - 1, FILES_PER_INDEX_PAGE) + 1
     return ranked.withColumns(
         {
-            "report_page": F.format_string("report_%06d.html", "position"),
+            "report_page": F.format_string(
+                "report_%.32s.html", F.sha2(F.concat_ws("/", *keys), 256)
+            ),
             "index_page": _index_page(page_no),
             "previous_page": F.when(page_no > 1, _index_page(page_no - 1)),
             "next_page": F.when(page_no * FILES_PER_INDEX_PAGE < total, _index_page(page_no + 1)),
@@ -55,12 +59,14 @@ def catalogue(graded: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def pages(listed: DataFrame) -> DataFrame:
-    """Every page of the site, laid out for `write_files`."""
-    return _reports(listed).unionByName(_index(listed)).unionByName(_home(listed))
+def index_pages(listed: DataFrame) -> DataFrame:
+    """The home page and the index, laid out for `write_files`."""
+    return _index(listed).unionByName(_home(listed))
 
 
-def _reports(listed: DataFrame) -> DataFrame:
+def file_pages(listed: DataFrame) -> DataFrame:
+    """The report on each file, laid out for `write_files`. It does not depend on other files."""
+
     def line(result: Column) -> Column:
         outcome = F.when(result["success"], "met").otherwise("<b>failed</b>")
         names = (_escape(result[name]) for name in ("expectation", "column_name"))
@@ -74,7 +80,7 @@ def _reports(listed: DataFrame) -> DataFrame:
         _escape(F.col("file_name")),
         verdict,
         F.when(F.isnotnull("results"), _table(titles, F.transform("results", line))),
-        _link(F.col("index_page"), "Back to the index"),
+        _link(F.lit(HOME_PAGE), "Overview"),
     )
 
 

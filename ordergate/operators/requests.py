@@ -155,12 +155,14 @@ def accepted_records(checked: DataFrame, layout: Layout = USER) -> DataFrame:
     )
 
 
-def responses(scored: DataFrame, model_version: str) -> DataFrame:
-    """The JSON `body` that answers each accepted request, its predictions in the order sent."""
-    version = F.lit(model_version).alias("model_version")
-    answer = F.struct("user_id", LABEL, "probability", version, "source")
+def responses(logged: DataFrame) -> DataFrame:
+    """The JSON `body` that answers each request, with its logged predictions in the order sent."""
+    answer = F.struct("user_id", LABEL, "probability", "model_version", "source", "created_at")
     answers = collect_in_order("record_no", answer)
-    body = record(predictions=answers, count=F.count("*"), model_version=version)
-    return scored.groupBy("request_id").agg(
-        *named(predictions=F.count("*"), will_reorder=F.count_if(LABEL), body=F.to_json(body))
+    body = record(predictions=answers, count=F.count("*"), model_version=F.max("model_version"))
+    in_utc = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return logged.groupBy("request_id").agg(
+        *named(
+            predictions=F.count("*"), will_reorder=F.count_if(LABEL), body=F.to_json(body, in_utc)
+        )
     )

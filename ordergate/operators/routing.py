@@ -6,12 +6,12 @@ can be repaired and sent again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordergate.functions.logic import named
 from ordergate.operators.parsing import ParsedLines, is_readable
-from ordergate.sources.text_files import file_lines, part_of
+from ordergate.sources.text_files import file_lines, piece_of
 
 LINE_COLUMNS = ("file_name", "lane", "line_no", "line_text")
 
@@ -34,15 +34,36 @@ def quarantine(graded: ParsedLines, bad_rows: DataFrame) -> DataFrame:
     )
 
 
-def good_file_lines(good_rows: DataFrame) -> DataFrame:
-    """Lay out good rows, which have the columns of their graded file, as CSV files."""
+def goes_verbatim() -> Column:
+    """Over graded files: the file is not split, and has lines besides its header and its rows."""
+    has_blank_lines = F.col("lines_total") > F.col("rows_total") + 1
+    is_split = F.isnotnull("good_name") & F.isnotnull("bad_name")
+    return (F.col("rows_total") == 0) | (has_blank_lines & ~is_split)
+
+
+def verbatim_lines(graded: ParsedLines, name: str) -> DataFrame:
+    """Lay out all lines of the files that have a `name`, as they came. Some files have no line."""
+    files = graded.files.where(F.isnotnull(name))
+    lineless = files.where(F.isnull("lanes")).drop("lanes")
+    return file_lines(
+        graded.with_files(files).lines().unionByName(lineless, allowMissingColumns=True),
+        name=F.col(name),
+        text=F.col("line_text"),
+        order=F.col("line_no"),
+        piece=piece_of(F.col("line_no"), F.col("lines_total")),
+        origin=F.col("file_name"),
+    )
+
+
+def row_lines(rows: DataFrame, name: str, size: str) -> DataFrame:
+    """Lay out rows, which have the columns of their graded file, under their header."""
     return file_lines(
-        good_rows,
-        name=F.col("good_name"),
+        rows,
+        name=F.col(name),
         text=F.col("line_text"),
         order=F.col("line_no"),
         header=F.col("header_text"),
-        part=part_of(F.col("line_no"), F.col("rows_valid")),
+        piece=piece_of(F.col("line_no"), F.col(size)),
         origin=F.col("file_name"),
     )
 
@@ -57,6 +78,6 @@ def bad_file_lines(quarantined: DataFrame) -> DataFrame:
         text=F.col("line_text"),
         order=F.col("line_no"),
         header=F.when(is_row, F.col("header_text")),
-        part=part_of(F.col("line_no"), size),
+        piece=piece_of(F.col("line_no"), size),
         origin=F.col("file_name"),
     )

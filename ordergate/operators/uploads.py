@@ -12,7 +12,7 @@ from ordergate.functions.logic import any_of, first_label, lookup, named, or_zer
 from ordergate.layouts import LABEL, USER, Layout
 from ordergate.operators.parsing import ParsedFiles, is_readable
 from ordergate.operators.records import is_scorable, read_records
-from ordergate.sources.text_files import file_lines, part_of
+from ordergate.sources.text_files import file_lines, piece_of
 
 PREVIEW_ROWS = 5
 
@@ -90,7 +90,7 @@ def export_lines(scored: DataFrame, layout: Layout) -> DataFrame:
         text=text,
         order=F.col("line_no"),
         header=header,
-        part=part_of(F.col("line_no"), F.col("rows_total")),
+        piece=piece_of(F.col("line_no"), F.col("rows_total")),
     )
 
 

@@ -11,7 +11,7 @@ from ordergate.operators import cell_noise, chunking, file_errors, table_checks
 from ordergate.operators.frames import spread
 from ordergate.session import work_folder
 from ordergate.sources.store import RunStore
-from ordergate.sources.tables import read_table
+from ordergate.sources.tables import read_raw_files, read_table
 
 ERROR_PROBABILITY = 0.4
 
@@ -45,8 +45,8 @@ def corrupt_dataset(
 ) -> DataFrame:
     """Write a copy of the orders that is damaged cell by cell; its rows."""
     orders = read_table(spark, data_dir, "user_orders")
-    folder = work_folder(spark, "damaged")
-    rows, dropped = datasets.write_damaged_copy(orders, "row_no", folder, probability)
+    path = f"{work_folder(spark, 'damaged')}/user_orders.csv"
+    rows, dropped = datasets.write_damaged_copy(orders, "row_no", path, probability)
     return rows.withColumn("dropped_column", F.lit(dropped).cast("string"))
 
 
@@ -59,6 +59,16 @@ def corrupt_chunk_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plant_faulty_files(
+    spark: SparkSession, data_dir: str, probability: float = ERROR_PROBABILITY
+) -> DataFrame:
+    """Write a damaged copy of every readable raw file as `faulty_<name>`; the cells written."""
+    name = F.concat(F.lit("faulty_"), "file_name")
+    files, folder = read_raw_files(spark, data_dir), work_folder(spark, "raw")
+    planted = datasets.plant_faulty_files(files, folder, name, probability)
+    return planted.lines.select("file_name", "line_no", "copy_no", "cells")
+
+
 def inject_cell_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell that each kind of single-cell error changes in each product file.
 

@@ -11,7 +11,8 @@ from ordergate.operators import history, logged_features
 from ordergate.operators.frames import spread
 from ordergate.plans.models import candidate_model, live_model
 from ordergate.session import work_folder
-from ordergate.sources.tables import read_table
+from ordergate.sources.models import saved_versions
+from ordergate.sources.tables import read_table, table_path
 
 LATE_MARCH = history.Search(start=date(2025, 3, 10), end=date(2025, 3, 31), source="scheduled")
 LAST_WEEK_OF_MARCH = history.Search.past_week(today=date(2025, 3, 31))
@@ -94,3 +95,9 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of logged probabilities per day, model version and source."""
     return history.probability_spread(_log(spark, data_dir))
+
+
+def audit_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged predictions that would distort or break the history page, and why."""
+    versions = saved_versions(spark, table_path(data_dir, "saved_models"))
+    return logged_features.audit(read_table(spark, data_dir, "predictions"), versions)

@@ -96,6 +96,18 @@ RESCORED_LOG = f"""{_DECODED},
         new_result <> old_result AS changed
     FROM predictions LEFT JOIN scored USING (id)"""
 
+LOG_FAULTS = f"""{_DECODED}
+    FROM (SELECT id, user_id, source, model_version, created_at, list_filter([
+        if({in_bounds(USER_BOUNDS)} AND order_dow = floor(order_dow)
+            AND order_hour_of_day = floor(order_hour_of_day), NULL, 'features'),
+        if(probability < 0 OR probability > 1, 'probability', NULL),
+        if(prediction_result NOT IN (0, 1) OR prediction_result = 1 AND probability < 0.5
+            OR prediction_result = 0 AND probability > 0.5, 'decision', NULL),
+        if(source IN ('webapp', 'scheduled'), NULL, 'source'),
+        if(model_version IN (SELECT model_version FROM saved_models), NULL, 'version'),
+        if(created_at IS NULL, 'time', NULL)], lambda fault: fault IS NOT NULL) AS faults
+    FROM decoded) WHERE len(faults) > 0"""
+
 RATES_BY_SLOT = f"""{_DECODED},
     observed AS (
         SELECT order_dow AS dow, order_hour_of_day AS hour, count(*) AS size, avg(reordered) AS rate

@@ -81,7 +81,8 @@ def route_good_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_raw_files(spark, data_dir, typed=True)
     good = freeze(validation.good_rows(parsed, keep=["lane", "line_text"]))
     graded = parsed.with_files(freeze(validation.grade_by_good_rows(parsed.files, good)))
-    write_files(routing.good_file_lines(graded.describe(good)), work_folder(spark, "good"))
+    lines = routing.row_lines(graded.describe(good), "good_name", "rows_valid")
+    write_files(lines, work_folder(spark, "good"))
     return graded.describe(number_rows(good, "line_no", ["file_name"])).select(
         "file_name", "line_no", "good_name", "position", *USER.required, LABEL
     )

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergate.functions.logic import named
 from ordergate.jobs.scoring import export_scored
 from ordergate.jobs.training import METRIC_DIGITS
 from ordergate.layouts import PRODUCT, USER, Layout
 from ordergate.model import metrics
 from ordergate.model.forest import ReorderModel
+from ordergate.model.importance import permutation_importance
 from ordergate.operators.frames import spread
 from ordergate.session import run_together, work_folder
 from ordergate.sources import models
@@ -54,18 +55,26 @@ def score_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy and exact ROC-AUC of every saved model on its labelled data set."""
 
-    def evaluate(version: str) -> DataFrame:
-        model = _saved(spark, data_dir, version)
+    def evaluate(model: ReorderModel) -> DataFrame:
         return metrics.quality(_tallies(spark, data_dir, model)).select(
-            *named(model_version=F.lit(version), data_set=F.lit(DATA_SETS[model.layout])),
-            "rows_used", "correct",
+            F.lit(DATA_SETS[model.layout]).alias("data_set"), "rows_used", "correct",
             *(F.round(name, METRIC_DIGITS).alias(name) for name in ("accuracy", "roc_auc")),
         )
 
+    return _per_saved_model(spark, data_dir, evaluate)
+
+
+def _per_saved_model(
+    spark: SparkSession, data_dir: str, measure: Callable[[ReorderModel], DataFrame]
+) -> DataFrame:
+    def part(version: str) -> DataFrame:
+        rows = measure(_saved(spark, data_dir, version))
+        return rows.select(F.lit(version).alias("model_version"), "*")
+
     versions = models.saved_versions(spark, table_path(data_dir, "saved_models"))
     if not versions:
         raise models.ModelError("There is no saved model to evaluate")
-    return reduce(DataFrame.union, run_together(spark, *(partial(evaluate, v) for v in versions)))
+    return reduce(DataFrame.union, run_together(spark, *(partial(part, v) for v in versions)))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +100,12 @@ def model_quality_by_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
     tallies = _tallies(spark, data_dir, product_model(spark, data_dir))
     twice = tallies.withColumn("aisle_id", F.explode(F.array("aisle_id", F.lit(0))))
     return metrics.quality(twice, groups).drop("correct")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC-AUC that each saved model loses when one feature is shuffled among its rows."""
+
+    def measure(model: ReorderModel) -> DataFrame:
+        return permutation_importance(read_table(spark, data_dir, DATA_SETS[model.layout]), model)
+
+    return _per_saved_model(spark, data_dir, measure)

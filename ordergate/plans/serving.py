@@ -22,10 +22,10 @@ def _checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.check_records(requests.distinct_requests(deliveries))
 
 
-def _serve(spark: SparkSession, data_dir: str, model: ReorderModel) -> DataFrame:
+def _serve(spark: SparkSession, data_dir: str, model: ReorderModel) -> PredictionLog:
     output = work_folder(spark, "serving")
     serving.serve_requests(read_table(spark, data_dir, "predict_requests"), model, output)
-    return PredictionLog(spark, output).answers(model.layout)
+    return PredictionLog(spark, output)
 
 
 def validate_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the user-level calls with the live model; the predictions that were logged."""
-    return _serve(spark, data_dir, live_model(spark, data_dir)).select(
+    return _serve(spark, data_dir, live_model(spark, data_dir)).answers().select(
         "request_id", "record_no", *USER.required,
         "source", "probability", LABEL, "model_version", "batch_count",
     )
@@ -48,17 +48,15 @@ def serve_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the older clients' product-level calls; the predictions that were logged."""
-    return _serve(spark, data_dir, product_model(spark, data_dir)).select(
+    return _serve(spark, data_dir, product_model(spark, data_dir)).answers(PRODUCT).select(
         "request_id", "record_no", *PRODUCT.required,
         "probability", LABEL, "source", "model_version",
     )
 
 
 def build_prediction_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON response to each accepted user-level call, without logging anything."""
-    model = live_model(spark, data_dir)
-    scored = model.predict(requests.accepted_records(_checked_records(spark, data_dir)), LABEL)
-    return requests.responses(scored, model.version)
+    """Answer the user-level calls; the JSON response to each accepted one, built from the log."""
+    return serving.responses(_serve(spark, data_dir, live_model(spark, data_dir)))
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:

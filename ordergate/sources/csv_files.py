@@ -8,7 +8,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordergate.operators.frames import except_keys
+from ordergate.operators.frames import except_keys, fits_broadcast
+from ordergate.session import freeze
 
 # Up to this many file names are handed to the scan as a filter.
 PUSHED_NAMES = 256
@@ -62,5 +63,16 @@ class CsvLines:
             return self
         return replace(self, lines=self.lines.where(F.col("file_name").isin(names)), partial=False)
 
+    def isolated(self) -> Self:
+        """Copy out the lines of the listed files in one scan, for a job that reads them often."""
+        if not self.partial:
+            return self
+        files = self.narrowed()
+        lines, names = files.lines, self.listing.select("file_name")
+        if files.partial:
+            is_small = fits_broadcast(names, F.octet_length("file_name"))
+            lines = lines.join(F.broadcast(names) if is_small else names, "file_name", "left_semi")
+        return replace(self, lines=freeze(lines), partial=False)
+
 
 CsvFiles = CsvTexts | CsvLines

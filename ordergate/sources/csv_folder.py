@@ -2,43 +2,45 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordergate.functions.logic import named
 from ordergate.operators.frames import except_keys, fits_broadcast
-from ordergate.session import freeze
+from ordergate.session import freeze, work_folder
 from ordergate.sources.csv_files import CsvLines
-from ordergate.sources.paths import escape_glob
-
-CSV_PATTERN = "*.csv"
+from ordergate.sources.paths import WITHOUT_CHECKSUM_FILES, Location, escape_glob
 
-# Hadoop's usual local file system looks for a `.crc` file beside each file. That fails for names
-# with a colon, and for files that were repaired by hand.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Spark does not read files whose names begin like this. Their copies get a mark in front.
+_HIDDEN, _SHOWN = "[._]", "+"
+# The files to read are marked in a map of so many bytes, by a hash of their names.
+_NAME_SLOTS = 1 << 17
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, skip: DataFrame | None = None, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    skip: DataFrame | None = None,
+    max_files: int | None = None,
+    pattern: str = "*.csv",
 ) -> CsvLines:
-    """The `.csv` files directly in `folder`, or that one file.
+    """The files directly in `folder` whose names match `pattern`, or that one file.
 
     Those in `skip` are not opened. `max_files` takes only that many of the rest, by name.
 
     Files of zero bytes are listed, without a time of arrival. A file must be complete once it
-    has its name. As everywhere in Spark, names that start with `.` or `_` are hidden.
+    has its name. Files whose names start with `.` or `_` are read from copies, made one by one.
     """
     if max_files is not None and max_files < 1:
         raise ValueError(f"At least one file has to be taken, not {max_files}")
-    reader = spark.read.options(**_WITHOUT_CHECKSUM_FILES)
-    text = reader.text(escape_glob(folder), lineSep="\n", pathGlobFilter=CSV_PATTERN)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
-    listing = uris.select(_file_name(F.col("uri")).alias("file_name"))
-    lines = _located(text)
+    is_hidden = F.col("file_name").rlike(f"^{_HIDDEN}")
+    text, hidden = _read_text(spark, folder, pattern), _hidden_files(spark, folder, pattern)
+    listing, lines = _listing(text).where(~is_hidden), _located(text).where(~is_hidden)
+    if hidden:
+        listing = listing.union(spark.createDataFrame(pa.table({"file_name": list(hidden)})))
     if skip is not None:
         listing = except_keys(listing, skip, "file_name")
     if max_files is not None:
@@ -46,6 +48,8 @@ def read_csv_folder(
     if skip is not None or max_files is not None:
         listing = freeze(listing)
         lines = _of_listed_files(lines, listing)
+    if hidden and (wanted := listing.where(is_hidden).collect()):
+        lines = lines.union(_lines_of_copies(spark, [hidden[name] for (name,) in wanted]))
 
     # The counter runs through each split. It is frozen because Spark would split the files anew
     # if executors came or went.
@@ -58,6 +62,38 @@ def read_csv_folder(
     return CsvLines(files, freeze(_numbered(scan, splits)))
 
 
+def _read_text(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    reader = spark.read.options(**WITHOUT_CHECKSUM_FILES)
+    return reader.text(escape_glob(folder), lineSep="\n", pathGlobFilter=pattern)
+
+
+def _listing(text: DataFrame) -> DataFrame:
+    """The names in a scan's file index. They go to the tasks without entering Python."""
+    spark = text.sparkSession
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(text._jdf.inputFiles())
+    context = spark._jsc.sc()
+    shared = context.parallelize(uris, context.defaultParallelism(), as_text.clsTag())
+    listed = DataFrame(spark._jsparkSession.createDataset(shared, as_text).toDF(), spark)
+    return listed.select(_file_name(F.col("value")).alias("file_name"))
+
+
+def _hidden_files(spark: SparkSession, path: str, pattern: str) -> dict[str, Location]:
+    place = Location(spark, path)
+    files = [place] if place.is_file() else place.files(f"{_HIDDEN}*")
+    hidden = {file.name(): file for file in files if file.is_hidden()}
+    return {name: file for name, file in hidden.items() if fnmatchcase(name, pattern)}
+
+
+def _lines_of_copies(spark: SparkSession, files: list[Location]) -> DataFrame:
+    folder = work_folder(spark, "hidden-files")
+    copies = Location(spark, folder)
+    for file in files:
+        file.copy_to(copies.child(_SHOWN + file.name()))
+    own_name = F.substr("file_name", F.lit(len(_SHOWN) + 1))
+    return _located(_read_text(spark, folder)).withColumn("file_name", own_name)
+
+
 def _located(text: DataFrame) -> DataFrame:
     """Each line with its file, and the split of that file which it lies in."""
     columns = named(
@@ -70,15 +106,16 @@ def _located(text: DataFrame) -> DataFrame:
 
 
 def _of_listed_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Filter by constants, which unlike a join Spark applies to its index before opening a file.
+    """Filter by a constant, which unlike a join Spark applies to its index before opening a file.
 
-    There is at most one constant per entry of that index. Should two names share a hash, one more
-    file is read, and its lines are ignored because it is not listed.
+    Its size is fixed. Should two names share a slot, one more file is read, and its lines are
+    ignored because it is not listed.
     """
-    hashes = listing.select(F.xxhash64("file_name")).toArrow().column(0).to_pylist()
-    if not hashes:
-        return lines.limit(0)
-    return lines.where(f"xxhash64(file_name) IN ({', '.join(f'{each}L' for each in hashes)})")
+    slot = F.pmod(F.xxhash64("file_name"), F.lit(_NAME_SLOTS)).cast("int")
+    marks = bytearray(_NAME_SLOTS)
+    for (used,) in listing.select(slot).distinct().collect():
+        marks[used] = 1
+    return lines.where(F.substr(F.lit(marks), slot + 1, F.lit(1)) == F.lit(b"\1"))
 
 
 def _split_shifts(scan: DataFrame) -> DataFrame:

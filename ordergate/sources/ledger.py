@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate.functions.logic import named
 from ordergate.operators.frames import except_keys
 from ordergate.session import work_folder
-from ordergate.sources.paths import Location, escape_glob
-from ordergate.sources.store import RunStore
+from ordergate.sources.paths import WITHOUT_CHECKSUM_FILES, Location, escape_glob
+from ordergate.sources.store import Run, RunStore
+
+_NAMES = "file_name string"
 
 
 def entry_names(entries: DataFrame) -> DataFrame:
@@ -23,30 +27,62 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, folder: str, entries: DataFrame | None = None):
         self._additions = RunStore(spark, folder)
-        self._entries = entries
-
-    @classmethod
-    def from_file(cls, spark: SparkSession, path: str) -> Ledger:
-        """A text file with one name per line, if there is one. Additions go to `<path>.d`."""
-        folder, file = f"{path}.d", Location(spark, path)
-        if not file.exists():
-            return cls(spark, folder)
-        if file.is_hidden():
-            path = work_folder(spark, "ledger-copy")
-            file.copy_to(Location(spark, path))
-        columns = named(entry_no=F.monotonically_increasing_id() + 1, entry=F.col("value"))
-        return cls(spark, folder, spark.read.text(escape_glob(path)).select(*columns))
+        self._given = entries
 
     def names(self) -> DataFrame:
         """One `file_name` per entry, with its `entry_no`, which is null for additions."""
-        added = self._additions.keys("names", "file_name string")
-        added = added.withColumn("entry_no", F.lit(None).cast("bigint"))
-        return added if self._entries is None else entry_names(self._entries).unionByName(added)
+        added = self._additions.keys("names", _NAMES)
+        added, entries = added.withColumn("entry_no", F.lit(None).cast("bigint")), self._entries()
+        return added if entries is None else entry_names(entries).unionByName(added)
 
-    def add(self, files: DataFrame) -> None:
+    def add(self, files: DataFrame, **progress: Any) -> None:
         """Enter the files that are not listed yet. If there are none, nothing is written."""
         run = self._additions.begin()
         new = except_keys(files.select("file_name"), self.names(), "file_name")
-        if not new.isEmpty():
-            run.write("names", new)
-            run.commit()
+        if progress or not new.isEmpty():
+            self._store(run, new)
+            run.commit(**{"followed": self._followed(), **progress})
+
+    def follow(self, log: RunStore, table: str) -> None:
+        """Enter the `file_name`s in a table of the log's runs; those seen before are not read."""
+        followed, last = self._followed(), log.run_count()
+        if runs := range(followed.get(log.root, 0) + 1, last + 1):
+            self.add(log.read_runs(table, _NAMES, runs), followed=followed | {log.root: last})
+
+    def _followed(self) -> dict[str, int]:
+        return self._additions.latest().get("followed", {})
+
+    def _entries(self) -> DataFrame | None:
+        return self._given
+
+    def _store(self, run: Run, new: DataFrame) -> None:
+        run.write("names", new)
+
+
+class LedgerFile(Ledger):
+    """A text file with one name per line, which other programs read too. A missing one is empty.
+
+    New names are appended to it in code point order, and its earlier text stays as it is. How far
+    it has followed each log is noted in `<path>.d`. `entry_no` gives the order of the lines.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, f"{path}.d")
+        self._spark, self._path = spark, str(path)
+
+    def _entries(self) -> DataFrame | None:
+        path, file = self._path, Location(self._spark, self._path)
+        if not file.exists():
+            return None
+        if file.is_hidden():
+            path = work_folder(self._spark, "ledger-copy")
+            file.copy_to(Location(self._spark, path))
+        lines = self._spark.read.options(**WITHOUT_CHECKSUM_FILES).text(escape_glob(path))
+        columns = named(entry_no=F.monotonically_increasing_id() + 1, entry=F.col("value"))
+        return lines.select(*columns)
+
+    def _store(self, run: Run, new: DataFrame) -> None:
+        new.orderBy("file_name").write.text(run.path("appended"))
+        parts = Location(self._spark, run.path("appended")).files("part-*")
+        if filled := [part for part in parts if part.size()]:
+            Location(self._spark, self._path).append_lines(filled)

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import copy
 import re
+from collections.abc import Iterable, Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
+# Hadoop's usual local file system keeps a `.crc` file beside each file. That fails for names with
+# a colon, and for files that people or other programs change.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
+}
+
 
 def escape_glob(path: str) -> str:
     """Spark reads every path as a pattern; this is the pattern that matches just `path`."""
@@ -19,48 +30,111 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop = spark._jvm.org.apache.hadoop
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop.Path(str(path))
+        for setting in WITHOUT_CHECKSUM_FILES.items():
+            self._settings.set(*setting)
+        self._new_path = self._hadoop.fs.Path
+        self._path = self._new_path(str(path))
         self._files = self._path.getFileSystem(self._settings)
 
+    def child(self, name: str) -> Location:
+        return self._at(self._new_path(self._path, f"./{name}"))
+
+    def name(self) -> str:
+        return self._path.getName()
+
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def matches(self) -> list[str]:
         return [found.getPath().toString() for found in self._files.globStatus(self._path) or ()]
 
+    def files(self, pattern: str) -> list[Location]:
+        """The files directly in this folder whose names match, by name."""
+        found = self._files.listStatus(self._path, self._hadoop.fs.GlobFilter(pattern))
+        files = (self._at(each.getPath()) for each in found if each.isFile())
+        return sorted(files, key=Location.name)
+
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file; fail if it exists."""
-        stream = self._files.create(self._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(content)
+
+    def append_lines(self, parts: Sequence[Location]) -> None:
+        """Add the parts to this text file, from a new line on; create it if it is not there."""
+        if not self.exists():
+            self.write_bytes(b"")
+        with closing(self._files.open(self._path)) as stream:
+            stream.seek(max(self.size() - 1, 0))
+            is_open_line = stream.read() not in (-1, ord("\n"))
+        with closing(self._files.append(self._path)) as output:
+            output.write(b"\n" * is_open_line)
+            self._pour(parts, output)
+
+    def join_drafts(self, drafts: Sequence[Location]) -> None:
+        """Make this new file out of drafts that the caller has just written, which are used up.
+
+        HDFS only relinks their blocks. Where the file system cannot join files, they are copied.
+        """
+        filled = [draft for draft in drafts if draft.size()]
+        if filled and self._files.hasPathCapability(self._path, "fs.capability.paths.concat"):
+            paths = self._gateway.new_array(self._new_path, len(filled))
+            paths[:] = [draft._path for draft in filled]
+            self.write_bytes(b"")
+            self._files.concat(self._path, paths)
+        else:
+            with closing(self._files.create(self._path, False)) as output:
+                self._pour(filled, output)
+        for draft in drafts:
+            self._files.delete(draft._path, False)
 
     def is_hidden(self) -> bool:
         """Spark's readers pass over such a file, even when they are given its path."""
-        return self._path.getName().startswith((".", "_"))
+        return self.name().startswith((".", "_"))
 
     def copy_to(self, target: Location) -> None:
-        delete_source = False
-        self._hadoop.FileUtil.copy(
-            self._files, self._path, target._files, target._path, delete_source, self._settings
-        )
+        """Copy a file with its time of modification."""
+        with closing(target._files.create(target._path, False)) as output:
+            self._pour([self], output)
+        modified = self._files.getFileStatus(self._path).getModificationTime()
+        target._files.setTimes(target._path, modified, -1)
 
     def rename_to(self, target: Location) -> None:
         """Move in one step; fail if the target exists."""
         self._files.mkdirs(target._path.getParent())
-        no_overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 0)
-        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
+        no_overwrite = self._gateway.new_array(self._hadoop.fs.Options.Rename, 0)
+        context = self._hadoop.fs.FileContext.getFileContext(self._files.getUri(), self._settings)
         context.rename(self._path, target._path, no_overwrite)
+
+    def move_files(self, names: Iterable[str], target: Location) -> None:
+        """Move files of this folder to another, except those that are there already, or gone."""
+        self._files.mkdirs(target._path)
+        for name in names:
+            source, moved = self.child(name), target.child(name)
+            is_due = source.exists() and not moved.exists()
+            if is_due and not self._files.rename(source._path, moved._path):
+                raise OSError(f"Cannot move {source.uri()} to {moved.uri()}")
+
+    def _at(self, path: object) -> Location:
+        other = copy.copy(self)
+        other._path = path
+        return other
+
+    def _pour(self, sources: Sequence[Location], output: object) -> None:
+        for source in sources:
+            with closing(source._files.open(source._path)) as stream:
+                self._hadoop.io.IOUtils.copyBytes(stream, output, self._settings, False)

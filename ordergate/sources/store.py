@@ -109,6 +109,10 @@ class RunStore:
         path = f"{self.run_folder(number)}/summary.json"
         return json.loads(Location(self.spark, path).read_text())
 
+    def latest(self) -> dict[str, Any]:
+        """The summary of the last run."""
+        return self.summary(self.run_count())
+
     def begin(self) -> Run:
         """Start a run. Call this before reading what earlier runs have done."""
         return Run(self, self.run_count() + 1)
@@ -165,7 +169,8 @@ class Run:
         spark = self.store.spark
         target = self.store.run_folder(self.number)
         facts = {"started_at": self.started_at.isoformat(), "last_id": last_id or self.last_id}
-        Location(spark, self.path("summary.json")).write_text(json.dumps(facts | report, indent=2))
+        summary = json.dumps(facts | report, indent=2)
+        Location(spark, self.path("summary.json")).write_bytes(summary.encode())
         Location(spark, self.folder).rename_to(Location(spark, target))
         self.folder = target
 

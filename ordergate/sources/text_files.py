@@ -5,30 +5,43 @@ are addressed by name. Here Spark shuffles and sorts the lines by name, and each
 its files to storage. A file is written under a hidden name and then moved into place, so
 readers never see half of one.
 
-Nothing is overwritten. If the name is taken by the same content, as after a retry, the file is
-there already. If it is taken by other content, the new file becomes `<name>~2.csv`.
+A large file is written by many tasks, in hidden pieces that the file system then joins. It gets
+the same name and content as if one task had written it.
 
-A file of more than 2^PART_BITS lines is written by many tasks, as `<name>.part000000.csv` and
-so on, each part with the header.
+If a name is taken by the same content, as after a retry, the file is there already. If it is
+taken by other content, the new file becomes `<name>~2.csv`, unless it is meant to replace it.
 """
 
 from __future__ import annotations
 
+import posixpath
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordergate.functions.logic import named
-from ordergate.sources.paths import Location
-from ordergate.tasks.file_writer import write_partition
+from ordergate.session import work_folder
+from ordergate.sources.paths import Location, escape_glob
+from ordergate.tasks.file_writer import RECEIPT, OutputFolder, draft_name, write_partition
 
-PART_BITS = 18
+PIECE_BITS = 18
+_RECEIPTS = from_arrow_schema(RECEIPT)
 
 
-def part_of(line_no: Column, file_size: Column) -> Column:
-    """The part that a line goes to; null in a file that is small enough to stay whole."""
-    return F.when(file_size > 1 << PART_BITS, F.shiftright(line_no, PART_BITS))
+def piece_of(line_no: Column, file_size: Column, is_appended: Column | bool = False) -> Column:
+    """The piece that a line goes to; null in a file that one task can write."""
+    later = F.shiftleft(F.lit(is_appended).cast("bigint"), 62)
+    return F.when(file_size > 1 << PIECE_BITS, F.shiftright(line_no, PIECE_BITS) + later)
+
+
+def origin_key(origin: Column | None) -> Column:
+    """What the receipt of a file has as `origin`."""
+    return F.xxhash64(F.lit(origin))
 
 
 def file_lines(
@@ -38,7 +51,7 @@ def file_lines(
     text: Column,
     order: Column | None = None,
     header: Column | str | None = None,
-    part: Column | None = None,
+    piece: Column | None = None,
     origin: Column | None = None,
 ) -> DataFrame:
     """Describe rows as lines of files, for `write_files`.
@@ -50,8 +63,8 @@ def file_lines(
     return rows.select(
         *named(
             name=name,
-            part=F.lit(part).cast("bigint"),
-            origin=F.xxhash64(F.lit("origin"), F.lit(origin), name, F.lit(part)),
+            piece=F.lit(piece).cast("bigint"),
+            origin=origin_key(origin),
             header=F.concat(F.lit(header), line_end).cast("binary"),
             text=F.coalesce(F.concat(text, line_end), F.lit("")).cast("binary"),
             order=F.lit(order),
@@ -59,16 +72,73 @@ def file_lines(
     )
 
 
-def write_files(lines: DataFrame, folder: str) -> int:
-    """Write the result of `file_lines` into a folder, and count the files."""
-    spark = lines.sparkSession
-    written = (
-        lines.repartition("name", "part")
-        .sortWithinPartitions(F.xxhash64("name", "part"), "origin", "order")
-        .drop("order")
-        .mapInArrow(partial(write_partition, Location(spark, folder).uri()), "files bigint")
+def write_files(
+    lines: DataFrame, folder: str, receipts: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Write the result of `file_lines` into a folder.
+
+    Returns each file's `name`, `origin` and `stored_name`, which are kept at the path `receipts`.
+    """
+    # Names that could end up as the same `<name>~2` are settled by one task.
+    rivals = F.substring_index(F.substring_index("name", "~", 1), ".csv", 1)
+    in_order = lines.repartition(rivals, "piece").sortWithinPartitions(
+        F.xxhash64("name", "piece"), "origin", "order"
     )
-    return sum(task.files for task in written.collect())
+    return _write(in_order, str(folder), receipts, replace)
+
+
+def write_in_order(
+    rows: DataFrame, path: str, text: Column, header: Column | str | None = None
+) -> None:
+    """Write sorted rows as one new file, without a shuffle: each partition is a piece of it."""
+    require_free(rows, path)
+    folder, name = posixpath.split(str(path))
+    # One more row without text makes the file even if there is no other.
+    ending = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
+    texts = rows.select(text.alias("text")).union(ending)
+    piece = F.spark_partition_id()
+    lines = file_lines(texts, name=F.lit(name), text=F.col("text"), header=header, piece=piece)
+    _write(lines, folder or ".", None, False)
+
+
+def require_free(rows: DataFrame, path: str) -> None:
+    """Raises FileExistsError if something is where a file of these rows is to go."""
+    if Location(rows.sparkSession, path).exists():
+        raise FileExistsError(f"{path} exists already")
+
+
+def _write(lines: DataFrame, folder: str, receipts: str | None, replace: bool) -> DataFrame:
+    spark = lines.sparkSession
+    place, receipts = Location(spark, folder), receipts or work_folder(spark, "receipts")
+    grouped = lines.withColumn("group", F.xxhash64("name", "piece", "origin")).drop("order")
+    writer = partial(write_partition, place.uri(), replace)
+    grouped.mapInArrow(writer, _RECEIPTS).write.parquet(receipts)
+
+    def written(kind: str) -> DataFrame:
+        return spark.read.schema(_RECEIPTS).parquet(escape_glob(receipts)).where(F.isnotnull(kind))
+
+    # There is one row here for each piece of up to 2^PIECE_BITS lines, and none for a small file.
+    pieces = sorted(written("draft").collect(), key=attrgetter("name", "origin", "piece"))
+    if pieces:
+        joined = _join_pieces(pieces, place, OutputFolder(place.uri(), replace))
+        spark.createDataFrame(joined).coalesce(1).write.mode("append").parquet(receipts)
+    return written("stored_name").select("name", "origin", "stored_name")
+
+
+def _join_pieces(pieces: list[Row], place: Location, folder: OutputFolder) -> pa.Table:
+    receipts = []
+    for name, same_name in groupby(pieces, attrgetter("name")):
+        names = folder.names_for(name)
+        for (origin, header), own in groupby(same_name, attrgetter("origin", "header")):
+            draft = draft_name()
+            drafts = [place.child(piece.draft) for piece in own]
+            if header:
+                drafts.insert(0, place.child(draft_name()))
+                drafts[0].write_bytes(bytes(header))
+            place.child(draft).join_drafts(drafts)
+            stored = folder.publish(draft, names)
+            receipts.append({"name": name, "origin": origin, "stored_name": stored})
+    return pa.Table.from_pylist(receipts, RECEIPT)
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:

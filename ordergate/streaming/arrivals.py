@@ -13,7 +13,6 @@ from ordergate.jobs import ingestion, scoring, serving
 from ordergate.layouts import USER, Layout
 from ordergate.model.forest import ReorderModel
 from ordergate.sources.csv_files import CsvLines, CsvTexts
-from ordergate.sources.csv_folder import CSV_PATTERN
 from ordergate.sources.ledger import Ledger
 from ordergate.sources.paths import escape_glob
 from ordergate.sources.tables import SCHEMAS
@@ -40,6 +39,8 @@ def ingest_folder(
     layout: Layout = USER,
     schedule: Schedule = EVERY_MINUTE,
     max_files: int | None = None,
+    reports: str | None = None,
+    archive: str | None = None,
 ) -> StreamingQuery:
     """Watch a folder of CSV files, and ingest it whenever a file has come in.
 
@@ -48,11 +49,13 @@ def ingest_folder(
 
     def job(batch: DataFrame) -> None:
         while True:
-            run = ingestion.ingest_folder(batch.sparkSession, raw_folder, output, layout, max_files)
+            run = ingestion.ingest_folder(
+                batch.sparkSession, raw_folder, output, layout, max_files, reports, archive
+            )
             if run is None or run.files != max_files:
                 return
 
-    return start(_watch(spark, raw_folder), job, f"{output}/checkpoints/folder", schedule)
+    return start(_ticks(spark), job, f"{output}/checkpoints/ticks", schedule)
 
 
 def score_files(
@@ -88,12 +91,15 @@ def score_folder(
     def job(batch: DataFrame) -> None:
         scoring.score_folder(batch.sparkSession, good_folder, ledger_file, model, output, strict)
 
-    return start(_watch(spark, good_folder), job, f"{output}/checkpoints/folder", schedule)
+    return start(_ticks(spark), job, f"{output}/checkpoints/ticks", schedule)
 
 
-def _watch(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream that only says when to look: its batches leave out files of zero bytes."""
-    return spark.readStream.text(escape_glob(folder), pathGlobFilter=CSV_PATTERN)
+def _ticks(spark: SparkSession) -> DataFrame:
+    """A stream that only says when to look.
+
+    A file source would list the folder a second time, remember every name, and miss hidden ones.
+    """
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
 
 def score_ingested(

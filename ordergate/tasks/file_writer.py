@@ -1,4 +1,4 @@
-"""Stream one task's sorted lines into their files."""
+"""Stream one task's sorted lines into their files, or into pieces of them."""
 
 from __future__ import annotations
 
@@ -14,60 +14,89 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import compute, fs
 
-# Characters that would leave the folder, hide the file from Spark, or upset a Hadoop path, and
-# the two that mark escapes and name clashes.
-_UNSAFE = re.compile(r"\A[._]|[/\\:%~\x00-\x1f]")
-_MAX_NAME_BYTES = 200
+# A file that is in place has its `stored_name`. A piece has its `draft`, and the file's header.
+RECEIPT = pa.schema(
+    {
+        "name": pa.string(),
+        "origin": pa.int64(),
+        "stored_name": pa.string(),
+        "piece": pa.int64(),
+        "draft": pa.string(),
+        "header": pa.binary(),
+    }
+)
+_MAX_NAME_BYTES = 248
 
 
-def stored_name(name: str, part: int | None = None, claim: int = 1) -> str:
-    """A name that is safe inside one folder. Ordinary names stay as they are."""
-    safe = _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name) or "%"
+def stored_name(name: str, claim: int = 1, forbidden: str = "/\0") -> str:
+    """The name itself if a folder can hold it; otherwise its beginning and a hash of all of it."""
+    safe = re.sub(f"[{forbidden}]", "_", name)
     stem, extension = posixpath.splitext(safe)
-    if len(safe.encode()) > _MAX_NAME_BYTES:
-        stem, extension = f"{stem[:24]}~{hashlib.sha256(name.encode()).hexdigest()}", extension[:8]
-    part_mark = "" if part is None else f".part{part:06d}"
-    claim_mark = "" if claim == 1 else f"~{claim}"
-    return f"{stem}{part_mark}{claim_mark}{extension}"
-
-
-def write_partition(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write lines grouped by name, part and origin; yield one row that counts the files."""
-    storage, folder = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", folder_uri))
-    storage.create_dir(folder)
-    files = 0
-    for (name, part), same_name in groupby(_stretches(batches), itemgetter("name", "part")):
-        targets = (f"{folder}/{stored_name(name, part, claim)}" for claim in count(1))
-        for (_, header), stretches in groupby(same_name, itemgetter("origin", "header")):
-            draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-            with storage.open_output_stream(draft, buffer_size=1 << 16) as output:
-                output.writelines(chain([header or b""], map(itemgetter("text"), stretches)))
-            _publish(storage, draft, targets)
-            files += 1
-    yield pa.record_batch({"files": [files]})
-
-
-def _publish(storage: fs.FileSystem, draft: str, targets: Iterator[str]) -> None:
-    """Move the draft to the first free target, unless an earlier attempt has put it there."""
-    for target in targets:
-        if storage.get_file_info(target).type == fs.FileType.NotFound:
-            storage.move(draft, target)
-            return
-        if _digest(storage, target) == _digest(storage, draft):
-            storage.delete_file(draft)
-            return
-
-
-def _digest(storage: fs.FileSystem, path: str) -> bytes:
-    with storage.open_input_stream(path, compression=None) as file:
-        return hashlib.file_digest(file, "sha256").digest()
+    if safe != name or name in ("", ".", "..") or len(name.encode()) > _MAX_NAME_BYTES:
+        stem, extension = f"{stem[:24]}-{hashlib.sha256(name.encode()).hexdigest()}", extension[:8]
+    return f"{stem}{extension}" if claim == 1 else f"{stem}~{claim}{extension}"
+
+
+def draft_name() -> str:
+    return f".{uuid.uuid4().hex}.tmp"
+
+
+class OutputFolder:
+    """A folder where drafts get their names. Only with `replace` do they take a file's place."""
+
+    def __init__(self, uri: str, replace: bool):
+        self.storage, self.path = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+        self._forbidden = "/\0:" if self.storage.type_name == "hdfs" else "/\0"
+        self._replace = replace
+
+    def names_for(self, name: str) -> Iterator[str]:
+        return (stored_name(name, claim, self._forbidden) for claim in count(1))
+
+    def publish(self, draft: str, names: Iterator[str]) -> str:
+        """Give the draft the first free name, unless an earlier attempt has put it there."""
+        source = f"{self.path}/{draft}"
+        while True:
+            name = next(names)
+            target = f"{self.path}/{name}"
+            if self._replace or self.storage.get_file_info(target).type == fs.FileType.NotFound:
+                self.storage.move(source, target)
+                return name
+            if self._digest(target) == self._digest(source):
+                self.storage.delete_file(source)
+                return name
+
+    def _digest(self, path: str) -> bytes:
+        with self.storage.open_input_stream(path, compression=None) as file:
+            return hashlib.file_digest(file, "sha256").digest()
+
+
+def write_partition(
+    folder_uri: str, replace: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write lines grouped by name, piece and origin; yield a RECEIPT for each group."""
+    folder, receipts = OutputFolder(folder_uri, replace), []
+    folder.storage.create_dir(folder.path)
+    for (name, piece), same_name in groupby(_stretches(batches), itemgetter("name", "piece")):
+        names = folder.names_for(name)
+        for (origin, header), stretches in groupby(same_name, itemgetter("origin", "header")):
+            draft, is_whole = draft_name(), piece is None
+            opening = [header] if is_whole and header else []
+            path = f"{folder.path}/{draft}"
+            with folder.storage.open_output_stream(path, buffer_size=1 << 16) as output:
+                output.writelines(chain(opening, map(itemgetter("text"), stretches)))
+            receipt = {"name": name, "origin": origin}
+            if is_whole:
+                receipts.append(receipt | {"stored_name": folder.publish(draft, names)})
+            else:
+                receipts.append(receipt | {"piece": piece, "draft": draft, "header": header})
+    yield pa.RecordBatch.from_pylist(receipts, RECEIPT)
 
 
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Join the neighbouring lines of each file within a batch into one row."""
+    """Join the neighbouring lines of each `group` within a batch into one row."""
     for batch in batches:
-        origins = batch["origin"].to_numpy()
-        starts = np.flatnonzero(np.append(True, origins[1:] != origins[:-1])[: len(origins)])
+        groups = batch["group"].to_numpy()
+        starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])[: len(groups)])
         lines = pa.ListArray.from_arrays([*starts, batch.num_rows], batch["text"])
         firsts = batch.drop_columns("text").take(starts)
         yield from firsts.append_column("text", compute.binary_join(lines, b"")).to_pylist()

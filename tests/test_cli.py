@@ -37,8 +37,10 @@ def test_from_a_data_set_to_exported_predictions(run, tmp_path):
     assert "\ntotal,30," in "".join(read_folder(figures, "*.csv").values())
     assert run("score-table", data, tmp_path / "all", "--model", report["model"]) == "100 rows"
 
-    run("corrupt", data, tmp_path / "damaged", "--probability", 0.4)
-    assert "alerts=1" in run("ingest", tmp_path / "damaged", gate)
+    run("corrupt", data, raw / "faulty.csv", "--probability", 0.4)
+    assert "alerts=1" in run("ingest", raw, gate, "--archive", tmp_path / "archive")
+    assert "faulty.csv" in read_folder(gate / "reports")["index_0001.html"]
+    assert read_folder(raw) == {}
 
 
 def test_a_filled_in_template_can_be_damaged(run, tmp_path):

@@ -148,26 +148,25 @@ def test_certain_damage_adds_copies_and_one_malformed_user(spark):
 
 def test_a_dropped_column_is_not_written(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cell_noise, "DROP_CHANCE", 1.0)
-    _, dropped = datasets.write_damaged_copy(orders(spark, 3), "row_no", tmp_path / "copy", 0.0)
-    (text,) = read_folder(tmp_path / "copy", "*.csv").values()
+    _, dropped = datasets.write_damaged_copy(orders(spark, 3), "row_no", tmp_path / "copy.csv", 0.0)
+    text = read_folder(tmp_path)["copy.csv"]
     kept = {name: str(value) for name, value in ORDER.items() if name != dropped}
     assert len(kept) == 4
     assert list(csv.DictReader(text.splitlines())) == [kept] * 3
 
 
-@pytest.mark.parametrize("part_bits", [7, 9], ids=["in parts", "in one file"])
+@pytest.mark.parametrize("coalesced", ["false", "true"], ids=["by many tasks", "by few"])
 def test_a_damaged_copy_holds_the_rows_in_order_and_then_the_copies(
-    spark, tmp_path, settings, monkeypatch, part_bits
+    spark, tmp_path, settings, coalesced
 ):
-    monkeypatch.setattr(datasets, "PART_BITS", part_bits)
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
     data = orders(spark, 200).repartition(5)
-    rows, _ = datasets.write_damaged_copy(data, "row_no", tmp_path / "copy", 1.0)
-    parts = read_folder(tmp_path / "copy", "*.csv").values()
-    written = [line for part in parts for line in part.splitlines()[1:]]
+    rows, _ = datasets.write_damaged_copy(data, "row_no", tmp_path / "copy.csv", 1.0)
+    files = read_folder(tmp_path)
+    written = files["copy.csv"].splitlines()[1:]
     in_order = tuples(rows, "copy_no", "row_no", *ORDER)
     expected = [",".join(cell or "" for cell in row[2:]) for row in in_order]
-    assert (len(parts) == 1) == (len(written) <= 2**part_bits)
+    assert list(files) == ["copy.csv"]
     assert written[:200] == expected[:200]
     assert sorted(written[200:]) == sorted(expected[200:])
 

@@ -68,6 +68,7 @@ STATED_RESULTS = {
     history.rescore_history: history_sql.RESCORED_LOG,
     history.reorder_rate_by_slot: history_sql.RATES_BY_SLOT,
     history.feature_drift: history_sql.FEATURE_DRIFT,
+    history.audit_prediction_log: history_sql.LOG_FAULTS,
     datasets.split_into_chunks: datasets_sql.CHUNKS,
     datasets.split_into_n_files: datasets_sql.TEN_ROW_FILES,
     datasets.split_and_ingest: datasets_sql.CHUNK_GRADES,

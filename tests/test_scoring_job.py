@@ -7,7 +7,7 @@ import pytest
 from ordergate.jobs import scoring
 from ordergate.jobs.prediction_log import PredictionLog
 from ordergate.operators import requests
-from ordergate.sources.ledger import Ledger
+from ordergate.sources.ledger import Ledger, LedgerFile
 from ordergate.sources.tables import SCHEMAS
 from tests.support import NOON, Stopped, as_texts, csv, frame, read_folder, tuples, write_folder
 
@@ -38,8 +38,9 @@ def test_a_folder_is_scored_against_a_text_ledger(spark, tmp_path, live):
         ("usual.csv", 3, "user_id", "not_number", "invalid_user@id"),
         ("usual.csv", 4, "order_dow", "out_of_range", "7"),
     ]
-    names = Ledger.from_file(spark, str(ledger_file)).names()
+    names = LedgerFile(spark, str(ledger_file)).names()
     assert tuples(names, "file_name") == sorted([*TAKEN, ("done.csv",), ("USUAL.csv",)])
+    assert ledger_file.read_bytes().startswith(b" done.csv\r\n\nUSUAL.csv\nanonymous.csv\n")
 
     assert scoring.score_folder(spark, good, str(ledger_file), live, log.root) is None
     write_folder(tmp_path / "good", {"broken.csv": csv("1,2,3,4,1")})

@@ -2,6 +2,7 @@
 
 import csv as standard_csv
 import json
+from datetime import datetime, timezone
 
 from ordergate.jobs import serving
 from ordergate.jobs.prediction_log import PredictionLog
@@ -66,12 +67,16 @@ def test_requests_are_logged_whole_and_once_into_a_shared_log(spark, tmp_path, l
 
 
 def test_responses_hold_each_requests_predictions_in_order(spark, awkward_dir):
-    expected = {}
+    expected, started = {}, datetime.now(timezone.utc)
     shown = ["user_id", "reordered", "probability", "model_version", "source"]
     for row in run_sql(f"{USER_ANSWERS} ORDER BY record_no", awkward_dir).to_pylist():
         expected.setdefault(row["request_id"], []).append({name: row[name] for name in shown})
     responses = queries.build_prediction_responses(spark, awkward_dir).collect()
-    assert {row.request_id: json.loads(row.body) for row in responses} == {
+    bodies = {row.request_id: json.loads(row.body) for row in responses}
+    times = {answer.pop("created_at") for body in bodies.values() for answer in body["predictions"]}
+    (created_at,) = map(datetime.fromisoformat, times)
+    assert started <= created_at <= datetime.now(timezone.utc)
+    assert bodies == {
         request_id: {"predictions": answers, "count": len(answers), "model_version": "v1.0"}
         for request_id, answers in expected.items()
     }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordergate.sources import store as stores
 from ordergate.sources import text_files
 from ordergate.sources.store import KeyedTable, RunStore
-from ordergate.sources.text_files import file_lines, part_of, write_files
+from ordergate.sources.text_files import file_lines, piece_of, write_files
 from ordergate.tasks.file_writer import stored_name
 from tests.support import frame, read_folder, tuples
 
@@ -85,33 +85,37 @@ def test_a_keyed_table_acts_like_a_dictionary_across_snapshots(spark, tmp_path,
 
 
 def test_names_from_the_data_stay_apart_and_inside_the_folder():
-    names = ["../up.csv", "..", "", "%", "a/b", "a%2Fb", "_x", "a:b", "é" * 300, "é" * 301, "a~2"]
+    names = ["../up.csv", "..", "", "%", "a/b", "a%2Fb", "_x", "a:b", "é" * 300, "é" * 301]
     stored = [stored_name(name) for name in names] + [stored_name("a", claim=2)]
     assert len(set(stored)) == len(stored)
-    assert not any("/" in name or name[0] in "._" or len(name.encode()) > 255 for name in stored)
-    assert stored_name("Filiale Süd 1.csv") == "Filiale Süd 1.csv"
+    assert not any(
+        "/" in name or name in ("", ".", "..") or len(name.encode()) > 255 for name in stored
+    )
+    assert all(stored_name(name) == name for name in ("Süd 1.csv", "50%.csv", "_x.csv", ".x~2"))
 
 
-def test_large_files_come_in_parts_and_clashing_names_stay_apart(
+def test_large_files_are_joined_from_pieces_and_clashing_names_stay_apart(
     spark, tmp_path, monkeypatch, settings
 ):
-    monkeypatch.setattr(text_files, "PART_BITS", 2)
+    monkeypatch.setattr(text_files, "PIECE_BITS", 2)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     rows = [("big.csv", "x", line_no, 6) for line_no in (5, 1, 3, 0, 2, 4)]
-    rows += [("same.csv", "x", 7, 1), ("same.csv", "y", 8, 1)]
+    rows += [("same.csv", "x", 7, 1), ("same.csv", "y", 8, 1), ("same~2.csv", "z", 9, 1)]
     lines = file_lines(
         frame(spark, rows, "target string, sender string, line_no bigint, size bigint"),
         name=F.col("target"),
         text=F.col("line_no").cast("string"),
         order=F.col("line_no"),
         header="h",
-        part=part_of(F.col("line_no"), F.col("size")),
+        piece=piece_of(F.col("line_no"), F.col("size")),
         origin=F.col("sender"),
     )
-    assert write_files(lines, str(tmp_path / "Süd 100%")) == 4
+    written = write_files(lines, str(tmp_path / "Süd 100%"))
     files = read_folder(tmp_path / "Süd 100%")
-    assert {files.pop("same.csv"), files.pop("same~2.csv")} == {"h\n7\n", "h\n8\n"}
-    assert files == {"big.part000000.csv": "h\n0\n1\n2\n3\n", "big.part000001.csv": "h\n4\n5\n"}
+    assert [name for (name,) in tuples(written, "stored_name")] == list(files)
+    rivals = [files.pop(name) for name in list(files) if name.startswith("same")]
+    assert sorted(rivals) == ["h\n7\n", "h\n8\n", "h\n9\n"]
+    assert files == {"big.csv": "h\n0\n1\n2\n3\n4\n5\n"}
 
 
 def test_writing_again_neither_repeats_nor_replaces_a_file(spark, tmp_path):

@@ -137,27 +137,38 @@ def test_a_failed_batch_is_retried_once(spark, awkward_dir, tmp_path):
     assert attempts[1] - attempts[0] >= 0.2
 
 
+def await_a_look(watching):
+    """Wait until a batch that began after this call has ended."""
+
+    def finished():
+        return watching.lastProgress["batchId"] if watching.lastProgress else -1
+
+    wanted = finished() + 2
+    while finished() < wanted:
+        assert not watching.awaitTermination(0.2)
+
+
 def test_watched_folders_carry_files_from_arrival_to_the_log(spark, tmp_path, live):
     raw = write_folder(tmp_path / "raw", {})
     store = IngestionStore(spark, tmp_path / "ingested")
     ingesting = arrivals.ingest_folder(spark, raw, store.root, schedule=Schedule("1 second", 0))
     try:
-        ingesting.processAllAvailable()
+        await_a_look(ingesting)
         assert store.run_count() == 0
-        for name, text in {"a.csv": csv("1,2,3,4,1", "1,2,3,4,1"), "z 0:00.csv": ""}.items():
+        for name, text in {"_a.csv": csv("1,2,3,4,1", "1,2,3,4,1"), "z 0:00.csv": ""}.items():
             (tmp_path / name).write_text(text)
             (tmp_path / name).rename(Path(raw, name))
-            ingesting.processAllAvailable()
+            await_a_look(ingesting)
     finally:
         ingesting.stop()
     ingested = tuples(store.table("files"), "file_name", "rows_valid")
-    assert ingested == [("a.csv", 1), ("z 0:00.csv", 0)]
+    assert ingested == [("_a.csv", 1), ("z 0:00.csv", 0)]
 
     log = PredictionLog(spark, tmp_path / "log")
     ledger = str(tmp_path / "ledger.txt")
     scoring = arrivals.score_folder(spark, store.good_folder, ledger, live, log.root, NO_RETRY)
     scoring.awaitTermination()
-    assert tuples(log.predictions(), "file_name", "user_id") == [("good_a.csv", 1)]
+    assert tuples(log.predictions(), "file_name", "user_id") == [("good__a.csv", 1)]
 
 
 def test_a_watched_backlog_is_worked_off_in_bounded_runs(spark, tmp_path):

@@ -13,12 +13,13 @@ from ordergate.jobs import training
 from ordergate.layouts import LABEL, PRODUCT, USER
 from ordergate.model import metrics, splits
 from ordergate.model.forest import ReorderModel
-from ordergate.model.grown_forest import GrownForest, forest_nodes
+from ordergate.model.grown_forest import forest_nodes
+from ordergate.model.importance import permutation_importance
 from ordergate.model.labelled import usable_rows
 from ordergate.model.training import DEEP, SHALLOW, ForestSettings, TrainingSet
 from ordergate.plans import training as queries
 from ordergate.plans.ingestion_sql import GOOD_ROWS
-from ordergate.plans.models import DATA_SETS
+from ordergate.plans.models import DATA_SETS, feature_importance
 from ordergate.plans.shared_sql import number
 from ordergate.sources.models import load_model
 from ordergate.sources.tables import read_table
@@ -93,19 +94,64 @@ def test_the_stored_trees_predict_what_spark_fitted(spark):
     examples = TrainingSet.prepare(data, USER, "row_no")
     forest = examples.fit_forest(ForestSettings(max_depth=5, min_leaf_rows=5, trees=7))
     model = ReorderModel("test", examples.scaler, forest_nodes(forest))
-    assert GrownForest.of(spark, forest).nodes(5).equals(model.nodes)
     fitted = tuples(forest.transform(examples.examples), "prediction")
     assert len(set(fitted)) > 20
     np.testing.assert_allclose(tuples(data.select(model.probability())), fitted, atol=1e-12)
 
 
-def test_a_deep_tree_cut_back_equals_one_grown_to_that_depth(spark):
-    rows = [(row, 1, row % 7, row % 24, row % 31, int(row % 31 < row % 17)) for row in range(999)]
-    examples = TrainingSet.prepare(frame(spark, rows, ORDERS_SCHEMA), USER, "row_no")
-    settings = ForestSettings(max_depth=3, min_leaf_rows=5, trees=1)
-    cut_back, deep = examples.fit_depths(settings, "test", [3, 6])
-    assert cut_back.nodes.equals(examples.fit(settings, "test").nodes)
-    assert [depth_of(model.nodes[0].as_py()) for model in (cut_back, deep)] == [3, 6]
+def write_noise(spark, folder, layout, size):
+    """A data set whose labels have nothing to do with its features."""
+    values = {
+        field.name: (
+            F.pmod(draw(1, field.name, "id"), F.lit(field.bounds[1])) + 1
+        ).cast(field.sql_type)
+        for field in layout.features
+    }
+    rows = spark.range(size).withColumns({**values, LABEL: (F.col("id") % 2).cast("int")})
+    rows.withColumnRenamed("id", layout.row_id).write.parquet(
+        f"{folder}/{DATA_SETS[layout]}.parquet"
+    )
+    return read_table(spark, folder, DATA_SETS[layout])
+
+
+def test_no_leaf_has_too_few_rows(spark, tmp_path):
+    data = write_noise(spark, tmp_path, USER, 600)
+    examples = TrainingSet.prepare(data, USER, "row_no", bags=None)
+    forest = examples.fit_forest(ForestSettings(max_depth=12, min_leaf_rows=10, trees=1))
+    leaves = Counter(
+        row.leaf[0] for row in forest.setLeafCol("leaf").transform(examples.examples).collect()
+    )
+    assert leaves.total() == 600 and min(leaves.values()) == 10
+
+
+def test_no_forest_sees_the_fold_that_it_scores(spark, tmp_path):
+    write_noise(spark, tmp_path, USER, 600)
+    predictions = queries.cross_validate_forests(spark, str(tmp_path))
+    assert all(
+        roc_auc(predictions, F.col(f"{name}_probability")) < 0.58 for name in ("shallow", "deep")
+    )
+
+
+def test_the_product_model_knows_only_its_training_rows(spark, tmp_path):
+    write_noise(spark, tmp_path, PRODUCT, 1000)
+    scored = queries.train_product_model(spark, str(tmp_path))
+    assert roc_auc(scored.where("split = 'train'"), F.col("probability")) > 0.75
+    assert roc_auc(scored.where("split = 'validation'"), F.col("probability")) < 0.62
+
+
+def test_no_deeper_forest_is_fitted_after_the_stop(spark, tmp_path, monkeypatch):
+    fit, fitted = TrainingSet.fit_forest, []
+
+    def noted(examples, settings):
+        fitted.append(settings.max_depth)
+        return fit(examples, settings)
+
+    monkeypatch.setattr(TrainingSet, "fit_forest", noted)
+    write_noise(spark, tmp_path, PRODUCT, 1000)
+    rounds = queries.tune_forest_depth(spark, str(tmp_path)).collect()
+    assert [(row.round_no, row.max_depth) for row in rounds] == [(d // 2, d) for d in fitted]
+    assert fitted == [2, 4, 6, 8][: len(fitted)]
+    assert [row for row in rounds if row.chosen] == [max(rounds, key=lambda row: row.roc_auc)]
 
 
 def test_copies_of_a_row_weigh_as_much_as_there_are_of_them(spark):
@@ -207,3 +253,24 @@ def test_a_model_from_ingested_rows_holds_up_on_the_orders(spark, shop_dir, live
     assert scored.first().training_rows == good.num_rows
     rows = scored.join(usable(spark, shop_dir, USER), "row_no")
     assert roc_auc(rows, F.col("probability")) >= roc_auc(rows, live.probability()) - AUC_MARGIN
+
+
+def test_importance_is_the_loss_from_a_shuffle_made_in_memory(spark, shop_dir, live):
+    rows = usable(spark, shop_dir, USER)
+    found = feature_importance(spark, shop_dir).collect()
+    assert len(found) == 12
+    table, own = rows.toPandas(), [row for row in found if row.model_version == live.version]
+    margin = 2 / table[LABEL].value_counts().min() ** 0.5
+    unshuffled = roc_auc(rows, live.probability())
+    for row in own:
+        mixed = table.assign(
+            **{row.feature: np.random.default_rng(0).permutation(table[row.feature])}
+        )
+        shuffled = roc_auc(
+            spark.createDataFrame(mixed[[*USER.feature_names, LABEL]]), live.probability()
+        )
+        assert (row.rows_used, row.roc_auc) == (len(table), pytest.approx(unshuffled))
+        assert row.importance == pytest.approx(unshuffled - shuffled, abs=margin)
+    assert sorted(row[1:] for row in own) == tuples(
+        permutation_importance(rows.repartition(3), live)
+    )
