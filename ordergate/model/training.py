@@ -19,6 +19,9 @@ from ordergate.session import freeze
 
 # By default, equal rows are learnt from as this many weighted rows at most.
 BAGS = 8
+# A tree draws the share of the examples that a bootstrap would reach, but each only once. Spark
+# would count a row that is drawn twice as two rows of its leaf.
+SHARE_PER_TREE = 1 - 1 / math.e
 # Enough split points to tell all 134 aisles apart.
 MAX_BINS = 134
 # Every task of a fit shuffles a histogram per tree node, however few examples it holds. So the
@@ -32,7 +35,7 @@ class ForestSettings:
     min_leaf_rows: int
     trees: int = 100
     seed: int = DEFAULT_SEED
-    # See `TrainingSet`; None lets the bootstrap draw every row on its own.
+    # See `TrainingSet`; None lets the trees draw every row on its own.
     bags: int | None = BAGS
 
 
@@ -45,7 +48,7 @@ class TrainingSet:
     """Standardised and weighted examples, ready for any number of fits.
 
     Features take few values, so large data is mostly copies. The copies of a row are dealt into
-    a few bags, which the bootstrap draws like rows. The cost of a fit therefore follows the
+    a few bags, which the trees draw like rows. The cost of a fit therefore follows the
     variety of the data rather than its size.
     """
 
@@ -97,6 +100,8 @@ class TrainingSet:
             maxDepth=settings.max_depth if can_split else 0,
             minWeightFractionPerNode=leaf_share if can_split else 0.0,
             featureSubsetStrategy=str(math.isqrt(len(self.scaler.features))),
+            bootstrap=False,
+            subsamplingRate=SHARE_PER_TREE,
             maxBins=MAX_BINS,
             cacheNodeIds=True,
             seed=settings.seed,
