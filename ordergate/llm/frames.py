@@ -34,11 +34,15 @@ def with_id(docs: DataFrame) -> DataFrame:
 
 
 def one_row_per_id(docs: DataFrame, *preference: Column) -> DataFrame:
-    """Of rows that share a `doc_id`, the first by `preference`, then by text."""
+    """Of rows that share a `doc_id`, the first by `preference`, then by text.
+
+    The result stays partitioned by `doc_id`, so a join on it does not shuffle the texts again.
+    """
     order = Window.partitionBy("doc_id").orderBy(*preference, "text")
+    earlier = "_" * (1 + max(map(len, docs.columns)))
     # A filter on `row_number` would make Catalyst sort all texts once more, before the shuffle.
-    whole = docs.select(F.struct("*").alias("row"), F.lag(F.lit(1)).over(order).alias("earlier"))
-    return whole.where(F.col("earlier").isNull()).select("row.*")
+    marked = docs.withColumn(earlier, F.lag(F.lit(1)).over(order))
+    return marked.where(F.isnull(earlier)).drop(earlier)
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
