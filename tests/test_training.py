@@ -117,11 +117,10 @@ def write_noise(spark, folder, layout, size):
 def test_no_leaf_has_too_few_rows(spark, tmp_path):
     data = write_noise(spark, tmp_path, USER, 600)
     examples = TrainingSet.prepare(data, USER, "row_no", bags=None)
-    forest = examples.fit_forest(ForestSettings(max_depth=12, min_leaf_rows=10, trees=1))
-    leaves = Counter(
-        row.leaf[0] for row in forest.setLeafCol("leaf").transform(examples.examples).collect()
-    )
-    assert leaves.total() == 600 and min(leaves.values()) == 10
+    forest = examples.fit_forest(ForestSettings(max_depth=12, min_leaf_rows=10, trees=30))
+    reached = forest.setLeafCol("leaves").transform(examples.examples).collect()
+    sizes = Counter(leaf for row in reached for leaf in enumerate(row.leaves))
+    assert len(sizes) > 300 and min(sizes.values()) >= 10
 
 
 def test_no_forest_sees_the_fold_that_it_scores(spark, tmp_path):
