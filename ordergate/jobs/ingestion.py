@@ -196,7 +196,7 @@ def _route(
 ) -> None:
     """Write both folders. Files that are not split come out as they came, blank lines and all."""
     by_rows = graded.with_files(graded.files.where(~routing.goes_verbatim()))
-    verbatim = graded.with_files(graded.files.where(routing.goes_verbatim()))
+    verbatim = graded.few(routing.goes_verbatim())
 
     def write(side: str, rows: DataFrame, size: str, folder: str) -> None:
         name = f"{side}_name"

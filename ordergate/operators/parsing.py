@@ -86,12 +86,17 @@ class ParsedLines(ParsedFiles):
     - `text_positions`, if parsed with `typed`: the columns that hold some text, from 0.
     """
 
+    scanned_lines: DataFrame
     laned_lines: DataFrame
     small: bool
 
     def lines(self) -> DataFrame:
         return self.describe(self.laned_lines)
 
+    def few(self, condition: Column) -> Self:
+        """A few of the files, whose lines are picked from the scan without a shuffle."""
+        return replace(self, files=self.files.where(condition), laned_lines=self.scanned_lines)
+
     def describe(self, laned_rows: DataFrame) -> DataFrame:
         """Add the columns of `files` to rows with `file_name` and `lane`."""
         return join_lanes(laned_rows, self.files, ["file_name"], broadcast=self.small)
@@ -185,7 +190,8 @@ def _text_summary() -> Sequence[Column]:
 def parse_lines(files: CsvLines, typed: bool = False) -> ParsedLines:
     """Describe every listed file. Comparing rows needs `typed`, which inspects every cell."""
     files = files.narrowed()
-    lines = spread(files.lines.withColumn("lane", lane_of("line_no")), "file_name", "lane")
+    scanned = files.lines.withColumn("lane", lane_of("line_no"))
+    lines = spread(scanned, "file_name", "lane")
     name_bytes = F.octet_length("file_name")
     if files.partial and fits_broadcast(files.listing, name_bytes):
         lines = lines.join(F.broadcast(files.listing.select("file_name")), "file_name", "left_semi")
@@ -194,7 +200,8 @@ def parse_lines(files: CsvLines, typed: bool = False) -> ParsedLines:
     described = described.withColumn("spans_lanes", F.size("lanes") > 1)
     # The header is held as text and as an array; jobs may add two output names.
     row_bytes = 3 * name_bytes + 2 * F.octet_length("header_text") + 20 * F.col("header_width")
-    return ParsedLines(described, lines, fits_broadcast(described, row_bytes, F.size("lanes")))
+    small = fits_broadcast(described, row_bytes, F.size("lanes"))
+    return ParsedLines(described, scanned, lines, small)
 
 
 @cache

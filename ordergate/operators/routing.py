@@ -22,14 +22,15 @@ def quarantine(graded: ParsedLines, bad_rows: DataFrame) -> DataFrame:
     That is the bad rows, and every line of the files without rows. A file without any line
     stands as line 0, without text.
     """
-    rowless = graded.files.where(F.col("rows_total") == 0).withColumn(
+    few = graded.few(F.col("rows_total") == 0)
+    rowless = few.files.withColumn(
         "cause", F.when(is_readable(), "no_rows").otherwise("unreadable")
     )
     lineless = rowless.where(F.isnull("lanes")).select("*", *named(line_no=F.lit(0)))
     return (
         graded.describe(bad_rows)
         .withColumn("cause", F.lit("bad_row"))
-        .unionByName(graded.with_files(rowless).lines(), allowMissingColumns=True)
+        .unionByName(few.with_files(rowless).lines(), allowMissingColumns=True)
         .unionByName(lineless.drop("lanes"), allowMissingColumns=True)
     )
 

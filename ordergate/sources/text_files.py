@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordergate.functions.logic import named
-from ordergate.session import work_folder
 from ordergate.sources.paths import Location, escape_glob
 from ordergate.tasks.file_writer import RECEIPT, OutputFolder, draft_name, write_partition
 
@@ -74,10 +73,10 @@ def file_lines(
 
 def write_files(
     lines: DataFrame, folder: str, receipts: str | None = None, replace: bool = False
-) -> DataFrame:
-    """Write the result of `file_lines` into a folder.
+) -> int:
+    """Write the result of `file_lines` into a folder, and count the files.
 
-    Returns each file's `name`, `origin` and `stored_name`, which are kept at the path `receipts`.
+    A Parquet table at the path `receipts` gets each file's `name`, `origin` and `stored_name`.
     """
     # Names that could end up as the same `<name>~2` are settled by one task.
     rivals = F.substring_index(F.substring_index("name", "~", 1), ".csv", 1)
@@ -107,22 +106,24 @@ def require_free(rows: DataFrame, path: str) -> None:
         raise FileExistsError(f"{path} exists already")
 
 
-def _write(lines: DataFrame, folder: str, receipts: str | None, replace: bool) -> DataFrame:
+def _write(lines: DataFrame, folder: str, receipts: str | None, replace: bool) -> int:
     spark = lines.sparkSession
-    place, receipts = Location(spark, folder), receipts or work_folder(spark, "receipts")
+    place = Location(spark, folder)
     grouped = lines.withColumn("group", F.xxhash64("name", "piece", "origin")).drop("order")
-    writer = partial(write_partition, place.uri(), replace)
-    grouped.mapInArrow(writer, _RECEIPTS).write.parquet(receipts)
-
-    def written(kind: str) -> DataFrame:
-        return spark.read.schema(_RECEIPTS).parquet(escape_glob(receipts)).where(F.isnotnull(kind))
-
-    # There is one row here for each piece of up to 2^PIECE_BITS lines, and none for a small file.
-    pieces = sorted(written("draft").collect(), key=attrgetter("name", "origin", "piece"))
-    if pieces:
-        joined = _join_pieces(pieces, place, OutputFolder(place.uri(), replace))
+    writer = partial(write_partition, place.uri(), replace, bool(receipts))
+    written = grouped.mapInArrow(writer, _RECEIPTS)
+    if receipts:
+        written.write.parquet(receipts)
+        stored = spark.read.schema(_RECEIPTS).parquet(escape_glob(receipts))
+        written = stored.where(F.isnull("stored_name"))
+
+    # These are one row per task, and one per piece of up to 2^PIECE_BITS lines.
+    rows = written.collect()
+    pieces = sorted((row for row in rows if row.draft), key=attrgetter("name", "origin", "piece"))
+    joined = _join_pieces(pieces, place, OutputFolder(place.uri(), replace)) if pieces else ()
+    if receipts and pieces:
         spark.createDataFrame(joined).coalesce(1).write.mode("append").parquet(receipts)
-    return written("stored_name").select("name", "origin", "stored_name")
+    return len(joined) + sum(row.files or 0 for row in rows)
 
 
 def _join_pieces(pieces: list[Row], place: Location, folder: OutputFolder) -> pa.Table:

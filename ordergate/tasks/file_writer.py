@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow import compute, fs
 
 # A file that is in place has its `stored_name`. A piece has its `draft`, and the file's header.
+# One more row of each task counts its whole `files`.
 RECEIPT = pa.schema(
     {
         "name": pa.string(),
@@ -23,6 +24,7 @@ RECEIPT = pa.schema(
         "piece": pa.int64(),
         "draft": pa.string(),
         "header": pa.binary(),
+        "files": pa.int64(),
     }
 )
 _MAX_NAME_BYTES = 248
@@ -71,10 +73,10 @@ class OutputFolder:
 
 
 def write_partition(
-    folder_uri: str, replace: bool, batches: Iterable[pa.RecordBatch]
+    folder_uri: str, replace: bool, itemized: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write lines grouped by name, piece and origin; yield a RECEIPT for each group."""
-    folder, receipts = OutputFolder(folder_uri, replace), []
+    """Write lines grouped by name, piece and origin; whole files get a RECEIPT if `itemized`."""
+    folder, files, pieces = OutputFolder(folder_uri, replace), [], []
     folder.storage.create_dir(folder.path)
     for (name, piece), same_name in groupby(_stretches(batches), itemgetter("name", "piece")):
         names = folder.names_for(name)
@@ -86,9 +88,10 @@ def write_partition(
                 output.writelines(chain(opening, map(itemgetter("text"), stretches)))
             receipt = {"name": name, "origin": origin}
             if is_whole:
-                receipts.append(receipt | {"stored_name": folder.publish(draft, names)})
+                files.append(receipt | {"stored_name": folder.publish(draft, names)})
             else:
-                receipts.append(receipt | {"piece": piece, "draft": draft, "header": header})
+                pieces.append(receipt | {"piece": piece, "draft": draft, "header": header})
+    receipts = [*(files if itemized else ()), *pieces, {"files": len(files)}]
     yield pa.RecordBatch.from_pylist(receipts, RECEIPT)
 
 

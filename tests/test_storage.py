@@ -110,7 +110,8 @@ def test_large_files_are_joined_from_pieces_and_clashing_names_stay_apart(
         piece=piece_of(F.col("line_no"), F.col("size")),
         origin=F.col("sender"),
     )
-    written = write_files(lines, str(tmp_path / "Süd 100%"))
+    assert write_files(lines, str(tmp_path / "Süd 100%"), str(tmp_path / "receipts")) == 4
+    written = spark.read.parquet(str(tmp_path / "receipts")).dropna(subset="stored_name")
     files = read_folder(tmp_path / "Süd 100%")
     assert [name for (name,) in tuples(written, "stored_name")] == list(files)
     rivals = [files.pop(name) for name in list(files) if name.startswith("same")]
