@@ -17,8 +17,12 @@ def minimize(
     steps: int,
     rate: float,
     lasso: np.ndarray | float = 0.0,
+    floor: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """Full-batch Adam with a falling rate. A `lasso` penalty sets idle parameters exactly to 0."""
+    """Full-batch Adam with a falling rate. A `lasso` penalty sets idle parameters exactly to 0.
+
+    No parameter falls below its `floor`.
+    """
     point, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
         slope = gradient(point)
@@ -28,4 +32,5 @@ def minimize(
         stride = rate * (1 - (step - 1) / steps) / scale
         point -= stride * mean / (1 - 0.8**step)
         point = np.sign(point) * np.maximum(np.abs(point) - stride * lasso, 0)
+        point = np.maximum(point, floor)
     return point

@@ -2,6 +2,8 @@
 
 Each term has a weight and a short vector. A text's logit adds the weights of its terms and the dot
 products of all their pairs, so an insult beside a group's name can count for more than both alone.
+A term counts by the root of how often it occurs. No weight is negative, so harmless words do not
+pay for an insult; only a pair can excuse one.
 """
 
 from __future__ import annotations
@@ -63,7 +65,7 @@ def fit_toxicity(
     """Learn from `labels` (`doc_id`, `toxic` 0 or 1) and the whole texts of those documents.
 
     At most `max_rows` labelled documents, chosen by hash, are used. Spark counts their terms and
-    keeps the `max_terms` that say most about the label; only which of these each text holds is
+    keeps the `max_terms` that say most about the label; only their values in each text are
     fetched for the fit. `rank` is the length of the vectors, and `penalty` the lasso penalty.
 
     Labels that are null, other than 0 and 1, or without a document are ignored. Of conflicting
@@ -79,15 +81,15 @@ def fit_toxicity(
         found = _known_terms(batch["text"], terms)
         slots = as_lists(found.offsets, found.slots.astype(np.int32))
         kept = {name: batch[name] for name in ("doc_id", "toxic")}
-        return {**kept, "slots": slots, "scale": found.scales}
+        return {**kept, "slots": slots, "values": as_lists(found.offsets, found.values)}
 
-    schema = "doc_id bigint, toxic int, slots array<int>, scale double"
+    schema = "doc_id bigint, toxic int, slots array<int>, values array<float>"
     rows = frames.map_batches(sample, encode, schema).toArrow().sort_by("doc_id")
     slots = rows["slots"].combine_chunks()
     examples = _Texts(
         offsets_of(pc.list_value_length(slots).to_numpy()),
         slots.flatten().to_numpy(),
-        rows["scale"].to_numpy(),
+        rows["values"].combine_chunks().flatten().to_numpy(),
     )
     return ToxicityModel(terms, _fit(examples, rows["toxic"].to_numpy(), len(terms), rank, penalty))
 
@@ -111,21 +113,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 @dataclass(frozen=True)
 class _Texts:
-    """The model's terms in each text. Each has the text's `scale` as its value."""
+    """The model's terms in each text, as a ragged array of their slots and values."""
 
     offsets: np.ndarray
     slots: np.ndarray
-    scales: np.ndarray
+    values: np.ndarray
 
     def logits(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Also returns each text's summed vector, whose square holds all pairs at linear cost."""
         owners = owners_of(self.offsets)
-        columns = [*parameters.T, (parameters[:, 1:] ** 2).sum(axis=1)]
-        linear, *sums, squares = (
-            np.bincount(owners, column[self.slots], len(self.scales)) * self.scales
-            for column in columns
-        )
-        pairs = 0.5 * (sum(part**2 for part in sums) - squares * self.scales)
+
+        def by_text(per_term: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.bincount(owners, per_term[self.slots] * values, len(self.offsets) - 1)
+
+        linear, *sums = (by_text(column, self.values) for column in parameters.T)
+        squares = by_text((parameters[:, 1:] ** 2).sum(axis=1), self.values**2)
+        pairs = 0.5 * (sum(part**2 for part in sums) - squares)
         return parameters[-1, 0] + linear + pairs, np.array(sums)
 
 
@@ -140,21 +143,24 @@ def _hashed_terms(batch: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.stack(forms, axis=1).view(np.int64)
 
 
-def _slots_by_text(words: Words, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, slot) pairs, given each distinct word's slots with -1 for none."""
+def _slots_by_text(words: Words, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (text, slot) pairs and their counts, given each word's slots with -1 for none."""
+    # A short word is all of its own stems, but occurs only once.
+    slots = np.column_stack([slots[:, 0], np.where(slots[:, 1:] == slots[:, :1], -1, slots[:, 1:])])
     used = (slots >= 0).any(axis=1)[words.codes]
     found = slots[words.codes[used]]
     pairs = np.sort((owners_of(words.offsets)[used, None] << 32 | found)[found >= 0])
-    pairs = pairs[changes(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    firsts = np.flatnonzero(changes(pairs))
+    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
 
 
 def _known_terms(batch: pa.Array, terms: np.ndarray) -> _Texts:
     words, hashed = _hashed_terms(batch)
-    owners, slots = _slots_by_text(words, look_up(terms, hashed))
+    owners, slots, counts = _slots_by_text(words, look_up(terms, hashed))
     # A long text holds more terms by chance, so each counts for a little less.
     scales = (1 + words.counts / 200) ** -0.25
-    return _Texts(offsets_of(np.bincount(owners, minlength=len(batch))), slots, scales)
+    values = (np.sqrt(counts) * scales[owners]).astype(np.float32)
+    return _Texts(offsets_of(np.bincount(owners, minlength=len(batch))), slots, values)
 
 
 def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
@@ -163,7 +169,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
     def count_terms(batch: pa.RecordBatch) -> dict:
         words, hashed = _hashed_terms(batch["text"])
         terms, slots = np.unique(hashed, return_inverse=True)
-        owners, slots = _slots_by_text(words, slots.reshape(hashed.shape))
+        owners, slots, _ = _slots_by_text(words, slots.reshape(hashed.shape))
         toxic = np.bincount(slots[batch["toxic"].to_numpy()[owners] == 1], minlength=len(terms))
         return {"term": terms, "toxic": toxic, "seen": np.bincount(slots, minlength=len(terms))}
 
@@ -190,15 +196,14 @@ def _fit(texts: _Texts, labels: np.ndarray, terms: int, rank: int, penalty: floa
     # The rarer label is weighted up, short of balance, which would flag too many clean texts.
     emphasis = np.where(labels == 1, odds ** (-2 / 3), 1.0)
 
-    def by_term(per_text: np.ndarray) -> np.ndarray:
-        return np.bincount(texts.slots, per_text[owners], terms + 1).astype(float)
+    def by_term(per_text: np.ndarray, values: np.ndarray = texts.values) -> np.ndarray:
+        return np.bincount(texts.slots, per_text[owners] * values, terms + 1).astype(float)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         logits, sums = texts.logits(parameters)
         errors = (sigmoid(logits) - labels) * emphasis
-        scaled = errors * texts.scales
-        slope = np.stack([by_term(scaled), *(by_term(scaled * part) for part in sums)], axis=1)
-        slope[:, 1:] -= by_term(scaled * texts.scales)[:, None] * parameters[:, 1:]
+        slope = np.stack([by_term(errors), *(by_term(errors * part) for part in sums)], axis=1)
+        slope[:, 1:] -= by_term(errors, texts.values**2)[:, None] * parameters[:, 1:]
         # One imagined text without terms, leaning to clean, keeps the bias finite.
         slope[-1, 0] = errors.sum() + sigmoid(parameters[-1, 0]) - 0.45
         return slope
@@ -206,6 +211,8 @@ def _fit(texts: _Texts, labels: np.ndarray, terms: int, rank: int, penalty: floa
     start = np.random.default_rng(0).normal(0, 0.05, (terms + 1, rank + 1))
     lasso = np.tile([penalty, *[_VECTOR_PENALTY * penalty] * rank], (terms + 1, 1))
     start[-1, 0], lasso[-1, 0] = np.log(odds), 0
+    floor = np.full(start.shape, -np.inf)
+    floor[:-1, 0] = 0
     # Vectors at zero have no gradient, so they get some steps to grow before the penalty sets in.
     warm = minimize(gradient, start, steps=20, rate=0.05)
-    return minimize(gradient, warm, steps=150, rate=0.3, lasso=lasso)
+    return minimize(gradient, warm, steps=150, rate=0.3, lasso=lasso, floor=floor)

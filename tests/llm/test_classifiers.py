@@ -59,7 +59,7 @@ def test_toxicity_is_found_in_held_out_documents(spark, shop_dir):
     held_out = [row for row in rows.collect() if row.held_out]
     assert all(zlib.crc32(str(row.doc_id).encode()) % 5 == 0 for row in held_out)
     clean, toxic = recalls(held_out, "toxic")
-    assert clean > 0.98 and toxic > 0.8
+    assert clean > 0.98 and toxic > 0.9
 
 
 def test_held_out_labels_do_not_reach_the_model(documents, labels, shop_dir, tmp_path):
@@ -88,6 +88,17 @@ def test_pairs_are_learnt_that_weights_alone_cannot_express(spark):
     assert accuracy(rank=0) < 0.76
 
 
+def test_a_word_that_is_harmless_once_is_toxic_when_heaped_up(spark):
+    # A made-up insult: every text has it, the toxic ones six times.
+    texts = [f"{'grik ' * (1 + n % 2 * 5)}{prose(n, 30 - n % 2 * 5, 60)}" for n in range(600)]
+    docs = table(spark, list(enumerate(texts)))
+    labels = spark.range(600).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    model = fit_toxicity(docs, labels.where("doc_id < 400"))
+    scored = score_toxicity(docs.where("doc_id >= 400"), model).join(labels, "doc_id")
+    assert min(recalls(scored.collect(), "toxic")) > 0.97
+    assert model.parameters[:-1, 0].min() >= 0
+
+
 def test_toxicity_handles_odd_rows_and_missing_labels(spark, odd, nothing):
     given = [(5, 1), (5, 0), (6, 1), (1, 0), (7, None), (8, 3), (None, 1), (99, 1), (4, 0), (2, 0)]
     # Two examples are too few to learn from, so the long text is labelled many times.
