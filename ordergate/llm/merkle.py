@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees: paragraphs, then sections, then one root.
 
 Equal roots mean equal texts. Where roots differ, following the branches that differ leads to the
-edited paragraphs. Everything here is built from SQL functions.
+edited paragraphs, whose phrases tell how much of them is left. Everything here is built from SQL
+functions.
 """
 
 from __future__ import annotations
@@ -14,18 +15,29 @@ from ordergate.llm.frames import bind, texts
 # A section ends after a blank line, or after a paragraph whose hex digest sorts below this: one in
 # eight. Content, not position, decides, so an edit leaves the sections around it as they were.
 _SECTION_END = "2"
+# A phrase ends at a punctuation mark or at its 48th code point, with the white space after that.
+_PHRASE = r"(?s)[^.,;:!?。、，]{0,47}.\s?"
 
 
 def merkle_tree(text: Column) -> Column:
-    """`root`, and `sections` with their `digest` and `paragraphs` (`digest`, `size`).
+    """`root`, and `sections` with their `digest` and `paragraphs` (`digest`, `size`, `phrases`).
 
     A paragraph is a line, and its size counts its code points and its line end. Digests are
-    SHA-256 in hex, with a letter that keeps the levels apart. A null text counts as empty, which
-    is one empty paragraph.
+    SHA-256 in hex, with a letter that keeps the levels apart. Phrases (`digest`, `size`) never
+    decide equality, so 64 bits do for them and keep the tree smaller than the text. A null text
+    counts as empty, which is one empty paragraph.
     """
 
+    def phrase(words: Column) -> Column:
+        return F.struct(F.xxhash64(words).alias("digest"), F.length(words).alias("size"))
+
     def paragraph(line: Column) -> Column:
-        return F.struct(_digest("P", line).alias("digest"), (F.length(line) + 1).alias("size"))
+        phrases = F.regexp_extract_all(F.concat(line, F.lit("\n")), F.lit(_PHRASE), 0)
+        return F.struct(
+            _digest("P", line).alias("digest"),
+            (F.length(line) + 1).alias("size"),
+            F.transform(phrases, phrase).alias("phrases"),
+        )
 
     def section(paragraphs: Column) -> Column:
         digest = _digest("S", F.array_join(paragraphs["digest"], ""))
@@ -54,13 +66,14 @@ def merkle_tree(text: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of two trees' code points that lie in paragraphs they have in common, 0 to 1.
+    """The share of two trees' code points that lie in phrases they have in common, 0 to 1.
 
-    A repeated paragraph matches as often as both hold it. Order changes the root, not the likeness.
+    So a common paragraph counts in full, and an edited one for what is left of it. A repeated
+    phrase matches as often as both hold it. Order changes the root, not the likeness.
     """
 
     def signed(tree: Column, sign: int) -> Column:
-        leaves = F.flatten(tree["sections"]["paragraphs"])
+        leaves = F.flatten(F.flatten(tree["sections"]["paragraphs"])["phrases"])
         return F.transform(leaves, lambda leaf: leaf.withField("size", leaf["size"] * sign))
 
     def state(digest: Column, surplus: Column, matched: Column, total: Column) -> Column:
@@ -76,7 +89,7 @@ def likeness(one: Column, other: Column) -> Column:
     zero = F.lit(0).cast("bigint")
     leaves = F.sort_array(F.concat(signed(one, 1), signed(other, -1)))
     shared = F.aggregate(
-        leaves, state(F.lit(""), zero, zero, zero), add, lambda end: end["matched"] / end["total"]
+        leaves, state(zero, zero, zero, zero), add, lambda end: end["matched"] / end["total"]
     )
     return F.when(one["root"] == other["root"], 1.0).otherwise(shared)
 

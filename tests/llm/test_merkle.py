@@ -42,6 +42,17 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
         assert value == pytest.approx(2 * sizes[0] / sizes[1])
 
 
+def test_an_edited_paragraph_counts_for_what_is_left_of_it(spark):
+    clauses, endless = ", ".join(LINES), "漢🙂" + prose("endless", 500)
+    pairs = [(clauses, f"New start, {clauses}"), (endless, endless[:1400] + "x" * 1400)]
+    trees = [merkle_tree(F.col(name)) for name in ("one", "other")]
+    texts = spark.createDataFrame(pairs, "one string, other string")
+    shifted, halved = (value for (value,) in texts.select(likeness(*trees)).collect())
+    assert 0.99 < shifted < 1 and halved == pytest.approx(0.5, abs=0.05)
+    for (leaf,) in texts.select(trees[0]["sections"][0]["paragraphs"][0]).collect():
+        assert sum(phrase.size for phrase in leaf.phrases) == leaf.size
+
+
 def test_differing_branches_lead_to_the_edits(spark):
     old = "\n".join(LINES)
     new = "\n".join([*LINES[:50], "brand new", *LINES[50:120], *LINES[121:], LINES[0]])
