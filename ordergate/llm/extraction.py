@@ -100,9 +100,9 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
         return {"page_id": batch["page_id"], "url": batch["url"], "text": text}
 
     rows = pages.select(
-        F.col(
-            "page_id"
-        ).cast("bigint"), F.col("url").cast("string"), frames.text_of("html").alias("html")
+        F.col("page_id").cast("bigint"),
+        F.col("url").cast("string"),
+        frames.text_of("html").alias("html"),
     )
     extracted = frames.map_batches(spread(rows), extract, "page_id bigint, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -63,9 +63,9 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = DEFAULTS) -
     copies = frames.with_group_facts(sketches.select("doc_id", "bag"), ["bag"], repeated, is_shared)
 
     originals = sketches.groupBy("bag").agg(
-        F.min(
-            "doc_id"
-        ).alias("doc_id"), F.min("size").alias("size"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("doc_id"),
+        F.min("size").alias("size"),
+        F.first("bands").alias("bands"),
     )
     banded = originals.select("doc_id", "size", F.explode("bands").alias("bucket"))
     members = freeze(frames.with_group_facts(banded, ["bucket"], repeated, is_shared))
