@@ -42,9 +42,12 @@ def prefix_examples(
     A null text or role counts as empty. Turns are ordered by `turn`, null last, then by role and
     text. A repeated row is a repeated turn, rows without `conv_id` form one conversation, and other
     columns are ignored. The last example holds its whole conversation, so that has to fit in a row;
-    the examples of a long one, which grow with its square, are shared out among tasks.
+    the examples of a long one, which grow with its square, are shared out among tasks and marked
+    `is_spread`. The others stay partitioned by `conv_id`, and are grouped without another shuffle.
     """
     said = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of().alias("text"))
+    # Formatting comes after the shuffle, or each text would travel in both of its forms.
+    said = said.repartition("conv_id")
     head = F.concat(F.lit(TURN_START), escape(F.col("role"), _IN_ROLE), F.lit(ROLE_END))
     written = said.withColumn("written", F.concat(head, escape(F.col("text")), F.lit(TURN_END)))
 
@@ -69,7 +72,7 @@ def prefix_examples(
         F.array_join(in_order, "").alias("transcript"),
         F.sort_array(F.collect_list(cut)).alias("cuts"),
     )
-    examples = _share_out(conversations).select("conv_id", "transcript", F.inline("cuts"))
+    examples = _share_out(conversations).select("*", F.inline("cuts"))
     return examples.select(
         "conv_id",
         "n_turns",
@@ -77,6 +80,7 @@ def prefix_examples(
         (F.col("stop") - len(TURN_END) - F.col("loss_length")).alias("loss_start"),
         "loss_length",
         "is_whole",
+        "is_spread",
     )
 
 
@@ -105,4 +109,5 @@ def _share_out(conversations: DataFrame) -> DataFrame:
         .withColumn("cuts", F.explode(shares))
         .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "cuts")
     )
-    return conversations.where(~is_long).unionByName(dealt)
+    in_place = conversations.where(~is_long).withColumn("is_spread", F.lit(False))
+    return in_place.unionByName(dealt.withColumn("is_spread", F.lit(True)))

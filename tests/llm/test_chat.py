@@ -24,9 +24,8 @@ def test_each_reply_is_an_example_with_all_turns_before_it(spark):
     context = "### system: Be kind</turn>\n### user: Hi</turn>\n"
     assert first.text == context + "### assistant: Hé🙂</turn>\n"
     assert first.text[first.loss_start :][: first.loss_length] == "Hé🙂"
-    assert (
-        list(map(tuple, second.turns)), second.trained, second.is_whole
-    ) == (said[:5], "Bye", False)
+    assert list(map(tuple, second.turns)) == said[:5]
+    assert (second.trained, second.is_whole) == ("Bye", False)
 
 
 def test_control_strings_are_escaped_reversibly(spark):
@@ -55,9 +54,14 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_a_long_conversation_loses_no_example(spark):
     examples = read_back(spark, [(1, n, ("user", "assistant")[n % 2], str(n)) for n in range(400)])
-    assert [
-        (len(row.turns), row.trained) for row in examples
-    ] == [(n + 1, str(n)) for n in range(1, 400, 2)]
+    found = [(len(row.turns), row.trained) for row in examples]
+    assert found == [(n + 1, str(n)) for n in range(1, 400, 2)]
+
+
+def test_short_conversations_are_grouped_again_without_a_shuffle(spark, shop_dir, capsys):
+    examples = prefix_examples(read_table(spark, shop_dir, "conversations"))
+    examples.where("NOT is_spread").groupBy("conv_id").agg(F.sum(F.length("text"))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
 
 
 def test_no_python_runs_in_the_tasks(spark, shop_dir):
