@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordergate.functions.logic import or_zero
 from ordergate.operators.lanes import block_of
 from ordergate.session import freeze
 
@@ -58,7 +59,8 @@ def _running_sum(
     """Add the sum of `value` over the group's rows up to and including this one.
 
     Each block of keys runs its own window, and adds what the blocks before it carry over. That
-    is the same question again, asked of one row per block.
+    is the same question again, asked of one row per block. A group's first block has nothing to
+    carry, so groups within one block, which most are, send nothing back.
     """
 
     def running(partition: Sequence[str]) -> Column:
@@ -75,11 +77,12 @@ def _running_sum(
     carry = _running_sum(sums, block_sum, block, groups, into, block_bits[1:]).select(
         *keys, (F.col(into) - block_sum).alias("carried")
     )
+    later = carry.where(F.col("carried") > 0)
     # One shuffle by block serves both the join and the window. Left to itself, Spark may bring
     # all rows to the carries instead, which without groups lie in a single partition.
     return (
-        blocked.join(carry.repartition(*keys).hint("merge"), keys)
-        .withColumn(into, F.col("carried") + running(keys))
+        blocked.join(later.repartition(*keys).hint("merge"), keys, "left")
+        .withColumn(into, or_zero("carried") + running(keys))
         .drop(block, "carried")
     )
 
