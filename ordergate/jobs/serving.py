@@ -11,6 +11,7 @@ from ordergate.jobs.prediction_log import PredictionLog, ScoringSummary
 from ordergate.layouts import LABEL, Layout
 from ordergate.model.forest import ReorderModel
 from ordergate.operators import records, requests, uploads
+from ordergate.operators.frames import fits_broadcast
 from ordergate.operators.parsing import parse_texts
 from ordergate.session import freeze
 from ordergate.sources.csv_files import CsvTexts
@@ -82,14 +83,17 @@ def score_uploads(sent: DataFrame, model: ReorderModel, output: str) -> ScoringS
         logger.info("No upload waits for scoring")
         return None
 
-    verdicts = freeze(uploads.check(parsed, layout))
-    accepted = verdicts.where(F.col("status") == "accepted")
-    rows = records.read_records(
-        parsed.with_files(parsed.files.join(accepted, "upload_id", "left_semi")), layout
-    )
+    # Rows are parsed once: all that can be scored are, and their count decides on their upload.
     origin = ["upload_id", "line_no"]
-    typed = rows.select(*origin, *records.typed_values(layout), *uploads.EXPORT_COLUMNS)
-    scored = freeze(model.predict(typed, LABEL))
+    rows = uploads.complete_records(parsed, layout)
+    typed = records.scorable(rows, layout, *origin, *uploads.EXPORT_COLUMNS)
+    valid = freeze(model.predict(typed, LABEL))
+    counts = valid.groupBy("upload_id").agg(F.count("*").alias(layout.name))
+    verdicts = freeze(uploads.judge(parsed, counts, layout))
+    refused = verdicts.where(F.col("status") == "invalid_rows").select("upload_id")
+    if fits_broadcast(refused, F.lit(8)):
+        refused = F.broadcast(refused)
+    scored = valid.join(refused, "upload_id", "left_anti")
     return log.commit(
         run,
         scored.withColumn("source", F.lit(records.WEBAPP)),

@@ -26,19 +26,25 @@ def template(layout: Layout) -> str:
     return f"{','.join(layout.required)}\n{example}\n"
 
 
-def check(parsed: ParsedFiles, *layouts: Layout) -> DataFrame:
-    """Per upload and layout: whether it is accepted, or the first thing that prevents it.
+def complete_records(parsed: ParsedFiles, *layouts: Layout) -> DataFrame:
+    """The records of uploads with all columns of a layout. An absent column fails every row."""
+    complete = parsed.where(any_of(F.array_size(_absent(layout)) == 0 for layout in layouts))
+    return read_records(complete, *layouts)
 
-    An absent column fails every row, so only uploads with all columns of a layout are read.
-    """
-    absent = {each: csv_text.absent_columns(F.col("header"), each.required) for each in layouts}
-    complete = parsed.where(any_of(F.array_size(names) == 0 for names in absent.values()))
+
+def check(parsed: ParsedFiles, *layouts: Layout) -> DataFrame:
+    """Per upload and layout: whether it is accepted, or the first thing that prevents it."""
     valid = {layout.name: F.count_if(is_scorable(layout)) for layout in layouts}
-    counts = read_records(complete, *layouts).groupBy("upload_id").agg(*named(**valid))
+    counts = complete_records(parsed, *layouts).groupBy("upload_id").agg(*named(**valid))
+    return judge(parsed, counts, *layouts)
+
+
+def judge(parsed: ParsedFiles, counts: DataFrame, *layouts: Layout) -> DataFrame:
+    """What `check` returns, from each upload's count of scorable rows under each layout's name."""
     verdicts = (
         record(
             layout=F.lit(layout.name),
-            absent_columns=absent[layout],
+            absent_columns=_absent(layout),
             rows_invalid=F.col("rows_total") - or_zero(layout.name),
         )
         for layout in layouts
@@ -94,6 +100,10 @@ def export_lines(scored: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _absent(layout: Layout) -> Column:
+    return csv_text.absent_columns(F.col("header"), layout.required)
+
+
 def _with_own_columns(results: Mapping[str, Column]) -> tuple[Column, Column]:
     """The header line and the row's line."""
 
