@@ -11,7 +11,8 @@ from ordergate.jobs import datasets, ingestion, scoring
 from ordergate.jobs.ingestion import IngestionStore
 from ordergate.jobs.prediction_log import PredictionLog
 from ordergate.layouts import PRODUCT
-from ordergate.operators import cell_noise
+from ordergate.operators import cell_noise, duplicates
+from ordergate.operators.parsing import parse_lines
 from ordergate.sources import text_files
 from ordergate.sources.csv_files import CsvLines
 from ordergate.sources.csv_folder import read_csv_folder
@@ -54,6 +55,17 @@ def test_a_file_keeps_its_name_and_lines_whatever_its_size_and_spelling(spark, t
     assert ledger.read_text().splitlines() == ["big.csv", *small]
 
 
+def test_the_gate_finds_the_copies_in_a_large_damaged_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cell_noise, "DROP_CHANCE", 0.0)
+    size = (1 << text_files.PIECE_BITS) + 1
+    data = spark.range(size).selectExpr("id", "id + 0.5 AS days_since_prior", "id % 7 AS order_dow")
+    rows, _ = datasets.write_damaged_copy(data, "id", tmp_path / "big.csv", 1.0)
+    parsed = parse_lines(read_csv_folder(spark, str(tmp_path)), typed=True)
+    appended = duplicates.mark_repeats(parsed.rows()).where(F.col("line_no") > size + 1)
+    found = tuples(appended.groupBy("file_name", "is_repeat").count())
+    assert found == [("big.csv", True, rows.where("copy_no > 0").count())]
+
+
 def test_a_drained_folder_survives_a_stop_and_keeps_its_reports_true(
     spark, tmp_path, stop_at_commit
 ):
