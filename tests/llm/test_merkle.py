@@ -32,6 +32,7 @@ def test_roots_equal_a_plain_computation(spark, nothing):
 
 def test_likeness_is_the_share_of_common_paragraphs(spark):
     pairs = [("a\nbb\na", "a\nccc"), ("x", "y"), (None, ""), ("a\nb", "b\na"), ("a\na\na", "a\na")]
+    pairs += [("a\n" * many + "b\n" * 7, "b\n" * many + "a\n" * 300) for many in (4, 5, 9, 1000)]
     trees = [merkle_tree(F.col(name)) for name in ("one", "other")]
     found = spark.createDataFrame(pairs, "one string, other string").select(likeness(*trees))
     for (value,), texts in zip(found.collect(), pairs):
