@@ -56,7 +56,7 @@ def write_n_files(data: DataFrame, order: str, folder: str, files: int, stem: st
 
 def _require_no_cut(data: DataFrame, folder: str, stem: str | None = None) -> None:
     prefix = f"{folder}/{chunking.name_prefix(stem)}"
-    if Location(data.sparkSession, f"{escape_glob(prefix)}[0-9]*.csv").matches():
+    if Location(data.sparkSession, f"{escape_glob(prefix)}[0-9]*.csv").has_matches():
         raise FileExistsError(f"There are files like {prefix}1.csv already")
 
 

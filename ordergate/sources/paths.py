@@ -56,8 +56,9 @@ class Location:
     def size(self) -> int:
         return self._files.getFileStatus(self._path).getLen()
 
-    def matches(self) -> list[str]:
-        return [found.getPath().toString() for found in self._files.globStatus(self._path) or ()]
+    def has_matches(self) -> bool:
+        """Whether this pattern matches any path; the names are not fetched."""
+        return bool(self._files.globStatus(self._path))
 
     def files(self, pattern: str) -> list[Location]:
         """The files directly in this folder whose names match, by name."""

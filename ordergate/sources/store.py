@@ -80,10 +80,10 @@ class RunStore:
         return self._read(map(escape_glob, parts), schema)
 
     def _read(self, patterns: Iterable[str], schema: Schema) -> DataFrame:
-        found = [path for pattern in patterns for path in Location(self.spark, pattern).matches()]
+        found = [pattern for pattern in patterns if Location(self.spark, pattern).has_matches()]
         if not found:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(escape_glob, found))
+        return self.spark.read.schema(schema).parquet(*found)
 
     def keys(self, table: str, key_schema: str) -> DataFrame:
         """A table's key column, which a job looks up in every run to see what is done.

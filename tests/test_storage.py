@@ -26,6 +26,16 @@ def test_a_run_is_invisible_until_it_commits(spark, tmp_path):
     assert store.summary(1)["note"] == "done"
 
 
+def test_a_table_keeps_to_the_runs_that_it_was_read_from(spark, tmp_path):
+    store = RunStore(spark, tmp_path / "store {a,b}")
+    earlier = store.append("pairs", frame(spark, [("a", 1)], PAIRS))
+    store.begin().commit()
+    later = store.append("pairs", frame(spark, [("b", 2)], PAIRS))
+    assert tuples(earlier) == [("a", 1)]
+    assert tuples(later) == [("a", 1), ("b", 2)]
+    assert store.read("others", PAIRS).count() == 0
+
+
 def test_of_two_runs_from_the_same_state_only_one_commits(spark, tmp_path):
     store = RunStore(spark, tmp_path)
     winner, loser = store.begin(), store.begin()
