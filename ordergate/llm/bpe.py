@@ -1,12 +1,14 @@
 """Byte-level BPE encoding and decoding of a corpus.
 
-A task splits a stretch of the corpus into words, replays the merges once over the distinct ones,
-and lays their tokens back out. A word's tokens do not depend on the others, so nothing is shuffled.
+A task cuts a stretch of the corpus into chunks, splits the distinct chunks into words, replays the
+merges once over the distinct words, and lays their tokens back out. A word's tokens do not depend
+on the others, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordergate.llm import frames
-from ordergate.llm.arrays import as_lists, offsets_of
+from ordergate.llm.arrays import as_lists, offsets_of, owners_of
 from ordergate.llm.merge_replay import Vocabulary, replay
 from ordergate.operators.frames import spread
 
@@ -24,6 +26,10 @@ from ordergate.operators.frames import spread
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # So much text shares one replay. More saves time on repeated words, and takes more memory.
 REPLAY_BYTES = 6 << 20
+# SPLIT_PATTERN takes such a chunk in one match.
+_ONE_WORD = r"\A ?\p{L}+\z"
+# The bytes with which a white space character can start in UTF-8, among others.
+_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def encode(
@@ -37,15 +43,8 @@ def encode(
     """
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(pattern).findall
         for batch in frames.gathered(batches, REPLAY_BYTES):
-            pieces = [pa.array(split(text), pa.string()) for text in batch["text"].to_pylist()]
-            words = pa.concat_arrays(pieces).dictionary_encode()
-            distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-            tokens, bounds = replay(vocabulary, distinct)
-            laid_out = as_lists(bounds, tokens).take(words.indices)
-            firsts = offsets_of(np.array([len(found) for found in pieces]))
-            ids = as_lists(laid_out.offsets.to_numpy()[firsts], laid_out.values)
+            ids = _token_ids(batch["text"].cast(pa.string()), vocabulary, pattern)
             decoded = {"decoded": _spell(vocabulary, ids)} if round_trip else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
@@ -68,6 +67,57 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return frames.map_batches(rows, spell, "doc_id bigint, decoded binary")
 
 
+def _token_ids(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.ListArray:
+    # Nothing is known of where another pattern's matches start, so it is given whole texts.
+    is_known = pattern == SPLIT_PATTERN
+    chunked = _chunks(texts) if is_known else as_lists(np.arange(len(texts) + 1), texts)
+    chunks = chunked.values.dictionary_encode()
+    matches, first_words = _split(chunks.dictionary, pattern)
+    words = matches.dictionary_encode()
+    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    tokens, bounds = replay(vocabulary, distinct)
+    by_chunk = _lay_out(as_lists(bounds, tokens), words.indices, first_words)
+    return _lay_out(by_chunk, chunks.indices, chunked.offsets.to_numpy())
+
+
+def _chunks(texts: pa.StringArray) -> pa.ListArray:
+    """Cut each text before the spaces that are surely followed by something else than white space.
+
+    A match of SPLIT_PATTERN always starts there, so a chunk splits alike wherever it occurs.
+    """
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    letters, bounds = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    opens = np.zeros(len(letters) + 1, bool)
+    spaces = np.flatnonzero(letters[:-1] == ord(" "))
+    opens[spaces] = ~_MAY_START_SPACE[letters[spaces + 1]]
+    # What follows the last byte of a text belongs to the next one.
+    opens[bounds - 1] = False
+    opens[bounds] = True
+    starts = np.flatnonzero(opens).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, letters)))
+    return as_lists(np.searchsorted(starts, bounds), chunks)
+
+
+def _split(chunks: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
+    """The matches in each chunk, ragged. Most chunks are plainly one word, and need no search."""
+    is_word = pc.match_substring_regex(chunks, _ONE_WORD).to_numpy(zero_copy_only=False)
+    searched = ~is_word | (pattern != SPLIT_PATTERN)
+    spelled = chunks.filter(searched).to_numpy(zero_copy_only=False)
+    matches = list(map(regex.compile(pattern).findall, spelled))
+    counts = np.ones(len(chunks), np.int64)
+    counts[searched] = list(map(len, matches))
+    offsets = offsets_of(counts)
+    owners, found = owners_of(offsets), pa.array(list(chain.from_iterable(matches)), pa.string())
+    return pc.replace_with_mask(chunks.take(owners), searched[owners], found), offsets
+
+
+def _lay_out(tokens: pa.ListArray, parts: pa.Array, firsts: np.ndarray) -> pa.ListArray:
+    """For each row of the ragged array of `parts`, their `tokens` one after the other."""
+    laid_out = tokens.take(parts)
+    return as_lists(laid_out.offsets.to_numpy()[firsts], laid_out.values)
+
+
 def _spell(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
     count = len(vocabulary.offsets) - 1
     known = pa.array(np.diff(vocabulary.offsets) > 0).buffers()[1]

@@ -60,6 +60,20 @@ def test_hard_texts_encode_alike_and_come_back(spark, vocabulary, library, nothi
     assert encode(table(spark, [(1, None)]), vocabulary, round_trip=True).first() == (1, [], b"")
 
 
+def test_no_chunk_ends_inside_a_run_of_white_space(spark, vocabulary, library):
+    blanks = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+    shapes = ("a {0}b", "a  {0} b", "a{0} b", "{0}  's", "a {0}{0} ", "b  ")
+    rows = list(enumerate(shape.format(blank) for blank in blanks for shape in shapes))
+    found = by_id(encode(table(spark, rows), vocabulary))
+    assert all(found[key].ids == library.encode_ordinary(text) for key, text in rows)
+
+
+def test_another_pattern_may_match_across_spaces(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"a ": 256, b"a b": 257}
+    encoded = encode(table(spark, [(1, "a b,a b")]), Vocabulary.from_ranks(ranks), "[^,]+|,")
+    assert encoded.first().ids == [257, ord(","), 257]
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary, ranks):
     rows = list(enumerate([None, [ranks[b"a"]], [None], [-1], [10**6], [10**12]]))
     decoded = decode(spark.createDataFrame(rows, "doc_id long, ids array<long>"), vocabulary)
