@@ -59,20 +59,26 @@ def replay(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np.n
     The words lie in one linked list, with a gap between them. An inverted index leads from each
     mergeable pair, known by its rank, to its positions. The merges are applied in rank order, each
     at all its positions at once, and only the pairs beside those positions are indexed anew.
+
+    Most pairs are broken up before their turn. So the index holds only the ranks below a horizon,
+    and takes in the surviving pairs of the next ranks whenever it runs empty.
     """
     ends = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
     letters = np.frombuffer(b"".join(words), np.uint8)
     tokens = np.insert(vocabulary.byte_tokens[letters], ends, _NONE)
     gaps = ends + np.arange(len(ends))
     following = np.arange(1, len(tokens) + 1, dtype=np.int32)
-    preceding, due = following - 2, np.full(len(tokens), _NONE, np.int32)
+    preceding, due = following - 2, vocabulary.merged(tokens, np.roll(tokens, -1))
+    # Without a sign, pairs that never merge lie beyond every horizon.
+    turns = due.view(np.uint32)
     index: dict[int, list[np.ndarray]] = {}
     queue: list[int] = []
 
     def enter(places: np.ndarray) -> None:
-        due[places] = ranks = vocabulary.merged(tokens[places], tokens[following[places]])
-        entries = np.sort((ranks.astype(np.int64) << 32 | places)[ranks != _NONE])
-        places, ranks = entries.astype(np.int32), entries >> 32
+        if not len(places):
+            return
+        entries = np.sort(due[places].astype(np.int64) << 32 | places)
+        places, ranks = entries & 0xFFFFFFFF, entries >> 32
         opens = np.flatnonzero(changes(ranks))
         bounds = pairwise([*opens.tolist(), len(places)])
         for rank, (start, stop) in zip(ranks[opens].tolist(), bounds):
@@ -81,14 +87,12 @@ def replay(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np.n
                 heapq.heappush(queue, rank)
             index[rank].append(places[start:stop])
 
-    enter(preceding[1:])
-    while queue:
-        rank = heapq.heappop(queue)
+    def merge(rank: int, horizon: int) -> None:
         places = np.concatenate(index.pop(rank))
         # Entries whose pair an earlier merge has broken up are dropped only now.
         places = places[due[places] == rank]
         if not len(places):
-            continue
+            return
         if tokens[places[0]] == tokens[following[places[0]]]:
             places = _leftmost_first(np.sort(places), following)
         absorbed = following[places]
@@ -96,7 +100,15 @@ def replay(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np.n
         preceding[after] = places
         tokens[places], tokens[absorbed], due[absorbed] = rank, _NONE, _NONE
         before = preceding[places]
-        enter(np.concatenate([before[tokens[before] != rank], places]))
+        touched = np.concatenate([before[tokens[before] != rank], places])
+        due[touched] = vocabulary.merged(tokens[touched], tokens[following[touched]])
+        enter(touched[turns[touched] < horizon])
+
+    while (first := int(turns.min())) < len(vocabulary.offsets):
+        horizon = first + first // 8 + 1
+        enter(np.flatnonzero(turns < horizon))
+        while queue:
+            merge(heapq.heappop(queue), horizon)
     present = tokens != _NONE
     return tokens[present], np.cumsum(present, dtype=np.int32)[gaps].astype(np.int64)
 
