@@ -28,8 +28,7 @@ from ordergate.operators import (
 from ordergate.operators.parsing import ParsedLines, parse_lines
 from ordergate.session import freeze, run_together
 from ordergate.sources.csv_files import CsvLines
-from ordergate.sources.csv_folder import read_csv_folder
-from ordergate.sources.paths import Location
+from ordergate.sources.csv_folder import move_files, read_csv_folder
 from ordergate.sources.store import KeyedTable, Run, RunStore
 from ordergate.sources.text_files import origin_key, write_files
 
@@ -231,9 +230,8 @@ def ingest_folder(
 
     def move_taken(runs: range) -> None:
         for number in runs:
-            names = store.read_runs("files", "file_name string", [number]).toLocalIterator()
-            target = Location(spark, f"{archive}/{number:08d}")
-            Location(spark, raw_folder).move_files((name for (name,) in names), target)
+            names = store.read_runs("files", "file_name string", [number])
+            move_files(names, raw_folder, f"{archive}/{number:08d}")
 
     def refresh(runs: range) -> None:
         is_new = F.col("run_no") >= runs.start

@@ -1,18 +1,34 @@
-"""Read a folder of CSV files, each with its own header, as numbered lines."""
+"""Read a folder of CSV files, each with its own header, as numbered lines.
+
+Spark's text reader starts a task for every few dozen files, however small they are, and spends
+milliseconds on opening each. So tasks read the files through PyArrow, thousands at a time. The
+text reader serves the file systems that PyArrow cannot reach.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from fnmatch import fnmatchcase
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ordergate.functions.logic import named
+from ordergate.functions.logic import named, or_zero, total
 from ordergate.operators.frames import except_keys, fits_broadcast
 from ordergate.session import freeze, work_folder
 from ordergate.sources.csv_files import CsvLines
 from ordergate.sources.paths import WITHOUT_CHECKSUM_FILES, Location, escape_glob
+from ordergate.tasks import folder_files
+
+# Files are read in splits of at most this size. A task takes about so many bytes, where opening a
+# file counts like reading a page.
+_SPLIT_BYTES = 1 << 20
+_TASK_BYTES = 64 << 20
+_OPENING_BYTES = 4096
 
 # Spark does not read files whose names begin like this. Their copies get a mark in front.
 _HIDDEN, _SHOWN = "[._]", "+"
@@ -32,21 +48,92 @@ def read_csv_folder(
     Those in `skip` are not opened. `max_files` takes only that many of the rest, by name.
 
     Files of zero bytes are listed, without a time of arrival. A file must be complete once it
-    has its name. Files whose names start with `.` or `_` are read from copies, made one by one.
+    has its name.
     """
     if max_files is not None and max_files < 1:
         raise ValueError(f"At least one file has to be taken, not {max_files}")
+
+    def choose(listing: DataFrame) -> DataFrame:
+        if skip is not None:
+            listing = except_keys(listing, skip, "file_name")
+        return listing if max_files is None else listing.orderBy("file_name").limit(max_files)
+
+    if folder_files.can_reach(uri := Location(spark, folder).uri()):
+        return _read_in_splits(spark, uri, pattern, choose)
+    takes_all = skip is None and max_files is None
+    return _read_as_text(spark, folder, pattern, None if takes_all else choose)
+
+
+def move_files(files: DataFrame, folder: str, target: str) -> None:
+    """Move each `file_name` to another folder, except those that are there already, or gone.
+
+    Tasks do the renaming. The driver moves only the files that they cannot.
+    """
+    spark, names = files.sparkSession, files.select("file_name")
+    source, destination = Location(spark, folder), Location(spark, target)
+    destination.make_folder()
+    uris = source.uri(), destination.uri()
+    if all(map(folder_files.can_reach, uris)):
+        shared = names.repartition(spark.sparkContext.defaultParallelism, "file_name")
+        left = shared.mapInArrow(partial(folder_files.move_named, *uris), "file_name string")
+        names = freeze(left)
+    if not names.isEmpty():
+        source.move_files((name for (name,) in names.toLocalIterator()), destination)
+
+
+def _read_in_splits(
+    spark: SparkSession, uri: str, pattern: str, choose: Callable[[DataFrame], DataFrame]
+) -> CsvLines:
+    """Each file is read once. Its lines are frozen as one row per split."""
+    cores, size = spark.sparkContext.defaultParallelism, F.col("size")
+    found = spark.range(1, numPartitions=1).mapInArrow(
+        partial(folder_files.list_files, uri, pattern), from_arrow_schema(folder_files.LISTING)
+    )
+    listing = freeze(choose(found.repartition("file_name")))
+    step = min(_SPLIT_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    count, cost, large_files = listing.select(
+        total(F.ceil(size / step)), total(size + _OPENING_BYTES), F.count_if(size > step)
+    ).first()
+    tasks = max(min(count, cores), math.ceil(cost / _TASK_BYTES), 1)
+    reader = partial(folder_files.read_splits, uri, step)
+    splits = freeze(
+        listing.where(size > 0)
+        .select("file_name", F.explode(F.sequence(F.lit(0), size - 1, F.lit(step))).alias("split"))
+        .repartition(tasks, "file_name", "split")
+        .mapInArrow(reader, from_arrow_schema(folder_files.SPLIT_LINES))
+    )
+    if large_files:
+        splits = _with_earlier_lines(splits)
+    line_no = F.col("pos").cast("bigint") + 1 + (or_zero("earlier_lines") if large_files else 0)
+    lines = splits.select("*", F.posexplode("texts")).select(
+        "file_name", *named(line_no=line_no, line_text=F.col("col").cast("string"))
+    )
+    arrived_at = F.when(size > 0, F.timestamp_millis("modified_ms"))
+    return CsvLines(listing.select("file_name", arrived_at.alias("arrived_at")), lines)
+
+
+def _with_earlier_lines(splits: DataFrame) -> DataFrame:
+    """Add `earlier_lines`: how many lines of the file come before the split; null if none do."""
+    before = Window.partitionBy("file_name").orderBy("split")
+    counted = splits.select("file_name", "split", F.size("texts").alias("lines"))
+    earlier = (F.sum("lines").over(before) - F.col("lines")).alias("earlier_lines")
+    later = freeze(counted.select("file_name", "split", earlier).where(F.col("earlier_lines") > 0))
+    if fits_broadcast(later, F.octet_length("file_name")):
+        return splits.join(F.broadcast(later), ["file_name", "split"], "left")
+    return freeze(splits.join(later, ["file_name", "split"], "left"))
+
+
+def _read_as_text(
+    spark: SparkSession, folder: str, pattern: str, choose: Callable[[DataFrame], DataFrame] | None
+) -> CsvLines:
+    """Files whose names start with `.` or `_` are read from copies, made one by one."""
     is_hidden = F.col("file_name").rlike(f"^{_HIDDEN}")
     text, hidden = _read_text(spark, folder, pattern), _hidden_files(spark, folder, pattern)
     listing, lines = _listing(text).where(~is_hidden), _located(text).where(~is_hidden)
     if hidden:
         listing = listing.union(spark.createDataFrame(pa.table({"file_name": list(hidden)})))
-    if skip is not None:
-        listing = except_keys(listing, skip, "file_name")
-    if max_files is not None:
-        listing = listing.orderBy("file_name").limit(max_files)
-    if skip is not None or max_files is not None:
-        listing = freeze(listing)
+    if choose:
+        listing = freeze(choose(listing))
         lines = _of_listed_files(lines, listing)
     if hidden and (wanted := listing.where(is_hidden).collect()):
         lines = lines.union(_lines_of_copies(spark, [hidden[name] for (name,) in wanted]))

@@ -66,6 +66,9 @@ class Location:
         files = (self._at(each.getPath()) for each in found if each.isFile())
         return sorted(files, key=Location.name)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -43,11 +43,16 @@ def draft_name() -> str:
     return f".{uuid.uuid4().hex}.tmp"
 
 
+def open_storage(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI as Hadoop spells it, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+
+
 class OutputFolder:
     """A folder where drafts get their names. Only with `replace` do they take a file's place."""
 
     def __init__(self, uri: str, replace: bool):
-        self.storage, self.path = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+        self.storage, self.path = open_storage(uri)
         self._forbidden = "/\0:" if self.storage.type_name == "hdfs" else "/\0"
         self._replace = replace
 
