@@ -1,9 +1,10 @@
-"""Learn a reorder model with Spark ML."""
+"""Learn a reorder model: with Spark ML, or from binned examples if they are too many for it."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordergate.functions.draws import DEFAULT_SEED, below, draw
 from ordergate.layouts import LABEL, Layout
+from ordergate.model.binned_forest import BinnedExamples
 from ordergate.model.forest import ReorderModel
 from ordergate.model.grown_forest import forest_nodes
 from ordergate.model.scaler import Scaler
@@ -27,6 +29,8 @@ MAX_BINS = 134
 # Every task of a fit shuffles a histogram per tree node, however few examples it holds. So the
 # tasks grow with the root of the examples, counted in units of this many.
 EXAMPLES_PER_UNIT = 2_000
+# Spark ML holds over a kilobyte per example of a hundred trees, so it gets no more than these.
+MAX_SPARK_ML_EXAMPLES = 200_000
 
 
 @dataclass(frozen=True)
@@ -52,9 +56,10 @@ class TrainingSet:
     variety of the data rather than its size.
     """
 
-    examples: DataFrame
+    weighted: DataFrame
     scaler: Scaler
     rows: int
+    example_count: int
 
     @classmethod
     def prepare(
@@ -73,16 +78,32 @@ class TrainingSet:
         count, size, *sums = totals.first()
         if not size:
             raise ValueError("There are no usable rows to learn from")
-        scaler = Scaler.from_sums(features, size, sums)
-
-        tasks = math.ceil(math.sqrt(count / EXAMPLES_PER_UNIT))
-        in_order = weighted.repartition(tasks, F.xxhash64(*keys)).sortWithinPartitions(*keys)
-        assembler = VectorAssembler(inputCols=features, outputCol="features")
-        examples = assembler.transform(in_order.withColumns(scaler.standardized()))
-        return cls(freeze(examples.select("features", LABEL, "weight")), scaler, size)
+        return cls(weighted, Scaler.from_sums(features, size, sums), size, count)
+
+    @cached_property
+    def examples(self) -> DataFrame:
+        """The examples as Spark ML takes them."""
+        keys = self.weighted.drop("weight").columns
+        tasks = math.ceil(math.sqrt(self.example_count / EXAMPLES_PER_UNIT))
+        in_order = self.weighted.repartition(tasks, F.xxhash64(*keys)).sortWithinPartitions(*keys)
+        assembler = VectorAssembler(inputCols=list(self.scaler.features), outputCol="features")
+        examples = assembler.transform(in_order.withColumns(self.scaler.standardized()))
+        return freeze(examples.select("features", LABEL, "weight"))
+
+    @cached_property
+    def _binned(self) -> BinnedExamples:
+        features = [value.cast("double") for value in self.scaler.standardized().values()]
+        return BinnedExamples(self.weighted, self.example_count, features, MAX_BINS, SHARE_PER_TREE)
 
     def fit(self, settings: ForestSettings, version: str) -> ReorderModel:
-        return ReorderModel(version, self.scaler, forest_nodes(self.fit_forest(settings)))
+        """Learn from all examples. Their number decides who grows the trees, but not the rules."""
+        if self.example_count <= MAX_SPARK_ML_EXAMPLES:
+            nodes = forest_nodes(self.fit_forest(settings))
+        else:
+            nodes = self._binned.grow(
+                settings.trees, settings.max_depth, settings.min_leaf_rows, settings.seed
+            )
+        return ReorderModel(version, self.scaler, nodes)
 
     def fit_forest(self, settings: ForestSettings) -> RandomForestRegressionModel:
         """Regress on the 0/1 label, whose variance is half its Gini impurity.
