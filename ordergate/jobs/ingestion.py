@@ -41,7 +41,8 @@ class IngestionStore(RunStore):
     SCHEMAS = {
         "files": """file_name string, rows_total bigint, rows_valid bigint, rows_invalid bigint,
             missing_column boolean, criticality string, good_name string, bad_name string,
-            status string, header_text string, header_line_no bigint, run_no int""",
+            status string, header_text string, header_line_no bigint, run_no int,
+            lanes array<int>""",
         "rows": """file_name string, line_no bigint, line_text string, is_bad boolean,
             reasons array<string>""",
         "statistics": """id bigint, run_id string, file_name string, rows_total bigint,
@@ -104,7 +105,9 @@ class IngestionStore(RunStore):
         headers = listing.select("file_name", "header_line_no", "header_text")
         rows = self.read_runs("rows", self.SCHEMAS["rows"], runs).where(~F.col("is_bad"))
         lines = rows.select("file_name", "line_no", "line_text").union(headers)
-        return CsvLines(listing.select("file_name", "good_name"), lines)
+        size = (F.col("rows_valid") + 1).alias("lines_total")
+        known = listing.select(*headers.columns, "good_name", "lanes", size)
+        return CsvLines(known, lines, sound=True)
 
 
 @dataclass(frozen=True)

@@ -60,12 +60,12 @@ class ReorderModel:
 
     def probability(self) -> Column:
         """The unrounded chance of a reorder, for rows whose feature columns all hold numbers."""
-        trees = self._trees
+        trees, known = self._trees, {}
 
         @F.arrow_udf("double")
         def forest(*features: pa.Array) -> pa.Array:
             matrix = np.column_stack([each.to_numpy(zero_copy_only=False) for each in features])
-            return pa.array(mean_positive_share(trees, matrix))
+            return pa.array(mean_positive_share(trees, matrix, known))
 
         return forest(*self.scaler.standardized().values())
 

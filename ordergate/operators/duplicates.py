@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ordergate.functions import csv_text
 from ordergate.functions.numbers import quotient
 from ordergate.functions.times import MICROS_PER_SECOND, micros_between
-from ordergate.operators.frames import keep_parsed
 from ordergate.operators.lanes import with_group_facts
 from ordergate.operators.ordering import number_rows
 from ordergate.operators.parsing import ParsedLines
@@ -26,25 +25,28 @@ def row_key() -> Column:
 
 
 def _nth_copy(*scope: Column | str) -> Column:
-    copies = Window.partitionBy("row_key", "file_name", *scope).orderBy("line_no")
+    copies = Window.partitionBy("row_hash", "row_key", "file_name", *scope).orderBy("line_no")
     return F.row_number().over(copies)
 
 
 def mark_repeats(rows: DataFrame) -> DataFrame:
     """Add `is_repeat` to rows parsed with `typed`: an earlier row of the file is equal.
 
-    Copies are first sought within each lane. Only each lane's first copy then meets the other
-    lanes', so a row that is repeated a billion times stays spread out. Files with one lane skip
-    that second shuffle; both kinds of file read the same first one.
+    Copies are first sought within each lane, which parsing has put in one task. Only each lane's
+    first copy then meets the other lanes', so a row that is repeated a billion times stays spread
+    out. Files with one lane skip that shuffle.
     """
     in_lane, spans_lanes = F.col("is_repeat"), F.col("spans_lanes")
-    dealt = rows.withColumn("row_key", row_key()).repartition("row_key", "file_name", "lane")
+    # This number settles nearly every comparison of the sort, and keeps a file's rows together.
+    file_half = F.shiftleft(F.xxhash64("file_name"), 32)
+    row_hash = file_half.bitwiseOR(F.shiftrightunsigned(F.xxhash64("row_key"), 32))
+    keyed = rows.withColumn("row_key", row_key()).withColumn("row_hash", row_hash)
     narrow, wide = (
-        keep_parsed(dealt, kind).withColumn("is_repeat", _nth_copy("lane") > 1)
+        keyed.where(kind).withColumn("is_repeat", _nth_copy("lane") > 1)
         for kind in (~spans_lanes, spans_lanes)
     )
     in_file = in_lane | (_nth_copy(F.when(in_lane, F.col("lane"))) > 1)
-    return narrow.union(wide.withColumn("is_repeat", in_file))
+    return narrow.union(wide.withColumn("is_repeat", in_file)).drop("row_hash")
 
 
 def first_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate.functions.logic import total
@@ -13,15 +14,33 @@ from ordergate.functions.logic import total
 BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 96
 
+# A task that sorts or hashes its rows gets about this many bytes of them.
+TASK_BYTES = 128 << 20
+
 _COPIES_PER_TASK = 1 << 16
 
 
 def fits_broadcast(frame: DataFrame, row_bytes: Column, copies: Column | int = 1) -> bool:
     """Measure a table whose rows, `copies` times each, a join might broadcast."""
-    (size,) = frame.select(total((row_bytes.cast("bigint") + _BYTES_PER_ROW) * copies)).first()
+    (size,) = frame.select(table_bytes(row_bytes, copies)).first()
+    return may_broadcast(size)
+
+
+def table_bytes(row_bytes: Column, copies: Column | int = 1) -> Column:
+    """An aggregate: the memory that the rows take, `copies` times each."""
+    return total((row_bytes.cast("bigint") + _BYTES_PER_ROW) * copies)
+
+
+def may_broadcast(size: int) -> bool:
     return size <= BROADCAST_BYTES
 
 
+def tasks_to_hold(spark: SparkSession, size: int) -> int:
+    """Partitions for so many bytes: the same number for each core, and none above TASK_BYTES."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(size / (cores * TASK_BYTES)), 1)
+
+
 def except_keys(rows: DataFrame, done: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in `done`. Its repeats are removed before any shuffle."""
     return rows.join(done.select(key).distinct(), key, "left_anti")

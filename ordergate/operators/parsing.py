@@ -17,9 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordergate.functions import csv_text
-from ordergate.functions.logic import first_label, named, or_zero, record
+from ordergate.functions.logic import first_label, named, or_zero, record, total
 from ordergate.functions.numbers import number
-from ordergate.operators.frames import fits_broadcast, keep_parsed, spread, task_count
+from ordergate.operators.frames import (
+    fits_broadcast,
+    keep_parsed,
+    may_broadcast,
+    spread,
+    table_bytes,
+    task_count,
+    tasks_to_hold,
+)
 from ordergate.operators.lanes import join_lanes, lane_of, lanes_used
 from ordergate.session import freeze
 from ordergate.sources.csv_files import CsvFiles, CsvLines, CsvTexts
@@ -28,6 +36,8 @@ from ordergate.sources.csv_files import CsvFiles, CsvLines, CsvTexts
 SLICE_LINES = 4096
 # A header within this many lines is found on the way; a later one takes a further scan.
 OPENING_LINES = 2
+# About what an order line takes in memory once it is parsed and checked.
+_PARSED_LINE_BYTES = 256
 
 # What a summary says about a file's lines, only to decide its status.
 _EVIDENCE = ("filled_lines", "widest", "misquoted", "garbled")
@@ -84,22 +94,37 @@ class ParsedLines(ParsedFiles):
 
     - `lanes`: null if the file has no lines at all, and `spans_lanes`: there are several;
     - `text_positions`, if parsed with `typed`: the columns that hold some text, from 0.
+
+    Lines are dealt by file and lane to `tasks` partitions, whose number follows that of the lines.
+    That happens for the join if `files` is not small, and always with `by_lane`, so that rows can
+    be compared within their lanes without a further shuffle.
     """
 
     scanned_lines: DataFrame
     laned_lines: DataFrame
     small: bool
+    tasks: int
+    by_lane: bool
 
     def lines(self) -> DataFrame:
-        return self.describe(self.laned_lines)
+        return self.describe(self._dealt(self.laned_lines) if self.by_lane else self.laned_lines)
 
     def few(self, condition: Column) -> Self:
-        """A few of the files, whose lines are picked from the scan without a shuffle."""
-        return replace(self, files=self.files.where(condition), laned_lines=self.scanned_lines)
+        """A few of the files, whose lines are picked from the scan before any shuffle."""
+        files, lines = self.files.where(condition), self.scanned_lines
+        if not self.small and fits_broadcast(files, F.octet_length("file_name")):
+            lines = _of_files(lines, files)
+        return replace(self, files=files, laned_lines=lines, by_lane=False)
 
     def describe(self, laned_rows: DataFrame) -> DataFrame:
         """Add the columns of `files` to rows with `file_name` and `lane`."""
-        return join_lanes(laned_rows, self.files, ["file_name"], broadcast=self.small)
+        if self.small:
+            return join_lanes(laned_rows, self.files, ["file_name"], broadcast=True)
+        # A task's share of the files fits its memory, so the rows need not be sorted for the join.
+        return join_lanes(self._dealt(laned_rows), self.files.hint("shuffle_hash"), ["file_name"])
+
+    def _dealt(self, laned_rows: DataFrame) -> DataFrame:
+        return laned_rows.repartition(self.tasks, "file_name", "lane")
 
 
 @dataclass(frozen=True)
@@ -191,17 +216,37 @@ def parse_lines(files: CsvLines, typed: bool = False) -> ParsedLines:
     """Describe every listed file. Comparing rows needs `typed`, which inspects every cell."""
     files = files.narrowed()
     scanned = files.lines.withColumn("lane", lane_of("line_no"))
-    lines = spread(scanned, "file_name", "lane")
+    listed, lines = scanned, spread(scanned, "file_name", "lane")
     name_bytes = F.octet_length("file_name")
     if files.partial and fits_broadcast(files.listing, name_bytes):
-        lines = lines.join(F.broadcast(files.listing.select("file_name")), "file_name", "left_semi")
-    summaries = files.listing.join(_summarize(lines, typed), "file_name", "left")
+        listed, lines = _of_files(listed, files.listing), _of_files(lines, files.listing)
+    summaries = _listed_summaries(files, lines, typed)
     described = _with_late_headers(freeze(_with_status(summaries)), files.lines).drop(*_EVIDENCE)
     described = described.withColumn("spans_lanes", F.size("lanes") > 1)
     # The header is held as text and as an array; jobs may add two output names.
     row_bytes = 3 * name_bytes + 2 * F.octet_length("header_text") + 20 * F.col("header_width")
-    small = fits_broadcast(described, row_bytes, F.size("lanes"))
-    return ParsedLines(described, scanned, lines, small)
+    sizes = table_bytes(row_bytes, F.size("lanes")), total("lines_total") * _PARSED_LINE_BYTES
+    file_bytes, line_bytes = described.select(*sizes).first()
+    return ParsedLines(
+        described,
+        scanned,
+        laned_lines=listed if typed else lines,
+        small=may_broadcast(file_bytes),
+        tasks=tasks_to_hold(described.sparkSession, file_bytes + line_bytes),
+        by_lane=typed,
+    )
+
+
+def _of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return lines.join(F.broadcast(files.select("file_name")), "file_name", "left_semi")
+
+
+def _listed_summaries(files: CsvLines, lines: DataFrame, typed: bool) -> DataFrame:
+    if files.sound and not typed:
+        flawless = {"widest": F.lit(0), "misquoted": F.lit(False), "garbled": F.lit(False)}
+        return files.listing.withColumns({"filled_lines": F.col("lines_total"), **flawless})
+    summaries = _summarize(lines, typed)
+    return files.listing.drop(*summaries.columns[1:]).join(summaries, "file_name", "left")
 
 
 @cache

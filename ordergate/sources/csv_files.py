@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordergate.functions.logic import total
 from ordergate.operators.frames import except_keys, fits_broadcast
 from ordergate.session import freeze
 
@@ -41,11 +42,15 @@ class CsvLines:
 
     A listed file may have no lines, and lines of a file that is not listed are ignored. Set
     `partial` if that may be most of them, as when a run takes a few new files out of many.
+
+    Files are `sound` if they have been parsed before, can be read and have no blank lines. Their
+    listing then has the `header_text`, `header_line_no`, `lines_total` and `lanes` found there.
     """
 
     listing: DataFrame
     lines: DataFrame
     partial: bool = False
+    sound: bool = False
 
     def named_csv(self) -> Self:
         return replace(self, listing=self.listing.where(is_csv_name()))
@@ -64,15 +69,27 @@ class CsvLines:
         return replace(self, lines=self.lines.where(F.col("file_name").isin(names)), partial=False)
 
     def isolated(self) -> Self:
-        """Copy out the lines of the listed files in one scan, for a job that reads them often."""
+        """Copy out the lines of the listed files in one scan, for a job that reads them often.
+
+        Many files that hold most of the lines anyway are read where they lie.
+        """
         if not self.partial:
             return self
         files = self.narrowed()
         lines, names = files.lines, self.listing.select("file_name")
         if files.partial:
+            if self._lists_most_lines():
+                return replace(self, partial=False)
             is_small = fits_broadcast(names, F.octet_length("file_name"))
             lines = lines.join(F.broadcast(names) if is_small else names, "file_name", "left_semi")
         return replace(self, lines=freeze(lines), partial=False)
 
+    def _lists_most_lines(self) -> bool:
+        """Told from the lines' file names alone."""
+        names = self.listing.select("file_name", F.lit(True).alias("is_listed"))
+        sizes = self.lines.groupBy("file_name").count().join(names, "file_name", "left")
+        listed = total(F.when(F.col("is_listed"), F.col("count")))
+        return sizes.select(2 * listed > total("count")).first()[0]
+
 
 CsvFiles = CsvTexts | CsvLines

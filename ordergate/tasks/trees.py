@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A task stops adding to the results that it remembers once it has this many.
+_KNOWN_ROWS = 1 << 16
+
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -21,21 +24,31 @@ class Tree:
     depth: int
 
 
-def mean_positive_share(trees: list[Tree], matrix: np.ndarray) -> np.ndarray:
+def mean_positive_share(
+    trees: list[Tree], matrix: np.ndarray, known: dict[bytes, float]
+) -> np.ndarray:
     """For each row of standardised features, the mean over the leaves that it reaches.
 
-    Equal rows walk the trees only once.
+    Equal rows walk the trees only once. `known` carries results from one batch to the next.
     """
     width = matrix.shape[1]
     as_bytes = np.ascontiguousarray(matrix).view(f"V{width * matrix.itemsize}").ravel()
     distinct, of_row = np.unique(as_bytes, return_inverse=True)
-    values = distinct.view(matrix.dtype)
-    row_starts = np.arange(len(distinct)) * width
-    shares = np.zeros(len(distinct))
+    shares = np.array([known.get(row, np.nan) for row in distinct.tolist()])
+    if (is_new := np.isnan(shares)).any():
+        shares[is_new] = _walk(trees, distinct[is_new].view(matrix.dtype), width)
+        if len(known) < _KNOWN_ROWS:
+            known.update(zip(distinct[is_new].tolist(), shares[is_new].tolist()))
+    return shares[of_row]
+
+
+def _walk(trees: list[Tree], values: np.ndarray, width: int) -> np.ndarray:
+    row_starts = np.arange(0, len(values), width)
+    shares = np.zeros(len(row_starts))
     for tree in trees:
-        node = np.zeros(len(distinct), np.intp)
+        node = np.zeros(len(row_starts), np.intp)
         for _ in range(tree.depth):
             is_high = values.take(row_starts + tree.feature.take(node)) > tree.threshold.take(node)
             node = tree.children.take(2 * node + is_high)
         shares += tree.positive_share.take(node)
-    return shares[of_row] / len(trees)
+    return shares / len(trees)

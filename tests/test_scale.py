@@ -1,17 +1,20 @@
 """What keeps the jobs working on large and skewed data: spread, pushdown and checked sizes."""
 
 import random
+import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ordergate.jobs.ingestion import IngestionStore, ingest
 from ordergate.operators import cell_noise, frames, history, lanes, ordering, requests, validation
 from ordergate.operators.parsing import parse_lines
 from ordergate.plans import datasets, ingestion, ingestion_sql, models, serving
 from ordergate.plans import history as history_queries
-from ordergate.sources.csv_files import CsvLines
+from ordergate.sources.csv_files import PUSHED_NAMES, CsvLines
 from ordergate.sources.tables import read_raw_files, read_table
 from tests.support import HEADER, as_lines, assert_matches_sql, csv, frame, tuples
 
@@ -165,3 +168,35 @@ def test_json_is_parsed_once(spark, shop_dir, plan_of, query):
 def test_a_file_on_one_endless_line_is_judged_in_linear_space(spark):
     parsed = parse_lines(as_lines(spark, {"f.csv": csv("some text," * 100_000)}), typed=True)
     assert tuples(parsed.files, "status", "lines_total") == [("long_row", 2)]
+
+
+def test_lines_are_dealt_to_more_tasks_as_they_grow_and_joined_unsorted(
+    spark, as_if_large, monkeypatch, plan_of
+):
+    monkeypatch.setattr(frames, "TASK_BYTES", 100_000)
+    cores = spark.sparkContext.defaultParallelism
+    files = {f"{number}.csv": csv(*["1,2,3,4,1"] * 99) for number in range(10 * cores)}
+    plan = plan_of(parse_lines(as_lines(spark, files)).rows())
+    assert re.search(rf"hashpartitioning\(file_name#\d+, lane#\d+, {3 * cores}\)", plan)
+    assert "Sort" not in plan
+
+
+def test_a_batch_is_copied_out_only_if_it_is_the_lesser_part_of_the_lines(spark):
+    files = as_lines(spark, {f"{number:04d}.csv": "a\n" for number in range(4 * PUSHED_NAMES)})
+
+    def lines_kept(listed: int) -> int:
+        batch = files.listing.where(F.col("file_name") < f"{listed:04d}")
+        return CsvLines(batch, files.lines, partial=True).isolated().lines.count()
+
+    assert lines_kept(PUSHED_NAMES + 1) == PUSHED_NAMES + 1
+    assert lines_kept(3 * PUSHED_NAMES) == 4 * PUSHED_NAMES
+
+
+def test_ingested_files_are_described_without_reading_their_lines_again(spark, tmp_path):
+    store = IngestionStore(spark, tmp_path)
+    ingest(as_lines(spark, {"a.csv": "\n" + csv("1,2,3,4,1", "1,9,3,4,1", "2,2,3,4,1")}), store)
+    good = store.good_files(store.table("files"), [1])
+    columns = ["file_name", "good_name", "status", "header", "header_line_no", "rows_total"]
+    by_reading = tuples(parse_lines(replace(good, sound=False)).files, *columns)
+    unread = replace(good, lines=good.lines.limit(0))
+    assert tuples(parse_lines(unread).files, *columns) == by_reading
