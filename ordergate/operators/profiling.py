@@ -21,7 +21,7 @@ from ordergate.operators.parsing import (
     number_in,
     value_at,
 )
-from ordergate.operators.validation import check_cells
+from ordergate.operators.validation import check_cells, flag_rows
 
 
 def named_rows(parsed: ParsedFiles, layout: Layout = USER) -> DataFrame:
@@ -140,27 +140,24 @@ def unexpected_values(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
 
 
 def daily_faults(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
-    """Per day of arrival, column and fault: the rows and files affected. Needs `typed`."""
+    """Per day of arrival, column and fault: the rows and files affected. Needs `typed`.
+
+    Most rows are unlike any other, so grouping them would hold a whole scan's split in memory.
+    They are flagged in their lanes instead, and only the faults are counted.
+    """
     dated = parsed.files.withColumn("arrived_date", utc_date("arrived_at"))
-    fault_columns = {name: f"{name}_fault" for name in layout.required}
-    copies = F.col("count")
-    faults = [
-        *(
-            record(column_name=F.lit(name), fault=F.col(fault), rows=copies)
-            for name, fault in fault_columns.items()
-        ),
-        record(column_name=F.lit("row"), fault=F.when(copies > 1, "duplicate"), rows=copies - 1),
-    ]
+    faults = {name: F.col(f"{name}_fault") for name in layout.required}
+    faults["row"] = F.when(F.col("is_repeat"), "duplicate")
+    listed = (record(column_name=F.lit(name), fault=fault) for name, fault in faults.items())
     keys = ["arrived_date", "column_name", "fault"]
     day_totals = dated.groupBy("arrived_date").agg(F.sum("rows_total").alias("day_rows"))
     return (
-        check_cells(parsed.with_files(dated), layout)
-        .groupBy("arrived_date", "file_name", row_key(), *fault_columns.values())
-        .count()
-        .select("arrived_date", "file_name", unpivot(faults))
+        flag_rows(check_cells(parsed.with_files(dated), layout))
+        .where(F.col("is_bad"))
+        .select("arrived_date", "file_name", unpivot(listed))
         .where(F.isnotnull("fault"))
         .groupBy(*keys)
-        .agg(*named(faulty_rows=F.sum("rows"), files=F.count_distinct("file_name")))
+        .agg(*named(faulty_rows=F.count("*"), files=F.count_distinct("file_name")))
         .join(day_totals, "arrived_date")
         .withColumn("share", F.try_divide("faulty_rows", "day_rows"))
         .drop("day_rows")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordergate.jobs.ingestion import IngestionStore, ingest
 from ordergate.operators import cell_noise, frames, history, lanes, ordering, requests, validation
 from ordergate.operators.parsing import parse_lines
+from ordergate.operators.profiling import daily_faults
 from ordergate.plans import datasets, ingestion, ingestion_sql, models, serving
 from ordergate.plans import history as history_queries
 from ordergate.sources.csv_files import PUSHED_NAMES, CsvLines
@@ -200,3 +201,16 @@ def test_ingested_files_are_described_without_reading_their_lines_again(spark, t
     by_reading = tuples(parse_lines(replace(good, sound=False)).files, *columns)
     unread = replace(good, lines=good.lines.limit(0))
     assert tuples(parse_lines(unread).files, *columns) == by_reading
+
+
+def grouping_keys(plan: str) -> set[str]:
+    listed = " ".join(re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan))
+    return set(re.findall(r"(\w+)#", listed))
+
+
+def test_faults_are_counted_without_a_group_for_every_row(spark, plan_of):
+    files = as_lines(spark, {"a.csv": csv("1,9,3,4,1", "1,9.0,3,4,1", "2,2,3,4,1")})
+    faults = daily_faults(parse_lines(files, typed=True))
+    assert grouping_keys(plan_of(faults)) == {"arrived_date", "column_name", "fault", "file_name"}
+    counted = tuples(faults, "column_name", "fault", "faulty_rows", "files")
+    assert counted == [("order_dow", "out_of_range", 2, 1), ("row", "duplicate", 1, 1)]
