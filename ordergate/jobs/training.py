@@ -28,7 +28,7 @@ from ordergate.model.training import DEEP, SHALLOW, ForestSettings, TrainingSet
 from ordergate.operators.frames import spread
 from ordergate.operators.parsing import parse_lines
 from ordergate.operators.validation import good_rows
-from ordergate.session import freeze, run_together
+from ordergate.session import run_together
 from ordergate.sources.csv_files import CsvLines
 from ordergate.sources.models import LIVE_VERSION, PRODUCT_VERSION, load_model, model_row
 from ordergate.sources.store import Run, RunStore
@@ -125,7 +125,7 @@ def train_on_good_rows(files: CsvLines, output: str, recipe: Recipe = USER_MODEL
     layout = recipe.layout
     row_id = ["file_name", "line_no"]
     good = good_rows(parse_lines(files.named_csv(), typed=True), layout)
-    data = freeze(good.select(*row_id, *layout.feature_names, number(F.col(LABEL)).alias(LABEL)))
+    data = good.select(*row_id, *layout.feature_names, number(F.col(LABEL)).alias(LABEL))
     examples = recipe.examples(labelled.usable_rows(data, layout), *row_id)
     run = RunStore(spark, output).begin()
     run.write("model", model_row(spark, examples.fit(recipe.settings, recipe.version)))

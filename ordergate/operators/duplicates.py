@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordergate.functions import csv_text
 from ordergate.functions.numbers import quotient
 from ordergate.functions.times import MICROS_PER_SECOND, micros_between
+from ordergate.operators.frames import keep_parsed
 from ordergate.operators.lanes import with_group_facts
 from ordergate.operators.ordering import number_rows
 from ordergate.operators.parsing import ParsedLines
@@ -50,12 +51,9 @@ def mark_repeats(rows: DataFrame) -> DataFrame:
 
 
 def first_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`file_name`, `line_no` and these columns of the rows that repeat no earlier one.
-
-    This is an aggregation, so each task drops its own copies before the shuffle.
-    """
-    first = F.min_by(F.struct("line_no", *columns), "line_no")
-    return rows.groupBy(row_key(), "file_name").agg(first.alias("row")).select("file_name", "row.*")
+    """`file_name`, `line_no` and these columns of the rows that repeat no earlier one."""
+    firsts = keep_parsed(mark_repeats(rows), ~F.col("is_repeat"))
+    return firsts.select("file_name", "line_no", *columns)
 
 
 def list_repeats(parsed: ParsedLines) -> DataFrame:

@@ -12,7 +12,7 @@ from ordergate.functions import grading
 from ordergate.functions.csv_text import absent_columns
 from ordergate.functions.logic import first_label, named, or_zero
 from ordergate.layouts import USER, Field, Layout
-from ordergate.operators.duplicates import first_copies, mark_repeats, row_key
+from ordergate.operators.duplicates import first_copies, mark_repeats
 from ordergate.operators.frames import keep_parsed
 from ordergate.operators.parsing import ParsedLines, number_in
 
@@ -80,13 +80,11 @@ def row_reasons(layout: Layout = USER) -> Column:
 
 
 def grade_files(parsed: ParsedLines, layout: Layout = USER) -> DataFrame:
-    """Grade files parsed with `typed`, without flagging their rows.
+    """Grade files parsed with `typed`, without comparing their faulty rows.
 
     Equal rows have equal faults, so the good rows are the distinct rows without any.
     """
-    checked = check_cells(parsed, layout)
-    good = keep_parsed(checked, ~F.col("has_fault")).select("file_name", row_key()).distinct()
-    return grade_by_good_rows(parsed.files, good, layout)
+    return grade_by_good_rows(parsed.files, good_rows(parsed, layout), layout)
 
 
 def grade_by_good_rows(files: DataFrame, good: DataFrame, layout: Layout = USER) -> DataFrame:

@@ -214,3 +214,12 @@ def test_faults_are_counted_without_a_group_for_every_row(spark, plan_of):
     assert grouping_keys(plan_of(faults)) == {"arrived_date", "column_name", "fault", "file_name"}
     counted = tuples(faults, "column_name", "fault", "faulty_rows", "files")
     assert counted == [("order_dow", "out_of_range", 2, 1), ("row", "duplicate", 1, 1)]
+
+
+def test_good_rows_are_found_without_a_group_for_every_row(spark, plan_of):
+    rows = [f"{line % 3},2,3,4,1" for line in range(2 << lanes.LANE_BITS)]
+    files = as_lines(spark, {"long.csv": csv(*rows), "short.csv": csv(*rows[:1] * 2)})
+    good = validation.good_rows(parse_lines(files, typed=True))
+    assert not grouping_keys(plan_of(good))
+    firsts = [("long.csv", 2), ("long.csv", 3), ("long.csv", 4), ("short.csv", 2)]
+    assert tuples(good, "file_name", "line_no") == firsts
