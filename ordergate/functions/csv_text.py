@@ -177,8 +177,9 @@ def comparison_key(text_columns: str) -> Column:
     by_cell = F.concat_ws("\n", F.transform(cells_of(normal), spelling))
     # A plain line only has to lose its `.0` endings, unless one of them lies in a text column.
     keeps_point = F.array_contains(text_columns, _count(F.substring_index(normal, ".", 1), "\n"))
-    at_once = F.when(keeps_point, normal).otherwise(F.replace(normal, F.lit(".0")))
-    is_simple = F.col("plain") & ((F.size(text_columns) == 0) | (_count(normal, ".") <= 1))
+    has_no_text = F.size(text_columns) == 0
+    at_once = F.when(~has_no_text & keeps_point, normal).otherwise(F.replace(normal, F.lit(".0")))
+    is_simple = F.col("plain") & (has_no_text | (_count(normal, ".") <= 1))
     return without_padding(F.when(is_simple, at_once).otherwise(by_cell))
 
 

@@ -78,10 +78,13 @@ def locate[Parsed: ParsedFiles](parsed: Parsed, suite: Sequence[Expectation]) ->
     return parsed.with_files(parsed.files.withColumns(indexes))
 
 
-def with_outcomes(rows: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
+def with_outcomes(
+    rows: DataFrame, suite: Sequence[Expectation], passes: Column | None = None
+) -> DataFrame:
     """Add `outcomes` to the rows of located files: a text with one mark per expectation.
 
-    Most rows have the same text, which makes it cheap to store and to count.
+    Most rows have the same text, which makes it cheap to store and to count. Where `passes` holds,
+    a row is known to meet every rule that judges cells, and these are not tested again.
     """
 
     def mark(number: int, rule: Expectation) -> Column:
@@ -89,7 +92,12 @@ def with_outcomes(rows: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
         marks = F.lit([_AS_EXPECTED, _UNEXPECTED])
         return F.coalesce(F.get(marks, unexpected), F.lit(_NOT_EVALUATED))
 
-    return rows.withColumn("outcomes", F.concat(*starmap(mark, enumerate(suite, 1))))
+    outcomes = F.concat(*starmap(mark, enumerate(suite, 1)))
+    if passes is not None:
+        tests = (rule.unexpected(F.lit("")) for rule in suite)
+        met = "".join(_NOT_EVALUATED if test is None else _AS_EXPECTED for test in tests)
+        outcomes = F.when(passes, met).otherwise(outcomes)
+    return rows.withColumn("outcomes", outcomes)
 
 
 def summarize(files: DataFrame, outcomes: DataFrame, suite: Sequence[Expectation]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordergate.functions.logic import named
 from ordergate.operators.parsing import ParsedLines, is_readable
-from ordergate.sources.text_files import file_lines, piece_of
+from ordergate.sources.text_files import file_lines, headed_lines, needs_pieces, piece_of
 
 LINE_COLUMNS = ("file_name", "lane", "line_no", "line_text")
 
@@ -42,6 +42,33 @@ def goes_verbatim() -> Column:
     return (F.col("rows_total") == 0) | (has_blank_lines & ~is_split)
 
 
+def is_compact() -> Column:
+    """Over parsed files and their rows: just a header and rows, which one task can write."""
+    lines, rows = F.col("lines_total"), F.col("rows_total")
+    return (rows > 0) & (lines == rows + 1) & ~needs_pieces(lines)
+
+
+def _family() -> Column:
+    """The `file_name` without the prefixes that could make its outputs clash with another's."""
+    name = F.col("file_name")
+    has_prefix = name.startswith("good_") | name.startswith("bad_")
+    return F.when(has_prefix, F.regexp_replace(name, r"\A(?:good_|bad_)++", "")).otherwise(name)
+
+
+def compact_lines(graded: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Lay out one side's rows of the compact files. They need no columns of their graded files."""
+    return headed_lines(
+        graded.where(is_compact() & F.isnotnull(name)),
+        rows,
+        name=F.col(name),
+        header=F.col("header_text"),
+        text=F.col("line_text"),
+        order=F.col("line_no"),
+        origin=F.col("file_name"),
+        family=_family(),
+    )
+
+
 def verbatim_lines(graded: ParsedLines, name: str) -> DataFrame:
     """Lay out all lines of the files that have a `name`, as they came. Some files have no line."""
     files = graded.files.where(F.isnotnull(name))
@@ -53,6 +80,7 @@ def verbatim_lines(graded: ParsedLines, name: str) -> DataFrame:
         order=F.col("line_no"),
         piece=piece_of(F.col("line_no"), F.col("lines_total")),
         origin=F.col("file_name"),
+        family=_family(),
     )
 
 
@@ -66,6 +94,7 @@ def row_lines(rows: DataFrame, name: str, size: str) -> DataFrame:
         header=F.col("header_text"),
         piece=piece_of(F.col("line_no"), F.col(size)),
         origin=F.col("file_name"),
+        family=_family(),
     )
 
 
@@ -81,4 +110,5 @@ def bad_file_lines(quarantined: DataFrame) -> DataFrame:
         header=F.when(is_row, F.col("header_text")),
         piece=piece_of(F.col("line_no"), size),
         origin=F.col("file_name"),
+        family=_family(),
     )

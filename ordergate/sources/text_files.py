@@ -32,10 +32,15 @@ PIECE_BITS = 18
 _RECEIPTS = from_arrow_schema(RECEIPT)
 
 
+def needs_pieces(file_size: Column) -> Column:
+    """A file of so many lines is too large for one task to write."""
+    return file_size > 1 << PIECE_BITS
+
+
 def piece_of(line_no: Column, file_size: Column, is_appended: Column | bool = False) -> Column:
     """The piece that a line goes to; null in a file that one task can write."""
     later = F.shiftleft(F.lit(is_appended).cast("bigint"), 62)
-    return F.when(file_size > 1 << PIECE_BITS, F.shiftright(line_no, PIECE_BITS) + later)
+    return F.when(needs_pieces(file_size), F.shiftright(line_no, PIECE_BITS) + later)
 
 
 def origin_key(origin: Column | None) -> Column:
@@ -52,14 +57,18 @@ def file_lines(
     header: Column | str | None = None,
     piece: Column | None = None,
     origin: Column | None = None,
+    family: Column | None = None,
 ) -> DataFrame:
     """Describe rows as lines of files, for `write_files`.
 
     A null `text` makes the file but adds no line. Lines of different `origin` never share a
-    file, even if they claim the same name.
+    file, even if they claim the same name. Files that may do so have to be of one `family`,
+    which is the name unless it is given.
     """
     line_end = F.lit("\n")
-    return rows.select(
+    # Names that could end up as the same `<name>~2` are settled by one task.
+    stem = F.substring_index(name if family is None else family, "~", 1)
+    lines = rows.select(
         *named(
             name=name,
             piece=F.lit(piece).cast("bigint"),
@@ -67,8 +76,33 @@ def file_lines(
             header=F.concat(F.lit(header), line_end).cast("binary"),
             text=F.coalesce(F.concat(text, line_end), F.lit("")).cast("binary"),
             order=F.lit(order),
+            family=F.substring_index(stem, ".csv", 1),
         )
     )
+    keys = {"family": F.xxhash64("family", "piece"), "group": F.xxhash64("name", "piece", "origin")}
+    return lines.withColumns(keys)
+
+
+def headed_lines(
+    files: DataFrame,
+    rows: DataFrame,
+    *,
+    name: Column,
+    header: Column,
+    text: Column,
+    order: Column,
+    origin: Column,
+    family: Column,
+) -> DataFrame:
+    """`file_lines` for rows that do not know their file's `name` and `header`, without a join.
+
+    Both tables give `origin` and `family`. Every row has one of `files`, which is sorted in front
+    of it, and no file needs pieces.
+    """
+    nothing, place = F.lit(None).cast("string"), {"origin": origin, "family": family}
+    heads = file_lines(files, name=name, text=nothing, header=header, **place)
+    bodies = file_lines(rows, name=nothing, text=text, order=order, **place)
+    return bodies.union(heads).withColumn("group", F.col("origin"))
 
 
 def write_files(
@@ -78,11 +112,8 @@ def write_files(
 
     A Parquet table at the path `receipts` gets each file's `name`, `origin` and `stored_name`.
     """
-    # Names that could end up as the same `<name>~2` are settled by one task.
-    rivals = F.substring_index(F.substring_index("name", "~", 1), ".csv", 1)
-    in_order = lines.repartition(rivals, "piece").sortWithinPartitions(
-        F.xxhash64("name", "piece"), "origin", "order"
-    )
+    shared = lines.repartition("family")
+    in_order = shared.sortWithinPartitions("family", "origin", "group", "order")
     return _write(in_order, str(folder), receipts, replace)
 
 
@@ -109,9 +140,8 @@ def require_free(rows: DataFrame, path: str) -> None:
 def _write(lines: DataFrame, folder: str, receipts: str | None, replace: bool) -> int:
     spark = lines.sparkSession
     place = Location(spark, folder)
-    grouped = lines.withColumn("group", F.xxhash64("name", "piece", "origin")).drop("order")
     writer = partial(write_partition, place.uri(), replace, bool(receipts))
-    written = grouped.mapInArrow(writer, _RECEIPTS)
+    written = lines.drop("order").mapInArrow(writer, _RECEIPTS)
     if receipts:
         written.write.parquet(receipts)
         stored = spark.read.schema(_RECEIPTS).parquet(escape_glob(receipts))

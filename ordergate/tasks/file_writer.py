@@ -80,24 +80,40 @@ class OutputFolder:
 def write_partition(
     folder_uri: str, replace: bool, itemized: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write lines grouped by name, piece and origin; whole files get a RECEIPT if `itemized`."""
-    folder, files, pieces = OutputFolder(folder_uri, replace), [], []
-    folder.storage.create_dir(folder.path)
-    for (name, piece), same_name in groupby(_stretches(batches), itemgetter("name", "piece")):
-        names = folder.names_for(name)
-        for (origin, header), stretches in groupby(same_name, itemgetter("origin", "header")):
-            draft, is_whole = draft_name(), piece is None
-            opening = [header] if is_whole and header else []
-            path = f"{folder.path}/{draft}"
-            with folder.storage.open_output_stream(path, buffer_size=1 << 16) as output:
-                output.writelines(chain(opening, map(itemgetter("text"), stretches)))
-            receipt = {"name": name, "origin": origin}
-            if is_whole:
-                files.append(receipt | {"stored_name": folder.publish(draft, names)})
-            else:
-                pieces.append(receipt | {"piece": piece, "draft": draft, "header": header})
-    receipts = [*(files if itemized else ()), *pieces, {"files": len(files)}]
-    yield pa.RecordBatch.from_pylist(receipts, RECEIPT)
+    """Write lines sorted by `family` and `group`; whole files get a RECEIPT if `itemized`."""
+    folder, own_folder = OutputFolder(folder_uri, replace), draft_name()
+    receipts, files = [], 0
+    # A folder takes one new file at a time, so tasks that drafted in the same would queue up.
+    folder.storage.create_dir(f"{folder.path}/{own_folder}")
+    try:
+        for _, family in groupby(_stretches(batches), itemgetter("family")):
+            for receipt in _write_family(folder, f"{own_folder}/draft", family):
+                is_whole = "stored_name" in receipt
+                files += is_whole
+                if itemized or not is_whole:
+                    receipts.append(receipt)
+    finally:
+        folder.storage.delete_dir(f"{folder.path}/{own_folder}")
+    yield pa.RecordBatch.from_pylist([*receipts, {"files": files}], RECEIPT)
+
+
+def _write_family(folder: OutputFolder, own_draft: str, family: Iterable[dict]) -> Iterator[dict]:
+    """The first line of each `group` says which file, or which piece of one, it is."""
+    claims = {}
+    for _, stretches in groupby(family, itemgetter("group")):
+        first = next(stretches)
+        name, piece, header = first["name"], first["piece"], first["header"]
+        draft = own_draft if piece is None else draft_name()
+        opening = [header, first["text"]] if piece is None and header else [first["text"]]
+        path = f"{folder.path}/{draft}"
+        with folder.storage.open_output_stream(path, None, buffer_size=1 << 16) as output:
+            output.writelines(chain(opening, map(itemgetter("text"), stretches)))
+        receipt = {"name": name, "origin": first["origin"]}
+        if piece is None:
+            names = claims.setdefault(name, folder.names_for(name))
+            yield receipt | {"stored_name": folder.publish(draft, names)}
+        else:
+            yield receipt | {"piece": piece, "draft": draft, "header": header}
 
 
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from ordergate.jobs.ingestion import IngestionStore, ingest
 from ordergate.operators import cell_noise, frames, history, lanes, ordering, requests, validation
-from ordergate.operators.parsing import parse_lines
+from ordergate.operators.parsing import ParsedLines, parse_lines
 from ordergate.operators.profiling import daily_faults
 from ordergate.plans import datasets, ingestion, ingestion_sql, models, serving
 from ordergate.plans import history as history_queries
 from ordergate.sources.csv_files import PUSHED_NAMES, CsvLines
 from ordergate.sources.tables import read_raw_files, read_table
-from tests.support import HEADER, as_lines, assert_matches_sql, csv, frame, tuples
+from tests.support import HEADER, as_lines, assert_matches_sql, csv, frame, read_folder, tuples
 
 
 @pytest.fixture
@@ -223,3 +223,24 @@ def test_good_rows_are_found_without_a_group_for_every_row(spark, plan_of):
     assert not grouping_keys(plan_of(good))
     firsts = [("long.csv", 2), ("long.csv", 3), ("long.csv", 4), ("short.csv", 2)]
     assert tuples(good, "file_name", "line_no") == firsts
+
+
+def test_rows_of_small_files_are_routed_without_a_join_and_lose_no_clash(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    describe, joined = ParsedLines.describe, set()
+
+    def noted(parsed, rows):
+        if "is_bad" in rows.columns:
+            joined.update(tuples(rows, "file_name"))
+        return describe(parsed, rows)
+
+    monkeypatch.setattr(ParsedLines, "describe", noted)
+    good, bad = "1,2,3,4,1", "1,9,3,4,1"
+    files = {"a.csv": csv(good, bad), "good_a.csv": csv(good), "bad_a.csv": csv(bad, "")}
+    store = IngestionStore(spark, tmp_path)
+    ingest(as_lines(spark, files | {"gap.csv": csv(good, "", bad)}), store)
+    assert joined == {("bad_a.csv",), ("gap.csv",)}
+    names = ["good_a.csv", "good_a~2.csv", "good_gap.csv"]
+    assert read_folder(store.good_folder) == dict.fromkeys(names, csv(good))
+    assert sorted(read_folder(store.bad_folder).values()) == [csv(bad), csv(bad), csv(bad, "")]
