@@ -125,22 +125,25 @@ def cells_of(normal: Column | str) -> Column:
 
 def written_cells(content: Column) -> Column:
     """The cells of a well-formed line exactly as they are written, quotes and all."""
-    return cells_of(_separate(content))
+    quoted_line = cells_of(_separate(content))
+    return F.when(content.contains('"'), quoted_line).otherwise(F.split(content, ","))
 
 
 def read_cell(written: Column) -> Column:
     """One written cell without its quoting; null if it is missing."""
-    text = F.regexp_replace(written, _QUOTING, "$1$2")
+    unquoted = F.regexp_replace(written, _QUOTING, "$1$2")
+    text = F.when(written.startswith('"'), unquoted).otherwise(written)
     return F.when(~text.isin("", *MISSING_TOKENS), text)
 
 
 def rewritten_line(written: Column) -> Column:
     """`line_text` with other written cells. It keeps its marks, and never becomes a blank line."""
     line, content = F.col("line_text"), F.array_join(written, ",")
+    never_blank = F.regexp_replace(content, r"\A[ \t]*+\z", '"$0"')
     return F.concat_ws(
         "",
         F.when(line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK),
-        F.regexp_replace(content, r"\A[ \t]*+\z", '"$0"'),
+        F.when(F.size(written) > 1, content).otherwise(never_blank),
         F.when(line.endswith("\r"), "\r"),
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ def corrupt_files(parsed: ParsedLines, probability: float, seed: int = DEFAULT_S
 
     One row per line of the copies, the header too: `file_name`, `line_no`, `copy_no` (0, and from 1
     for a row's copies), `line_text`, and `cells`: one per kept column, unquoted, null if missing.
+
+    A cell's fault follows from its place, so a copy is damaged just like its original. The rows
+    are therefore copied first, and then all damaged in one pass.
     """
 
     def file_draw(purpose: str) -> Column:
@@ -38,18 +43,22 @@ def corrupt_files(parsed: ParsedLines, probability: float, seed: int = DEFAULT_S
     }
     files = parsed.where(is_readable()).files.withColumns(places)
     turns = _first_wrong_types(parsed, probability, seed)
-    rows = parsed.with_files(files.join(turns, "file_name", "left")).rows()
-    kept = ["file_name", "line_no", "line_text", "lines_total", "header_width", *places]
-    struck = freeze(rows.select(*kept, _struck_cells(probability, seed).alias("written")))
-
-    gets_copies = happens(file_draw("copies"), probability)
-    sampled = struck.where(gets_copies)
-    rows = cell_noise.append_samples(sampled, "line_no", probability, ["file_name"], seed)
-    rows = rows.unionByName(struck.where(~gets_copies).withColumn("copy_no", F.lit(0)))
+    copied = _with_copies(parsed, happens(file_draw("copies"), probability), probability, seed)
     lot = draw(seed, "format", "file_name", "line_no", "copy_no")
+    with_user = copied.with_files(files.where(F.col("user") >= 0)).rows()
+    lowest = with_user.groupBy("file_name").agg(F.min(lot).alias("lowest"))
+    fates = files.join(turns, "file_name", "left").join(lowest, "file_name", "left")
+
+    faults = F.transform("cells", lambda cell, position: _fault(cell, position, probability, seed))
     bad_user = F.when(lot == F.col("lowest"), F.col("user"))
-    rows = with_group_facts(freeze(rows), ["file_name"], "line_no", lowest=F.min(lot)).withColumn(
-        "written", _with_cell(F.col("written"), bad_user, F.lit(cell_noise.INVALID_USER_ID))
+    with_bad_user = _with_cell(F.col("written"), bad_user, F.lit(cell_noise.INVALID_USER_ID))
+    rows = (
+        copied.with_files(fates)
+        .rows()
+        .withColumn("faults", faults)
+        .withColumn("written", _struck_cells())
+        .withColumn("written", with_bad_user)
+        .select(*_LINE, "header_width", "dropped", "written")
     )
 
     header = named(
@@ -122,20 +131,28 @@ def copy_lines(damaged: DataFrame, name: Column) -> DataFrame:
     )
 
 
-def _fault(position: Column, probability: float, seed: int) -> Column:
-    """Over parsed rows: the fault that the cell at a position draws, or null."""
-    cell = ("file_name", "line_no", position)
-    is_hit = happens(draw(seed, "hit", *cell), probability) & (F.get("cells", position) != "")
-    return F.when(is_hit, below(draw(seed, "fault", *cell), len(_FAULTS)))
+def _with_copies(parsed: ParsedLines, chosen: Column, probability: float, seed: int) -> ParsedLines:
+    """Give the lines a `copy_no`, and add a sample of its rows to each of the `chosen` files."""
+    lines = parsed.laned_lines
+    rows = parsed.where(chosen).rows().select(*lines.columns)
+    sampled = cell_noise.append_samples(rows, "line_no", probability, ["file_name"], seed)
+    copies = freeze(sampled.where(F.col("copy_no") > 0))
+    return replace(parsed, laned_lines=lines.withColumn("copy_no", F.lit(0)).unionByName(copies))
+
+
+def _fault(cell: Column, position: Column, probability: float, seed: int) -> Column:
+    """Over parsed rows: the fault that one of the `cells` draws at its position, or null."""
+    place = ("file_name", "line_no", position)
+    is_hit = happens(draw(seed, "hit", *place), probability) & (cell != "")
+    return F.when(is_hit, below(draw(seed, "fault", *place), len(_FAULTS)))
 
 
 def _first_wrong_types(parsed: ParsedLines, probability: float, seed: int) -> DataFrame:
     """Per file, `turns` maps each position to the first line that draws a wrong type there."""
-    positions = F.sequence(F.lit(0), F.size("cells") - 1)
-    wrong = F.filter(positions, lambda position: _fault(position, probability, seed) == _TYPE)
     return (
         parsed.rows()
-        .select("file_name", "line_no", F.explode(wrong).alias("position"))
+        .select("file_name", "line_no", F.posexplode_outer("cells").alias("position", "cell"))
+        .where(_fault(F.col("cell"), F.col("position"), probability, seed) == _TYPE)
         .groupBy("file_name", "position")
         .agg(F.min("line_no").alias("line_no"))
         .groupBy("file_name")
@@ -143,12 +160,14 @@ def _first_wrong_types(parsed: ParsedLines, probability: float, seed: int) -> Da
     )
 
 
-def _struck_cells(probability: float, seed: int) -> Column:
+def _struck_cells() -> Column:
+    """Over parsed rows with the `faults` of their cells: those cells as they are to be written."""
+
     def struck(written: Column, position: Column) -> Column:
-        fault = _fault(position, probability, seed)
+        fault = F.get("faults", position)
         has_turned = (F.col("line_no") > F.try_element_at("turns", position)).eqNullSafe(True)
         is_text = F.array_contains("text_positions", position) | has_turned
-        value = number(F.get("cells", position)) * cell_noise.OUT_OF_RANGE_FACTOR
+        value = number(F.get("cells", position), F.col("plain")) * cell_noise.OUT_OF_RANGE_FACTOR
         whole = F.when(is_whole(value), value.try_cast("bigint").cast("string"))
         return (
             F.when(fault.isNull(), written)
@@ -168,7 +187,8 @@ def _position(name: Column) -> Column:
 
 
 def _padded(cells: Column, width: Column) -> Column:
-    return F.concat(cells, F.array_repeat(F.lit(""), width - F.size(cells)))
+    filled_up = F.concat(cells, F.array_repeat(F.lit(""), width - F.size(cells)))
+    return F.when(F.size(cells) >= width, cells).otherwise(filled_up)
 
 
 def _with_cell(cells: Column, position: Column, text: Column) -> Column:
@@ -181,4 +201,4 @@ def _with_cell(cells: Column, position: Column, text: Column) -> Column:
 
 
 def _without(cells: Column, position: Column) -> Column:
-    return F.filter(cells, lambda _, own: own != position)
+    return F.when(position < 0, cells).otherwise(F.filter(cells, lambda _, own: own != position))

@@ -10,7 +10,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordergate.jobs.ingestion import IngestionStore, ingest
-from ordergate.operators import cell_noise, frames, history, lanes, ordering, requests, validation
+from ordergate.operators import (
+    cell_noise,
+    csv_damage,
+    frames,
+    history,
+    lanes,
+    ordering,
+    requests,
+    validation,
+)
 from ordergate.operators.parsing import ParsedLines, parse_lines
 from ordergate.operators.profiling import daily_faults
 from ordergate.plans import datasets, ingestion, ingestion_sql, models, serving
@@ -244,3 +253,18 @@ def test_rows_of_small_files_are_routed_without_a_join_and_lose_no_clash(
     names = ["good_a.csv", "good_a~2.csv", "good_gap.csv"]
     assert read_folder(store.good_folder) == dict.fromkeys(names, csv(good))
     assert sorted(read_folder(store.bad_folder).values()) == [csv(bad), csv(bad), csv(bad, "")]
+
+
+def test_damaging_files_stores_only_the_appended_rows_on_the_way(spark, monkeypatch):
+    freeze, stored = csv_damage.freeze, []
+
+    def noted(rows):
+        stored.append(freeze(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(csv_damage, "freeze", noted)
+    files = as_lines(spark, {"a.csv": csv(*(f"{n},{n}" for n in range(40)), header="a,b")})
+    lines = csv_damage.corrupt_files(parse_lines(files, typed=True), probability=1.0)
+    written = tuples(lines, "line_no", "line_text")
+    assert (len(written), len(set(written))) == (61, 41)
+    assert sum(rows.count() for rows in stored) == 20
